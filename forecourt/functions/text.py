@@ -50,6 +50,13 @@ def header_names(headings: Column) -> Column:
     return F.transform(headings, lambda heading: F.lower(strip(heading)))
 
 
+def deletions(text: Column) -> Column:
+    """An array of the text itself and each way to delete one of its characters."""
+    size = F.length(text)
+    shorter = F.transform(F.sequence(F.lit(0), size), lambda at: F.concat(F.left(text, at), F.substring(text, at + 2, size)))
+    return F.array_distinct(shorter)
+
+
 def match_key(text: Column | str) -> Column:
     """The text as a key for grouping, joining and comparing regardless of case and accents."""
     return F.collate(text, CASE_AND_ACCENT_BLIND)

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from forecourt.functions.dates import parse_date
 from forecourt.functions.stored_types import DATE, Fitted, StoredType
 from forecourt.functions.text import LONGEST_JUNK, cleanse, strip
-from forecourt.operators.frames import column, union_all
+from forecourt.operators.frames import all_of, column, union_all
 from forecourt.operators.mapping import (
     MISSING_SOURCE,
     STANDARD_MAPPING,
@@ -41,24 +41,15 @@ class MappedColumn:
 
 
 def map_columns(rows: DataFrame, mapping: ColumnMapping) -> list[MappedColumn]:
-    """Build the expressions of mapping rows that share the source ``rows``."""
+    """Build the expressions of mapping rows that share the source ``rows``. An absent source column gives null."""
     source_types = {field.name: field.dataType for field in rows.schema}
-    for rule in mapping.rules:
-        finding = mapping.finding(rule, source_types)
-        if finding == MISSING_SOURCE:
-            raise MappingError(f"{rule}: rule '{mapping.applied_rule(rule)}' needs a source column that is absent")
-        if finding == UNKNOWN_RULE:
-            log.warning("%s: unknown rule '%s' is ignored", rule, rule.function_name)
     return [
-        _map_column(rows.sparkSession, rule, mapping.value_rule(rule), source_types.get(rule.source_column))
-        for rule in mapping.rules
+        _map_column(rule, mapping.value_rule(rule), source_types.get(rule.source_column)) for rule in mapping.rules
     ]
 
 
 @lru_cache(maxsize=1024)
-def _map_column(
-    spark: SparkSession, rule: ColumnRule, value_rule: ValueRule | None, raw_type: DataType | None
-) -> MappedColumn:
+def _map_column(rule: ColumnRule, value_rule: ValueRule | None, raw_type: DataType | None) -> MappedColumn:
     """Cached, since building an expression takes hundreds of calls into the JVM and streams ask in every batch."""
     target = rule.stored_type
     if raw_type is None:
@@ -69,7 +60,7 @@ def _map_column(
         return MappedColumn(rule, raw, raw, target.fit(raw, raw_type))
 
     ruled = value_rule(raw)
-    source = spark.range(0).select(F.lit(None).cast(raw_type).alias(rule.source_column))
+    source = SparkSession.active().range(0).select(F.lit(None).cast(raw_type).alias(rule.source_column))
     stored = target.fit(ruled, source.select(ruled).schema[0].dataType)
     # Where a value is sure to fit, the check needn't run its rule, so columns that a query drops cost next to nothing.
     if value_rule is cleanse and (target.length or 0) >= LONGEST_JUNK:
@@ -86,9 +77,15 @@ class PairTransform:
 
     def __init__(self, rows: DataFrame, pair: ColumnMapping):
         [(self.source, self.destination)] = pair.pairs
+        for rule in pair.rules:
+            finding = pair.finding(rule, rows.columns)
+            if finding == MISSING_SOURCE:
+                raise MappingError(f"{rule}: rule '{pair.applied_rule(rule)}' needs a source column that is absent")
+            if finding == UNKNOWN_RULE:
+                log.warning("%s: unknown rule '%s' is ignored", rule, rule.function_name)
         self.rows = rows
         self.columns = map_columns(rows, pair)
-        self.fits = reduce(lambda left, right: left & right, (mapped.stored.fits for mapped in self.columns))
+        self.fits = all_of(mapped.stored.fits for mapped in self.columns)
 
     def accepted(self) -> DataFrame:
         values = (mapped.stored.value.alias(mapped.rule.destination_column) for mapped in self.columns)
