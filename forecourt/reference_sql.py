@@ -1,0 +1,35 @@
+"""Plain DuckDB SQL that states what the queries return, for the tests to compare them with.
+
+Each package keeps the SQL of its queries in its ``sql`` folder. A file may begin with ``-- uses:`` and the names of
+other such files, which it then reads as tables. The SQL folds case and accents with ``lower(strip_accents(...))``,
+which agrees with the library's collation on ordinary accented text.
+"""
+
+import re
+from pathlib import Path
+
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def reference_names() -> list[str]:
+    return sorted(_FILES)
+
+
+def reference_sql(name: str) -> str:
+    """The named file as one statement over the input tables."""
+    return with_definitions(_FILES[name].read_text())
+
+
+def with_definitions(sql: str) -> str:
+    """Put the files that ``sql`` uses, directly or not, in front of it."""
+    definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in _used_by(sql).items())
+    return f"WITH {definitions}\nSELECT * FROM (\n{sql})" if definitions else sql
+
+
+def _used_by(sql: str) -> dict[str, str]:
+    used: dict[str, str] = {}
+    for names in re.findall(r"^-- uses: (.*)$", sql, re.MULTILINE):
+        for name in names.split(", "):
+            text = _FILES[name].read_text()
+            used |= _used_by(text) | {name: text}
+    return used
