@@ -1,6 +1,7 @@
 """Text cleansing, and the rule by which two spellings count as the same."""
 
 import string
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ MISSING_MARKS = (
 
 CASE_AND_ACCENT_BLIND = "UNICODE_CI_AI"
 
+_BASE_LETTERS = {letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, range(0xE0, 0x180))}
+
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends."""
@@ -50,6 +53,12 @@ def header_names(headings: Column) -> Column:
     return F.transform(headings, lambda heading: F.lower(strip(heading)))
 
 
+def plain_words(text: Column) -> Column:
+    """An array of the text's words, in lower case and with the accents of Latin letters removed."""
+    bare = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    return F.regexp_extract_all(F.regexp_replace(bare, r"[\u0300-\u036F]", ""), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
 def deletions(text: Column) -> Column:
     """An array of the text itself and each way to delete one of its characters."""
     size = F.length(text)

@@ -75,19 +75,25 @@ def backfill_sales_mart(warehouse: Warehouse, sales: DataFrame, first: str, last
     return lookup_join(mart.read(), before, ["Period", "Model"]).withColumn("previous_total", previous_total)
 
 
-def after_sales_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes that turn one after-sales mart into another. A new spelling is no change."""
+def pair_up(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Match the rows of two after-sales marts by key, as structs ``old`` and ``new``; null where one lacks the row."""
     texts = {f"{name}_key": match_key(name) for name in ("Vin", "CustomerName", "Address")}
 
     def keyed(mart: DataFrame, side: str) -> DataFrame:
         return mart.select("Period", *(key.alias(name) for name, key in texts.items()), F.struct("*").alias(side))
 
+    return lookup_join(keyed(new, "new"), keyed(old, "old"), ["Period", *texts], "full").select("old", "new")
+
+
+def after_sales_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that turn one after-sales mart into another. A new spelling is no change."""
+
     def shown(name: str) -> Column:
         return F.coalesce("new", "old")[name].alias(name)
 
     change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     return (
-        lookup_join(keyed(new, "new"), keyed(old, "old"), ["Period", *texts], "full")
+        pair_up(old, new)
         .where(~F.equal_null("old.CountService", "new.CountService"))
         .select(
             *map(shown, ("Period", "Vin", "CustomerName", "Address")),
