@@ -31,22 +31,24 @@ class StoredType:
     spark_type: T.DataType
     length: int | None = None
 
-    def fit(self, value: Column, value_type: T.DataType) -> Fitted:
-        """Convert a value. Numbers and times round half away from zero; a date drops the time."""
+    def fit(self, value: Column, value_type: T.DataType, is_number: bool = False) -> Fitted:
+        """Convert a value. Numbers and times round half away from zero; a date drops the time.
+
+        ``is_number`` vouches that a text value is a plain decimal, which saves checking it.
+        """
         if isinstance(value_type, (T.FloatType, T.DoubleType)):
             value = F.when(~F.isnan(value), value)
         if self.length is not None:
             text = value.cast("string")
             return Fitted(text, F.coalesce(F.length(text) <= self.length, F.lit(True)), F.lit(TOO_LONG))
         if isinstance(self.spark_type, T.NumericType):
-            readable = _as_number(value, value_type)
+            readable = value if is_number else _as_number(value, value_type)
             stored = self._store_number(readable, value_type)
             in_range = stored.isNotNull()
         else:
             readable = _as_time(value, value_type)
-            rounded = readable.cast("date") if self == DATE else round_time(readable)
+            stored = readable.cast("date") if self == DATE else round_time(readable)
             in_range = F.coalesce(self._in_calendar(readable), F.lit(False))
-            stored = F.when(in_range, rounded)
         reason = F.when(readable.isNull(), NOT_CONVERTIBLE).otherwise(OUT_OF_RANGE)
         return Fitted(stored, in_range | value.isNull(), reason)
 

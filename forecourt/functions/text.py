@@ -53,10 +53,16 @@ def header_names(headings: Column) -> Column:
     return F.transform(headings, lambda heading: F.lower(strip(heading)))
 
 
+def fold(text: Column) -> Column:
+    """Lower case without the accents of Latin letters: a cheap likeness of :func:`match_key`, for estimates."""
+    lower = F.lower(text)
+    bare = F.translate(lower, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    return F.when(F.octet_length(text) == F.length(text), lower).otherwise(F.regexp_replace(bare, r"[\u0300-\u036F]", ""))
+
+
 def plain_words(text: Column) -> Column:
-    """An array of the text's words, in lower case and with the accents of Latin letters removed."""
-    bare = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    return F.regexp_extract_all(F.regexp_replace(bare, r"[\u0300-\u036F]", ""), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """An array of the folded text's words, without punctuation."""
+    return F.regexp_extract_all(fold(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def deletions(text: Column) -> Column:

@@ -1,32 +1,39 @@
 """Groups of customer ids joined by chains of exact matches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import match_key
 from forecourt.functions.vins import proper_vin
 from forecourt.operators.components import link_by_marks, with_component
-from forecourt.operators.frames import having, union_all
+from forecourt.operators.frames import all_of, having, union_all
 from forecourt.operators.joins import fan_out_join, lookup_join
-from forecourt.session import materialize
+from forecourt.operators.spellings import respell
+from forecourt.session import materialize, materialize_all
 
+_TRAITS = ("Name", "Address", "Dob", "City")
 _MARKS = (("Name", "Dob"), ("Name", "Address", "City"), ("Dob", "Address", "City"))
 
 
 def identity_clusters(customers: DataFrame, addresses: DataFrame) -> DataFrame:
     """Cluster the ids that share two of name, birth date and place, directly or through other ids."""
-    people = having(customers, "ID").select(F.col("ID").alias("customer_id"), "Name", "Dob").distinct()
-    places = addresses.select(F.col("CustomerID").alias("customer_id"), "Address", "City").distinct()
-    profiles = materialize(fan_out_join(people, places, "customer_id"))
-    # The columns that a mark leaves null tell its kind.
-    marks = union_all(having(profiles, *mark).select("customer_id", *mark) for mark in _MARKS)
-    marks = marks.withColumns({name: match_key(name) for name in ("Name", "Address", "City")})
-    links = link_by_marks(marks, "customer_id", ["Dob", "Name", "Address", "City"])
-    members = with_component(profiles.select("customer_id").distinct(), "customer_id", links)
+    people = having(customers, "ID").select(F.col("ID").alias("customer_id"), "Name", "Dob")
+    places = addresses.select(F.col("CustomerID").alias("customer_id"), "Address", "City")
+    people, places = materialize_all(respell(people, "Name").distinct(), respell(places, "Address", "City").distinct())
+    marks = fan_out_join(people, places, "customer_id").select(
+        "customer_id", F.inline(F.array_compact(F.array(*map(_mark, _MARKS))))
+    )
+    links = link_by_marks(marks, "customer_id", _TRAITS)
+    members = with_component(people.select("customer_id").distinct(), "customer_id", links)
     sizes = members.groupBy("component").agg(F.count("*").alias("cluster_size"))
     return lookup_join(members, sizes, ["component"]).withColumnRenamed("component", "cluster_id")
 
 
+def _mark(traits: tuple[str, ...]) -> Column:
+    """A struct of all traits with only these filled, which tells its kind; null if one of them is unknown."""
+    values = (F.when(F.lit(name in traits), F.col(name)).alias(name) for name in _TRAITS)
+    return F.when(all_of(map(F.isnotnull, traits)), F.struct(*values))
+
+
 def sharing_groups(sales: DataFrame, services: DataFrame) -> DataFrame:
     """Group the customers who bought or brought in the same vehicles. Stand-in VINs link nobody."""
     seen = union_all(rows.select(F.col("CustomerID").alias("customer_id"), "Vin") for rows in (sales, services))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.models.roles import TRAINING, row_role
 from forecourt.operators.frames import having, union_all
 from forecourt.operators.joins import lookup_join
-from forecourt.operators.spellings import KEY, gather_spellings, respell
+from forecourt.operators.spellings import respell
 from forecourt.session import materialize
 
 # The classifier chooses among the commonest types; anything rarer is a typo that it shouldn't suggest.
@@ -33,7 +33,7 @@ def suggest_service_types(services: DataFrame, sales: DataFrame) -> DataFrame:
     if len(types) < 2:
         predicted = F.lit(types[0] if types else None).cast("string")
     else:
-        features = _vector(F.col("visit_no"), F.col("gap_days"), F.col("age_days"), unknown=-1)
+        features = _vector([F.coalesce(name, F.lit(-1)) for name in ("visit_no", "gap_days", "age_days")])
         label = F.array_position(F.lit(types), F.col("ServiceType")) - 1
         examples = training.select(features, label.alias("label")).where(F.col("label") >= 0)
         tree = DecisionTreeClassifier(maxDepth=7, minInstancesPerNode=20, seed=0).fit(examples)
@@ -54,30 +54,33 @@ def score_returns(services: DataFrame, sales: DataFrame, as_of: date) -> DataFra
     if returned in (0, vehicles):
         probability = F.lit((returned + 1) / (vehicles + 2))
     else:
-        years_away = F.least(F.col("days_away") / 365, F.lit(3))
-        features = _vector(
-            years_away,
-            F.sqrt(years_away),
-            F.log("visits"),
-            F.log("visits") * years_away,
-            F.log1p("recent_visits"),
-            F.log1p("days_owned"),
-            F.isnull("days_owned"),
-            unknown=0,
-        )
-        examples = training.select(features, F.col("came_back").cast("double").alias("label"))
+        features = _return_features()
+        examples = training.select(_vector(features), F.col("came_back").cast("double").alias("label"))
         regression = LogisticRegression(maxIter=30, regParam=1e-3, tol=1e-4).fit(examples)
-        asked = regression.transform(asked.select("*", features))
-        probability = vector_to_array(F.col("probability"))[1]
+        terms = (feature * weight for feature, weight in zip(features, regression.coefficients.toArray().tolist()))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(regression.intercept))))
     return asked.select("vin", F.col("visits").cast("int"), "came_back", probability.alias("probability"))
 
 
-def _vector(*values: Column, unknown: float) -> Column:
-    return array_to_vector(F.array(*(F.coalesce(value.cast("double"), F.lit(unknown)) for value in values))).alias("features")
+def _return_features() -> list[Column]:
+    years_away = F.least(F.col("days_away") / 365, F.lit(3))
+    return [
+        years_away,
+        F.sqrt(years_away),
+        F.log("visits"),
+        F.log("visits") * years_away,
+        F.log1p("recent_visits"),
+        F.coalesce(F.log1p("days_owned"), F.lit(0)),
+        F.isnull("days_owned").cast("int"),
+    ]
+
+
+def _vector(values: list[Column]) -> Column:
+    return array_to_vector(F.array(*(value.cast("double") for value in values))).alias("features")
 
 
 def _vehicle_days(services: DataFrame, sales: DataFrame) -> DataFrame:
-    """One row per VIN spelling and ``day``, saying whether it was ``serviced`` and ``sold`` then, with its ``KEY``."""
+    """One row per VIN spelling and ``day``, saying whether it was ``serviced`` and ``sold`` then, with a ``vehicle`` key."""
     events = union_all(
         rows.select("Vin", F.col(day).alias("day"), F.lit(rows is services).alias("is_service"))
         for rows, day in ((services, "ServiceDate"), (sales, "InvoiceDate"))
@@ -85,11 +88,11 @@ def _vehicle_days(services: DataFrame, sales: DataFrame) -> DataFrame:
     days = having(events, "Vin", "day").groupBy("Vin", "day").agg(
         F.bool_or("is_service").alias("serviced"), (~F.bool_and("is_service")).alias("sold")
     )
-    return gather_spellings(days, "Vin", "day")
+    return respell(days, vehicle="Vin").repartition("vehicle")
 
 
 def _visit_features(services: DataFrame, sales: DataFrame) -> DataFrame:
-    so_far = Window.partitionBy(KEY).orderBy(F.unix_date("day"))
+    so_far = Window.partitionBy("vehicle").orderBy(F.unix_date("day"))
     return (
         _vehicle_days(services, sales)
         .withColumn("age_days", F.datediff("day", F.min(F.when(F.col("sold"), F.col("day"))).over(so_far)))
@@ -111,14 +114,14 @@ def _vehicle_states(services: DataFrame, sales: DataFrame, as_of: date) -> DataF
     past_visit = serviced & (day < cut_off)
     return (
         _vehicle_days(services, sales)
-        .groupBy(KEY, "day")
+        .groupBy("vehicle", "day")
         .agg(
-            F.min_by("Vin", F.when(serviced, F.col("Vin"))).alias("vin"),
+            F.min(F.when(serviced, F.col("Vin"))).alias("vin"),
             F.bool_or(serviced).alias("serviced"),
             F.bool_or("sold").alias("sold"),
         )
         .withColumn("years_back", F.explode(F.lit([0, 1])))
-        .groupBy(KEY, "years_back")
+        .groupBy("vehicle", "years_back")
         .agg(
             F.min(F.when(past_visit, F.col("vin"))).alias("vin"),
             F.count_if(past_visit).alias("visits"),

@@ -1,6 +1,6 @@
 """Small DataFrame idioms used throughout."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -15,6 +15,10 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    return [value.alias(name) for name, value in columns.items()]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda left, right: left & right, conditions)
 

@@ -1,7 +1,7 @@
-"""Grouping text regardless of case and accents, cheaply.
+"""Matching text regardless of case and accents, cheaply.
 
-Spark groups collated text by sorting, and a collated comparison costs many times a binary one. So jobs first
-aggregate by exact spelling, which hashes and also shrinks hot keys, and collate only what is left.
+Spark groups collated text only by sorting, and hashing or comparing it costs many times what plain text does. So jobs
+collate each distinct spelling once, name its group by the smallest spelling, and go on with that as plain text.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,29 +10,29 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import match_key
 from forecourt.operators.joins import lookup_join
 
-KEY = "match_key"
 
+def across_spellings(rows: DataFrame, name: str, *within: str, **aggregates: Column) -> DataFrame:
+    """Add ``aggregates`` over all rows whose ``name`` matches and that agree in the columns ``within``.
 
-def gather_spellings(rows: DataFrame, name: str, *then_by: str) -> DataFrame:
-    """Add the column ``KEY`` that all spellings of ``name`` share, and bring each key's rows together.
-
-    ``rows`` must already be aggregated to a bounded number per spelling. Grouping or windowing by ``KEY``, then
-    ``then_by``, needs no further shuffle, and the cheap lower-case sort leaves the collated one little to do.
+    ``rows`` must already be aggregated to a bounded number per spelling. Sorting them by lower case first is cheap
+    and leaves the collated sort little to do.
     """
-    keyed = rows.withColumn(KEY, match_key(name)).repartition(KEY)
-    return keyed.withColumn("_lower", F.lower(name)).sortWithinPartitions("_lower", *then_by).drop("_lower")
-
+    gathered = rows.withColumn("_key", match_key(name)).repartition("_key")
+    presorted = gathered.withColumn("_lower", F.lower(name)).sortWithinPartitions("_lower").drop("_lower")
+    group = Window.partitionBy("_key", *within)
+    return presorted.withColumns({label: value.over(group) for label, value in aggregates.items()}).drop("_key")
 
-def smallest_spelling(name: str) -> Column:
-    """The aggregate ``min``, in a form beneath which the optimizer keeps the sort of :func:`gather_spellings`."""
-    return F.min_by(name, name)
 
+def respell(rows: DataFrame, *names: str, among: DataFrame | None = None, **keys: str) -> DataFrame:
+    """Replace each value of the columns ``names`` by the smallest spelling in its column that matches it.
 
-def respell(rows: DataFrame, *names: str) -> DataFrame:
-    """Replace each value of these columns by the smallest spelling in its column that matches it."""
-    respelled = rows
-    for name in names:
-        spellings = gather_spellings(rows.select(name).distinct(), name)
-        shown = spellings.select(name, F.min(name).over(Window.partitionBy(KEY)).alias("_shown"))
-        respelled = lookup_join(respelled, shown, [name]).withColumn(name, F.col("_shown")).drop("_shown")
-    return respelled
+    ``keys`` add that spelling as a new column instead: ``vehicle="Vin"``. The spellings are gathered in a second
+    pass over ``rows``, or over ``among`` if another frame holds them all and is cheaper to read.
+    """
+    source = rows if among is None else among
+    for key, name in ({name: name for name in names} | keys).items():
+        spellings = across_spellings(source.select(name).distinct(), name, _smallest=F.min(name))
+        # Most values are their own smallest spelling, and leaving them out keeps the lookup small.
+        variants = spellings.where(F.col("_smallest") != F.col(name))
+        rows = lookup_join(rows, variants, [name]).withColumn(key, F.coalesce("_smallest", name)).drop("_smallest")
+    return rows

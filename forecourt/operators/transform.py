@@ -1,7 +1,8 @@
 """Applying mapping rows to raw rows. Each result is one filter and one projection: no shuffle, no Python."""
 
 import logging
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from forecourt.functions.dates import parse_date
+from forecourt.functions.prices import price_digits
 from forecourt.functions.stored_types import DATE, Fitted, StoredType
 from forecourt.functions.text import LONGEST_JUNK, cleanse, strip
 from forecourt.operators.frames import all_of, column, union_all
@@ -61,7 +63,7 @@ def _map_column(rule: ColumnRule, value_rule: ValueRule | None, raw_type: DataTy
 
     ruled = value_rule(raw)
     source = SparkSession.active().range(0).select(F.lit(None).cast(raw_type).alias(rule.source_column))
-    stored = target.fit(ruled, source.select(ruled).schema[0].dataType)
+    stored = target.fit(ruled, source.select(ruled).schema[0].dataType, is_number=value_rule is price_digits)
     # Where a value is sure to fit, the check needn't run its rule, so columns that a query drops cost next to nothing.
     if value_rule is cleanse and (target.length or 0) >= LONGEST_JUNK:
         text = raw.cast("string")
@@ -148,5 +150,10 @@ def standard_transform(raw: DataFrame, destination: str) -> PairTransform:
 
 
 def clean(raw: DataFrame, destination: str) -> DataFrame:
-    """The rows that :func:`standard_transform` accepts."""
-    return standard_transform(raw, destination).accepted()
+    """The rows that :func:`standard_transform` accepts, for a query to go on with.
+
+    Their number is published as a query metric. The optimizer moves no filter past that point, so a later condition
+    on a clean column tests its value instead of running its rule a second time.
+    """
+    accepted = standard_transform(raw, destination).accepted()
+    return accepted.observe(f"{destination}-{uuid.uuid4().hex}", F.count("*").alias("rows"))

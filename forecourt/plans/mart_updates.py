@@ -8,7 +8,7 @@ from forecourt.functions.text import match_key
 from forecourt.operators.frames import union_all
 from forecourt.operators.joins import lookup_join
 from forecourt.plans.marts import MART_TOTAL, classed_totals, sales_report, totals_by_spelling
-from forecourt.schemas import AFTER_SALES_MART
+from forecourt.schemas import AFTER_SALES_KEY, AFTER_SALES_MART
 from forecourt.session import materialize, staged
 from forecourt.sources.warehouse import Table, Warehouse
 
@@ -75,14 +75,10 @@ def backfill_sales_mart(warehouse: Warehouse, sales: DataFrame, first: str, last
     return lookup_join(mart.read(), before, ["Period", "Model"]).withColumn("previous_total", previous_total)
 
 
-def pair_up(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Match the rows of two after-sales marts by key, as structs ``old`` and ``new``; null where one lacks the row."""
-    texts = {f"{name}_key": match_key(name) for name in ("Vin", "CustomerName", "Address")}
-
-    def keyed(mart: DataFrame, side: str) -> DataFrame:
-        return mart.select("Period", *(key.alias(name) for name, key in texts.items()), F.struct("*").alias(side))
-
-    return lookup_join(keyed(new, "new"), keyed(old, "old"), ["Period", *texts], "full").select("old", "new")
+def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows in which two after-sales marts differ, matched by exact spelling, as structs ``old`` and ``new``."""
+    old, new = (mart.select(*AFTER_SALES_KEY, F.struct("*").alias(side)) for side, mart in (("old", old), ("new", new)))
+    return lookup_join(new, old, AFTER_SALES_KEY, "full").where(~F.equal_null("old", "new")).select("old", "new")
 
 
 def after_sales_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -93,7 +89,9 @@ def after_sales_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
     change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     return (
-        pair_up(old, new)
+        differing_rows(old, new)
+        .groupBy(shown("Period"), *(match_key(shown(name)) for name in ("Vin", "CustomerName", "Address")))
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
         .where(~F.equal_null("old.CountService", "new.CountService"))
         .select(
             *map(shown, ("Period", "Vin", "CustomerName", "Address")),

@@ -12,7 +12,7 @@ from forecourt.functions.text import match_key
 from forecourt.operators.frames import having, union_all
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.quantiles import median_amount
-from forecourt.operators.spellings import KEY, gather_spellings, smallest_spelling
+from forecourt.operators.spellings import respell
 
 # Per clean table, the column that identifies a row, and the date that goes with it if any.
 BUSINESS_KEYS = {
@@ -96,9 +96,8 @@ def _repeated_keys(rows: DataFrame, key: str, day: str | None) -> DataFrame:
     days = [day] if day else []
     versions = having(rows, key, *days).groupBy(*rows.drop("CreatedAt").columns).count()
     is_text = dict(rows.dtypes)[key] == "string"
-    keyed = versions.withColumn(KEY, match_key(key) if is_text else F.col(key))
     return (
-        keyed.groupBy(*days, KEY)
+        versions.groupBy(*days, match_key(key) if is_text else key)
         .agg(F.min(key).alias(key), F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
         .where(F.col("row_count") > 1)
         .select(
@@ -133,11 +132,14 @@ def vehicle_conflicts(sales: DataFrame, services: DataFrame) -> DataFrame:
     def services_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("serviced")).otherwise(0))
 
-    first_sale = F.min(F.when(F.col("sold") > 0, F.col("day"))).over(Window.partitionBy(KEY))
+    def per_vehicle(detail: str) -> DataFrame:
+        return respell(events.groupBy("Vin", detail).agg(*counts), among=events, vehicle="Vin")
+
+    first_sale = F.min(F.when(F.col("sold") > 0, F.col("day"))).over(Window.partitionBy("vehicle"))
     vehicles = (
-        gather_spellings(events.groupBy("Vin", "day").agg(*counts), "Vin")
+        per_vehicle("day")
         .withColumn("first_sale", first_sale)
-        .groupBy(KEY)
+        .groupBy("vehicle")
         .agg(
             F.min(F.when(F.col("serviced") > 0, F.col("Vin"))).alias("vin"),
             F.sum("serviced").alias("service_rows"),
@@ -146,30 +148,27 @@ def vehicle_conflicts(sales: DataFrame, services: DataFrame) -> DataFrame:
         )
     )
     other_models = (
-        having(events, "Model")
-        .groupBy("Vin", "Model")
-        .agg(*counts)
-        .groupBy(match_key("Vin").alias(KEY), match_key("Model"))
+        respell(having(per_vehicle("Model"), "Model"), "Model", among=events)
+        .groupBy("vehicle", "Model")
         .agg(*counts)
-        .groupBy(KEY)
+        .groupBy("vehicle")
         .agg(F.when(F.sum("sold") > 0, services_where(F.col("sold") == 0)).alias("other_model"))
-        .where(F.col("other_model") > 0)
     )
     return (
-        vehicles.join(other_models, KEY, "left")
+        vehicles.join(other_models, "vehicle", "left")
         .fillna({"other_model": 0})
         .where((F.col("sale_rows") == 0) | (F.col("before_sale") > 0) | (F.col("other_model") > 0))
-        .drop(KEY)
+        .drop("vehicle")
     )
 
 
 def outlying_prices(sales: DataFrame, factor: int | Decimal = 5) -> DataFrame:
     """The sales priced more than ``factor`` times below or above their model's exact median."""
-    priced = having(sales, "Model", "Price").withColumn(KEY, match_key("Model"))
+    priced = respell(having(sales, "Model", "Price"), model_name="Model")
     price, median = F.col("Price"), F.col("median")
     direction = F.when(price * factor < median, "low").when(price > median * factor, "high")
     return (
-        lookup_join(priced, median_amount(priced, KEY, "Price"), [KEY], "inner")
+        lookup_join(priced, median_amount(priced, "model_name", "Price"), ["model_name"], "inner")
         .where(direction.isNotNull())
         .select(
             "Vin",

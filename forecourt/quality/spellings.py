@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import deletions
 from forecourt.operators.frames import having, union_all
 from forecourt.operators.joins import lookup_join
-from forecourt.operators.spellings import KEY, gather_spellings
+from forecourt.operators.spellings import across_spellings
 
 
 def spelling_groups(columns: Mapping[str, DataFrame]) -> DataFrame:
@@ -18,12 +18,8 @@ def spelling_groups(columns: Mapping[str, DataFrame]) -> DataFrame:
         for name, rows in columns.items()
     )
     counts = values.groupBy("column_name", "spelling").agg(F.count("*").alias("row_count"))
-    group = Window.partitionBy(KEY, "column_name")
-    return gather_spellings(counts, "spelling", "column_name").select(
-        *counts.columns,
-        F.min("spelling").over(group).alias("shown_as"),
-        F.count("*").over(group).alias("spellings"),
-        F.sum("row_count").over(group).alias("group_rows"),
+    return across_spellings(
+        counts, "spelling", "column_name", shown_as=F.min("spelling"), spellings=F.count("*"), group_rows=F.sum("row_count")
     )
 
 

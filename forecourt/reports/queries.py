@@ -27,7 +27,7 @@ def sales_growth_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's sales by the buyer's province and city at the time."""
     data = Dataset(spark, data_dir)
-    return sales.by_region(data.sales, customers.address_versions(data.addresses))
+    return sales.by_region(data.sales, data.addresses)
 
 
 def sales_by_buyer_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def service_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def overdue_vehicles(spark: SparkSession, data_dir: str, as_of: date = date(2026, 1, 1)) -> DataFrame:
     """A reminder list of vehicles that have stayed away unusually long."""
     data = Dataset(spark, data_dir)
-    return workshop.overdue(data.services, customers.address_versions(data.addresses), as_of)
+    return workshop.overdue(data.services, data.addresses, as_of)
 
 
 def rolling_service_priority(spark: SparkSession, data_dir: str) -> DataFrame:

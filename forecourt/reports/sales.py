@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import completed_years, month_number, month_of
 from forecourt.functions.prices import TOTAL, total_of
 from forecourt.functions.text import match_key
+from forecourt.operators.as_of import as_of_join
 from forecourt.operators.frames import having, latest
-from forecourt.operators.joins import as_of_join, lookup_join
-from forecourt.operators.spellings import KEY, gather_spellings, respell
+from forecourt.operators.joins import lookup_join
+from forecourt.operators.spellings import across_spellings, respell
+from forecourt.reports.customers import address_versions
 
 _GRAINS = (["month", "model"], ["month"], ["year", "model"], ["year"], ["model"], [])
 _OLDEST_PLAUSIBLE_AGE = 109
@@ -22,8 +24,8 @@ def rollup(sales: DataFrame) -> DataFrame:
     levels = ("month", "year", "model")
     grain = F.concat_ws("_", *(F.when(F.grouping(level) == 0, level) for level in levels))
     return (
-        gather_spellings(monthly, "model")
-        .withColumns({"model": F.min("model").over(Window.partitionBy(KEY)), "year": F.substring("month", 1, 4)})
+        across_spellings(monthly, "model", model=F.min("model"))
+        .withColumn("year", F.substring("month", 1, 4))
         .groupingSets(_GRAINS, *levels)
         .agg(
             F.when(grain == "", "all").otherwise(grain).alias("grain"),
@@ -59,15 +61,15 @@ def top_models(report: DataFrame, places: int = 5) -> DataFrame:
 
 def model_growth(report: DataFrame) -> DataFrame:
     """Each model's month in the sales mart beside the month before, the year before and the year to date."""
-    by_month = Window.partitionBy(KEY).orderBy("month_no")
-    in_year = Window.partitionBy(KEY, F.substring("period", 1, 4)).orderBy("month_no")
+    by_month = Window.partitionBy("key").orderBy("month_no")
+    in_year = Window.partitionBy("key", F.substring("period", 1, 4)).orderBy("month_no")
 
     def months_ago(name: str, months: int) -> Column:
         return F.max(name).over(by_month.rangeBetween(-months, -months))
 
     return (
         having(_mart_rows(report), "period", "model")
-        .withColumns({KEY: match_key("model"), "month_no": month_number("period")})
+        .withColumns({"key": match_key("model"), "month_no": month_number("period")})
         .withColumns(
             {
                 "previous_total": months_ago("total", 1),
@@ -76,11 +78,11 @@ def model_growth(report: DataFrame) -> DataFrame:
             }
         )
         .withColumns({"growth_ratio": _ratio("total", "previous_total"), "ytd_total": F.sum("total").over(in_year)})
-        .drop(KEY, "month_no")
+        .drop("key", "month_no")
     )
 
 
-def by_region(sales: DataFrame, address_versions: DataFrame) -> DataFrame:
+def by_region(sales: DataFrame, addresses: DataFrame) -> DataFrame:
     """Each year's sales by where the buyer lived at the time, or first lived if that is unknown."""
     before_all_dates = F.expr("DATE '0000-01-01'")
     daily = (
@@ -89,10 +91,11 @@ def by_region(sales: DataFrame, address_versions: DataFrame) -> DataFrame:
         .withColumn("day", F.coalesce("InvoiceDate", before_all_dates))
     )
     moved_in = F.when(F.col("version_no") == 1, before_all_dates).otherwise(F.col("valid_from").cast("date"))
-    homes = address_versions.select("customer_id", moved_in.alias("day"), "version_no", "province", "city")
+    homes = address_versions(addresses).select("customer_id", moved_in.alias("day"), "version_no", "province", "city")
+    places = addresses.select("City", "Province").toDF("city", "province")
     return (
-        as_of_join(daily, homes, "customer_id", "day")
-        .groupBy(F.year("InvoiceDate").alias("sale_year"), match_key("city"), match_key("province"))
+        respell(as_of_join(daily, homes, "customer_id", "day"), among=places, city_key="city", province_key="province")
+        .groupBy("city_key", "province_key", F.year("InvoiceDate").alias("sale_year"))
         .agg(
             F.min("province").alias("province"),
             F.min("city").alias("city"),

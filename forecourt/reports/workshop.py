@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_number, month_of
 from forecourt.functions.grades import service_priority
-from forecourt.functions.text import match_key
-from forecourt.operators.frames import having, union_all
-from forecourt.operators.joins import as_of_join, lookup_join
-from forecourt.operators.spellings import KEY, gather_spellings, respell, smallest_spelling
+from forecourt.functions.text import fold
+from forecourt.operators.as_of import as_of_join
+from forecourt.operators.frames import having, named, union_all
+from forecourt.operators.joins import lookup_join
+from forecourt.operators.spellings import across_spellings, respell
+from forecourt.reports.customers import address_versions
 
 # Sketches of 2**14 buckets estimate a distinct count with a standard error below 1%.
 _SKETCH_BITS = 14
@@ -22,15 +24,13 @@ _SKETCH_BITS = 14
 def vehicle_priorities(services: DataFrame, customers: DataFrame) -> DataFrame:
     """Every serviced vehicle's lifetime count and priority, and whether the after-sales mart shows it."""
     counts = {"typed": F.count("ServiceType"), "rows": F.count("*"), "first": F.min("ServiceDate"), "last": F.max("ServiceDate")}
-    by_customer = having(services, "Vin").groupBy("Vin", "CustomerID").agg(*(value.alias(name) for name, value in counts.items()))
+    by_customer = having(services, "Vin").groupBy("Vin", "CustomerID").agg(*named(counts))
     known = having(customers, "ID").select(F.col("ID").alias("CustomerID"), F.lit(True).alias("known")).distinct()
-    merges = {"typed": F.sum, "rows": F.sum, "first": F.min, "last": F.max, "known": F.max}
-    merged = [merge(name).alias(name) for name, merge in merges.items()]
-    by_spelling = lookup_join(by_customer, known, ["CustomerID"]).groupBy("Vin").agg(*merged)
+    merged = {"typed": F.sum("typed"), "rows": F.sum("rows"), "first": F.min("first"), "last": F.max("last"), "known": F.max("known")}
+    by_spelling = lookup_join(by_customer, known, ["CustomerID"]).groupBy("Vin").agg(*named(merged))
     return (
-        gather_spellings(by_spelling, "Vin")
-        .groupBy(KEY)
-        .agg(smallest_spelling("Vin").alias("Vin"), *merged)
+        across_spellings(by_spelling, "Vin", smallest=F.min("Vin"), **merged)
+        .where(F.col("Vin") == F.col("smallest"))
         .select(
             "Vin",
             F.col("typed").cast("int").alias("CountService"),
@@ -54,34 +54,30 @@ def type_mix(services: DataFrame) -> DataFrame:
 
 
 def vehicle_visits(services: DataFrame) -> DataFrame:
-    """One row per vehicle ``KEY`` and ``visit_date``: that day's ``vin``, ``service_rows`` and greatest customer."""
+    """One row per ``vin`` and ``visit_date``, with that day's ``service_rows`` and greatest ``customer_id``."""
     by_spelling = (
         having(services, "Vin", "ServiceDate")
         .groupBy(F.col("Vin").alias("vin"), F.col("ServiceDate").alias("visit_date"))
         .agg(F.count("*").alias("service_rows"), F.max("CustomerID").alias("customer_id"))
     )
     return (
-        gather_spellings(by_spelling, "vin", "visit_date")
-        .groupBy(KEY, "visit_date")
-        .agg(
-            smallest_spelling("vin").alias("vin"),
-            F.sum("service_rows").alias("service_rows"),
-            F.max("customer_id").alias("customer_id"),
-        )
+        respell(by_spelling, "vin")
+        .repartition("vin")
+        .groupBy("vin", "visit_date")
+        .agg(F.sum("service_rows").alias("service_rows"), F.max("customer_id").alias("customer_id"))
     )
 
 
 def visit_intervals(services: DataFrame, episode_gap_days: int = 14) -> DataFrame:
     """Each vehicle's visits with the gaps between them. A longer gap than ``episode_gap_days`` starts an episode."""
-    in_order = Window.partitionBy(KEY).orderBy("visit_date")
+    in_order = Window.partitionBy("vin").orderBy("visit_date")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lifetime = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     episode_start = F.when(F.isnull("gap_days") | (F.col("gap_days") > episode_gap_days), F.col("visit_date"))
     return (
         vehicle_visits(services)
         .withColumn("gap_days", F.datediff("visit_date", F.lag("visit_date").over(in_order)))
         .select(
-            F.min("vin").over(lifetime).alias("vin"),
+            "vin",
             "visit_date",
             "service_rows",
             F.row_number().over(in_order).alias("visit_no"),
@@ -92,13 +88,12 @@ def visit_intervals(services: DataFrame, episode_gap_days: int = 14) -> DataFram
     )
 
 
-def overdue(services: DataFrame, address_versions: DataFrame, as_of: date) -> DataFrame:
+def overdue(services: DataFrame, addresses: DataFrame, as_of: date) -> DataFrame:
     """Vehicles with three visits or more that have stayed away over twice their mean gap, and whom to remind."""
     vehicles = (
         vehicle_visits(services.where(F.col("ServiceDate") < as_of))
-        .groupBy(KEY)
+        .groupBy("vin")
         .agg(
-            F.min("vin").alias("vin"),
             F.count("*").alias("visits"),
             F.max("visit_date").alias("last_visit"),
             F.datediff(F.max("visit_date"), F.min("visit_date")).alias("span"),
@@ -114,7 +109,7 @@ def overdue(services: DataFrame, address_versions: DataFrame, as_of: date) -> Da
         days_since.alias("days_since"),
         "customer_id",
     )
-    homes = address_versions.where(F.isnull("valid_to")).select("customer_id", "address", "city")
+    homes = address_versions(addresses).where(F.isnull("valid_to")).select("customer_id", "address", "city")
     return lookup_join(late, homes, ["customer_id"])
 
 
@@ -125,15 +120,15 @@ def priority_by_month(services: DataFrame) -> DataFrame:
         .groupBy(F.col("Vin").alias("vin"), month_of("ServiceDate").alias("period"))
         .count()
     )
-    to_date = Window.partitionBy(KEY).orderBy("month_no")
-    lifetime = to_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    to_date = Window.partitionBy("vin").orderBy("month_no")
     priority_now = service_priority(F.col("to_date_count"))
     return (
-        gather_spellings(by_spelling, "vin", "period")
-        .groupBy(KEY, month_number("period").alias("month_no"), "period")
-        .agg(smallest_spelling("vin").alias("vin"), F.sum("count").alias("month_count"))
+        respell(by_spelling, "vin")
+        .repartition("vin")
+        .groupBy("vin", month_number("period").alias("month_no"), "period")
+        .agg(F.sum("count").alias("month_count"))
         .select(
-            F.min("vin").over(lifetime).alias("vin"),
+            "vin",
             "period",
             "month_count",
             F.sum("month_count").over(to_date.rangeBetween(-11, 0)).alias("year_count"),
@@ -158,7 +153,8 @@ def services_with_owner(services: DataFrame, sales: DataFrame) -> DataFrame:
         F.col("CustomerID").alias("owner_id"),
     )
     tickets = services.select("ServiceTicket", "Vin", "ServiceDate", "CustomerID")
-    return as_of_join(tickets, ownerships, "Vin", "ServiceDate", match=match_key("Vin")).withColumns(
+    owners = as_of_join(tickets.select("Vin", "ServiceDate").distinct(), ownerships, "Vin", "ServiceDate", any_spelling=True)
+    return lookup_join(tickets, owners, ["Vin", "ServiceDate"]).withColumns(
         {"days_owned": F.datediff("ServiceDate", "sale_date"), "by_owner": F.col("CustomerID") == F.col("owner_id")}
     )
 
@@ -174,10 +170,10 @@ def retention_cohorts(sales: DataFrame, services: DataFrame) -> DataFrame:
     # Every vehicle also counts in a year 0, which gives its cohort's size.
     years = F.array_prepend(F.collect_set(F.when(age >= 0, (age / 365).cast("int") + 1)), 0)
     return (
-        gather_spellings(days, "Vin")
-        .withColumn("start", F.min("sold").over(Window.partitionBy(KEY)))
+        respell(days, "Vin")
+        .withColumn("start", F.min("sold").over(Window.partitionBy("Vin")))
         .where(F.isnotnull("start"))
-        .groupBy(KEY)
+        .groupBy("Vin")
         .agg(month_of(F.min("start")).alias("cohort"), years.alias("years"))
         .select("cohort", F.explode("years").alias("year_no"))
         .groupBy("cohort", "year_no")
@@ -194,7 +190,7 @@ def active_vehicles(services: DataFrame) -> DataFrame:
     months = (
         having(services, "Vin", "ServiceDate")
         .groupBy(F.trunc("ServiceDate", "month").alias("month"))
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg(match_key("Vin"), _SKETCH_BITS).alias("vehicles"))
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg(fold(F.col("Vin")), _SKETCH_BITS).alias("vehicles"))
     )
     own_month = F.col("later") == 0
     return (

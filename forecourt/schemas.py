@@ -95,6 +95,7 @@ SALES_MART = "DM_SalesReport"
 SALES_MART_SCHEMA = "Period string, Class string, Model string, Total decimal(38,6)"
 
 AFTER_SALES_MART = "DM_AfterSalesReport"
+AFTER_SALES_KEY = ("Address", "Vin", "Period", "CustomerName")
 AFTER_SALES_MART_SCHEMA = (
     "Period string, Vin string, CustomerName string, Address string, CountService int, Priority string"
 )

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,8 @@ CONCURRENT_JOBS = 8
 RUNTIME_DEFAULTS = {
     # Split a hot key's join partition even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows here are costly for their size, so a small shuffle is still worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM never compiles a larger method, and a wide mapping would generate one and run several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
@@ -59,6 +62,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _through_table(rows, scratch_path(rows.sparkSession, "table"))
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    jobs = {str(place): partial(materialize, rows) for place, rows in enumerate(frames)}
+    return list(run_together(frames[0].sparkSession, jobs).values())
+
+
 @contextmanager
 def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for rows needed only inside the block; the scratch table is removed afterwards."""

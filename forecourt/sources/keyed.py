@@ -1,9 +1,9 @@
 """Upserts and deletes by key on plain Parquet, at a cost that follows the changes and not the table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import union_all
@@ -23,7 +23,7 @@ class KeyedTable:
     """
 
     folder: Folder
-    key: Sequence[Column | str]
+    key: Sequence[str]
     compact_every: int = 20
 
     def versions(self) -> list[int]:
@@ -39,8 +39,8 @@ class KeyedTable:
             self._part("snapshots", version).replace(self.read().withColumn(DELETED, F.lit(False)))
         return written
 
-    def read(self, where: Column | None = None, with_version: bool = False) -> DataFrame:
-        """The current rows. ``where`` picks keys, and is applied before versions are compared."""
+    def read(self, only: Callable[[DataFrame], DataFrame] | None = None, with_version: bool = False) -> DataFrame:
+        """The current rows. ``only`` narrows them by key, and is applied before versions are compared."""
         snapshot = max(self._committed("snapshots"), default=-1)
         parts = {version: self._part("changes", version) for version in self._committed("changes", after=snapshot)}
         if snapshot >= 0:
@@ -48,8 +48,8 @@ class KeyedTable:
         if not parts:
             raise TableError(f"no complete table at {self.folder.path}")
         rows = union_all(part.read().withColumn("version", F.lit(version)) for version, part in parts.items())
-        if where is not None:
-            rows = rows.where(where)
+        if only is not None:
+            rows = only(rows)
         if len(parts) > 1:
             rows = rows.groupBy(*self.key).agg(F.max_by(F.struct("*"), "version").alias("newest")).select("newest.*")
         return rows.where(~F.col(DELETED)).drop(DELETED, *([] if with_version else ["version"]))

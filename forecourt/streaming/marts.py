@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import match_key
-from forecourt.operators.frames import having
+from forecourt.operators.frames import having, literal_frame, union_all
 from forecourt.operators.joins import lookup_join
-from forecourt.operators.spellings import KEY, gather_spellings, smallest_spelling
+from forecourt.operators.spellings import across_spellings
 from forecourt.operators.transform import clean
-from forecourt.plans.mart_updates import merge_sales_batch, pair_up
-from forecourt.plans.marts import after_sales_key, after_sales_rows, customer_contacts, monthly_visits
-from forecourt.schemas import AFTER_SALES_MART, SALES_MART
+from forecourt.plans.mart_updates import differing_rows, merge_sales_batch
+from forecourt.plans.marts import after_sales_rows, customer_contacts, monthly_visits, with_vehicle_counts
+from forecourt.schemas import AFTER_SALES_KEY, AFTER_SALES_MART, SALES_MART
+from forecourt.session import staged
 from forecourt.sources.keyed import DELETED, KeyedTable
 from forecourt.sources.warehouse import Table, Warehouse
 from forecourt.streaming.runner import Stream
@@ -26,15 +26,15 @@ def keep_sales_mart(warehouse: Warehouse, raw_sales: DataFrame) -> Stream:
 
 
 def live_after_sales_mart(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse.mart(f"{AFTER_SALES_MART}_live").folder, after_sales_key())
+    return KeyedTable(warehouse.mart(f"{AFTER_SALES_MART}_live").folder, AFTER_SALES_KEY)
 
 
 def keep_after_sales_mart(warehouse: Warehouse, customers: DataFrame, addresses: DataFrame, raw_services: DataFrame) -> Stream:
     """Restate the after-sales rows of the vehicles in each batch of tickets.
 
     ``customers`` and ``addresses`` are clean tables, fixed when the stream first starts. A vehicle's rows depend
-    only on its own visits, and are never withdrawn. Rows without a vehicle also stand for customers who have had no
-    service yet, so they are compared with the stored ones to find those that came, changed or went.
+    only on its own visits, so other vehicles are left alone. Rows without a vehicle also stand for the customers who
+    have had no service yet, and are always restated. Only rows that differ from the stored ones are written.
     """
     progress = warehouse.progress("streams") / AFTER_SALES_MART
     contacts, visits = Table(progress / "contacts"), Table(progress / "visits")
@@ -44,20 +44,30 @@ def keep_after_sales_mart(warehouse: Warehouse, customers: DataFrame, addresses:
 
     def store(batch: DataFrame, number: int) -> None:
         visits.append_batch(number, monthly_visits(batch))
-        rows = _restated_rows(contacts.read(), visits.read(), visits.read_batch(number))
-        if mart.versions():
-            differing = pair_up(mart.read(where=F.isnull("Vin")), rows).where(~F.equal_null("old", "new"))
-            rows = differing.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias(DELETED))
-            rows = rows.select("row.*", DELETED)
-        mart.upsert(number, rows)
+        with staged(_affected_vins(visits.read(), visits.read_batch(number))) as vins:
+
+            def affected(rows: DataFrame) -> DataFrame:
+                return lookup_join(rows, vins, ["Vin"], "left_semi")
+
+            with staged(with_vehicle_counts(affected(visits.read()))) as counted:
+                rows = after_sales_rows(_affected_contacts(contacts.read(), visits.read(), counted), counted)
+                if mart.versions():
+                    changes = differing_rows(mart.read(only=affected), rows)
+                    rows = changes.select(F.inline(F.array(F.coalesce("new", "old"))), F.isnull("new").alias(DELETED))
+                mart.upsert(number, rows)
 
     return Stream(clean(raw_services, "AfterSales"), store, progress)
 
 
-def _restated_rows(contacts: DataFrame, visits: DataFrame, new_visits: DataFrame) -> DataFrame:
-    """The mart rows of the vehicles in ``new_visits``, and all mart rows without a vehicle."""
-    touched = gather_spellings(new_visits.select("Vin").distinct(), "Vin").groupBy(KEY).agg(smallest_spelling("Vin").alias("seen"))
-    spellings = lookup_join(visits.select("Vin").distinct().withColumn(KEY, match_key("Vin")), touched, [KEY])
-    marked = lookup_join(visits, spellings.select("Vin", (F.isnull("Vin") | F.isnotnull("seen")).alias("restate")), ["Vin"])
-    unaffected = having(marked, "CustomerID").groupBy("CustomerID").agg(F.bool_or("restate").alias("restate")).where(~F.col("restate"))
-    return after_sales_rows(lookup_join(contacts, unaffected, ["CustomerID"], "left_anti"), marked.where("restate").drop("restate"))
+def _affected_vins(visits: DataFrame, new_visits: DataFrame) -> DataFrame:
+    """Every spelling so far of the VINs in ``new_visits``, and the null VIN."""
+    no_vin = literal_frame(visits.sparkSession, [(None, True)], "Vin string, is_new boolean")
+    seen = union_all([visits.select("Vin"), new_visits.select("Vin", F.lit(True).alias("is_new")), no_vin])
+    spellings = seen.groupBy("Vin").agg(F.max("is_new").alias("is_new"))
+    return across_spellings(spellings, "Vin", is_new=F.max("is_new")).where("is_new").select("Vin")
+
+
+def _affected_contacts(contacts: DataFrame, visits: DataFrame, affected_visits: DataFrame) -> DataFrame:
+    """Leave out the customers who have only other visits, lest they seem to have none."""
+    others = having(visits, "CustomerID").select("CustomerID").distinct().subtract(affected_visits.select("CustomerID").distinct())
+    return lookup_join(contacts, others, ["CustomerID"], "left_anti")
