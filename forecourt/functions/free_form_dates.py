@@ -16,19 +16,27 @@ DEFAULT_DATE = date(2000, 1, 1)
 def guess_date(text: Column, default: date = DEFAULT_DATE) -> Column:
     """Read free-form text month first, into a struct of ``parsed`` and ``assumed``.
 
-    Fields that the text lacks come from ``default``, never from today, and ``assumed`` names them. Leading letters
-    are dropped only if the text is unreadable with them, so ``March 5, 2025`` keeps its month. Zones are ignored.
+    Nothing depends on today: fields that the text lacks come from ``default`` and are named in ``assumed``, and a
+    two-digit year lies within fifty years of it. Leading letters are dropped only if the text is unreadable with
+    them, so ``March 5, 2025`` keeps its month. Time zones are ignored.
     """
     base = datetime(default.year, default.month, default.day)
     other = datetime(2008 if base.year == 2004 else 2004, 3 if base.month == 1 else 1, 2 if base.day == 1 else 1)
 
+    class FixedCentury(parser.parserinfo):
+        def convertyear(self, year: int, century_specified: bool = False) -> int:
+            earliest = base.year - 50
+            return year if century_specified or year >= 100 else earliest + (year - earliest) % 100
+
+    reader = parser.parser(FixedCentury())
+
     def read(value: str | None) -> tuple[str | None, str | None]:
         if value is None or not re.search("[0-9]", value):
             return None, None
         whole = " ".join(value.split())
         for candidate in (whole, re.sub("^[A-Za-z]+", "", whole)):
             try:
-                first, second = (parser.parse(candidate, default=fill, ignoretz=True) for fill in (base, other))
+                first, second = (reader.parse(candidate, default=fill, ignoretz=True) for fill in (base, other))
             except (ValueError, ArithmeticError):
                 continue
             assumed = [field for field in ("year", "month", "day") if getattr(first, field) != getattr(second, field)]

@@ -83,11 +83,11 @@ class ColumnMapping:
         """Read a table whose seven columns stand in the order of :class:`ColumnRule`."""
         return cls(ColumnRule(*row) for row in collect_rules(rows))
 
-    def with_rule(self, name: str, rule: ValueRule) -> "ColumnMapping":
-        """This mapping with a value rule registered under a name that its rows can use."""
-        if name in ("", CLEANSE, NO_RULE):
-            raise MappingError(f"{name!r} is reserved")
-        return ColumnMapping(self.rules, self.value_rules | {name: rule})
+    def with_rules(self, value_rules: dict[str, ValueRule]) -> "ColumnMapping":
+        """This mapping with more value rules, or other ones for built-in names, that its rows can ask for."""
+        if reserved := value_rules.keys() & {"", CLEANSE, NO_RULE}:
+            raise MappingError(f"reserved rule names: {sorted(reserved)}")
+        return ColumnMapping(self.rules, self.value_rules | value_rules)
 
     @property
     def destinations(self) -> list[str]:

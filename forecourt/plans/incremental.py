@@ -39,9 +39,8 @@ def load_new_rows(
     undated = Table(progress / "undated")
     if before is None or undated.exists():
         unseen = raw.where(entered.isNull() & F.lit(before is None))
-        if undated.exists():
-            unseen = unseen.exceptAll(undated.read(before_batch=load_no))
-        undated.append_batch(load_no, unseen)
+        seen = undated.read_batches_before(load_no)
+        undated.append_batch(unseen if seen is None else unseen.exceptAll(seen), load_no)
         new_rows = new_rows.unionByName(undated.read_batch(load_no))
 
     report = append_batch(warehouse, PairTransform(new_rows, pair), load_no, load_no=F.lit(load_no))
@@ -65,17 +64,18 @@ def merge_customers(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     entered strictly later. Rows without an ID are set aside in the quarantine.
     """
     table = current_customers_table(warehouse)
-    version = max(table.versions(), default=-1) + 1
+    version = table.next_version()
     changes = latest(having(customers, "ID"), ["ID"], by=["CreatedAt", "Name", "Dob"])
     outcome = F.lit("inserted")
     if version > 0:
         stored = table.read().select("ID", F.struct("CreatedAt").alias("stored"))
         changes = changes.join(stored, "ID", "left").where(F.isnull("stored") | (F.struct("CreatedAt") > F.col("stored")))
         outcome = F.when(F.isnull("stored"), outcome).otherwise("updated")
+    changes = changes.select("ID", "Name", "Dob", "CreatedAt", outcome.alias("outcome"))
     without_id = warehouse.quarantine("merge", "CurrentCustomers")
     writes = {
-        "merged": partial(table.upsert, version, changes.select("ID", "Name", "Dob", "CreatedAt", outcome.alias("outcome"))),
-        "set aside": partial(without_id.append_batch, version, customers.where(F.isnull("ID"))),
+        "merged": partial(table.upsert, changes, version),
+        "set aside": partial(without_id.append_batch, customers.where(F.isnull("ID")), version),
     }
     run_together(warehouse.spark, writes)
     this_merge = F.when(F.col("version") == version, F.col("outcome")).otherwise("kept")

@@ -67,10 +67,8 @@ def backfill_sales_mart(warehouse: Warehouse, sales: DataFrame, first: str, last
     mart = warehouse.sales_mart
     chosen = F.col("Period").between(first, last)
     before = materialize(mart.read().where(chosen).select("Period", "Model", F.col("Total").alias("previous_total")))
-    with staged(sales_report(sales.where(month_of("InvoiceDate").between(first, last)))) as rebuilt:
-        mart.replace_partitions(rebuilt)
-        months_without_sales = before.select("Period").subtract(rebuilt.select("Period")).collect()
-    mart.empty_partitions([row.Period for row in months_without_sales])
+    rebuilt = sales_report(sales.where(month_of("InvoiceDate").between(first, last)))
+    mart.replace_partitions(rebuilt, covers=lambda period: first <= period <= last)
     previous_total = F.when(chosen, F.col("previous_total")).otherwise(F.col("Total"))
     return lookup_join(mart.read(), before, ["Period", "Model"]).withColumn("previous_total", previous_total)
 

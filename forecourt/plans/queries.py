@@ -120,7 +120,8 @@ def transform_typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_rule_vin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the VIN rule by name, then refresh and return the table whose mapping asks for it."""
     data = Dataset(spark, data_dir)
-    return _refreshed(data, data.mapping().with_rule("standardize_vin", standardize_vin), "after_sales_raw", "ServiceVins")
+    mapping = data.mapping().with_rules({"standardize_vin": standardize_vin})
+    return _refreshed(data, mapping, "after_sales_raw", "ServiceVins")
 
 
 def transform_two_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +247,7 @@ def sales_mart_backfill(spark: SparkSession, data_dir: str, first: str = "2024-0
     """Store the sales mart, then rebuild a range of months with prices in local notation read too."""
     data, warehouse = _open(spark, data_dir)
     warehouse.sales_mart.replace(marts.sales_report(data.sales))
-    corrected = STANDARD_MAPPING.only(destination="Sales").with_rule(PRICE_RULE, price_in_either_notation)
+    corrected = STANDARD_MAPPING.only(destination="Sales").with_rules({PRICE_RULE: price_in_either_notation})
     sales = PairTransform(data.raw("sales_raw"), corrected).accepted()
     return mart_updates.backfill_sales_mart(warehouse, sales, first, last)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.frames import column, union_all
 from forecourt.operators.mapping import ColumnMapping
 from forecourt.operators.transform import PairTransform, RawReader, TableTransform, destination_types
-from forecourt.session import CONCURRENT_JOBS, run_together
+from forecourt.session import CONCURRENT_JOBS, run_together, staged
 from forecourt.sources.database import Database
 from forecourt.sources.warehouse import Table, TableError, Warehouse, is_full_refresh
 
@@ -96,8 +96,8 @@ def append_batch(warehouse: Warehouse, transform: PairTransform, batch: int, **l
     """Add one numbered batch to a clean table and its quarantine. Adding it again replaces it."""
     name = transform.destination
     writes = {
-        "rows_loaded": partial(warehouse.clean(name).append_batch, batch, transform.accepted().withColumns(labels)),
-        "rows_rejected": partial(rejected_rows_table(warehouse, name).append_batch, batch, transform.rejected()),
+        "rows_loaded": partial(warehouse.clean(name).append_batch, transform.accepted().withColumns(labels), batch),
+        "rows_rejected": partial(rejected_rows_table(warehouse, name).append_batch, transform.rejected(), batch),
     }
     report = LoadReport(name, **run_together(warehouse.spark, writes))
     log.info(report)
@@ -133,17 +133,19 @@ def transform_in_database(
     *,
     split_by: str = "created_at",
 ) -> LoadReport:
-    """Load one database table from another, reading it in parallel ranges of ``split_by``.
+    """Load one database table from another, reading that once, in parallel ranges of ``split_by``.
 
     The destination is created from the mapping if absent. Rejected rows go to the table ``<destination>_rejects``.
     """
-    transform = TableTransform(partial(database.read, split_by=split_by), mapping.only(source, destination))
+    pair = mapping.only(source, destination)
     write = database.replace if is_full_refresh(load_type) else database.append
-    report = LoadReport(
-        destination,
-        rows_loaded=write(destination, transform.accepted()),
-        rows_rejected=write(f"{destination}_rejects", transform.rejected()),
-    )
+    with staged(database.read(source, split_by)) as raw:
+        transform = PairTransform(raw, pair)
+        report = LoadReport(
+            destination,
+            rows_loaded=write(destination, transform.accepted()),
+            rows_rejected=write(f"{destination}_rejects", transform.rejected()),
+        )
     log.info(report)
     return report
 

@@ -98,10 +98,10 @@ def _repeated_keys(rows: DataFrame, key: str, day: str | None) -> DataFrame:
     is_text = dict(rows.dtypes)[key] == "string"
     return (
         versions.groupBy(*days, match_key(key) if is_text else key)
-        .agg(F.min(key).alias(key), F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+        .agg(F.min(key).cast("string").alias("key_text"), F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
         .where(F.col("row_count") > 1)
         .select(
-            F.col(key).cast("string").alias("key_text"),
+            "key_text",
             (F.col(day) if day else F.lit(None).cast("date")).alias("key_date"),
             "row_count",
             "distinct_rows",

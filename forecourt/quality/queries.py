@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from forecourt.dataset import Dataset
 from forecourt.functions.text import cleanse
+from forecourt.operators.frames import union_all
 from forecourt.operators.transform import standard_transform
 from forecourt.plans.mapping_upload import as_mapping, read_mapping_workbook
 from forecourt.plans.marts import sales_report
-from forecourt.quality import integrity, mapping_checks, profile, spellings, values
+from forecourt.quality import addresses, deliveries, integrity, mapping_checks, profile, spellings, values
+from forecourt.sources.deliveries import BYTES, TEXT, read_deliveries
 
 
 def _date_columns(data: Dataset) -> dict[str, DataFrame]:
@@ -18,8 +20,8 @@ def _date_columns(data: Dataset) -> dict[str, DataFrame]:
 
 def cleanse_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw addresses with their text stripped and junk placeholders as null."""
-    addresses = Dataset(spark, data_dir).raw("customer_addresses")
-    return addresses.select("id", *(cleanse(F.col(name)).alias(name) for name in ("address", "city", "province")))
+    raw = Dataset(spark, data_dir).raw("customer_addresses")
+    return raw.select("id", *(cleanse(F.col(name)).alias(name) for name in ("address", "city", "province")))
 
 
 def standardize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,3 +136,17 @@ def service_sale_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices priced over five times below or above their model's median."""
     return integrity.outlying_prices(Dataset(spark, data_dir).sales, factor=5)
+
+
+def province_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address entries whose province is probably wrong, which splits a city in the regional report."""
+    return addresses.unusual_provinces(Dataset(spark, data_dir).addresses)
+
+
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbooks and address files that were delivered again under another name, which the daily run counts twice."""
+    data = Dataset(spark, data_dir)
+    return union_all(
+        deliveries.repeated_files(read_deliveries(spark, data.path(name), content), content)
+        for name, content in (("workbook_files", BYTES), ("address_files", TEXT))
+    )

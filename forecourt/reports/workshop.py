@@ -23,10 +23,10 @@ _SKETCH_BITS = 14
 
 def vehicle_priorities(services: DataFrame, customers: DataFrame) -> DataFrame:
     """Every serviced vehicle's lifetime count and priority, and whether the after-sales mart shows it."""
-    counts = {"typed": F.count("ServiceType"), "rows": F.count("*"), "first": F.min("ServiceDate"), "last": F.max("ServiceDate")}
+    counts = {"typed": F.count("ServiceType"), "tickets": F.count("*"), "first": F.min("ServiceDate"), "last": F.max("ServiceDate")}
     by_customer = having(services, "Vin").groupBy("Vin", "CustomerID").agg(*named(counts))
     known = having(customers, "ID").select(F.col("ID").alias("CustomerID"), F.lit(True).alias("known")).distinct()
-    merged = {"typed": F.sum("typed"), "rows": F.sum("rows"), "first": F.min("first"), "last": F.max("last"), "known": F.max("known")}
+    merged = {"typed": F.sum("typed"), "tickets": F.sum("tickets"), "first": F.min("first"), "last": F.max("last"), "known": F.max("known")}
     by_spelling = lookup_join(by_customer, known, ["CustomerID"]).groupBy("Vin").agg(*named(merged))
     return (
         across_spellings(by_spelling, "Vin", smallest=F.min("Vin"), **merged)
@@ -35,7 +35,7 @@ def vehicle_priorities(services: DataFrame, customers: DataFrame) -> DataFrame:
             "Vin",
             F.col("typed").cast("int").alias("CountService"),
             service_priority(F.col("typed")).alias("Priority"),
-            (F.col("rows") - F.col("typed")).alias("untyped_rows"),
+            (F.col("tickets") - F.col("typed")).alias("untyped_rows"),
             F.col("first").alias("first_service"),
             F.col("last").alias("last_service"),
             F.isnotnull("known").alias("in_report"),

@@ -34,11 +34,6 @@ class RawTable:
     def schema(self) -> str:
         return ", ".join(f"{column.name} {column.kind.value}" for column in self.columns)
 
-    @property
-    def landed_schema(self) -> str:
-        """Landed rows also say where they came from."""
-        return f"file_name string, row_no int, {self.schema}"
-
 
 CUSTOMERS_RAW = RawTable(
     "customers_raw",

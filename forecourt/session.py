@@ -57,9 +57,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/forecourt/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A new folder in the shared checkpoint folder, which is removed when the application ends."""
+    folder = Folder(spark, scratch_path(spark, purpose))
+    folder.file_system.mkdirs(folder.hadoop_path)
+    folder.file_system.deleteOnExit(folder.hadoop_path)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a shared scratch table, which outlives any executor, and read that instead."""
-    return _through_table(rows, scratch_path(rows.sparkSession, "table"))
+    """Compute ``rows`` once into a temporary table, which outlives any executor, and read that instead."""
+    return _through_table(rows, temporary_folder(rows.sparkSession, "table"))
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -68,18 +76,19 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 
 @contextmanager
-def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for rows needed only inside the block; the scratch table is removed afterwards."""
-    scratch = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "staged"))
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for rows needed only inside the block; their table is removed right after it."""
+    folder = temporary_folder(rows.sparkSession, "staged")
     try:
-        yield _through_table(rows, scratch.path, *partition_by)
+        yield _through_table(rows, folder)
     finally:
-        scratch.file_system.delete(scratch.hadoop_path, True)
+        folder.file_system.delete(folder.hadoop_path, True)
+        folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
 
 
-def _through_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+def _through_table(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(folder.path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def run_together(

@@ -30,6 +30,13 @@ class Folder:
             raise ValueError(f"{name!r} cannot be used as a folder name")
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def part(self, label: str, value: object) -> "Folder":
+        """The subfolder ``label=value``, as Spark names partitions."""
+        return self / f"{label}={value}"
+
+    def part_values(self, label: str) -> list[str]:
+        return [name.partition("=")[2] for name in self.names() if name.startswith(f"{label}=")]
+
     @cached_property
     def hadoop_path(self) -> Any:
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

@@ -1,7 +1,9 @@
 """Upserts and deletes by key on plain Parquet, at a cost that follows the changes and not the table."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,23 +28,25 @@ class KeyedTable:
     key: Sequence[str]
     compact_every: int = 20
 
-    def versions(self) -> list[int]:
-        return self._committed("changes")
-
-    def upsert(self, version: int, rows: DataFrame) -> int:
-        """Insert or replace rows by key, or delete those whose ``DELETED`` is true. A stored version stays as it is."""
-        changes = self._part("changes", version)
-        if changes.exists():
-            return 0
-        written = changes.replace(rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False)))
-        if version > 0 and version % self.compact_every == 0:
-            self._part("snapshots", version).replace(self.read().withColumn(DELETED, F.lit(False)))
+    def next_version(self) -> int:
+        return next(self._newest_first("changes"), -1) + 1
+
+    def upsert(self, rows: DataFrame, version: int) -> int:
+        """Insert or replace rows by key, or delete those whose ``DELETED`` is true."""
+        marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        written = self._part("changes", version).replace(marked)
+        snapshot = self._part("snapshots", version)
+        if version > 0 and version % self.compact_every == 0 and not snapshot.exists():
+            snapshot.replace(self.read().withColumn(DELETED, F.lit(False)))
         return written
 
-    def read(self, only: Callable[[DataFrame], DataFrame] | None = None, with_version: bool = False) -> DataFrame:
-        """The current rows. ``only`` narrows them by key, and is applied before versions are compared."""
-        snapshot = max(self._committed("snapshots"), default=-1)
-        parts = {version: self._part("changes", version) for version in self._committed("changes", after=snapshot)}
+    def read(
+        self, before: float = math.inf, only: Callable[[DataFrame], DataFrame] | None = None, with_version: bool = False
+    ) -> DataFrame:
+        """The rows as they stand, or stood ``before`` a version. ``only`` narrows them by key ahead of the merge."""
+        snapshot = next(self._newest_first("snapshots", before), -1)
+        later = takewhile(lambda version: version > snapshot, self._newest_first("changes", before))
+        parts = {version: self._part("changes", version) for version in later}
         if snapshot >= 0:
             parts[snapshot] = self._part("snapshots", snapshot)
         if not parts:
@@ -55,8 +59,8 @@ class KeyedTable:
         return rows.where(~F.col(DELETED)).drop(DELETED, *([] if with_version else ["version"]))
 
     def _part(self, kind: str, version: int) -> Table:
-        return Table(self.folder / kind / f"version={version}")
+        return Table((self.folder / kind).part("version", version))
 
-    def _committed(self, kind: str, after: int = -1) -> list[int]:
-        found = sorted(int(name.removeprefix("version=")) for name in (self.folder / kind).names())
-        return [version for version in found if version > after and self._part(kind, version).exists()]
+    def _newest_first(self, kind: str, before: float = math.inf) -> Iterator[int]:
+        found = sorted(map(int, (self.folder / kind).part_values("version")), reverse=True)
+        return (version for version in found if version < before and self._part(kind, version).exists())

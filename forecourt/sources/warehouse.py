@@ -1,10 +1,9 @@
 """Parquet tables under one root folder, a subfolder per layer."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +12,7 @@ from forecourt.session import scratch_path, tune
 from forecourt.sources.folders import Folder
 
 _COMMITTED = "_SUCCESS"
-_BATCH = "batch="
+_BATCH = "batch"
 
 
 class TableError(RuntimeError):
@@ -25,40 +24,44 @@ def is_full_refresh(load_type: str) -> bool:
     return load_type.upper() == "FULL"
 
 
-def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """The rows, with an observation whose ``rows`` is their number once they are written."""
-    written = Observation()
-    return rows.observe(written, F.count("*").alias("rows")), written
+def observed(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Callable]:
+    """The rows, and a function that gives their ``aggregate`` once they are written, without a second pass."""
+    observation = Observation()
+    return rows.observe(observation, aggregate.alias("value")), lambda: observation.get["value"]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files. Every write returns its number of rows."""
+    """A folder of Parquet files. Every write returns its number of rows.
+
+    ``small_partitions`` gathers each partition into one file; otherwise every task writes its own.
+    """
 
     folder: Folder
     schema: str | None = None
     partition_by: str | None = None
+    small_partitions: bool = False
 
     def exists(self) -> bool:
         """Whether a write was committed here. A replacement that stopped halfway doesn't count."""
         return self.folder.has(_COMMITTED)
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """All rows, or all but those of the batches from ``before_batch`` on, which a retry is about to replace."""
+    def read(self) -> DataFrame:
         if not self.exists():
             raise TableError(f"no complete table at {self.folder.path}")
-        if before_batch is None:
-            return self._read(self.folder.path)
-        later = {name for name in self.folder.names() if name.startswith(_BATCH) and int(name[len(_BATCH):]) >= before_batch}
-        kept = [(self.folder / name).path for name in self.folder.names() if name not in later]
-        return self._read(*kept) if kept else self._read(self.folder.path).limit(0)
+        return self._read(self.folder)
 
     def read_batch(self, batch: int) -> DataFrame:
-        return self._read((self.folder / f"{_BATCH}{batch}").path)
+        return self._read(self.folder.part(_BATCH, batch))
+
+    def read_batches_before(self, batch: int) -> DataFrame | None:
+        """The rows of earlier batches, if there are any, without those that a retry of ``batch`` will replace."""
+        earlier = [self.folder.part(_BATCH, each) for each in self.folder.part_values(_BATCH) if int(each) < batch]
+        return self._read(*earlier) if earlier else None
 
     def replace(self, rows: DataFrame) -> int:
         """Replace all rows and, unless the schema is declared, the columns too."""
-        return self._write(rows, self.folder, "overwrite", partitionOverwriteMode="static")
+        return self._write(rows, self.folder, "overwrite")
 
     def check_append(self, rows: DataFrame) -> None:
         if self.exists() and (stored := self.read().dtypes) != (offered := self._declared(rows).dtypes):
@@ -69,40 +72,47 @@ class Table:
         self.check_append(rows)
         return self._write(rows, self.folder, "append")
 
-    def append_batch(self, batch: int, rows: DataFrame) -> int:
+    def append_batch(self, rows: DataFrame, batch: int) -> int:
         """Add rows in a subfolder of their own. Writing the same batch again replaces it, so a retry is harmless."""
         self.check_append(rows)
-        written = self._write(rows, self.folder / f"{_BATCH}{batch}", "overwrite")
+        written = self._write(rows, self.folder.part(_BATCH, batch), "overwrite")
         self.folder.touch(_COMMITTED)
         return written
 
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that ``rows`` fall in. The files of all others stay as they are."""
-        written = self._write(rows, self.folder, "overwrite", partitionOverwriteMode="dynamic")
+    def replace_partitions(self, rows: DataFrame, covers: Callable[[str], bool] = lambda value: False) -> int:
+        """Replace the partitions that ``rows`` fall in, and empty any other that they are meant to ``cover``.
+
+        The files of all remaining partitions stay as they are.
+        """
+        tracked, filled = observed(rows, F.collect_set(self.partition_by))
+        written = self._write(tracked, self.folder, "overwrite", dynamic=True)
+        for value in self.folder.part_values(self.partition_by):
+            if covers(value) and not (written and value in filled()):
+                nothing = self._declared(rows).drop(self.partition_by).limit(0)
+                Table(self.folder.part(self.partition_by, value)).replace(nothing)
         self.folder.touch(_COMMITTED)
         return written
 
-    def empty_partitions(self, values: Sequence[str]) -> None:
-        """Replace the contents of these partitions with no rows."""
-        for value in values:
-            nothing = self.folder.spark.createDataFrame([], self.schema).drop(self.partition_by)
-            Table(self.folder / f"{self.partition_by}={value}").replace(nothing)
-
-    def _read(self, *paths: str) -> DataFrame:
-        reader = self.folder.spark.read.option("recursiveFileLookup", self.partition_by is None)
-        return self._declared((reader if self.schema is None else reader.schema(self.schema)).parquet(*paths))
-
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows if self.schema is None else rows.to(StructType.fromDDL(self.schema))
 
-    def _write(self, rows: DataFrame, folder: Folder, mode: str, **options: Any) -> int:
+    def _read(self, *folders: Folder) -> DataFrame:
+        reader = self.folder.spark.read.option("recursiveFileLookup", self.partition_by is None)
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return self._declared(reader.parquet(*(folder.path for folder in folders)))
+
+    def _write(self, rows: DataFrame, folder: Folder, mode: str, dynamic: bool = False) -> int:
         rows = self._declared(rows)
-        if self.partition_by is not None:
+        if self.small_partitions:
             rows = rows.repartition(folder.spark.sparkContext.defaultParallelism, self.partition_by)
-        rows, written = counted(rows)
-        writer = rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder.path, mode=mode, partitionBy=self.partition_by)
-        return written.get["rows"]
+        rows, written = observed(rows, F.count("*"))
+        options = {
+            "partitionOverwriteMode": "dynamic" if dynamic else "static",
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+        }
+        rows.write.options(**options).parquet(folder.path, mode=mode, partitionBy=self.partition_by)
+        return written()
 
 
 class Warehouse:
@@ -136,7 +146,8 @@ class Warehouse:
     @property
     def sales_mart(self) -> Table:
         """Partitioned by month, so that merges and backfills rewrite only the months they touch."""
-        return Table(self.root / "marts" / schemas.SALES_MART, schemas.SALES_MART_SCHEMA, partition_by="Period")
+        folder = self.root / "marts" / schemas.SALES_MART
+        return Table(folder, schemas.SALES_MART_SCHEMA, partition_by="Period", small_partitions=True)
 
     @property
     def after_sales_mart(self) -> Table:

@@ -9,7 +9,7 @@ from forecourt.operators.frames import having, latest
 from forecourt.operators.landing import check_records, file_accounts, landed_rows, rejected_rows
 from forecourt.operators.mapping import ColumnMapping
 from forecourt.operators.transform import PairTransform, clean
-from forecourt.plans.landing import csv_records, file_accounts_table, rejected_records_table
+from forecourt.plans.landing import csv_records
 from forecourt.plans.transformation import append_batch
 from forecourt.schemas import ADDRESSES_RAW, RawTable
 from forecourt.session import run_together, staged
@@ -23,11 +23,12 @@ def land_files(warehouse: Warehouse, files: DataFrame, table: RawTable = ADDRESS
 
     def store(batch: DataFrame, number: int) -> None:
         with staged(batch) as checked:
-            writes = {
-                "rows": partial(warehouse.raw(table.name).append_batch, number, landed_rows(checked, table)),
-                "rejects": partial(rejected_records_table(warehouse).append_batch, number, rejected_rows(checked)),
-                "accounts": partial(file_accounts_table(warehouse).append_batch, number, file_accounts(checked)),
+            parts = {
+                "rows": (warehouse.raw(table.name), landed_rows(checked, table)),
+                "records": (warehouse.quarantine("arrivals", f"{table.name}_records"), rejected_rows(checked)),
+                "files": (warehouse.quarantine("arrivals", f"{table.name}_files"), file_accounts(checked)),
             }
+            writes = {name: partial(target.append_batch, rows, number) for name, (target, rows) in parts.items()}
             run_together(warehouse.spark, writes)
 
     return Stream(check_records(csv_records(files, table), [table]), store, warehouse.progress("streams") / table.name)
@@ -58,7 +59,7 @@ def append_unseen_services(warehouse: Warehouse, raw_services: DataFrame) -> Str
         .drop("is_new")
     )
     table = warehouse.clean("AfterSales")
-    return Stream(unseen, lambda batch, number: table.append_batch(number, batch), warehouse.progress("streams") / "AfterSales")
+    return Stream(unseen, table.append_batch, warehouse.progress("streams") / "AfterSales")
 
 
 def current_addresses_table(warehouse: Warehouse) -> KeyedTable:
@@ -71,4 +72,4 @@ def track_current_addresses(warehouse: Warehouse, raw_addresses: DataFrame) -> S
     details = ["ID", "Address", "City", "Province"]
     current = latest(entries, ["CustomerID"], by=["CreatedAt", *details]).select("CustomerID", *details, "CreatedAt")
     table = current_addresses_table(warehouse)
-    return Stream(current, lambda batch, number: table.upsert(number, batch), warehouse.progress("streams") / "CurrentAddresses")
+    return Stream(current, table.upsert, warehouse.progress("streams") / "CurrentAddresses")

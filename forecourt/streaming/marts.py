@@ -43,7 +43,7 @@ def keep_after_sales_mart(warehouse: Warehouse, customers: DataFrame, addresses:
         contacts.replace(customer_contacts(customers, addresses))
 
     def store(batch: DataFrame, number: int) -> None:
-        visits.append_batch(number, monthly_visits(batch))
+        visits.append_batch(monthly_visits(batch), number)
         with staged(_affected_vins(visits.read(), visits.read_batch(number))) as vins:
 
             def affected(rows: DataFrame) -> DataFrame:
@@ -51,10 +51,10 @@ def keep_after_sales_mart(warehouse: Warehouse, customers: DataFrame, addresses:
 
             with staged(with_vehicle_counts(affected(visits.read()))) as counted:
                 rows = after_sales_rows(_affected_contacts(contacts.read(), visits.read(), counted), counted)
-                if mart.versions():
-                    changes = differing_rows(mart.read(only=affected), rows)
+                if number > 0:
+                    changes = differing_rows(mart.read(before=number, only=affected), rows)
                     rows = changes.select(F.inline(F.array(F.coalesce("new", "old"))), F.isnull("new").alias(DELETED))
-                mart.upsert(number, rows)
+                mart.upsert(rows, number)
 
     return Stream(clean(raw_services, "AfterSales"), store, progress)
 

@@ -37,9 +37,8 @@ def raise_priority_alerts(warehouse: Warehouse, raw_services: DataFrame) -> Stre
     alerts = alerts_table(warehouse)
 
     def store(batch: DataFrame, number: int) -> None:
-        if alerts.exists():
-            batch = batch.join(alerts.read(before_batch=number), ["vin", "priority"], "left_anti")
-        alerts.append_batch(number, batch)
+        raised = alerts.read_batches_before(number)
+        alerts.append_batch(batch if raised is None else batch.join(raised, ["vin", "priority"], "left_anti"), number)
 
     return Stream(reached, store, warehouse.progress("streams") / "PriorityAlerts")
 
@@ -71,7 +70,7 @@ def track_first_services(warehouse: Warehouse, raw_sales: DataFrame, raw_service
         .withColumn("days_to_service", F.datediff("first_service", "invoice_date"))
     )
     table = first_services_table(warehouse)
-    return Stream(first_services, lambda batch, number: table.upsert(number, batch), warehouse.progress("streams") / "FirstServices")
+    return Stream(first_services, table.upsert, warehouse.progress("streams") / "FirstServices")
 
 
 def intake_quality_table(warehouse: Warehouse) -> KeyedTable:
@@ -87,4 +86,4 @@ def monitor_intake(warehouse: Warehouse, raw_sales: DataFrame) -> Stream:
         F.count_if(~standard_transform(raw_sales, "Sales").fits).alias("rejected_rows"),
     )
     table = intake_quality_table(warehouse)
-    return Stream(days, lambda batch, number: table.upsert(number, batch), warehouse.progress("streams") / "IntakeQuality")
+    return Stream(days, table.upsert, warehouse.progress("streams") / "IntakeQuality")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from forecourt.session import run_together, scratch_path
+from forecourt.session import run_together, temporary_folder
 from forecourt.sources.folders import Folder
 
 
@@ -52,7 +52,7 @@ def replay(job: Callable[..., Stream], *tables: DataFrame) -> None:
     which rehearses its recovery on real data.
     """
     spark = tables[0].sparkSession
-    inboxes = {scratch_path(spark, "inbox"): rows for rows in tables}
+    inboxes = {temporary_folder(spark, "inbox").path: rows for rows in tables}
 
     def deliver(inbox: str, rows: DataFrame, deliveries: list[int]) -> DataFrame:
         arriving = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), 3)).where(F.col("delivery").isin(deliveries))

@@ -1,12 +1,19 @@
 """Helpers that the tests share."""
 
+import io
 import os
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forecourt.operators.frames import literal_frame
+from forecourt.reference_sql import with_definitions
 
 
 def data_dir(scale: str) -> str:
@@ -21,11 +28,60 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select(folder: str, sql: str) -> list[tuple]:
+    """The rows of DuckDB SQL that may use the library's reference SQL."""
+    return duck(folder).sql(with_definitions(sql)).fetchall()
+
+
 def rows_of(frame: DataFrame) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(tuple(row) for row in frame.collect())
 
 
+def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
+    assert rows_of(frame) == Counter(expected)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string") -> list:
+    """The results of a column function for the values, in their order."""
+    frame = literal_frame(spark, enumerate(values), f"place int, value {kind}").repartition(1)
+    return [row[1] for row in sorted(frame.select("place", function(F.col("value"))).collect())]
+
+
+def assert_maps(spark: SparkSession, function: Callable[[Column], Column], cases: dict, kind: str = "string") -> None:
+    assert dict(zip(cases, evaluate(spark, function, cases, kind))) == cases
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as it stands after running the frame."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain()
+    return plan.getvalue().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def smallest_linked(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """Each node's smallest connected node, by merging whole sets."""
+    groups = {node: {node} for node in nodes}
+    for one, other in links:
+        if groups[one] is not groups[other]:
+            merged = groups[one] | groups[other]
+            groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
+
+
 def differences(actual: pa.Table, expected: pa.Table) -> str:
     """Describe how two tables differ in columns, types or rows, in any order; empty if they don't."""
     actual_columns, expected_columns = ([(field.name, field.type) for field in each.schema] for each in (actual, expected))
