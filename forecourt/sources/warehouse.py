@@ -14,6 +14,12 @@ from forecourt.sources.folders import Folder
 _COMMITTED = "_SUCCESS"
 _BATCH = "batch"
 
+# The sales mart is partitioned by month, so that merges and backfills rewrite only the months they touch.
+_MART_LAYOUTS = {
+    schemas.SALES_MART: {"schema": schemas.SALES_MART_SCHEMA, "partition_by": "Period", "small_partitions": True},
+    schemas.AFTER_SALES_MART: {"schema": schemas.AFTER_SALES_MART_SCHEMA},
+}
+
 
 class TableError(RuntimeError):
     """A table is missing or half written, or rows don't match its columns."""
@@ -141,17 +147,15 @@ class Warehouse:
         return Table(self.root / "clean" / name)
 
     def mart(self, name: str) -> Table:
-        return Table(self.root / "marts" / name)
+        return Table(self.root / "marts" / name, **_MART_LAYOUTS.get(name, {}))
 
     @property
     def sales_mart(self) -> Table:
-        """Partitioned by month, so that merges and backfills rewrite only the months they touch."""
-        folder = self.root / "marts" / schemas.SALES_MART
-        return Table(folder, schemas.SALES_MART_SCHEMA, partition_by="Period", small_partitions=True)
+        return self.mart(schemas.SALES_MART)
 
     @property
     def after_sales_mart(self) -> Table:
-        return Table(self.root / "marts" / schemas.AFTER_SALES_MART, schemas.AFTER_SALES_MART_SCHEMA)
+        return self.mart(schemas.AFTER_SALES_MART)
 
     def quarantine(self, stage: str, name: str) -> Table:
         return Table(self.root / "quarantine" / stage / name)

@@ -52,14 +52,17 @@ def replay(job: Callable[..., Stream], *tables: DataFrame) -> None:
     which rehearses its recovery on real data.
     """
     spark = tables[0].sparkSession
-    inboxes = {temporary_folder(spark, "inbox").path: rows for rows in tables}
-
-    def deliver(inbox: str, rows: DataFrame, deliveries: list[int]) -> DataFrame:
-        arriving = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), 3)).where(F.col("delivery").isin(deliveries))
-        arriving.write.partitionBy("delivery").parquet(inbox, mode="append")
-        files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
-        return watch_table(spark, inbox, rows.schema, files_per_batch=math.ceil(files / 2) or 1)
-
-    for deliveries in ([0, 1], [2]):
-        streams = run_together(spark, {inbox: partial(deliver, inbox, rows, deliveries) for inbox, rows in inboxes.items()})
-        job(*streams.values()).catch_up()
+    inboxes = [(temporary_folder(spark, "inbox"), rows) for rows in tables]
+    for deliveries in ((0, 1), (2,)):
+        arriving = {
+            inbox.part("delivery", delivery).path: rows.where(F.pmod(F.xxhash64(*rows.columns), 3) == delivery)
+            for inbox, rows in inboxes
+            for delivery in deliveries
+        }
+        run_together(spark, {path: partial(rows.write.parquet, path) for path, rows in arriving.items()})
+        job(*(_in_two_batches(inbox, rows.schema) for inbox, rows in inboxes)).catch_up()
+
+
+def _in_two_batches(inbox: Folder, schema: StructType) -> DataFrame:
+    files = len(inbox.spark.read.schema(schema).parquet(inbox.path).inputFiles())
+    return watch_table(inbox.spark, inbox.path, schema, files_per_batch=math.ceil(files / 2))
