@@ -18,8 +18,7 @@ from forecourt.plans.daily import DailyRun, Drop
 from forecourt.schemas import ADDRESSES_RAW, CUSTOMERS_RAW
 from forecourt.session import materialize
 from forecourt.sources.database import embedded_database
-from forecourt.sources.delimited import scan_delimited
-from forecourt.sources.deliveries import TEXT, read_deliveries
+from forecourt.sources.delimited import read_records, text_columns
 from forecourt.sources.warehouse import Warehouse
 from forecourt.sources.workbooks import read_workbooks, workbook_cells
 
@@ -34,8 +33,8 @@ def _drop(data: Dataset) -> Drop:
 
 def scan_address_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data record of the address files as text, whether or not it would land."""
-    files = read_deliveries(spark, Dataset(spark, data_dir).path("address_files"), TEXT)
-    return scan_delimited(files, ADDRESSES_RAW.column_names)
+    records = read_records(spark, Dataset(spark, data_dir).path("address_files"))
+    return text_columns(records, ADDRESSES_RAW.column_names)
 
 
 def scan_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,8 +55,8 @@ def model_typos(sales: DataFrame, services: DataFrame, max_distance: int = 2, mi
 
 
 def _shortened(names: DataFrame, characters: int) -> DataFrame:
-    """A hash of each form of the names with up to so many characters deleted."""
-    forms = names.withColumn("form", F.col("model"))
+    """A hash of each form of the names with up to so many characters deleted: hundreds per name, so on all cores."""
+    forms = names.repartition(names.sparkSession.sparkContext.defaultParallelism).withColumn("form", F.col("model"))
     for _ in range(characters):
         forms = forms.withColumn("form", F.explode(deletions(F.col("form"))))
     return forms.withColumn("form", F.xxhash64("form"))

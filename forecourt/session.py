@@ -35,12 +35,18 @@ def build_session(app_name: str = "forecourt") -> SparkSession:
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply :data:`RUNTIME_DEFAULTS` where the session has no setting of its own. They affect speed, not results."""
-    for name, value in RUNTIME_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    apply_defaults(spark, RUNTIME_DEFAULTS)
     return spark
 
 
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Make the settings that the session lacks, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

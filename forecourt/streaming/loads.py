@@ -9,10 +9,11 @@ from forecourt.operators.frames import having, latest
 from forecourt.operators.landing import check_records, file_accounts, landed_rows, rejected_rows
 from forecourt.operators.mapping import ColumnMapping
 from forecourt.operators.transform import PairTransform, clean
-from forecourt.plans.landing import csv_records
+from forecourt.plans.landing import meant_for
 from forecourt.plans.transformation import append_batch
 from forecourt.schemas import ADDRESSES_RAW, RawTable
 from forecourt.session import run_together, staged
+from forecourt.sources.delimited import delimited_records
 from forecourt.sources.keyed import KeyedTable
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import Stream
@@ -31,7 +32,8 @@ def land_files(warehouse: Warehouse, files: DataFrame, table: RawTable = ADDRESS
             writes = {name: partial(target.append_batch, rows, number) for name, (target, rows) in parts.items()}
             run_together(warehouse.spark, writes)
 
-    return Stream(check_records(csv_records(files, table), [table]), store, warehouse.progress("streams") / table.name)
+    records = meant_for(delimited_records(files), table)
+    return Stream(check_records(records, [table]), store, warehouse.progress("streams") / table.name)
 
 
 def transform_rows(warehouse: Warehouse, pair: ColumnMapping, raw: DataFrame) -> Stream:

@@ -7,12 +7,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from forecourt.session import run_together, temporary_folder
+from forecourt.session import apply_defaults, run_together, temporary_folder
 from forecourt.sources.folders import Folder
 
+# Without watermarks the state grows with the keys, so it is kept on disk rather than in the executors' heaps.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -28,15 +37,21 @@ class Stream:
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep running, and look for new input at this interval."""
-        return self._writer().trigger(processingTime=every).start()
+        return self._start(processingTime=every)
 
     def catch_up(self) -> None:
         """Process what has arrived so far, then stop."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
-
-    def _writer(self) -> DataStreamWriter:
-        writer = self.updates.writeStream.outputMode("update").foreachBatch(self.store)
-        return writer.option("checkpointLocation", (self.progress / "checkpoint").path)
+        self._start(availableNow=True).awaitTermination()
+
+    def _start(self, **trigger: object) -> StreamingQuery:
+        writer = self.updates.writeStream.outputMode("update").foreachBatch(self.store).trigger(**trigger)
+        # A stream copies the session's settings as it starts, so these needn't stay on the caller's session.
+        applied = apply_defaults(self.updates.sparkSession, STATE_DEFAULTS)
+        try:
+            return writer.start(checkpointLocation=(self.progress / "checkpoint").path)
+        finally:
+            for name in applied:
+                self.updates.sparkSession.conf.unset(name)
 
 
 def watch_table(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:

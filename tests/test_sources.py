@@ -13,37 +13,58 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.frames import literal_frame
 from forecourt.sources import xlsx
-from forecourt.sources.delimited import delimited_records, scan_delimited
+from forecourt.sources.delimited import delimited_records, read_records, text_columns
 from forecourt.sources.keyed import DELETED, KeyedTable
 from forecourt.sources.warehouse import TableError
 from forecourt.sources.workbooks import read_workbooks, workbook_cells
 from tests.builders import DATE_STYLE, DAYS_STYLE, TIME_STYLE, Xml, workbook
-from tests.support import assert_rows, data_dir
+from tests.support import assert_rows, data_dir, settings
 
+FILES = "file_name string, file_text string"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-def test_records_agree_with_the_csv_module(spark):
+
+def tangled_texts(count: int, longest: int) -> list[str]:
     chance = random.Random(2)
     pieces = ["a", "b ", ";", ";", '"', '"', '""', "\n", "\r\n", "\r", ",", "\\", "é"]
-    texts = ["".join(chance.choices(pieces, k=chance.randrange(14))) for _ in range(3000)]
-    texts += [f"\N{BYTE ORDER MARK}{text}" for text in texts[:200]] + ['h\n"' + 'long "" field\n' * 5000 + '"']
-    texts += pq.read_table(f"{data_dir('sf0.01')}/address_files.parquet")["file_text"].to_pylist()
+    starts = chance.choices(["", BYTE_ORDER_MARK], [9, 1], k=count)
+    return [start + "".join(chance.choices(pieces, k=chance.randrange(longest))) for start in starts]
+
+
+def assert_read_like_the_csv_module(records, texts):
     expected = {}
     for number, text in enumerate(texts):
-        lines = io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline="")
-        header, *records = [record for record in csv.reader(lines, delimiter=";") if record] or [None]
+        lines = io.StringIO(text.removeprefix(BYTE_ORDER_MARK), newline="")
+        header, *data = [record for record in csv.reader(lines, delimiter=";") if record] or [None]
         names = header and [name.strip().lower() for name in header]
-        expected[number, None] = (names, None)
-        expected |= {(number, row_no): (names, record) for row_no, record in enumerate(records, start=1)}
-
-    found = delimited_records(literal_frame(spark, enumerate(texts), "file_name int, file_text string")).collect()
-    assert len(found) == len(expected)
+        expected[str(number), None] = (names, None)
+        expected |= {(str(number), row_no): (names, record) for row_no, record in enumerate(data, start=1)}
+    found = records.collect()
     assert {(row.file_name, row.row_no): (row.header, row.fields) for row in found} == expected
+    assert len(found) == len(expected)
+
+
+def test_whole_files_agree_with_the_csv_module(spark):
+    texts = [*tangled_texts(3000, 14), 'h\n"' + 'long "" field\n' * 5000 + '"']
+    texts += pq.read_table(f"{data_dir('sf0.01')}/address_files.parquet")["file_text"].to_pylist()
+    files = ((str(number), text) for number, text in enumerate(texts))
+    assert_read_like_the_csv_module(delimited_records(literal_frame(spark, files, FILES)), texts)
+
+
+@pytest.mark.parametrize("lines_per_block", [1, 3, 10_000])
+def test_large_files_give_the_same_records_however_they_are_cut(spark, tmp_path, lines_per_block):
+    texts = [f"{text}\n" for text in tangled_texts(40, 300)] + ["", "\n" * 99, "\n" * 99 + "h\n1"]
+    for number, text in enumerate(texts):
+        (tmp_path / str(number)).write_bytes(text.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        records = read_records(spark, str(tmp_path), whole_file_bytes=50, lines_per_block=lines_per_block)
+    assert_read_like_the_csv_module(records, texts)
 
 
 def test_fields_are_found_by_header_name(spark):
-    files = literal_frame(spark, [("f", ' B |a|b\n1|"NA"|3\n\n x \n4|5|6|7')], "file_name string, file_text string")
+    files = literal_frame(spark, [("f", ' B |a|b\n1|"NA"|3\n\n x \n4|5|6|7')], FILES)
     expected = [("f", 1, 3, None, "1", None), ("f", 2, 1, None, " x ", None), ("f", 3, 4, "5", "4", None)]
-    assert_rows(scan_delimited(files, ["a", "b", "c"], separator="|"), expected)
+    assert_rows(text_columns(delimited_records(files, separator="|"), ["a", "b", "c"]), expected)
 
 
 @pytest.mark.parametrize(
@@ -127,6 +148,8 @@ def test_keyed_table_upserts_deletes_and_compacts(spark, warehouse):
     versions = [[(1, "a", False), (2, "b", False), (None, "c", False)], [(1, "d", False)], [(2, "b", True)]]
     for version, changes in enumerate([*versions, [(None, None, False)]]):
         table.upsert(literal_frame(spark, changes, f"key int, value string, {DELETED} boolean"), version)
-    table.upsert(literal_frame(spark, [(1, "ignored")], "key int, value string"), 3)
     assert_rows(table.read(), [(1, "d"), (None, None)])
+    assert_rows(table.read(before=2), [(1, "d"), (2, "b"), (None, "c")])
+    table.upsert(literal_frame(spark, [(1, "retried")], "key int, value string"), 3)
+    assert_rows(table.read(), [(1, "retried"), (None, "c")])
     assert all("snapshots/version=2" in name or "changes/version=3" in name for name in table.read().inputFiles())
