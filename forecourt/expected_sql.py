@@ -11,11 +11,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def reference_names() -> list[str]:
+def sql_names() -> list[str]:
     return sorted(_FILES)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The named file as one statement over the input tables."""
     return with_definitions(_FILES[name].read_text())
 

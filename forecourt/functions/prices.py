@@ -24,6 +24,11 @@ def price_digits(value: Column, decimal_mark: str = ".") -> Column:
     return F.when(readable, digits if decimal_mark == "." else F.translate(digits, decimal_mark, "."))
 
 
+def has_more_whole_digits(value: Column, digits: int) -> Column:
+    """Whether price text has more than so many digits before its first dot. Far cheaper than reading it."""
+    return value.cast("string").rlike(rf"\A(?:[^0-9.]*+[0-9]){{{digits + 1}}}")
+
+
 def parse_price(value: Column, decimal_mark: str = ".") -> Column:
     """The amount that :func:`price_digits` reads, as the nearest double."""
     return price_digits(value, decimal_mark).cast("double")

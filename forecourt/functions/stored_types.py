@@ -27,9 +27,12 @@ class Fitted:
 
 @dataclass(frozen=True)
 class StoredType:
+    """``length`` limits a text. Any number of up to ``safe_digits`` whole digits fits a numeric type."""
+
     name: str
     spark_type: T.DataType
     length: int | None = None
+    safe_digits: int | None = None
 
     def fit(self, value: Column, value_type: T.DataType, is_number: bool = False) -> Fitted:
         """Convert a value. Numbers and times round half away from zero; a date drops the time.
@@ -69,16 +72,16 @@ def varchar(length: int) -> StoredType:
     return StoredType(f"varchar({length})", T.StringType(), length)
 
 
-DECIMAL = StoredType("decimal(15,2)", T.DecimalType(15, 2))
+DECIMAL = StoredType("decimal(15,2)", T.DecimalType(15, 2), safe_digits=12)
 DATE = StoredType("date", T.DateType())
-TINYINT = StoredType("tinyint", T.ByteType())
+TINYINT = StoredType("tinyint", T.ByteType(), safe_digits=2)
 
 # Declared type names other than varchar, and how each is stored.
 _DECLARED = {
-    "int": StoredType("int", T.IntegerType()),
-    "bigint": StoredType("bigint", T.LongType()),
+    "int": StoredType("int", T.IntegerType(), safe_digits=9),
+    "bigint": StoredType("bigint", T.LongType(), safe_digits=18),
     "decimal": DECIMAL,
-    "float": StoredType("float", T.FloatType()),
+    "float": StoredType("float", T.FloatType(), safe_digits=38),
     "date": DATE,
     "datetime": StoredType("datetime", T.TimestampNTZType()),
     "boolean": TINYINT,

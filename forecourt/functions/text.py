@@ -12,8 +12,9 @@ _WHITE_SPACE_CODES = (
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
-# What people type in place of a value: nothing, one punctuation mark other than _ and `, or a word for "nothing".
-JUNK = ("", *(mark for mark in string.punctuation if mark not in "_`"), "<null>", "None", "null", "Null")
+# What people type in place of a value: one of these punctuation marks, nothing, or a word for nothing.
+JUNK_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^{|}~"
+JUNK = (*JUNK_MARKS, "", "<null>", "None", "null", "Null")
 LONGEST_JUNK = max(map(len, JUNK))
 
 # What spreadsheets and export tools write into a file for a missing value.
@@ -57,7 +58,8 @@ def fold(text: Column) -> Column:
     """Lower case without the accents of Latin letters: a cheap likeness of :func:`match_key`, for estimates."""
     lower = F.lower(text)
     bare = F.translate(lower, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    return F.when(F.octet_length(text) == F.length(text), lower).otherwise(F.regexp_replace(bare, r"[\u0300-\u036F]", ""))
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, lower).otherwise(F.regexp_replace(bare, r"[̀-ͯ]", ""))
 
 
 def plain_words(text: Column) -> Column:
@@ -68,8 +70,8 @@ def plain_words(text: Column) -> Column:
 def deletions(text: Column) -> Column:
     """An array of the text itself and each way to delete one of its characters."""
     size = F.length(text)
-    shorter = F.transform(F.sequence(F.lit(0), size), lambda at: F.concat(F.left(text, at), F.substring(text, at + 2, size)))
-    return F.array_distinct(shorter)
+    forms = F.transform(F.sequence(F.lit(0), size), lambda at: F.concat(F.left(text, at), F.right(text, size - at - 1)))
+    return F.array_distinct(forms)
 
 
 def match_key(text: Column | str) -> Column:

@@ -94,9 +94,11 @@ def probable_duplicates(
 def _profiles(customers: DataFrame, addresses: DataFrame) -> DataFrame:
     """Each id's traits as text in which case, accents, punctuation and word order no longer matter."""
     short_forms = F.create_map(*(F.lit(word) for pair in _STREET_WORDS.items() for word in pair))
-    street = F.transform(plain_words(F.col("Address")), lambda word: F.coalesce(F.try_element_at(short_forms, word), word))
+    street = F.transform(plain_words(F.col("Address")), lambda word: F.coalesce(short_forms[word], word))
     people = having(customers, "ID").select(
-        F.col("ID").alias("id"), _in_order(plain_words(F.col("Name"))).alias("name"), F.col("Dob").cast("string").alias("birth")
+        F.col("ID").alias("id"),
+        _in_order(plain_words(F.col("Name"))).alias("name"),
+        F.col("Dob").cast("string").alias("birth"),
     )
     place = F.concat(_in_order(street), F.lit(","), F.concat_ws(" ", plain_words(F.col("City"))))
     places = addresses.select(F.col("CustomerID").alias("id"), place.alias("address"))
@@ -114,7 +116,8 @@ def _clue(clue: Column, match: Column, weight: Column) -> Column:
 def _shared_clues(profiles: DataFrame, trait: Trait, population: int) -> DataFrame:
     """Per value of the trait, its clues that someone else holds too: at most one per character, plus two."""
     value = F.col(trait.name)
-    forms = F.concat(F.array(F.xxhash64(value)), F.transform(trait.blurred(value), lambda form: F.xxhash64(form, F.lit(1))))
+    blurred = F.transform(trait.blurred(value), lambda form: F.xxhash64(form, F.lit(SIMILAR)))
+    forms = F.array_prepend(blurred, F.xxhash64(value, F.lit(SAME)))
     held = (
         having(profiles, trait.name)
         .groupBy(value)

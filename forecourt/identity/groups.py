@@ -42,5 +42,7 @@ def sharing_groups(sales: DataFrame, services: DataFrame) -> DataFrame:
     first_users = uses.groupBy("Vin").agg(F.min("customer_id").alias("customer_id"))
     users = union_all([uses.drop("Vin"), first_users]).groupBy("customer_id").agg(F.count("Vin").alias("vehicles"))
     members = with_component(users, "customer_id", link_by_marks(uses, "customer_id", ["Vin"]))
-    sizes = members.groupBy("component").agg(F.count("*").alias("group_customers"), F.sum("vehicles").alias("group_vehicles"))
+    sizes = members.groupBy("component").agg(
+        F.count("*").alias("group_customers"), F.sum("vehicles").alias("group_vehicles")
+    )
     return lookup_join(members.drop("vehicles"), sizes, ["component"]).withColumnRenamed("component", "group_id")

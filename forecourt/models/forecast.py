@@ -46,7 +46,11 @@ def forecast_units(sales: DataFrame, first_period: str, months: int = 6) -> Data
     )
     return (
         monthly.groupBy(match_key("Model"))
-        .agg(F.min("Model").alias("model"), F.bool_or(month.between(-12, -1)).alias("on_sale"), F.array(*outlook).alias("outlook"))
+        .agg(
+            F.min("Model").alias("model"),
+            F.bool_or(month.between(-12, -1)).alias("on_sale"),
+            F.array(*outlook).alias("outlook"),
+        )
         .where("on_sale")
         .select("model", F.inline("outlook"))
     )

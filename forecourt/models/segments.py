@@ -24,7 +24,9 @@ def segment_customers(activity: DataFrame, segments: int = 5, starts: int = 3) -
 
     point = F.array(*((axis - mean) / deviation for axis, (mean, deviation) in zip(axes, scales) if deviation))
     points = customers.withColumn("features", array_to_vector(point))
-    runs = {str(seed): partial(KMeans(k=segments, seed=seed, maxIter=50, tol=0.02).fit, points) for seed in range(starts)}
+    estimators = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.02) for seed in range(starts))
+    runs = {estimator.uid: partial(estimator.fit, points) for estimator in estimators}
     best = min(run_together(activity.sparkSession, runs).values(), key=lambda model: model.summary.trainingCost)
     rank_of_cluster = np.sum(best.clusterCenters(), axis=1).argsort().argsort().tolist()
-    return best.transform(points).select(*customers.columns, F.get(F.lit(rank_of_cluster), "prediction").alias("segment"))
+    segment = F.get(F.lit(rank_of_cluster), "prediction")
+    return best.transform(points).select(*customers.columns, segment.alias("segment"))

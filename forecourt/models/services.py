@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +24,8 @@ def suggest_service_types(services: DataFrame, sales: DataFrame) -> DataFrame:
     """
     dated = having(services, "Vin", "ServiceDate").select("ServiceTicket", "Vin", "ServiceDate", "ServiceType")
     role = row_role(F.isnull("ServiceType"), "ServiceDate")
-    rows = materialize(lookup_join(dated, _visit_features(services, sales), ["Vin", "ServiceDate"]).withColumn("row_role", role))
+    described = lookup_join(dated, _visit_features(services, sales), ["Vin", "ServiceDate"])
+    rows = materialize(described.withColumn("row_role", role))
     training = respell(rows.where(F.col("row_role") == TRAINING), "ServiceType")
     asked = rows.where(F.col("row_role") != TRAINING)
 
@@ -56,7 +57,7 @@ def score_returns(services: DataFrame, sales: DataFrame, as_of: date) -> DataFra
     else:
         features = _return_features()
         examples = training.select(_vector(features), F.col("came_back").cast("double").alias("label"))
-        regression = LogisticRegression(maxIter=30, regParam=1e-3, tol=1e-4).fit(examples)
+        regression = LogisticRegression(maxIter=30, regParam=1e-3, tol=1e-3).fit(examples)
         terms = (feature * weight for feature, weight in zip(features, regression.coefficients.toArray().tolist()))
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(regression.intercept))))
     return asked.select("vin", F.col("visits").cast("int"), "came_back", probability.alias("probability"))
@@ -80,7 +81,7 @@ def _vector(values: list[Column]) -> Column:
 
 
 def _vehicle_days(services: DataFrame, sales: DataFrame) -> DataFrame:
-    """One row per VIN spelling and ``day``, saying whether it was ``serviced`` and ``sold`` then, with a ``vehicle`` key."""
+    """Per VIN spelling and ``day``: its ``vehicle`` key, and whether it was ``serviced`` and ``sold`` then."""
     events = union_all(
         rows.select("Vin", F.col(day).alias("day"), F.lit(rows is services).alias("is_service"))
         for rows, day in ((services, "ServiceDate"), (sales, "InvoiceDate"))

@@ -1,7 +1,8 @@
 """Connected components, for grouping ids that are linked through chains of any length.
 
-The rounds follow Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): their large-star step,
-then a union-find inside each task in place of their small-star step.
+Each pass follows Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): their large-star step,
+then a union-find inside each task in place of their small-star step. The number of tasks follows the counted
+number of links, so no task ever holds more than about ``LINKS_PER_TASK`` of them.
 """
 
 import math
@@ -27,7 +28,8 @@ def link_by_marks(marks: DataFrame, node: str, mark: Sequence[str]) -> DataFrame
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Add ``component``: the smallest id that ``links`` between ``node`` and ``parent`` join each row's node to."""
-    links = materialize(links.select(F.greatest(node, "parent").alias("child"), F.least(node, "parent").alias("parent")).distinct())
+    ends = F.greatest(node, "parent").alias("child"), F.least(node, "parent").alias("parent")
+    links = materialize(links.select(*ends).distinct())
     tasks = math.ceil(links.count() / links_per_task) or 1
     # After this first pass a child has at most one link per task, so partitioning by child can't be skewed.
     links = materialize(_merge_locally(links.repartition(tasks, "child", "parent")))

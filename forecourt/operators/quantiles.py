@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 def with_places(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add to a histogram of ``count`` per value each group's ``size`` and each value's ``last_place`` in it."""
     group = Window.partitionBy(*keys)
-    return counts.withColumns({"size": F.sum("count").over(group), "last_place": F.sum("count").over(group.orderBy(value))})
+    total = F.sum("count")
+    return counts.withColumns({"size": total.over(group), "last_place": total.over(group.orderBy(value))})
 
 
 def quantile(value: str, share: Fraction) -> Column:

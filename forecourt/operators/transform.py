@@ -8,10 +8,10 @@ from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType
 
 from forecourt.functions.dates import parse_date
-from forecourt.functions.prices import price_digits
+from forecourt.functions.prices import has_more_whole_digits, price_digits
 from forecourt.functions.stored_types import DATE, Fitted, StoredType
 from forecourt.functions.text import LONGEST_JUNK, cleanse, strip
 from forecourt.operators.frames import all_of, column, union_all
@@ -71,6 +71,8 @@ def _map_column(rule: ColumnRule, value_rule: ValueRule | None, raw_type: DataTy
         stored = replace(stored, fits=fits)
     elif value_rule is parse_date and target == DATE:
         stored = replace(stored, value=ruled.cast("date"), fits=F.lit(True))
+    elif value_rule is price_digits and target.safe_digits:
+        stored = replace(stored, fits=raw.isNull() | ~has_more_whole_digits(raw, target.safe_digits) | stored.fits)
     return MappedColumn(rule, raw, ruled, stored)
 
 
@@ -123,10 +125,6 @@ class TableTransform:
         self.types = destination_types(mapping)
         self.pairs = [PairTransform(read_raw(source), mapping.only(source)) for source in mapping.sources]
 
-    @property
-    def schema(self) -> StructType:
-        return StructType([StructField(name, stored.spark_type) for name, stored in self.types.items()])
-
     def accepted(self) -> DataFrame:
         return union_all(pair.accepted() for pair in self.pairs).select(*map(column, self.types))
 

@@ -69,7 +69,9 @@ def merge_customers(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     outcome = F.lit("inserted")
     if version > 0:
         stored = table.read().select("ID", F.struct("CreatedAt").alias("stored"))
-        changes = changes.join(stored, "ID", "left").where(F.isnull("stored") | (F.struct("CreatedAt") > F.col("stored")))
+        # Inside a struct, a null time compares as the earliest.
+        is_later = F.struct("CreatedAt") > F.col("stored")
+        changes = changes.join(stored, "ID", "left").where(F.isnull("stored") | is_later)
         outcome = F.when(F.isnull("stored"), outcome).otherwise("updated")
     changes = changes.select("ID", "Name", "Dob", "CreatedAt", outcome.alias("outcome"))
     without_id = warehouse.quarantine("merge", "CurrentCustomers")

@@ -251,7 +251,9 @@ def sales_mart_backfill(spark: SparkSession, data_dir: str, first: str = "2024-0
     return mart_updates.backfill_sales_mart(warehouse, sales, first, last)
 
 
-def after_sales_mart_changes(spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 12, 1)) -> DataFrame:
+def after_sales_mart_changes(
+    spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 12, 1)
+) -> DataFrame:
     """Store the after-sales mart as of a cut-off, bring it up to date, and return the changes."""
     data, warehouse = _open(spark, data_dir)
     tables = (data.customers, data.addresses, data.services)

@@ -3,7 +3,8 @@
 WITH service_vins AS (
     SELECT ServiceTicket, Vin
     FROM ruled_services, length_limits
-    WHERE (length(ServiceTicket) > most['ServiceVins.ServiceTicket'] OR length(Vin) > most['ServiceVins.Vin']) IS NOT TRUE
+    WHERE (length(ServiceTicket) > most['ServiceVins.ServiceTicket']
+        OR length(Vin) > most['ServiceVins.Vin']) IS NOT TRUE
 ),
 stored AS (
     SELECT 'Customers' AS destination_object, to_json(t) AS stored_row FROM transform_customers t

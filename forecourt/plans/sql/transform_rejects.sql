@@ -12,7 +12,8 @@ WITH checks (source_object, destination_object, candidates) AS (
     LEFT JOIN cleansed_texts p ON p.raw = province
     UNION ALL
     SELECT 'sales_raw', 'Sales',
-        [('Model', Model, true, source.model), ('Price', NULL, price_fits, source.price), ('Vin', Vin, true, source.vin)]
+        [('Model', Model, true, source.model), ('Price', NULL, price_fits, source.price),
+            ('Vin', Vin, true, source.vin)]
     FROM ruled_sales
     UNION ALL
     SELECT 'sales_raw', 'VehicleEvents', [('Amount', NULL, price_fits, source.price), ('Vin', Vin, true, source.vin)]
@@ -45,7 +46,8 @@ WITH checks (source_object, destination_object, candidates) AS (
     FROM ruled_services
 ),
 faults AS (
-    SELECT *, list_filter(candidates, lambda c: NOT c[3] OR length(c[2]) > most[destination_object || '.' || c[1]]) AS unfit
+    SELECT *, list_filter(candidates, lambda c: NOT c[3]
+        OR length(c[2]) > most[destination_object || '.' || c[1]]) AS unfit
     FROM checks, length_limits
 )
 SELECT

@@ -139,11 +139,12 @@ def transform_in_database(
     """
     pair = mapping.only(source, destination)
     write = database.replace if is_full_refresh(load_type) else database.append
+    lengths = {name: stored.length for name, stored in destination_types(pair).items() if stored.length}
     with staged(database.read(source, split_by)) as raw:
         transform = PairTransform(raw, pair)
         report = LoadReport(
             destination,
-            rows_loaded=write(destination, transform.accepted()),
+            rows_loaded=write(destination, transform.accepted(), lengths),
             rows_rejected=write(f"{destination}_rejects", transform.rejected()),
         )
     log.info(report)

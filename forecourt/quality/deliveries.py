@@ -11,10 +11,10 @@ def repeated_files(files: DataFrame, content: str) -> DataFrame:
     """The files that repeat an earlier one byte for byte under another name, and so would land their rows twice."""
     filled = files.where(F.octet_length(content) > 0)
     digests = materialize(filled.select("file_name", "delivered_at", F.sha2(content, 256).alias("digest")))
-    first = F.min(F.struct(F.col("delivered_at").alias("first_delivered_at"), F.col("file_name").alias("first_file_name")))
-    originals = digests.groupBy("digest").agg(first.alias("first"), F.count("*").alias("deliveries"))
-    return (
-        lookup_join(digests, originals.where(F.col("deliveries") > 1), ["digest"], "inner")
-        .select("file_name", "delivered_at", "first.first_file_name", "first.first_delivered_at", "deliveries")
-        .where(F.col("file_name") != F.col("first_file_name"))
+    originals = digests.groupBy("digest").agg(
+        F.min_by("file_name", F.struct("delivered_at", "file_name")).alias("first_file_name"),
+        F.min("delivered_at").alias("first_delivered_at"),
+        F.count("*").alias("deliveries"),
     )
+    repeated = lookup_join(digests, originals.where(F.col("deliveries") > 1), ["digest"], "inner")
+    return repeated.where(F.col("file_name") != F.col("first_file_name")).drop("digest")

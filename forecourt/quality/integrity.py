@@ -69,7 +69,11 @@ def orphans(tables: Mapping[str, DataFrame], customers: DataFrame, raw_customers
             for name, rows in tables.items()
         )
         .groupBy("table_name", "customer_id")
-        .agg(F.count("*").alias("row_count"), F.min("CreatedAt").alias("first_seen"), F.max("CreatedAt").alias("last_seen"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("CreatedAt").alias("first_seen"),
+            F.max("CreatedAt").alias("last_seen"),
+        )
     )
     ids = union_all(
         rows.select(F.col(name).alias("customer_id"), F.lit(rows is customers).alias("loaded"))
@@ -98,7 +102,11 @@ def _repeated_keys(rows: DataFrame, key: str, day: str | None) -> DataFrame:
     is_text = dict(rows.dtypes)[key] == "string"
     return (
         versions.groupBy(*days, match_key(key) if is_text else key)
-        .agg(F.min(key).cast("string").alias("key_text"), F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+        .agg(
+            F.min(key).cast("string").alias("key_text"),
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("distinct_rows"),
+        )
         .where(F.col("row_count") > 1)
         .select(
             "key_text",
@@ -122,11 +130,9 @@ def latest_tickets(services: DataFrame) -> DataFrame:
 
 def vehicle_conflicts(sales: DataFrame, services: DataFrame) -> DataFrame:
     """Serviced vehicles that were never sold here, serviced before their first sale, or under another model."""
-    events = having(
-        sales.select("Vin", "Model", F.col("InvoiceDate").alias("day"), F.lit(1).alias("sold"), F.lit(0).alias("serviced"))
-        .union(services.select("Vin", "Model", "ServiceDate", F.lit(0), F.lit(1))),
-        "Vin",
-    )
+    sold = sales.select("Vin", "Model", "InvoiceDate", F.lit(1), F.lit(0))
+    serviced = services.select("Vin", "Model", "ServiceDate", F.lit(0), F.lit(1))
+    events = having(sold.union(serviced).toDF("Vin", "Model", "day", "sold", "serviced"), "Vin")
     counts = [F.sum(name).alias(name) for name in ("sold", "serviced")]
 
     def services_where(condition: Column) -> Column:

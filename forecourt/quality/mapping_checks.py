@@ -85,7 +85,9 @@ def suggest_rules(tables: Mapping[str, DataFrame], min_share: float = 0.9, lengt
     def share(condition: Column) -> Column:
         return F.try_divide(rows_where(condition), rows_where(text.isNotNull()))
 
-    def draft(kind: Column | str, fitting: Column, rule: str | None = None, length: Column | int | None = None) -> Column:
+    def draft(
+        kind: Column | str, fitting: Column, rule: str | None = None, length: Column | int | None = None
+    ) -> Column:
         return F.struct(
             F.lit(length).cast("int").alias("max_length"),
             F.lit(kind).alias("destination_type"),

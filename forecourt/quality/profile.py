@@ -62,15 +62,16 @@ def heavy_keys(rows: DataFrame, keys: Mapping[str, Column], min_share: float = 0
     """
     values = rows.select(*(key.cast("string").alias(name) for name, key in keys.items()))
     proposed = values.freqItems(list(keys), min_share / 2).toDF(*keys).unpivot([], list(keys), "key_column", "values")
-    candidates = proposed.select("key_column", F.explode("values").alias("key_value"), F.lit(True).alias("is_candidate"))
+    candidates = proposed.select("key_column", F.explode("values").alias("key_value"), F.lit(True).alias("proposed"))
     counts = (
         values.unpivot([], list(keys), "key_column", "key_value")
         .join(F.broadcast(candidates), ["key_column", "key_value"], "left")
-        .groupBy("key_column", F.when(F.col("is_candidate"), F.col("key_value")).alias("key_value"))
+        .groupBy("key_column", F.when(F.col("proposed"), F.col("key_value")).alias("key_value"))
         .agg(F.count("*").alias("estimated_rows"))
     )
     share = F.col("estimated_rows") / F.sum("estimated_rows").over(Window.partitionBy("key_column"))
-    return counts.withColumn("share", share).where(F.isnotnull("key_value") & (F.col("share") >= min_share)).drop("share")
+    is_heavy = F.isnotnull("key_value") & (share >= min_share)
+    return counts.withColumn("is_heavy", is_heavy).where("is_heavy").drop("is_heavy")
 
 
 def entry_lags(sales: DataFrame, services: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def entry_lags(sales: DataFrame, services: DataFrame) -> DataFrame:
     The quantiles are exact; they come from a histogram of whole days, which the calendar keeps small.
     """
     dated = union_all(
-        rows.select(F.lit(name).alias("table_name"), F.col(day).alias("day"), F.col("CreatedAt").cast("date").alias("entered"))
+        rows.select(F.lit(name), day, F.col("CreatedAt").cast("date")).toDF("table_name", "day", "entered")
         for name, rows, day in (("Sales", sales, "InvoiceDate"), ("AfterSales", services, "ServiceDate"))
     )
     lags = (

@@ -18,9 +18,8 @@ def spelling_groups(columns: Mapping[str, DataFrame]) -> DataFrame:
         for name, rows in columns.items()
     )
     counts = values.groupBy("column_name", "spelling").agg(F.count("*").alias("row_count"))
-    return across_spellings(
-        counts, "spelling", "column_name", shown_as=F.min("spelling"), spellings=F.count("*"), group_rows=F.sum("row_count")
-    )
+    group = {"shown_as": F.min("spelling"), "spellings": F.count("*"), "group_rows": F.sum("row_count")}
+    return across_spellings(counts, "spelling", "column_name", **group)
 
 
 def model_typos(sales: DataFrame, services: DataFrame, max_distance: int = 2, min_ratio: int = 20) -> DataFrame:
@@ -37,15 +36,17 @@ def model_typos(sales: DataFrame, services: DataFrame, max_distance: int = 2, mi
     )
     common = names.where(F.col("row_count") >= min_ratio)
     most_rows = common.groupBy("digits").agg(F.max("row_count").alias("most_rows"))
-    rare = lookup_join(names, most_rows, ["digits"], "inner").where(F.col("most_rows") >= F.col("row_count") * min_ratio)
-    candidates = _shortened(common, max_distance).withColumnsRenamed({"model": "suggestion", "row_count": "suggestion_rows"})
-    nearest = F.min_by(
-        F.struct("suggestion", "distance", "suggestion_rows"), F.struct("distance", -F.col("suggestion_rows"), "suggestion")
+    rows_needed = F.col("row_count") * min_ratio
+    rare = lookup_join(names, most_rows, ["digits"], "inner").where(F.col("most_rows") >= rows_needed)
+    candidates = _shortened(common, max_distance).withColumnsRenamed(
+        {"model": "suggestion", "row_count": "suggestion_rows"}
     )
+    preference = F.struct("distance", -F.col("suggestion_rows"), "suggestion")
+    nearest = F.min_by(F.struct("suggestion", "distance", "suggestion_rows"), preference)
     return (
         _shortened(rare, max_distance)
         .join(candidates, ["digits", "form"])
-        .where(F.col("suggestion_rows") >= F.col("row_count") * min_ratio)
+        .where(F.col("suggestion_rows") >= rows_needed)
         .withColumn("distance", F.levenshtein("model", "suggestion", max_distance))
         .where(F.col("distance") > 0)
         .groupBy("model", "row_count")

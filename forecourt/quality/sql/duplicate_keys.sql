@@ -9,7 +9,8 @@ FROM (
     SELECT 'Sales', Vin, InvoiceDate, json_array(CustomerID, Model, Price, Vin)
     FROM clean_sales WHERE InvoiceDate IS NOT NULL
     UNION ALL
-    SELECT 'AfterSales', ServiceTicket, NULL, json_array(CustomerID, Model, ServiceDate, ServiceTicket, ServiceType, Vin)
+    SELECT 'AfterSales', ServiceTicket, NULL,
+        json_array(CustomerID, Model, ServiceDate, ServiceTicket, ServiceType, Vin)
     FROM clean_services
 )
 WHERE key IS NOT NULL

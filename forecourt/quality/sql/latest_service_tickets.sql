@@ -6,5 +6,6 @@ FROM clean_services
 WHERE ServiceTicket IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY lower(strip_accents(ServiceTicket))
-    ORDER BY CreatedAt DESC, ServiceDate DESC, ServiceType DESC, Vin DESC, Model DESC, CustomerID DESC, ServiceTicket DESC
+    ORDER BY CreatedAt DESC, ServiceDate DESC, ServiceType DESC, Vin DESC, Model DESC, CustomerID DESC,
+        ServiceTicket DESC
 ) = 1

@@ -1,5 +1,6 @@
 -- uses: clean_sales
-WITH priced AS (SELECT *, lower(strip_accents(Model)) AS key FROM clean_sales WHERE Model IS NOT NULL AND Price IS NOT NULL)
+WITH priced AS (SELECT *, lower(strip_accents(Model)) AS key
+    FROM clean_sales WHERE Model IS NOT NULL AND Price IS NOT NULL)
 SELECT Vin, Model, InvoiceDate, Price, median_price, model_sales, if(Price < median_price, 'low', 'high') AS direction
 FROM priced
 JOIN (

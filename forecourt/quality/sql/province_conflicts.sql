@@ -1,6 +1,7 @@
 -- uses: clean_addresses
 WITH placed AS (
-    SELECT *, lower(strip_accents(City)) AS town, min(Province) OVER (PARTITION BY lower(strip_accents(Province))) AS region
+    SELECT *, lower(strip_accents(City)) AS town,
+        min(Province) OVER (PARTITION BY lower(strip_accents(Province))) AS region
     FROM clean_addresses
     WHERE City IS NOT NULL AND Province IS NOT NULL
 )

@@ -2,7 +2,8 @@
 WITH raw AS (
     SELECT
         strftime(InvoiceDate, '%Y-%m') AS period, fits_standard AS loaded, Price,
-        row_number() OVER (PARTITION BY fits_standard, CreatedAt, CustomerID, InvoiceDate, Model, Price, Vin) > 1 AS repeated
+        row_number() OVER (PARTITION BY fits_standard, CreatedAt, CustomerID, InvoiceDate, Model, Price,
+            Vin) > 1 AS repeated
     FROM ruled_sales
 ),
 mart AS (SELECT Period AS month, sum(Total) AS total FROM sales_mart GROUP BY ALL)

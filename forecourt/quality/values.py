@@ -29,7 +29,7 @@ def date_formats(rows: DataFrame, name: str) -> DataFrame:
 def date_repairs(columns: Mapping[str, DataFrame]) -> DataFrame:
     """Each text of the named date columns as ``standard``, ``repaired`` by a fallback format, or ``unreadable``."""
     text = F.col("raw_value")
-    outcome = F.when(F.isnotnull("standard"), "standard").when(F.isnotnull("parsed"), "repaired").otherwise("unreadable")
+    outcome = F.when(F.isnull("parsed"), "unreadable").when(F.isnull("standard"), "repaired").otherwise("standard")
     return (
         _date_texts(columns)
         .withColumn("standard", parse_date(text, STANDARD_FORMATS))

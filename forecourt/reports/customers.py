@@ -16,7 +16,8 @@ def address_versions(addresses: DataFrame) -> DataFrame:
     One customer may hold much of the table, so no window spans all of a customer's entries. Entries are compared
     within a month, which has at most one per second, and a second window joins up one summary row per month.
     """
-    entries = latest(having(addresses, "CustomerID", "Address", "CreatedAt"), ["CustomerID", "CreatedAt"], ["ID", *_PLACE])
+    complete = having(addresses, "CustomerID", "Address", "CreatedAt")
+    entries = latest(complete, ["CustomerID", "CreatedAt"], by=["ID", *_PLACE])
     in_month = Window.partitionBy("CustomerID", "month").orderBy("CreatedAt")
     moves = (
         entries.select("CustomerID", "CreatedAt", F.struct(*_PLACE).alias("place"))

@@ -38,7 +38,8 @@ def rollup(sales: DataFrame) -> DataFrame:
 
 
 def _mart_rows(report: DataFrame) -> DataFrame:
-    return report.select("Period", "Model", F.col("Total").cast(TOTAL), "Class").toDF("period", "model", "total", "sales_class")
+    rows = report.select("Period", "Model", F.col("Total").cast(TOTAL), "Class")
+    return rows.toDF("period", "model", "total", "sales_class")
 
 
 def _ratio(amount: str, base: str) -> Column:
@@ -132,10 +133,11 @@ def purchase_flows(sales: DataFrame) -> DataFrame:
     in_day = Window.partitionBy("CustomerID", "InvoiceDate").orderBy("Model")
     same_day = purchases.select("CustomerID", "Model", F.lead("Model").over(in_day), F.lit(0))
     by_day = Window.partitionBy("CustomerID").orderBy("InvoiceDate")
+    days_to_next = F.datediff(F.lead("InvoiceDate").over(by_day), "InvoiceDate")
     next_day = (
         purchases.groupBy("CustomerID", "InvoiceDate")
         .agg(F.min("Model").alias("first"), F.max("Model").alias("last"))
-        .select("CustomerID", "last", F.lead("first").over(by_day), F.datediff(F.lead("InvoiceDate").over(by_day), "InvoiceDate"))
+        .select("CustomerID", "last", F.lead("first").over(by_day), days_to_next)
     )
     moves = same_day.union(next_day).toDF("CustomerID", "from_model", "to_model", "days")
     return having(moves, "to_model").groupBy("from_model", "to_model").agg(
@@ -154,5 +156,6 @@ def price_quantiles(sales: DataFrame, accuracy: int = 1000) -> DataFrame:
             F.count("*").alias("priced_units"),
             F.percentile_approx("Price", list(shares.values()), accuracy).alias("prices"),
         )
-        .select("model", "sale_year", "priced_units", *(F.get("prices", at).alias(name) for at, name in enumerate(shares)))
+        .withColumns({name: F.get("prices", at) for at, name in enumerate(shares)})
+        .select("model", "sale_year", "priced_units", *shares)
     )

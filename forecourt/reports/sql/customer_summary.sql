@@ -5,7 +5,8 @@ WITH events AS (
 )
 SELECT
     customer_id, name,
-    (SELECT count(DISTINCT lower(strip_accents(Address))) FROM clean_addresses WHERE CustomerID = customer_id) AS addresses,
+    (SELECT count(DISTINCT lower(strip_accents(Address)))
+        FROM clean_addresses WHERE CustomerID = customer_id) AS addresses,
     (SELECT count(*) FROM clean_sales WHERE CustomerID = customer_id) AS purchases,
     (SELECT coalesce(sum(Price), 0) FROM clean_sales WHERE CustomerID = customer_id) AS spent,
     (SELECT count(ServiceType) FROM clean_services WHERE CustomerID = customer_id) AS services,

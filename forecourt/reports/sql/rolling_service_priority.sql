@@ -1,6 +1,7 @@
 -- uses: clean_services
 WITH months AS (
-    SELECT lower(strip_accents(Vin)) AS vehicle, min(Vin) AS spelling, date_trunc('month', ServiceDate) AS month, count(*) AS n
+    SELECT lower(strip_accents(Vin)) AS vehicle, min(Vin) AS spelling, date_trunc('month', ServiceDate) AS month,
+        count(*) AS n
     FROM clean_services
     WHERE Vin IS NOT NULL AND ServiceDate IS NOT NULL AND ServiceType IS NOT NULL
     GROUP BY ALL

@@ -1,6 +1,7 @@
 -- uses: sales_mart
 WITH months AS (
-    SELECT Period, Model, Class, Total::DECIMAL(38, 2) AS Total, (Period || '-01')::DATE AS month, lower(strip_accents(Model)) AS key
+    SELECT Period, Model, Class, Total::DECIMAL(38, 2) AS Total, (Period || '-01')::DATE AS month,
+        lower(strip_accents(Model)) AS key
     FROM sales_mart
     WHERE Period IS NOT NULL AND Model IS NOT NULL
 )

@@ -1,6 +1,7 @@
 -- uses: clean_services, clean_sales
 WITH vehicles AS (
-    SELECT lower(strip_accents(Vin)) AS vehicle, min(InvoiceDate) AS start, strftime(min(InvoiceDate), '%Y-%m') AS cohort
+    SELECT lower(strip_accents(Vin)) AS vehicle, min(InvoiceDate) AS start,
+        strftime(min(InvoiceDate), '%Y-%m') AS cohort
     FROM clean_sales
     WHERE Vin IS NOT NULL AND InvoiceDate IS NOT NULL
     GROUP BY vehicle

@@ -23,10 +23,15 @@ _SKETCH_BITS = 14
 
 def vehicle_priorities(services: DataFrame, customers: DataFrame) -> DataFrame:
     """Every serviced vehicle's lifetime count and priority, and whether the after-sales mart shows it."""
-    counts = {"typed": F.count("ServiceType"), "tickets": F.count("*"), "first": F.min("ServiceDate"), "last": F.max("ServiceDate")}
-    by_customer = having(services, "Vin").groupBy("Vin", "CustomerID").agg(*named(counts))
+    by_customer = having(services, "Vin").groupBy("Vin", "CustomerID").agg(
+        F.count("ServiceType").alias("typed"),
+        F.count("*").alias("tickets"),
+        F.min("ServiceDate").alias("first"),
+        F.max("ServiceDate").alias("last"),
+    )
     known = having(customers, "ID").select(F.col("ID").alias("CustomerID"), F.lit(True).alias("known")).distinct()
-    merged = {"typed": F.sum("typed"), "tickets": F.sum("tickets"), "first": F.min("first"), "last": F.max("last"), "known": F.max("known")}
+    merges = {"typed": F.sum, "tickets": F.sum, "first": F.min, "last": F.max, "known": F.max}
+    merged = {name: merge(name) for name, merge in merges.items()}
     by_spelling = lookup_join(by_customer, known, ["CustomerID"]).groupBy("Vin").agg(*named(merged))
     return (
         across_spellings(by_spelling, "Vin", smallest=F.min("Vin"), **merged)
@@ -47,7 +52,8 @@ def type_mix(services: DataFrame) -> DataFrame:
     """Each model's services and vehicles per year by type of service, with the type's share."""
     return (
         respell(services, "Model", "ServiceType", "Vin")
-        .groupBy(F.year("ServiceDate").alias("service_year"), F.col("Model").alias("model"), F.col("ServiceType").alias("service_type"))
+        .withColumnsRenamed({"Model": "model", "ServiceType": "service_type"})
+        .groupBy(F.year("ServiceDate").alias("service_year"), "model", "service_type")
         .agg(F.count("*").alias("services"), F.count_distinct("Vin").alias("vehicles"))
         .withColumn("share", F.col("services") / F.sum("services").over(Window.partitionBy("service_year", "model")))
     )
@@ -153,7 +159,8 @@ def services_with_owner(services: DataFrame, sales: DataFrame) -> DataFrame:
         F.col("CustomerID").alias("owner_id"),
     )
     tickets = services.select("ServiceTicket", "Vin", "ServiceDate", "CustomerID")
-    owners = as_of_join(tickets.select("Vin", "ServiceDate").distinct(), ownerships, "Vin", "ServiceDate", any_spelling=True)
+    days = tickets.select("Vin", "ServiceDate").distinct()
+    owners = as_of_join(days, ownerships, "Vin", "ServiceDate", any_spelling=True)
     return lookup_join(tickets, owners, ["Vin", "ServiceDate"]).withColumns(
         {"days_owned": F.datediff("ServiceDate", "sale_date"), "by_owner": F.col("CustomerID") == F.col("owner_id")}
     )

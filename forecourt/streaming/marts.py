@@ -29,7 +29,9 @@ def live_after_sales_mart(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.mart(f"{AFTER_SALES_MART}_live").folder, AFTER_SALES_KEY)
 
 
-def keep_after_sales_mart(warehouse: Warehouse, customers: DataFrame, addresses: DataFrame, raw_services: DataFrame) -> Stream:
+def keep_after_sales_mart(
+    warehouse: Warehouse, customers: DataFrame, addresses: DataFrame, raw_services: DataFrame
+) -> Stream:
     """Restate the after-sales rows of the vehicles in each batch of tickets.
 
     ``customers`` and ``addresses`` are clean tables, fixed when the stream first starts. A vehicle's rows depend
@@ -67,7 +69,8 @@ def _affected_vins(visits: DataFrame, new_visits: DataFrame) -> DataFrame:
     return across_spellings(spellings, "Vin", is_new=F.max("is_new")).where("is_new").select("Vin")
 
 
-def _affected_contacts(contacts: DataFrame, visits: DataFrame, affected_visits: DataFrame) -> DataFrame:
+def _affected_contacts(contacts: DataFrame, visits: DataFrame, restated: DataFrame) -> DataFrame:
     """Leave out the customers who have only other visits, lest they seem to have none."""
-    others = having(visits, "CustomerID").select("CustomerID").distinct().subtract(affected_visits.select("CustomerID").distinct())
+    served, affected = (having(rows, "CustomerID").select("CustomerID").distinct() for rows in (visits, restated))
+    others = served.join(affected, "CustomerID", "left_anti")
     return lookup_join(contacts, others, ["CustomerID"], "left_anti")

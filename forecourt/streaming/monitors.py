@@ -25,7 +25,10 @@ def raise_priority_alerts(warehouse: Warehouse, raw_services: DataFrame) -> Stre
 
     VINs are upper-cased rather than shown by their smallest spelling, since an alert can't be respelled later.
     """
-    levels = (F.struct(F.lit(band.grade).alias("priority"), F.lit(band.low).alias("threshold")) for band in SERVICE_PRIORITIES[1:])
+    levels = (
+        F.struct(F.lit(band.grade).alias("priority"), F.lit(band.low).alias("threshold"))
+        for band in SERVICE_PRIORITIES[1:]
+    )
     reached = (
         having(clean(raw_services, "AfterSales"), "Vin", "ServiceType")
         .groupBy(F.upper("Vin").alias("vin"))
@@ -47,7 +50,9 @@ def first_services_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.mart("FirstServices").folder, ["vin", "invoice_date"])
 
 
-def track_first_services(warehouse: Warehouse, raw_sales: DataFrame, raw_services: DataFrame, within_days: int = 90) -> Stream:
+def track_first_services(
+    warehouse: Warehouse, raw_sales: DataFrame, raw_services: DataFrame, within_days: int = 90
+) -> Stream:
     """Keep each sale's first service ``within_days`` of it, whichever of the two arrives first.
 
     The calendar is cut into blocks of that many days, and a sale's services lie in its own block or the next. The

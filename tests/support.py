@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.expected_sql import with_definitions
 from forecourt.operators.frames import literal_frame
-from forecourt.reference_sql import with_definitions
 
 
 def data_dir(scale: str) -> str:
@@ -29,7 +29,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def select(folder: str, sql: str) -> list[tuple]:
-    """The rows of DuckDB SQL that may use the library's reference SQL."""
+    """The rows of DuckDB SQL that may use the library's SQL files."""
     return duck(folder).sql(with_definitions(sql)).fetchall()
 
 
@@ -84,7 +84,8 @@ def smallest_linked(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> d
 
 def differences(actual: pa.Table, expected: pa.Table) -> str:
     """Describe how two tables differ in columns, types or rows, in any order; empty if they don't."""
-    actual_columns, expected_columns = ([(field.name, field.type) for field in each.schema] for each in (actual, expected))
+    actual_columns = list(zip(actual.schema.names, actual.schema.types))
+    expected_columns = list(zip(expected.schema.names, expected.schema.types))
     if actual_columns != expected_columns:
         return f"columns {actual_columns} instead of {expected_columns}"
     actual_rows, expected_rows = _comparable(actual), _comparable(expected)

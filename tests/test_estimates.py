@@ -129,4 +129,6 @@ def test_lenient_reading_covers_exactly_the_unreadable_dates(spark):
     unreadable = quality.repair_dates(spark, folder).where("outcome = 'unreadable'")
     assert rows_of(guesses.select(guesses.columns[:3])) == rows_of(unreadable.select(guesses.columns[:3]))
     spelt_out = guesses.where("raw_value RLIKE '^[A-Z][a-z]+ [0-9]+, [0-9]{4}$'").collect()
-    assert spelt_out and all(f"{row.parsed:%B} {row.parsed.day}, {row.parsed.year}" == row.raw_value.strip() for row in spelt_out)
+    assert spelt_out
+    for row in spelt_out:
+        assert f"{row.parsed:%B} {row.parsed.day}, {row.parsed.year}" == row.raw_value.strip()

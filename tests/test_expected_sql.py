@@ -1,9 +1,9 @@
-"""Every query that has reference SQL returns what DuckDB makes of that SQL."""
+"""Every query that is also stated in SQL returns what DuckDB makes of that SQL."""
 
 import pytest
 
 from forecourt.cli import ready_made_queries
-from forecourt.reference_sql import reference_names, reference_sql
+from forecourt.expected_sql import sql_names, expected_sql
 from tests.support import data_dir, differences, duck
 
 QUERIES = ready_made_queries()
@@ -14,7 +14,7 @@ def folder(request, awkward_dir):
     return awkward_dir if request.param == "awkward" else data_dir("sf0.001")
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() & reference_names()))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() & sql_names()))
 def test_query_matches_its_sql(spark, folder, name):
-    expected = duck(folder).sql(reference_sql(name)).to_arrow_table()
+    expected = duck(folder).sql(expected_sql(name)).to_arrow_table()
     assert differences(QUERIES[name](spark, folder).toArrow(), expected) == ""

@@ -34,7 +34,8 @@ def test_identity_clusters(spark, folder):
     )
     cluster = smallest_linked({one for one, _ in links}, links)
     sizes = Counter(cluster.values())
-    assert_rows(queries.customer_identity_clusters(spark, folder), [(*pair, sizes[pair[1]]) for pair in cluster.items()])
+    expected = [(customer, first, sizes[first]) for customer, first in cluster.items()]
+    assert_rows(queries.customer_identity_clusters(spark, folder), expected)
 
 
 def test_sharing_groups(spark, folder):

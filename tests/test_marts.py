@@ -15,6 +15,7 @@ from forecourt.sources.warehouse import TableError
 from tests.support import assert_rows
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 5) for month in (1, 2, 3))
+SERVICES = "CustomerID bigint, Vin string, ServiceDate date, ServiceType string"
 MILLION = Decimal(1_000_000)
 
 
@@ -35,11 +36,12 @@ def fail_next_note(monkeypatch):
 
 def test_both_marts_on_a_case_worked_by_hand(spark, warehouse):
     services = [(1, "V1", JANUARY, "Tyres")] * 3 + [(1, "v1", FEBRUARY, None)] + [(9, "V1", MARCH, "Tyres")] * 2
+    invoices = [(JANUARY, "Straße", 150), (JANUARY, "STRASSE", 150), (JANUARY, "alto", 251), (None, "Y", 5)]
     tables = {
         "Customers": literal_frame(spark, [(1, "Ana"), (2, "Budi"), (None, "BÚDI")], "ID bigint, Name string"),
         "CustomerAddresses": literal_frame(spark, [(1, "A"), (1, "B"), (None, "C")], "CustomerID long, Address string"),
-        "AfterSales": literal_frame(spark, services, "CustomerID long, Vin string, ServiceDate date, ServiceType string"),
-        "Sales": sales(spark, (JANUARY, "Straße", 150), (JANUARY, "STRASSE", 150), (JANUARY, "alto", 251), (None, "Y", 5)),
+        "AfterSales": literal_frame(spark, services, SERVICES),
+        "Sales": sales(spark, *invoices),
     }
     with pytest.raises(TableError):
         marts.refresh_marts(warehouse)
@@ -88,7 +90,8 @@ def test_a_sales_batch_counts_once_despite_a_stop_and_a_repeat(spark, warehouse,
 
 def test_a_backfill_rewrites_only_its_months_and_empties_those_without_sales(spark, warehouse):
     mart = warehouse.sales_mart
-    mart.replace(marts.sales_report(sales(spark, (JANUARY, "X", 1), (FEBRUARY, "X", 2), (MARCH, "X", 3), (None, "X", 4))))
+    stored = sales(spark, (JANUARY, "X", 1), (FEBRUARY, "X", 2), (MARCH, "X", 3), (None, "X", 4))
+    mart.replace(marts.sales_report(stored))
     other_files = {name for name in mart.read().inputFiles() if "=2025-01" not in name and "=2025-02" not in name}
     corrected = sales(spark, (JANUARY, "X", 10), (MARCH, "X", 30), (None, "X", 40))
     for before in (1, 10):
@@ -99,11 +102,13 @@ def test_a_backfill_rewrites_only_its_months_and_empties_those_without_sales(spa
 
 
 def test_an_after_sales_update_ignores_respelling_and_keeps_its_changes_on_a_repeat(spark, warehouse):
-    old = [("N/A", None, "Ana", None, 0, "LOW"), ("2025-01", "v1", "Budi", "A", 4, "LOW"), ("N/A", None, "c", "A", 0, "LOW")]
-    new = [("N/A", None, "ANA", None, 0, "LOW"), ("2025-01", "V1", "Budi", "A", 5, "MED"), ("N/A", "V1", "c", "A", 5, "MED")]
-    warehouse.after_sales_mart.replace(literal_frame(spark, old, AFTER_SALES_MART_SCHEMA))
+    low, medium = (4, "LOW"), (5, "MED")
+    old = [("N/A", "V2", "Ana", None, *low), ("2025-01", "v1", "Budi", "A", *low), ("N/A", None, "c", "A", 0, "LOW")]
+    new = [("N/A", "V2", "ANA", None, *low), ("2025-01", "V1", "Budi", "A", *medium), ("N/A", "V1", "c", "A", *medium)]
+    old_rows, new_rows = (literal_frame(spark, rows, AFTER_SALES_MART_SCHEMA) for rows in (old, new))
+    warehouse.after_sales_mart.replace(old_rows)
     for _ in range(2):
-        changes = mart_updates.update_after_sales_mart(warehouse, "1", literal_frame(spark, new, AFTER_SALES_MART_SCHEMA))
+        changes = mart_updates.update_after_sales_mart(warehouse, "1", new_rows)
     assert_rows(warehouse.after_sales_mart.read(), new)
     assert_rows(
         changes,
@@ -122,7 +127,8 @@ def test_incremental_loads_take_each_row_once(spark, warehouse, monkeypatch):
     later = [*first, (3, "c", None, None), (4, "d", None, datetime(2025, 2, 1))]
 
     def load(rows, before=None):
-        return incremental.load_new_rows(warehouse, literal_frame(spark, rows, CUSTOMERS_RAW.schema), pair, before).rows_loaded
+        raw = literal_frame(spark, rows, CUSTOMERS_RAW.schema)
+        return incremental.load_new_rows(warehouse, raw, pair, before).rows_loaded
 
     assert [load(first, cut_off), load(first, cut_off)] == [1, 0]
     fail_next_note(monkeypatch)
@@ -139,7 +145,8 @@ def test_only_strictly_later_customer_rows_replace_stored_ones(spark, warehouse)
         customers = literal_frame(spark, rows, "ID bigint, Name string, Dob date, CreatedAt timestamp_ntz")
         return incremental.merge_customers(warehouse, customers)
 
-    merge((1, "a", JANUARY, early), (2, "b", None, early), (2, "B", None, early), (3, "c", None, None), (4, "d", None, None))
+    undated = [(3, "c", None, None), (4, "d", None, None)]
+    merge((1, "a", JANUARY, early), (2, "b", None, early), (2, "B", None, early), *undated)
     updates = [(1, None, None, late), (2, "z", None, early), (3, "z", None, early), (4, "z", None, None)]
     updates += [(5, "e", None, None), (None, "f", None, late)]
     merged = [(1, None, None, late), (2, "b", None, early), (3, "z", None, early), (4, "d", None, None), updates[4]]

@@ -34,7 +34,8 @@ def test_price_estimates_beat_each_models_median(spark):
             FROM clean_sales WHERE Price >= 1e6 AND Model IS NOT NULL
         )
         SELECT median(abs(usual - price) / price)
-        FROM priced JOIN (SELECT model, median(price) AS usual FROM priced WHERE NOT held_out GROUP BY model) USING (model)
+        FROM priced
+        JOIN (SELECT model, median(price) AS usual FROM priced WHERE NOT held_out GROUP BY model) USING (model)
         WHERE held_out""",
     )
     tested = queries.estimate_missing_prices(spark, folder).where("row_role = 'test'").toPandas()

@@ -43,7 +43,7 @@ def test_a_fan_out_join_equals_a_left_join(spark, rows_per_slice):
 
 
 def test_a_fan_out_join_spreads_one_key_over_the_tasks(spark):
-    left, right = (spark.range(size).select(F.lit(1).alias("key"), F.col("id").alias(f"of{size}")) for size in (20, 5000))
+    left, right = (spark.range(size).toDF(f"of{size}").withColumn("key", F.lit(1)) for size in (20, 5000))
     with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = fan_out_join(materialize(left), materialize(right), "key", rows_per_slice=1000)
         per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
@@ -58,12 +58,13 @@ def test_respelling_ignores_case_and_accents_but_not_spaces_or_punctuation(spark
 
 def test_medians_are_exact(spark):
     chance = random.Random(3)
-    amounts = {
-        size: [Decimal(chance.choice([0, 10**14 + chance.randrange(9), chance.randrange(10**5)])) / 100 for _ in range(size)]
-        for size in range(1, 40)
-    }
-    rows = literal_frame(spark, ((key, each) for key in amounts for each in amounts[key]), "key int, amount decimal(15,2)")
-    assert_rows(median_amount(rows, "key", "amount"), [(key, key, statistics.median_low(amounts[key])) for key in amounts])
+
+    def amount():
+        return Decimal(chance.choice([0, 10**14 + chance.randrange(9), chance.randrange(10**5)])) / 100
+
+    groups = {size: [amount() for _ in range(size)] for size in range(1, 40)}
+    rows = literal_frame(spark, ((key, each) for key in groups for each in groups[key]), "key int, cost decimal(15,2)")
+    assert_rows(median_amount(rows, "key", "cost"), [(key, key, statistics.median_low(groups[key])) for key in groups])
 
 
 @pytest.mark.parametrize("links_per_task", [40, 10**6])
