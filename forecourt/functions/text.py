@@ -1,6 +1,5 @@
 """Text cleansing, and the rule by which two spellings count as the same."""
 
-import string
 import unicodedata
 
 from pyspark.sql import Column
