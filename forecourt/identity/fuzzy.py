@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import deletions, plain_words
 from forecourt.operators.components import link_by_marks
-from forecourt.operators.frames import having
-from forecourt.operators.joins import fan_out_join, lookup_join
-from forecourt.session import materialize
+from forecourt.operators.frames import having, latest, union_all
+from forecourt.operators.joins import lookup_join
+from forecourt.session import materialize, materialize_all
 
 SAME, SIMILAR, NO_MATCH = "same", "similar", "none"
 
@@ -92,17 +92,29 @@ def probable_duplicates(
 
 
 def _profiles(customers: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Each id's traits as text in which case, accents, punctuation and word order no longer matter."""
+    """Each id's traits as text in which case, accents, punctuation and word order no longer matter.
+
+    Every registration goes with the id's latest address, and every address with its latest registration, so an id
+    with many of both yields their sum and not their product.
+    """
     short_forms = F.create_map(*(F.lit(word) for pair in _STREET_WORDS.items() for word in pair))
     street = F.transform(plain_words(F.col("Address")), lambda word: F.coalesce(short_forms[word], word))
     people = having(customers, "ID").select(
         F.col("ID").alias("id"),
         _in_order(plain_words(F.col("Name"))).alias("name"),
         F.col("Dob").cast("string").alias("birth"),
+        F.col("CreatedAt").alias("registered"),
+    )
+    places = addresses.select(
+        F.col("CustomerID").alias("id"),
+        F.concat(_in_order(street), F.lit(","), F.concat_ws(" ", plain_words(F.col("City")))).alias("address"),
+        F.col("CreatedAt").alias("moved"),
     )
-    place = F.concat(_in_order(street), F.lit(","), F.concat_ws(" ", plain_words(F.col("City"))))
-    places = addresses.select(F.col("CustomerID").alias("id"), place.alias("address"))
-    return fan_out_join(people.distinct(), places.distinct(), "id")
+    people, places = materialize_all(people, places)
+    latest_person = latest(people, ["id"], by=["registered", "name", "birth"])
+    latest_place = latest(having(places, "address"), ["id"], by=["moved", "address"])
+    both = [lookup_join(people, latest_place, ["id"]), lookup_join(places, latest_person, ["id"], "inner")]
+    return union_all(both).select("id", "name", "birth", "address").distinct()
 
 
 def _in_order(words: Column) -> Column:

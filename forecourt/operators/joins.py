@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from forecourt.operators.frames import all_of, having, union_all
+from forecourt.operators.frames import all_of, having, literal_frame, union_all
 
 ROWS_PER_SLICE = 500_000
 MAX_SLICES = 4096
@@ -28,23 +28,15 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, rows_per_slice: in
     """Left join of two sets of distinct rows that may both have many rows per key. Null keys match nothing.
 
     Adaptive execution sees only a join's input, which may be small for a key whose output is huge. So keys are
-    salted by the size of their output: the larger side is cut into slices and the smaller copied to each.
+    counted first and salted by the size of their output: the larger side is cut into slices and the smaller copied
+    to each. Both sides are read twice, so they should be stored tables.
     """
     right = having(right, key)
-    sides = union_all(side.select(key, F.lit(side is left).alias("is_left")) for side in (left, right))
-    sizes = sides.groupBy(key).agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
-    needed = F.col("lefts") / rows_per_slice * F.greatest("rights", F.lit(1))
-    # The limit bounds the broadcast. Any key beyond it holds a tiny share of the output and joins unsliced.
-    sliced_keys = F.broadcast(
-        sizes.where(needed > 1)
-        .orderBy(needed.desc(), key)
-        .limit(MAX_SLICED_KEYS)
-        .select(
-            key,
-            F.ceil(F.least(needed, F.lit(MAX_SLICES))).alias("_slices"),
-            (F.col("lefts") >= F.col("rights")).alias("_cut_left"),
-        )
-    )
+    hot_keys = _hot_keys(left, right, key, rows_per_slice)
+    if not hot_keys:
+        return left.join(right, key, "left")
+    schema = f"{key} {dict(left.dtypes)[key]}, _slices bigint, _cut_left boolean"
+    sliced_keys = F.broadcast(literal_frame(left.sparkSession, hot_keys, schema))
     salted_left = _salted(left, sliced_keys, key, is_cut=F.col("_cut_left"))
     salted_right = _salted(right, sliced_keys, key, is_cut=~F.col("_cut_left"))
     joined = salted_left.join(salted_right.drop("_cut_left").withColumn("_found", F.lit(True)), [key, "_salt"], "left")
@@ -52,6 +44,24 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, rows_per_slice: in
     return joined.where(F.coalesce("_found", "_cut_left", F.lit(True))).drop("_salt", "_cut_left", "_found")
 
 
+def _hot_keys(left: DataFrame, right: DataFrame, key: str, rows_per_slice: int) -> list[Row]:
+    """The keys that need several slices, with how many and whether the left side is the one to cut.
+
+    At most ``MAX_SLICED_KEYS`` are returned. Any beyond them holds a tiny share of the output and joins unsliced.
+    """
+    sides = union_all([left.select(key, F.lit(1).alias("left")), right.select(key, F.lit(1).alias("right"))])
+    lefts, rights = F.count("left"), F.count("right")
+    needed = lefts / rows_per_slice * F.greatest(rights, F.lit(1))
+    return (
+        sides.groupBy(key)
+        .agg(needed.alias("needed"), (lefts >= rights).alias("cut_left"))
+        .where(F.col("needed") > 1)
+        .orderBy(F.desc("needed"))
+        .select(key, F.ceil(F.least("needed", F.lit(MAX_SLICES))), "cut_left")
+        .take(MAX_SLICED_KEYS)
+    )
+
+
 def _salted(rows: DataFrame, sliced_keys: DataFrame, key: str, is_cut: Column) -> DataFrame:
     slices = F.coalesce("_slices", F.lit(1))
     salts = F.when(is_cut, F.array(F.pmod(F.xxhash64(*rows.columns), slices))).otherwise(

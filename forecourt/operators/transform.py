@@ -45,24 +45,28 @@ class MappedColumn:
 def map_columns(rows: DataFrame, mapping: ColumnMapping) -> list[MappedColumn]:
     """Build the expressions of mapping rows that share the source ``rows``. An absent source column gives null."""
     source_types = {field.name: field.dataType for field in rows.schema}
-    return [
-        _map_column(rule, mapping.value_rule(rule), source_types.get(rule.source_column)) for rule in mapping.rules
-    ]
+    columns = []
+    for rule in mapping.rules:
+        raw_type = source_types.get(rule.source_column)
+        expressions = _expressions(rule.source_column, raw_type, mapping.value_rule(rule), rule.stored_type)
+        columns.append(MappedColumn(rule, *expressions))
+    return columns
 
 
 @lru_cache(maxsize=1024)
-def _map_column(rule: ColumnRule, value_rule: ValueRule | None, raw_type: DataType | None) -> MappedColumn:
-    """Cached, since building an expression takes hundreds of calls into the JVM and streams ask in every batch."""
-    target = rule.stored_type
+def _expressions(
+    name: str, raw_type: DataType | None, value_rule: ValueRule | None, target: StoredType
+) -> tuple[Column, Column, Fitted]:
+    """Cached, since building them takes hundreds of calls into the JVM and streams ask again in every batch."""
     if raw_type is None:
         absent = F.lit(None).cast(target.spark_type)
-        return MappedColumn(rule, absent, absent, Fitted(absent, F.lit(True), F.lit(None)))
-    raw = column(rule.source_column)
+        return absent, absent, Fitted(absent, F.lit(True), F.lit(None))
+    raw = column(name)
     if value_rule is None:
-        return MappedColumn(rule, raw, raw, target.fit(raw, raw_type))
+        return raw, raw, target.fit(raw, raw_type)
 
     ruled = value_rule(raw)
-    source = SparkSession.active().range(0).select(F.lit(None).cast(raw_type).alias(rule.source_column))
+    source = SparkSession.active().range(0).select(F.lit(None).cast(raw_type).alias(name))
     stored = target.fit(ruled, source.select(ruled).schema[0].dataType, is_number=value_rule is price_digits)
     # Where a value is sure to fit, the check needn't run its rule, so columns that a query drops cost next to nothing.
     if value_rule is cleanse and (target.length or 0) >= LONGEST_JUNK:
@@ -70,10 +74,10 @@ def _map_column(rule: ColumnRule, value_rule: ValueRule | None, raw_type: DataTy
         fits = text.isNull() | (F.octet_length(text) <= target.length) | (F.length(strip(text)) <= target.length)
         stored = replace(stored, fits=fits)
     elif value_rule is parse_date and target == DATE:
-        stored = replace(stored, value=ruled.cast("date"), fits=F.lit(True))
+        stored = replace(stored, fits=F.lit(True))
     elif value_rule is price_digits and target.safe_digits:
         stored = replace(stored, fits=raw.isNull() | ~has_more_whole_digits(raw, target.safe_digits) | stored.fits)
-    return MappedColumn(rule, raw, ruled, stored)
+    return raw, ruled, stored
 
 
 class PairTransform:

@@ -192,11 +192,8 @@ def _outcome(old_type: str | None, new_type: str | None) -> str:
 
 
 def _filled_counts(rows: DataFrame) -> DataFrame:
-    counts = (
-        F.struct(F.lit(name).alias("destination_column"), F.count(column(name)).alias("non_null_count"))
-        for name in rows.columns
-    )
-    return rows.select(F.inline(F.array(*counts)))
+    counts = rows.select(*(F.count(column(name)).alias(name) for name in rows.columns))
+    return counts.unpivot([], None, "destination_column", "non_null_count")
 
 
 def _refuse_rejects(transforms: list[TableTransform]) -> None:

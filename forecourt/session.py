@@ -21,7 +21,8 @@ CONCURRENT_JOBS = 8
 RUNTIME_DEFAULTS = {
     # Split a hot key's join partition even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows here are costly for their size, so a small shuffle is still worth spreading over the cores.
+    # Rows here are costly for their size, so even a small file or shuffle is worth spreading over the cores.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM never compiles a larger method, and a wide mapping would generate one and run several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",

@@ -8,12 +8,14 @@ from datetime import date, timedelta
 
 import pytest
 
+from forecourt.dataset import Dataset
 from forecourt.identity import queries
 from forecourt.identity.fuzzy import probable_duplicates
+from forecourt.identity.groups import identity_clusters
 from forecourt.operators.frames import literal_frame
 from tests.support import assert_rows, data_dir, select, smallest_linked
 
-_PEOPLE = "ID bigint, CustomerID bigint, Name string, Dob date, Address string, City string"
+_PEOPLE = "ID bigint, CustomerID bigint, Name string, Dob date, Address string, City string, CreatedAt timestamp_ntz"
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -36,6 +38,8 @@ def test_identity_clusters(spark, folder):
     sizes = Counter(cluster.values())
     expected = [(customer, first, sizes[first]) for customer, first in cluster.items()]
     assert_rows(queries.customer_identity_clusters(spark, folder), expected)
+    data = Dataset(spark, folder)
+    assert_rows(identity_clusters(data.customers, data.addresses, marks_per_id=3), expected)
 
 
 def test_sharing_groups(spark, folder):
@@ -74,7 +78,7 @@ def test_fuzzy_matching_finds_planted_duplicates_but_not_namesakes_or_housemates
         people[7000 + number] = (*person()[:2], people[200 + number][2])
     people |= {8000 + number: ("Common Name", date(1900, 1, 1), person()[2]) for number in range(1000)}
 
-    rows = literal_frame(spark, ((at, at, *people[at], "Town") for at in people), _PEOPLE)
+    rows = literal_frame(spark, ((at, at, *people[at], "Town", None) for at in people), _PEOPLE)
     pairs = probable_duplicates(rows, rows).collect()
     assert {(pair.customer_id, pair.other_id) for pair in pairs} == {(number, 5000 + number) for number in range(40)}
     assert all(0.5 <= pair.score <= 1 for pair in pairs)
