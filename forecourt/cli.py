@@ -85,7 +85,7 @@ def _marts(options: argparse.Namespace) -> dict:
 
 
 def _query(options: argparse.Namespace) -> dict:
-    """Run a ready-made query on a folder of input tables and save its result as Parquet."""
+    """Run a ready-made query and save its result as Parquet."""
     ready_made_queries()[options.name](build_session(), options.data).write.parquet(options.output)
     return {options.name: options.output}
 
@@ -141,6 +141,6 @@ def _parser() -> argparse.ArgumentParser:
     transform.add_argument("--load-type", default="FULL", help="FULL replaces; anything else appends")
     transform.add_argument("--strict", action="store_true", help="fail before any write if a row would be rejected")
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="see the list job")
-    query.add_argument("--data", required=True, help="folder of input tables")
+    query.add_argument("--data", required=True, help="a warehouse, or a folder of input tables")
     query.add_argument("--output", required=True, help="new folder for the result")
     return parser

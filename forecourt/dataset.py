@@ -1,11 +1,14 @@
-"""A folder of input tables, one ``<name>.parquet`` each, which the ready-made queries read."""
+"""The input tables of the ready-made queries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.mapping import STANDARD_MAPPING, ColumnMapping
 from forecourt.operators.transform import clean
+from forecourt.plans.mapping_upload import stored_mapping
 from forecourt.schemas import RAW_TABLES
 from forecourt.session import tune
+from forecourt.sources.folders import Folder
+from forecourt.sources.warehouse import Warehouse
 
 _MAPPING_SCHEMA = (
     "source_object string, destination_object string, source_column string, destination_column string, "
@@ -14,35 +17,44 @@ _MAPPING_SCHEMA = (
 
 
 class Dataset:
-    """Holds the four raw tables, ``column_mapping``, and the packed drops ``workbook_files``, ``address_files`` and
-    ``mapping_files``. A query needs only the ones it reads.
+    """A folder of ``<name>.parquet`` tables, or the root of a warehouse that the daily run has filled.
+
+    The first kind holds the four raw tables, ``column_mapping``, and the packed drops ``workbook_files``,
+    ``address_files`` and ``mapping_files``; a query needs only those it reads. Its clean tables are computed under
+    the standard mapping as they are read. A warehouse has its own mapping and clean tables, but no drops.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = tune(spark)
-        self.folder = folder.rstrip("/")
+        self.folder = Folder(spark, folder)
+        self.warehouse = Warehouse(spark, folder) if self.folder.has("raw") else None
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return (self.folder / f"{name}.parquet").path
 
-    def stored(self, name: str) -> DataFrame:
-        """A table under the schema found in its files."""
-        return self.spark.read.parquet(self.path(name))
+    def as_stored(self, name: str) -> DataFrame:
+        """A raw table under the schema found in its files."""
+        return self.warehouse.read_raw(name) if self.warehouse else self.spark.read.parquet(self.path(name))
 
     def raw(self, name: str) -> DataFrame:
         """A raw table under its declared schema, if it has one."""
         if name not in RAW_TABLES:
-            return self.stored(name)
+            return self.as_stored(name)
+        if self.warehouse:
+            return self.as_stored(name).select(RAW_TABLES[name].column_names)
         return self.spark.read.schema(RAW_TABLES[name].schema).parquet(self.path(name))
 
     def raw_tables(self) -> dict[str, DataFrame]:
         return {name: self.raw(name) for name in RAW_TABLES}
 
     def mapping(self) -> ColumnMapping:
+        if self.warehouse:
+            return stored_mapping(self.warehouse)
         return ColumnMapping.from_frame(self.spark.read.schema(_MAPPING_SCHEMA).parquet(self.path("column_mapping")))
 
     def clean(self, name: str) -> DataFrame:
-        """A clean table under the standard mapping, computed as it is read."""
+        if self.warehouse:
+            return self.warehouse.clean(name).read()
         [source] = STANDARD_MAPPING.only(destination=name).sources
         return clean(self.raw(source), name)
 

@@ -1,6 +1,7 @@
 """Text cleansing, and the rule by which two spellings count as the same."""
 
 import unicodedata
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def cleanse(value: Column) -> Column:
+def cleanse(value: Column, junk: Collection[str] = JUNK) -> Column:
     """The value as stripped text, or null if nothing but a junk placeholder is left.
 
     Stripping is the slow part, so values that are too long to be junk and begin and end with visible ASCII skip it.
@@ -40,7 +41,8 @@ def cleanse(value: Column) -> Column:
     text = value.cast("string")
     stripped = strip(text)
     unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when((F.octet_length(text) > LONGEST_JUNK) & unpadded, text).when(~stripped.isin(*JUNK), stripped)
+    too_long_for_junk = F.octet_length(text) > max(len(word.encode()) for word in junk)
+    return F.when(too_long_for_junk & unpadded, text).when(~stripped.isin(*junk), stripped)
 
 
 def null_if_missing(text: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import match_key
 from forecourt.models.roles import TRAINING, row_role
 from forecourt.operators.frames import having, union_all
 from forecourt.operators.joins import lookup_join
@@ -26,16 +27,15 @@ def suggest_service_types(services: DataFrame, sales: DataFrame) -> DataFrame:
     role = row_role(F.isnull("ServiceType"), "ServiceDate")
     described = lookup_join(dated, _visit_features(services, sales), ["Vin", "ServiceDate"])
     rows = materialize(described.withColumn("row_role", role))
-    training = respell(rows.where(F.col("row_role") == TRAINING), "ServiceType")
+    training = rows.where(F.col("row_role") == TRAINING)
     asked = rows.where(F.col("row_role") != TRAINING)
 
-    commonest = training.groupBy("ServiceType").count().orderBy(F.desc("count"), "ServiceType")
-    types = [row.ServiceType for row in commonest.take(MOST_SERVICE_TYPES)]
+    types = _commonest_types(training)
     if len(types) < 2:
         predicted = F.lit(types[0] if types else None).cast("string")
     else:
         features = _vector([F.coalesce(name, F.lit(-1)) for name in ("visit_no", "gap_days", "age_days")])
-        label = F.array_position(F.lit(types), F.col("ServiceType")) - 1
+        label = F.array_position(F.array(*(match_key(F.lit(name)) for name in types)), match_key("ServiceType")) - 1
         examples = training.select(features, label.alias("label")).where(F.col("label") >= 0)
         tree = DecisionTreeClassifier(maxDepth=7, minInstancesPerNode=20, seed=0).fit(examples)
         asked = tree.transform(asked.select("*", features))
@@ -63,6 +63,15 @@ def score_returns(services: DataFrame, sales: DataFrame, as_of: date) -> DataFra
     return asked.select("vin", F.col("visits").cast("int"), "came_back", probability.alias("probability"))
 
 
+def _commonest_types(services: DataFrame) -> list[str]:
+    """Each in its commonest spelling."""
+    spellings = services.groupBy("ServiceType").count()
+    types = spellings.groupBy(match_key("ServiceType")).agg(
+        F.max_by("ServiceType", F.struct("count", "ServiceType")).alias("name"), F.sum("count").alias("rows")
+    )
+    return [row.name for row in types.orderBy(F.desc("rows"), "name").select("name").take(MOST_SERVICE_TYPES)]
+
+
 def _return_features() -> list[Column]:
     years_away = F.least(F.col("days_away") / 365, F.lit(3))
     return [

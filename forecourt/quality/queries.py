@@ -9,6 +9,7 @@ from forecourt.operators.frames import union_all
 from forecourt.operators.transform import standard_transform
 from forecourt.plans.mapping_upload import as_mapping, read_mapping_workbook
 from forecourt.plans.marts import sales_report
+from forecourt.plans.transformation import rejected_rows_table
 from forecourt.quality import addresses, deliveries, integrity, mapping_checks, profile, spellings, values
 from forecourt.sources.deliveries import BYTES, TEXT, read_deliveries
 
@@ -57,7 +58,7 @@ def standardize_prices_local(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_mapping_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapping in force, checked against the raw tables' schemas."""
     data = Dataset(spark, data_dir)
-    return mapping_checks.resolve_rules(spark, data.mapping(), data.stored)
+    return mapping_checks.resolve_rules(spark, data.mapping(), data.as_stored)
 
 
 def mapping_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +104,13 @@ def model_name_typos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_sales_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each month's invoices and money balance from the raw table to the mart."""
-    raw = Dataset(spark, data_dir).raw("sales_raw")
-    transform = standard_transform(raw, "Sales")
-    sales = transform.accepted()
-    return integrity.reconcile_sales(raw, transform.rejected(), sales, sales_report(sales))
+    data = Dataset(spark, data_dir)
+    raw = data.raw("sales_raw")
+    if data.warehouse:
+        rejected, mart = rejected_rows_table(data.warehouse, "Sales").read(), data.warehouse.sales_mart.read()
+    else:
+        rejected, mart = standard_transform(raw, "Sales").rejected(), sales_report(data.sales)
+    return integrity.reconcile_sales(raw, rejected, data.sales, mart)
 
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ def write_raw(path: Path, table: str, rows: list[tuple]) -> None:
 
 
 def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
-    """Raw tables drawn from so few values that ties, repeats, nulls, hot keys and boundary cases abound."""
+    """The smallest sample, plus rows from so few values that ties, repeats, nulls and boundary cases abound."""
     chance = random.Random(seed)
 
     def pick(*values):
@@ -159,7 +159,8 @@ def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
     }
     for table, (count, make) in makers.items():
         rows = [make() for _ in range(count)]
-        write_raw(folder / f"{table}.parquet", table, rows + rows[::7] + [(None,) * len(rows[0])] * 2)
+        sample = [tuple(row.values()) for row in pq.read_table(f"{data_dir('sf0.001')}/{table}.parquet").to_pylist()]
+        write_raw(folder / f"{table}.parquet", table, sample + rows + rows[::7] + [(None,) * len(rows[0])] * 2)
     for table in ("column_mapping", "mapping_files", "workbook_files", "address_files"):
         shutil.copy(f"{data_dir('sf0.01')}/{table}.parquet", folder)
     return str(folder)

@@ -4,17 +4,12 @@ import pytest
 
 from forecourt.cli import ready_made_queries
 from forecourt.expected_sql import sql_names, expected_sql
-from tests.support import data_dir, differences, duck
+from tests.support import differences, duck
 
 QUERIES = ready_made_queries()
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def folder(request, awkward_dir):
-    return awkward_dir if request.param == "awkward" else data_dir("sf0.001")
-
-
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & sql_names()))
-def test_query_matches_its_sql(spark, folder, name):
-    expected = duck(folder).sql(expected_sql(name)).to_arrow_table()
-    assert differences(QUERIES[name](spark, folder).toArrow(), expected) == ""
+def test_query_matches_its_sql(spark, awkward_dir, name):
+    expected = duck(awkward_dir).sql(expected_sql(name)).to_arrow_table()
+    assert differences(QUERIES[name](spark, awkward_dir).toArrow(), expected) == ""
