@@ -18,6 +18,11 @@ Result = TypeVar("Result")
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+# Mapped transforms build and compile many expressions. These make that cheaper, but only a new session takes them.
+STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 RUNTIME_DEFAULTS = {
     # Split a hot key's join partition even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -31,7 +36,7 @@ RUNTIME_DEFAULTS = {
 
 def build_session(app_name: str = "forecourt") -> SparkSession:
     """Start or join a session. The master, sizes and checkpoint folder come from the cluster's own settings."""
-    return tune(SparkSession.builder.appName(app_name).getOrCreate())
+    return tune(SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from forecourt.session import STARTUP_SETTINGS
 from forecourt.sources.warehouse import Warehouse
 from tests.builders import write_awkward_dataset
 
@@ -14,8 +15,7 @@ def spark():
         "spark.driver.memory": "8g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        **STARTUP_SETTINGS,
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
