@@ -4,22 +4,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import having, union_all
-from forecourt.operators.spellings import respell
 
 
-def as_of_join(days: DataFrame, history: DataFrame, key: str, day: str, any_spelling: bool = False) -> DataFrame:
+def as_of_join(days: DataFrame, history: DataFrame, key: str, day: str) -> DataFrame:
     """Give each row of ``days`` the other columns of its key's last ``history`` row on or before its day, or nulls.
 
     Both sides name the key and the day alike; a null in either matches nothing. Of several history rows of one day
-    the greatest wins. With ``any_spelling``, keys match regardless of case and accents.
+    the greatest wins.
 
-    ``days`` must have one row per key and day. The window then sees no more of a key than the calendar has days,
-    and no row is ever paired with more than one.
+    ``days`` must be aggregated to a few rows per key and day. The calendar then bounds what the window sees of any
+    key, however many rows stand behind it.
     """
     values = F.struct(*(name for name in history.columns if name not in (key, day)))
     known = having(history, key, day).select(key, day, values.alias("_values"))
     timeline = union_all([days, known.groupBy(key, day).agg(F.max("_values").alias("_values"))])
-    timeline = respell(timeline, _key=key) if any_spelling else timeline.withColumn("_key", F.col(key))
-    so_far = Window.partitionBy("_key").orderBy(day)
+    so_far = Window.partitionBy(key).orderBy(day)
     last_known = F.max(F.when(F.isnotnull("_values"), F.struct(day, "_values"))).over(so_far)
     return timeline.withColumn("_last", last_known).where(F.isnull("_values")).select(*days.columns, "_last._values.*")

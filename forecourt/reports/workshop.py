@@ -152,15 +152,16 @@ def priority_by_month(services: DataFrame) -> DataFrame:
 
 def services_with_owner(services: DataFrame, sales: DataFrame) -> DataFrame:
     """Each service with its vehicle's latest sale at that time, and whether that buyer brought it in."""
-    ownerships = sales.select(
-        "Vin",
+    vins = services.select("Vin").union(sales.select("Vin"))
+    ownerships = respell(sales, among=vins, vehicle="Vin").select(
+        "vehicle",
         F.col("InvoiceDate").alias("ServiceDate"),
         F.col("InvoiceDate").alias("sale_date"),
         F.col("CustomerID").alias("owner_id"),
     )
     tickets = services.select("ServiceTicket", "Vin", "ServiceDate", "CustomerID")
-    days = tickets.select("Vin", "ServiceDate").distinct()
-    owners = as_of_join(days, ownerships, "Vin", "ServiceDate", any_spelling=True)
+    days = respell(tickets.select("Vin", "ServiceDate").distinct(), among=vins, vehicle="Vin")
+    owners = as_of_join(days, ownerships, "vehicle", "ServiceDate").drop("vehicle")
     return lookup_join(tickets, owners, ["Vin", "ServiceDate"]).withColumns(
         {"days_owned": F.datediff("ServiceDate", "sale_date"), "by_owner": F.col("CustomerID") == F.col("owner_id")}
     )

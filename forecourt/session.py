@@ -24,7 +24,9 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 RUNTIME_DEFAULTS = {
-    # Split a hot key's join partition even if the next step then needs a shuffle of its own.
+    # Split a hot key's join partition early, and even if the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows here are costly for their size, so even a small file or shuffle is worth spreading over the cores.
     "spark.sql.files.openCostInBytes": "1m",

@@ -15,6 +15,8 @@ from forecourt.sources.keyed import KeyedTable
 from forecourt.sources.warehouse import Table, Warehouse
 from forecourt.streaming.runner import Stream
 
+_BLOCK_DAYS = 1000
+
 
 def alerts_table(warehouse: Warehouse) -> Table:
     return warehouse.mart("PriorityAlerts")
@@ -55,15 +57,15 @@ def track_first_services(
 ) -> Stream:
     """Keep each sale's first service ``within_days`` of it, whichever of the two arrives first.
 
-    The calendar is cut into blocks of that many days, and a sale's services lie in its own block or the next. The
-    state per VIN and block is two sets of dates, which stay small even for a stand-in VIN.
+    The calendar is cut into blocks. The state per VIN and block is the set of its sale dates and the set of service
+    dates that could follow one of them, so it stays small even for a stand-in VIN.
     """
 
-    def block_of(day: str) -> Column:
-        return F.floor(F.unix_date(day) / (within_days + 1))
+    def block_of(day: Column | str) -> Column:
+        return F.floor(F.unix_date(day) / _BLOCK_DAYS)
 
     sales = clean(raw_sales, "Sales").select("Vin", "InvoiceDate", block_of("InvoiceDate").alias("block"))
-    blocks = F.explode(F.array(block_of("ServiceDate") - 1, block_of("ServiceDate")))
+    blocks = F.explode(F.sequence(block_of(F.date_sub("ServiceDate", within_days)), block_of("ServiceDate")))
     services = clean(raw_services, "AfterSales").select("Vin", "ServiceDate", blocks.alias("block"))
     in_time = F.filter("serviced", lambda day: F.datediff(day, "invoice_date").between(0, within_days))
     first_services = (
