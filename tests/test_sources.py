@@ -67,6 +67,11 @@ def test_fields_are_found_by_header_name(spark):
     assert_rows(text_columns(delimited_records(files, separator="|"), ["a", "b", "c"]), expected)
 
 
+def decoded(content: bytes) -> dict:
+    with xlsx.open_workbook(content) as sheets:
+        return {name: dict(rows) for name, rows in sheets.items()}
+
+
 @pytest.mark.parametrize(
     ("cell", "expected"),
     [
@@ -90,12 +95,12 @@ def test_fields_are_found_by_header_name(spark):
 )
 def test_cell_kinds(cell, expected):
     shared = ("<r><t>rich</t></r><r><t> text_x000D_</t></r><rPh><t>hint</t></rPh>",)
-    assert xlsx.read_workbook(workbook({"s": [[cell]]}, shared)) == {"s": {1: {1: expected}}}
+    assert decoded(workbook({"s": [[cell]]}, shared)) == {"s": {1: {1: expected}}}
 
 
 def test_the_1904_date_system():
     content = workbook({"s": [[Xml(f's="{DATE_STYLE}"', "<v>1</v>")]]}, from_1904=True)
-    assert xlsx.read_workbook(content)["s"][1][1] == ("date", "1904-01-02 00:00:00")
+    assert decoded(content)["s"][1][1] == ("date", "1904-01-02 00:00:00")
 
 
 @hypothesis_settings(database=None, derandomize=True, max_examples=500, deadline=None)
@@ -103,7 +108,7 @@ def test_the_1904_date_system():
 def test_damage_is_reported_as_an_unreadable_workbook(at, noise):
     content = workbook({"s": [["a", 1]]})
     try:
-        assert xlsx.read_workbook(content[:at] + noise + content[at + len(noise):])["s"][1][2] == ("number", "1")
+        assert decoded(content[:at] + noise + content[at + len(noise):])["s"][1][2] == ("number", "1")
     except xlsx.UnreadableWorkbook:
         pass
 
