@@ -108,7 +108,7 @@ def update_after_sales_mart(warehouse: Warehouse, update_id: str, report: DataFr
     The changes are written first and kept on a repeat, so an update that stopped halfway loses none of them.
     """
     mart = warehouse.after_sales_mart
-    changes = Table(warehouse.mart(f"{AFTER_SALES_MART}_changes").folder / f"update={update_id}")
+    changes = Table(warehouse.mart(f"{AFTER_SALES_MART}_changes").folder.part("update", update_id))
     with staged(report) as new:
         if not changes.exists():
             changes.replace(after_sales_changes(mart.read(), new))

@@ -45,12 +45,15 @@ class Folder:
     def file_system(self) -> Any:
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self.file_system.exists(self.hadoop_path)
+
     def has(self, name: str) -> bool:
         return self.file_system.exists(self._entry(name))
 
     def names(self) -> list[str]:
         """The visible entries in alphabetical order; none if the folder doesn't exist."""
-        if not self.file_system.exists(self.hadoop_path):
+        if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))

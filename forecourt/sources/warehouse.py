@@ -12,6 +12,7 @@ from forecourt.session import scratch_path, tune
 from forecourt.sources.folders import Folder
 
 _COMMITTED = "_SUCCESS"
+_BEGUN = "_BEGUN"
 _BATCH = "batch"
 
 # The sales mart is partitioned by month, so that merges and backfills rewrite only the months they touch.
@@ -76,11 +77,13 @@ class Table:
     def append(self, rows: DataFrame) -> int:
         """Add all rows, with no key or comparison. Other columns or types than the stored ones are refused."""
         self.check_append(rows)
+        self._begin_change()
         return self._write(rows, self.folder, "append")
 
     def append_batch(self, rows: DataFrame, batch: int) -> int:
         """Add rows in a subfolder of their own. Writing the same batch again replaces it, so a retry is harmless."""
         self.check_append(rows)
+        self._begin_change()
         written = self._write(rows, self.folder.part(_BATCH, batch), "overwrite")
         self.folder.touch(_COMMITTED)
         return written
@@ -90,6 +93,7 @@ class Table:
 
         The files of all remaining partitions stay as they are.
         """
+        self._begin_change()
         tracked, filled = observed(rows, F.collect_set(self.partition_by))
         written = self._write(tracked, self.folder, "overwrite", dynamic=True)
         for value in self.folder.part_values(self.partition_by):
@@ -99,6 +103,16 @@ class Table:
         self.folder.touch(_COMMITTED)
         return written
 
+    def _begin_change(self) -> None:
+        """Refuse to build on what a failed replacement left, which would pass a part off as the whole table.
+
+        A replacement clears both markers, whereas a first addition that failed leaves ``_BEGUN`` and may be retried.
+        """
+        if not (self.exists() or self.folder.has(_BEGUN)):
+            if self.folder.exists():
+                raise TableError(f"the table at {self.folder.path} is half written and must be replaced first")
+            self.folder.touch(_BEGUN)
+
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows if self.schema is None else rows.to(StructType.fromDDL(self.schema))
 

@@ -130,13 +130,18 @@ def test_a_table_name_cannot_leave_its_layer(warehouse, name):
         warehouse.clean(name)
 
 
-def test_a_half_written_table_is_not_readable(spark, warehouse):
+def test_a_half_written_table_can_be_neither_read_nor_added_to(spark, warehouse):
     table = warehouse.clean("Numbers")
-    assert table.replace(spark.range(3)) == 3
+    failing = spark.range(3, numPartitions=1).where(F.assert_true(F.col("id") < 2, "made-up failure").isNull())
     with pytest.raises(Exception, match="made-up failure"):
-        table.replace(spark.range(3).select(F.when(F.col("id") < 2, 1).otherwise(F.raise_error("made-up failure"))))
+        table.append(failing)
+    assert table.append(spark.range(3)) == table.read().count() == 3
+    with pytest.raises(Exception, match="made-up failure"):
+        table.replace(failing)
     with pytest.raises(TableError):
         table.read()
+    with pytest.raises(TableError):
+        table.append(spark.range(3))
 
 
 def test_a_repeated_batch_replaces_itself(spark, warehouse):
