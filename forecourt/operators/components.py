@@ -1,8 +1,8 @@
 """Connected components, for grouping ids that are linked through chains of any length.
 
 Each pass follows Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): their large-star step,
-then a union-find inside each task in place of their small-star step. The number of tasks follows the counted
-number of links, so no task ever holds more than about ``LINKS_PER_TASK`` of them.
+then a union-find inside each task in place of their small-star step. The links are counted and spread over
+enough tasks that none holds more than about ``LINKS_PER_TASK`` of them.
 """
 
 import math
@@ -30,10 +30,10 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, links_per_task:
     """Add ``component``: the smallest id that ``links`` between ``node`` and ``parent`` join each row's node to."""
     ends = F.greatest(node, "parent").alias("child"), F.least(node, "parent").alias("parent")
     links = materialize(links.select(*ends).distinct())
-    tasks = math.ceil(links.count() / links_per_task) or 1
+    tasks = max(math.ceil(links.count() / links_per_task), rows.sparkSession.sparkContext.defaultParallelism)
     # After this first pass a child has at most one link per task, so partitioning by child can't be skewed.
     links = materialize(_merge_locally(links.repartition(tasks, "child", "parent")))
-    while tasks > 1 and not _is_settled(links):
+    while not _is_settled(links):
         links = materialize(_merge_locally(_hook_to_smallest(links).repartition(tasks, "child")))
     roots = links.toDF(node, "component")
     return lookup_join(rows, roots, [node]).withColumn("component", F.coalesce("component", node))
