@@ -15,7 +15,9 @@ from forecourt.operators.mapping import DATE_RULE, ValueRule
 from forecourt.plans import landing, mapping_upload, marts, transformation
 from forecourt.plans.daily import DailyRun, Drop
 from forecourt.session import build_session
+from forecourt.sources.folders import Folder
 from forecourt.sources.warehouse import Warehouse
+from forecourt.streaming.inbox import STREAMS, Inbox
 
 _QUERY_PACKAGES = ("plans", "streaming", "quality", "reports", "identity", "models")
 
@@ -32,7 +34,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the rows it wrote as JSON."""
+    """Run one job and print what it did as JSON."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
@@ -84,6 +86,17 @@ def _marts(options: argparse.Namespace) -> dict:
     return marts.refresh_marts(_warehouse(options))
 
 
+def _stream(options: argparse.Namespace) -> dict:
+    """Process what has arrived in an inbox since the stream last ran, once or continuously."""
+    warehouse = _warehouse(options)
+    stream = STREAMS[options.name](warehouse, Inbox(Folder(warehouse.spark, options.inbox)))
+    if options.every:
+        stream.start(options.every).awaitTermination()
+    else:
+        stream.catch_up()
+    return {options.name: "caught up"}
+
+
 def _query(options: argparse.Namespace) -> dict:
     """Run a ready-made query and save its result as Parquet."""
     ready_made_queries()[options.name](build_session(), options.data).write.parquet(options.output)
@@ -117,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     daily, land = command("daily", _daily), command("land", _land)
     upload, transform = command("upload-mapping", _upload_mapping), command("transform", _transform)
     command("marts", _marts)
+    stream = command("stream", _stream)
     query = command("query", _query, in_warehouse=False)
     command("list", _list, in_warehouse=False)
 
@@ -140,6 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     transform.add_argument("--destination", help="only this clean table")
     transform.add_argument("--load-type", default="FULL", help="FULL replaces; anything else appends")
     transform.add_argument("--strict", action="store_true", help="fail before any write if a row would be rejected")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, help="folder with a subfolder per raw table, or address_files")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or the like")
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="see the list job")
     query.add_argument("--data", required=True, help="a warehouse, or a folder of input tables")
     query.add_argument("--output", required=True, help="new folder for the result")
