@@ -1,8 +1,12 @@
 -- uses: clean_customers, clean_addresses, clean_services
 -- The after-sales mart over all rows (is_current) and over the rows entered before December 2025.
 WITH states AS (SELECT unnest([true, false]) AS is_current),
-c AS (SELECT * FROM clean_customers, states WHERE is_current OR CreatedAt < '2025-12-01'),
-a AS (SELECT * FROM clean_addresses, states WHERE is_current OR CreatedAt < '2025-12-01'),
+c AS (SELECT DISTINCT is_current, ID, Name FROM clean_customers, states WHERE is_current OR CreatedAt < '2025-12-01'),
+a AS (
+    SELECT DISTINCT is_current, CustomerID, Address
+    FROM clean_addresses, states
+    WHERE is_current OR CreatedAt < '2025-12-01'
+),
 s AS (SELECT * FROM clean_services, states WHERE is_current OR CreatedAt < '2025-12-01'),
 counts AS (SELECT is_current, lower(strip_accents(Vin)) AS vehicle, count(ServiceType) AS typed FROM s GROUP BY ALL)
 SELECT
