@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from forecourt.session import apply_defaults, run_together, temporary_folder
+from forecourt.session import apply_defaults, is_local, run_together, temporary_folder
 from forecourt.sources.folders import Folder
 
 # Without watermarks the state grows with the keys, so it is kept on disk rather than in the executors' heaps.
@@ -45,13 +45,18 @@ class Stream:
 
     def _start(self, **trigger: object) -> StreamingQuery:
         writer = self.updates.writeStream.outputMode("update").foreachBatch(self.store).trigger(**trigger)
+        spark = self.updates.sparkSession
+        defaults = dict(STATE_DEFAULTS)
+        if is_local(spark):
+            # State partitions are never coalesced, and one machine gains nothing from more than it has cores.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         # A stream copies the session's settings as it starts, so these needn't stay on the caller's session.
-        applied = apply_defaults(self.updates.sparkSession, STATE_DEFAULTS)
+        applied = apply_defaults(spark, defaults)
         try:
             return writer.start(checkpointLocation=(self.progress / "checkpoint").path)
         finally:
             for name in applied:
-                self.updates.sparkSession.conf.unset(name)
+                spark.conf.unset(name)
 
 
 def watch_table(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import statistics
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -83,6 +84,12 @@ def test_a_shared_mark_gives_one_link_per_holder(spark):
     assert link_by_marks(marks, "id", ["mark"]).count() == 999
 
 
+def test_a_cluster_must_name_its_checkpoint_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_intermediate_tables_live_in_the_shared_checkpoint_folder(spark):
     with staged(spark.range(3)) as rows:
         path = Path(urlparse(rows.inputFiles()[0]).path)
