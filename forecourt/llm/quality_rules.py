@@ -96,7 +96,8 @@ def build_ledger(docs: DataFrame, abusive_words: Sequence[str] = ABUSIVE_WORDS)
 def apply_policy(ledger: DataFrame, policy: Policy = PROSE) -> DataFrame:
     """Add ``kept``, the ``policy_version``, and the names of all ``failed_rules``, in the policy or not."""
     names = F.array_compact(F.array(*(F.when(rule.failed(), name) for name, rule in RULES.items())))
-    return ledger.withColumns({"kept": policy.accepts(), "policy_version": F.lit(policy.version), "failed_rules": names})
+    verdict = {"kept": policy.accepts(), "policy_version": F.lit(policy.version), "failed_rules": names}
+    return ledger.withColumns(verdict)
 
 
 def ablate(ledger: DataFrame, policy: Policy = PROSE) -> DataFrame:
