@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import Store, document_key, keyed_rows, scratch_tables, text_bytes
+from forecourt.llm.key_filter import may_be_among
 from forecourt.llm.minhash import MinHash
 from forecourt.llm.minhash_matching import DOCUMENTS_PER_BLOCK, Matcher, sketch
 from forecourt.operators.components import link_by_marks, with_component
@@ -46,10 +47,13 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     Of rows that agree in id and text only one stays, even if they have no words.
     """
     groups = _groups(docs, minhash, DOCUMENTS_PER_BLOCK)
-    firsts = groups.where(F.col("key") == F.col("first")).select("key")
+    sizes = groups.groupBy("first").count().where(F.col("count") > 1)
+    copies = materialize(lookup_join(groups, sizes, ["first"], "left_semi").select("key", "first").distinct())
+    rows, may_be_copy = keyed_rows(docs), may_be_among(copies)
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    once = keyed_rows(docs).withColumn("place", place).where(F.col("place") == 1)
-    return once.join(firsts, "key", "left_semi").select("row.*")
+    once = rows.where(may_be_copy).withColumn("place", place).where(F.col("place") == 1).drop("place")
+    firsts = once.join(copies.where(F.col("key") != F.col("first")), "key", "left_anti")
+    return rows.where(~may_be_copy).union(firsts).select("row.*")
 
 
 def _groups(docs: DataFrame, minhash: MinHash, documents_per_block: int) -> DataFrame:
