@@ -41,6 +41,11 @@ def latest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame
     return rows.groupBy(*keys).agg(F.max(F.struct(*by)).alias("latest")).select(*keys, "latest.*")
 
 
+def no_rows(rows: DataFrame) -> DataFrame:
+    """A frame with the same columns, which costs nothing to compute."""
+    return rows.sparkSession.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in rows.schema))
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few configuration rows. Arrow keeps it a local relation that needs no Python worker."""
     fields = StructType.fromDDL(schema)

@@ -71,14 +71,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared checkpoint folder that no other run uses."""
-    return f"{checkpoint_root(spark).rstrip('/')}/forecourt/{purpose}-{uuid.uuid4().hex}"
-
-
 def temporary_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new folder in the shared checkpoint folder, which is removed when the application ends."""
-    folder = Folder(spark, scratch_path(spark, purpose))
+    folder = Folder(spark, checkpoint_root(spark)) / "forecourt" / f"{purpose}-{uuid.uuid4().hex}"
     folder.file_system.mkdirs(folder.hadoop_path)
     folder.file_system.deleteOnExit(folder.hadoop_path)
     return folder

@@ -58,9 +58,6 @@ class Folder:
         names = (entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def touch(self, name: str) -> None:
-        self.file_system.create(self._entry(name), True).close()
-
     def write_note(self, name: str, content: Any) -> None:
         """Add a note. It appears whole or not at all, and is never overwritten."""
         if self.has(name):

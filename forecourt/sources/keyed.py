@@ -1,8 +1,9 @@
 """Upserts and deletes by key on plain Parquet, at a cost that follows the changes and not the table."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
@@ -22,11 +23,14 @@ class KeyedTable:
     A version is written to a folder of its own and never alters an earlier one, so a write that stopped halfway is
     invisible and can simply be repeated. Every ``compact_every`` versions the rows are folded into a snapshot, which
     bounds the work of a read. Folders older than the newest snapshot are no longer read and may be expired.
+
+    ``partition_by`` names a column of the key by which each version is split into folders.
     """
 
     folder: Folder
     key: Sequence[str]
     compact_every: int = 20
+    partition_by: str | None = None
 
     def next_version(self) -> int:
         return next(self._newest_first("changes"), -1) + 1
@@ -34,16 +38,23 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, version: int) -> int:
         """Insert or replace rows by key, or delete those whose ``DELETED`` is true."""
         marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        written = self._part("changes", version).replace(marked)
+        written = self._part("changes", version).replace(self._gathered(marked))
         snapshot = self._part("snapshots", version)
         if version > 0 and version % self.compact_every == 0 and not snapshot.exists():
-            snapshot.replace(self.read().withColumn(DELETED, F.lit(False)))
+            snapshot.replace(self._gathered(self.read().withColumn(DELETED, F.lit(False))))
         return written
 
     def read(
-        self, before: float = math.inf, only: Callable[[DataFrame], DataFrame] | None = None, with_version: bool = False
+        self,
+        before: float = math.inf,
+        partitions: Collection[object] | None = None,
+        only: Callable[[DataFrame], DataFrame] | None = None,
+        with_version: bool = False,
     ) -> DataFrame:
-        """The rows as they stand, or stood ``before`` a version. ``only`` narrows them by key ahead of the merge."""
+        """The rows as they stand, or stood ``before`` a version, in all or some ``partitions``.
+
+        ``only`` narrows them by key ahead of the merge.
+        """
         snapshot = next(self._newest_first("snapshots", before), -1)
         later = takewhile(lambda version: version > snapshot, self._newest_first("changes", before))
         parts = {version: self._part("changes", version) for version in later}
@@ -51,15 +62,21 @@ class KeyedTable:
             parts[snapshot] = self._part("snapshots", snapshot)
         if not parts:
             raise TableError(f"no complete table at {self.folder.path}")
-        rows = union_all(part.read().withColumn("version", F.lit(version)) for version, part in parts.items())
+        read = Table.read if partitions is None else partial(Table.read_partitions, values=partitions)
+        rows = union_all(read(part).withColumn("version", F.lit(version)) for version, part in parts.items())
         if only is not None:
             rows = only(rows)
         if len(parts) > 1:
             rows = rows.groupBy(*self.key).agg(F.max_by(F.struct("*"), "version").alias("newest")).select("newest.*")
         return rows.where(~F.col(DELETED)).drop(DELETED, *([] if with_version else ["version"]))
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """One file for a small partition, and several for a large one."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
     def _part(self, kind: str, version: int) -> Table:
-        return Table((self.folder / kind).part("version", version))
+        folder = (self.folder / kind).part("version", version)
+        return Table(folder, partition_by=self.partition_by)
 
     def _newest_first(self, kind: str, before: float = math.inf) -> Iterator[int]:
         found = sorted(map(int, (self.folder / kind).part_values("version")), reverse=True)

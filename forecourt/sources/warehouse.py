@@ -1,6 +1,6 @@
 """Parquet tables under one root folder, a subfolder per layer."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt import schemas
-from forecourt.session import scratch_path, tune
+from forecourt.operators.frames import column, no_rows
+from forecourt.session import temporary_folder, tune
 from forecourt.sources.folders import Folder
 
-_COMMITTED = "_SUCCESS"
-_BEGUN = "_BEGUN"
 _BATCH = "batch"
 
 # The sales mart is partitioned by month, so that merges and backfills rewrite only the months they touch.
@@ -23,7 +22,7 @@ _MART_LAYOUTS = {
 
 
 class TableError(RuntimeError):
-    """A table is missing or half written, or rows don't match its columns."""
+    """A table is missing, or rows don't match its columns."""
 
 
 def is_full_refresh(load_type: str) -> bool:
@@ -37,9 +36,16 @@ def observed(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Callable]:
     return rows.observe(observation, aggregate.alias("value")), lambda: observation.get["value"]
 
 
+def declared(rows: DataFrame, schema: str | None) -> DataFrame:
+    return rows if schema is None else rows.to(StructType.fromDDL(schema))
+
+
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files. Every write returns its number of rows.
+    """Parquet files in one of two slots of a folder. Every write returns its number of rows.
+
+    A replacement fills the slot that isn't in use, and then adds a note of the new version and its schema. Until that
+    moment readers see the old rows, and they still do if the replacement fails.
 
     ``small_partitions`` gathers each partition into one file; otherwise every task writes its own.
     """
@@ -49,89 +55,104 @@ class Table:
     partition_by: str | None = None
     small_partitions: bool = False
 
+    def version(self) -> int:
+        """How often the table was replaced, its first write included."""
+        return max(map(int, (self.folder / "versions").names()), default=0)
+
     def exists(self) -> bool:
-        """Whether a write was committed here. A replacement that stopped halfway doesn't count."""
-        return self.folder.has(_COMMITTED)
+        return self.version() > 0
 
-    def read(self) -> DataFrame:
-        if not self.exists():
-            raise TableError(f"no complete table at {self.folder.path}")
-        return self._read(self.folder)
+    def files(self) -> Folder:
+        """The slot that holds the current rows."""
+        return self._current()[0]
+
+    def read(self, batch_column: str | None = None) -> DataFrame:
+        """All rows; with ``batch_column``, also the batch that added each, or null if none did."""
+        slot, schema = self._current()
+        batch = F.regexp_extract("_metadata.file_path", rf"/{_BATCH}=([0-9]+)/[^/]*$", 1).try_cast("int")
+        return self._read(schema, slot, [slot], *([batch.alias(batch_column)] if batch_column else []))
 
     def read_batch(self, batch: int) -> DataFrame:
-        return self._read(self.folder.part(_BATCH, batch))
+        slot, schema = self._current()
+        return self._read(schema, slot, [slot.part(_BATCH, batch)])
 
-    def read_batches_before(self, batch: int) -> DataFrame | None:
-        """The rows of earlier batches, if there are any, without those that a retry of ``batch`` will replace."""
-        earlier = [self.folder.part(_BATCH, each) for each in self.folder.part_values(_BATCH) if int(each) < batch]
-        return self._read(*earlier) if earlier else None
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows of some partitions, without listing the files of any other."""
+        slot, schema = self._current()
+        present = set(map(str, values)).intersection(slot.part_values(self.partition_by))
+        return self._read(schema, slot, [slot.part(self.partition_by, value) for value in present])
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace all rows and, unless the schema is declared, the columns too."""
-        return self._write(rows, self.folder, "overwrite")
+        """Replace all rows and, unless the schema is declared, the columns too. The rows may come from this table."""
+        rows, version = declared(rows, self.schema), self.version() + 1
+        written = self._write(rows, self._slot(version), "overwrite")
+        (self.folder / "versions").write_note(str(version), rows.schema.jsonValue())
+        return written
+
+    def empty_spare_slot(self) -> None:
+        """Overwrite the rows from before the last replacement, which otherwise stay until the next."""
+        self._write(no_rows(self.read()), self._slot(self.version() + 1), "overwrite")
 
     def check_append(self, rows: DataFrame) -> None:
-        if self.exists() and (stored := self.read().dtypes) != (offered := self._declared(rows).dtypes):
-            raise TableError(f"cannot append {offered} to {self.folder.path}, which holds {stored}")
+        if self.exists():
+            stored, offered = self._current()[1].simpleString(), declared(rows, self.schema).schema.simpleString()
+            if stored != offered:
+                raise TableError(f"cannot append {offered} to {self.folder.path}, which holds {stored}")
 
     def append(self, rows: DataFrame) -> int:
         """Add all rows, with no key or comparison. Other columns or types than the stored ones are refused."""
+        if not self.exists():
+            return self.replace(rows)
         self.check_append(rows)
-        self._begin_change()
-        return self._write(rows, self.folder, "append")
+        return self._write(rows, self.files(), "append")
 
     def append_batch(self, rows: DataFrame, batch: int) -> int:
         """Add rows in a subfolder of their own. Writing the same batch again replaces it, so a retry is harmless."""
         self.check_append(rows)
-        self._begin_change()
-        written = self._write(rows, self.folder.part(_BATCH, batch), "overwrite")
-        self.folder.touch(_COMMITTED)
-        return written
+        self.create_for(rows)
+        return self._write(rows, self.files().part(_BATCH, batch), "overwrite")
+
+    def create_for(self, rows: DataFrame) -> None:
+        """Start the table, empty and with the columns of ``rows``, unless it exists."""
+        if not self.exists():
+            self.replace(no_rows(rows))
 
     def replace_partitions(self, rows: DataFrame, covers: Callable[[str], bool] = lambda value: False) -> int:
         """Replace the partitions that ``rows`` fall in, and empty any other that they are meant to ``cover``.
 
         The files of all remaining partitions stay as they are.
         """
-        self._begin_change()
+        if not self.exists():
+            return self.replace(rows)
+        slot = self.files()
         tracked, filled = observed(rows, F.collect_set(self.partition_by))
-        written = self._write(tracked, self.folder, "overwrite", dynamic=True)
-        for value in self.folder.part_values(self.partition_by):
+        written = self._write(tracked, slot, "overwrite", dynamic=True)
+        for value in slot.part_values(self.partition_by):
             if covers(value) and not (written and value in filled()):
-                nothing = self._declared(rows).drop(self.partition_by).limit(0)
-                Table(self.folder.part(self.partition_by, value)).replace(nothing)
-        self.folder.touch(_COMMITTED)
+                nothing = no_rows(declared(rows, self.schema)).drop(self.partition_by)
+                nothing.write.parquet(slot.part(self.partition_by, value).path, mode="overwrite")
         return written
 
-    def _begin_change(self) -> None:
-        """Refuse to build on what a failed replacement left, which would pass a part off as the whole table.
-
-        A replacement clears both markers, whereas a first addition that failed leaves ``_BEGUN`` and may be retried.
-        """
-        if not (self.exists() or self.folder.has(_BEGUN)):
-            if self.folder.exists():
-                raise TableError(f"the table at {self.folder.path} is half written and must be replaced first")
-            self.folder.touch(_BEGUN)
+    def _slot(self, version: int) -> Folder:
+        return self.folder / ("odd" if version % 2 else "even")
 
-    def _declared(self, rows: DataFrame) -> DataFrame:
-        return rows if self.schema is None else rows.to(StructType.fromDDL(self.schema))
+    def _current(self) -> tuple[Folder, StructType]:
+        if not (version := self.version()):
+            raise TableError(f"no table at {self.folder.path}")
+        return self._slot(version), StructType.fromJson((self.folder / "versions").read_note(str(version)))
 
-    def _read(self, *folders: Folder) -> DataFrame:
-        reader = self.folder.spark.read.option("recursiveFileLookup", self.partition_by is None)
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return self._declared(reader.parquet(*(folder.path for folder in folders)))
+    def _read(self, schema: StructType, slot: Folder, folders: list[Folder], *more: Column) -> DataFrame:
+        options = {"basePath": slot.path} if self.partition_by else {"recursiveFileLookup": True}
+        rows = self.folder.spark.read.schema(schema).options(**options).parquet(*(each.path for each in folders))
+        return rows.select(*map(column, schema.names), *more) if self.partition_by or more else rows
 
     def _write(self, rows: DataFrame, folder: Folder, mode: str, dynamic: bool = False) -> int:
-        rows = self._declared(rows)
+        rows = declared(rows, self.schema)
         if self.small_partitions:
             rows = rows.repartition(folder.spark.sparkContext.defaultParallelism, self.partition_by)
         rows, written = observed(rows, F.count("*"))
-        options = {
-            "partitionOverwriteMode": "dynamic" if dynamic else "static",
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-        }
-        rows.write.options(**options).parquet(folder.path, mode=mode, partitionBy=self.partition_by)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+        writer.parquet(folder.path, mode=mode, partitionBy=self.partition_by)
         return written()
 
 
@@ -144,8 +165,8 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the cluster's shared checkpoint folder."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+        """An empty warehouse in the cluster's shared checkpoint folder, which goes when the application ends."""
+        return cls(spark, temporary_folder(spark, "warehouse").path)
 
     def raw(self, name: str) -> Table:
         return Table(self.root / "raw" / name)
@@ -157,7 +178,8 @@ class Warehouse:
     def mapping(self) -> Table:
         return Table(self.root / "mapping" / schemas.MAPPING_TABLE, schemas.MAPPING_SCHEMA)
 
-    def clean(self, name: str) -> Table:
+    def clean(self, name: str, lengths: Mapping[str, int] | None = None) -> Table:
+        """``lengths`` are the limits of its text columns, which Parquet has no need of."""
         return Table(self.root / "clean" / name)
 
     def mart(self, name: str) -> Table:

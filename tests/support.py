@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from forecourt.operators.frames import literal_frame
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -54,7 +57,7 @@ def assert_maps(spark: SparkSession, function: Callable[[Column], Column], cases
 
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as it stands after running the frame."""
-    frame.collect()
+    frame.toArrow()
     with redirect_stdout(io.StringIO()) as plan:
         frame.explain()
     return plan.getvalue().split("== Initial Plan ==")[0]
@@ -62,14 +65,17 @@ def final_plan(frame: DataFrame) -> str:
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def smallest_linked(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
