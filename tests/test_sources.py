@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.frames import literal_frame
 from forecourt.sources import xlsx
-from forecourt.sources.delimited import delimited_records, read_records, text_columns
+from forecourt.sources.delimited import _blocks, delimited_records, read_records, text_columns
+from forecourt.sources.deliveries import read_fragments
 from forecourt.sources.keyed import DELETED, KeyedTable
 from forecourt.sources.warehouse import TableError
 from forecourt.sources.workbooks import read_workbooks, workbook_cells
@@ -51,16 +52,23 @@ def test_whole_files_agree_with_the_csv_module(spark):
     assert_read_like_the_csv_module(delimited_records(literal_frame(spark, files, FILES)), texts)
 
 
-@pytest.mark.parametrize("lines_per_block", [1, 3, 10_000])
-def test_large_files_give_the_same_records_however_they_are_cut(spark, tmp_path, lines_per_block):
-    texts = [f"{text}\n" for text in tangled_texts(40, 300)] + ["", "\n" * 99, "\n" * 99 + "h\n1"]
+@pytest.mark.parametrize("fragments_per_block", [1, 3, 10_000])
+def test_loose_files_agree_with_the_csv_module_however_they_are_cut(spark, tmp_path, fragments_per_block):
+    endings = [start + 'h;i\n1;"open' + end for start in ("", BYTE_ORDER_MARK) for end in ("", "\n", ";", ";;", "\r")]
+    texts = [*filter(None, tangled_texts(150, 300)), *endings, BYTE_ORDER_MARK, ";", "\n" * 99, "\n" * 99 + "h\n1"]
     for number, text in enumerate(texts):
         (tmp_path / str(number)).write_bytes(text.encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
-        records = read_records(spark, str(tmp_path), whole_file_bytes=50, lines_per_block=lines_per_block)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.maxPartitionNum": "16"}):
+        records = read_records(spark, str(tmp_path), fragments_per_block=fragments_per_block)
     assert_read_like_the_csv_module(records, texts)
 
 
+def test_a_file_with_carriage_returns_is_cut_into_small_blocks(spark, tmp_path):
+    (tmp_path / "old.csv").write_bytes(b"a;b\r" * 5000)
+    blocks = _blocks(read_fragments(spark, str(tmp_path), ";"), ";", 100)
+    assert max(len(block.text) for block in blocks.collect()) < 500
+
+
 def test_fields_are_found_by_header_name(spark):
     files = literal_frame(spark, [("f", ' B |a|b\n1|"NA"|3\n\n x \n4|5|6|7')], FILES)
     expected = [("f", 1, 3, None, "1", None), ("f", 2, 1, None, " x ", None), ("f", 3, 4, "5", "4", None)]
@@ -130,18 +138,21 @@ def test_a_table_name_cannot_leave_its_layer(warehouse, name):
         warehouse.clean(name)
 
 
-def test_a_half_written_table_can_be_neither_read_nor_added_to(spark, warehouse):
+def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     table = warehouse.clean("Numbers")
     failing = spark.range(3, numPartitions=1).where(F.assert_true(F.col("id") < 2, "made-up failure").isNull())
     with pytest.raises(Exception, match="made-up failure"):
         table.append(failing)
-    assert table.append(spark.range(3)) == table.read().count() == 3
-    with pytest.raises(Exception, match="made-up failure"):
-        table.replace(failing)
     with pytest.raises(TableError):
         table.read()
-    with pytest.raises(TableError):
-        table.append(spark.range(3))
+    assert table.append(spark.range(3)) == table.read().count() == 3
+    with pytest.raises(Exception, match="made-up failure"):
+        table.replace(failing.toDF("other"))
+    assert table.read().columns == ["id"] and table.append(spark.range(1)) == 1
+    before = table.read()
+    table.replace(before.where("id > 0"))
+    assert_rows(before, [(0,), (0,), (1,), (2,)])
+    assert_rows(table.read(), [(1,), (2,)])
 
 
 def test_a_repeated_batch_replaces_itself(spark, warehouse):
@@ -149,8 +160,7 @@ def test_a_repeated_batch_replaces_itself(spark, warehouse):
     table.replace(spark.range(1))
     for _ in range(2):
         table.append_batch(spark.range(1, 3), 0)
-    assert_rows(table.read(), [(0,), (1,), (2,)])
-    assert table.read_batches_before(0) is None
+    assert_rows(table.read("batch"), [(0, None), (1, 0), (2, 0)])
 
 
 def test_keyed_table_upserts_deletes_and_compacts(spark, warehouse):
