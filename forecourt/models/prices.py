@@ -39,7 +39,8 @@ def estimate_prices(sales: DataFrame) -> DataFrame:
 
 def _features(sales: DataFrame) -> DataFrame:
     """``vehicle_age`` is 0 at a vehicle's first sale, then counts begun years; null without a proper VIN."""
-    sales = sales.withColumn("vehicle", standardize_vin(F.col("Vin")))
+    vehicle = standardize_vin(F.col("Vin")).alias("vehicle")
+    sales = materialize(sales.select("Vin", "Model", "InvoiceDate", "Price", vehicle))
     first_sales = having(sales.groupBy("vehicle").agg(F.min("InvoiceDate").alias("first_sale")), "vehicle")
     named = respell(having(sales, "Model", "InvoiceDate"), model_name="Model")
     return lookup_join(named, first_sales, ["vehicle"]).select(

@@ -1,15 +1,15 @@
 """Joins that stay balanced when one key, such as a fleet customer or a stand-in VIN, holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.frames import all_of, having, literal_frame, union_all
+from forecourt.operators.frames import all_of, having, union_all
+from forecourt.session import materialize
 
 ROWS_PER_SLICE = 500_000
-MAX_SLICES = 4096
-MAX_SLICED_KEYS = 10_000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -24,47 +24,34 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(lookup_keys), same_key, how).drop(*lookup_keys.values())
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """Left join of two sets of distinct rows that may both have many rows per key. Null keys match nothing.
+def fan_out_join(left: DataFrame, *rights: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Left joins among sets of distinct rows that may all have many rows per key. Null keys match nothing.
 
     Adaptive execution sees only a join's input, which may be small for a key whose output is huge. So keys are
-    counted first and salted by the size of their output: the larger side is cut into slices and the smaller copied
-    to each. Both sides are read twice, so they should be stored tables.
+    counted first and salted by the size of their output: the largest side is cut into slices and the others are copied
+    to each. All sides are read twice, so they should be stored tables.
     """
-    right = having(right, key)
-    hot_keys = _hot_keys(left, right, key, rows_per_slice)
-    if not hot_keys:
-        return left.join(right, key, "left")
-    schema = f"{key} {dict(left.dtypes)[key]}, _slices bigint, _cut_left boolean"
-    sliced_keys = F.broadcast(literal_frame(left.sparkSession, hot_keys, schema))
-    salted_left = _salted(left, sliced_keys, key, is_cut=F.col("_cut_left"))
-    salted_right = _salted(right, sliced_keys, key, is_cut=~F.col("_cut_left"))
-    joined = salted_left.join(salted_right.drop("_cut_left").withColumn("_found", F.lit(True)), [key, "_salt"], "left")
-    # A copied left row has partners in other slices, so finding none in this one must not yield a row of nulls.
-    return joined.where(F.coalesce("_found", "_cut_left", F.lit(True))).drop("_salt", "_cut_left", "_found")
-
-
-def _hot_keys(left: DataFrame, right: DataFrame, key: str, rows_per_slice: int) -> list[Row]:
-    """The keys that need several slices, with how many and whether the left side is the one to cut.
-
-    At most ``MAX_SLICED_KEYS`` are returned. Any beyond them holds a tiny share of the output and joins unsliced.
-    """
-    sides = union_all([left.select(key, F.lit(1).alias("left")), right.select(key, F.lit(1).alias("right"))])
-    lefts, rights = F.count("left"), F.count("right")
-    needed = lefts / rows_per_slice * F.greatest(rights, F.lit(1))
-    return (
-        sides.groupBy(key)
-        .agg(needed.alias("needed"), (lefts >= rights).alias("cut_left"))
-        .where(F.col("needed") > 1)
-        .orderBy(F.desc("needed"))
-        .select(key, F.ceil(F.least("needed", F.lit(MAX_SLICES))), "cut_left")
-        .take(MAX_SLICED_KEYS)
-    )
-
-
-def _salted(rows: DataFrame, sliced_keys: DataFrame, key: str, is_cut: Column) -> DataFrame:
+    sides = [left, *(having(right, key) for right in rights)]
+    sliced_keys = materialize(_sliced_keys(sides, key, rows_per_slice))
+    joined, *others = (_salted(side, place, sliced_keys, key) for place, side in enumerate(sides))
+    for place, other in enumerate(others, start=1):
+        joined = joined.join(other.drop("_cut").withColumn("_found", F.lit(True)), [key, "_salt"], "left")
+        # A slice of the cut side may be empty, which must not yield a row of nulls.
+        joined = joined.where(F.isnotnull("_found") | ~F.equal_null("_cut", F.lit(place))).drop("_found")
+    return joined.drop("_salt", "_cut")
+
+
+def _sliced_keys(sides: Sequence[DataFrame], key: str, rows_per_slice: int) -> DataFrame:
+    """The keys that need several slices, with how many and which side to cut."""
+    keys = union_all(side.select(key, F.lit(place).alias("side")) for place, side in enumerate(sides))
+    sizes = [F.greatest(F.count_if(F.col("side") == place), F.lit(1)).cast("double") for place in range(len(sides))]
+    slices = F.ceil(F.least(math.prod(sizes) / rows_per_slice, F.greatest(*sizes)))
+    largest = F.array_position(F.array(*sizes), F.greatest(*sizes)) - 1
+    return keys.groupBy(key).agg(slices.alias("_slices"), largest.alias("_cut")).where(F.col("_slices") > 1)
+
+
+def _salted(rows: DataFrame, place: int, sliced_keys: DataFrame, key: str) -> DataFrame:
     slices = F.coalesce("_slices", F.lit(1))
-    salts = F.when(is_cut, F.array(F.pmod(F.xxhash64(*rows.columns), slices))).otherwise(
-        F.sequence(F.lit(0), slices - 1)
-    )
+    own_slice = F.array(F.pmod(F.xxhash64(*rows.columns), slices))
+    salts = F.when(F.col("_cut") == place, own_slice).otherwise(F.sequence(F.lit(0), slices - 1))
     return lookup_join(rows, sliced_keys, [key]).withColumn("_salt", F.explode(salts)).drop("_slices")

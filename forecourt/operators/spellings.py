@@ -4,11 +4,14 @@ Spark groups collated text only by sorting, and hashing or comparing it costs ma
 collate each distinct spelling once, name its group by the smallest spelling, and go on with that as plain text.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import match_key
 from forecourt.operators.joins import lookup_join
+from forecourt.session import materialize, materialize_all, staged
 
 
 def across_spellings(rows: DataFrame, name: str, *within: str, **aggregates: Column) -> DataFrame:
@@ -23,16 +26,42 @@ def across_spellings(rows: DataFrame, name: str, *within: str, **aggregates: Col
     return presorted.withColumns({label: value.over(group) for label, value in aggregates.items()}).drop("_key")
 
 
-def respell(rows: DataFrame, *names: str, among: DataFrame | None = None, **keys: str) -> DataFrame:
+def spelling_hashes(rows: DataFrame, name: str, label: str) -> DataFrame:
+    """Each spelling in a column with a number, ``label``, that all its matches get too, in this run or any other.
+
+    Spark's hash functions ignore a collation, whereas its sketches honour it. So this hashes a sketch of the one value.
+    """
+    return rows.select(name).distinct().groupBy(name).agg(F.xxhash64(F.hll_sketch_agg(match_key(name), 4)).alias(label))
+
+
+def variants_of(rows: DataFrame, name: str) -> DataFrame:
+    """Each spelling in a column that has a smaller one, with the ``_smallest``. Most have none, so this stays small."""
+    spellings = across_spellings(rows.select(name).distinct(), name, _smallest=F.min(name))
+    return spellings.where(F.col("_smallest") != F.col(name))
+
+
+def stored_variants(rows: DataFrame, *names: str) -> dict[str, DataFrame]:
+    """The :func:`variants_of` some columns, gathered in one pass.
+
+    Each is a table of its own, so Spark knows its size before it plans a join. It broadcasts a small one, instead of
+    shuffling the rows by a column as skewed as a model or a city.
+    """
+    if len(names) == 1:
+        return {names[0]: materialize(variants_of(rows, names[0]))}
+    with staged(rows.select(F.posexplode(F.array(*names))).distinct()) as spellings:
+        columns = (spellings.where(F.col("pos") == at).select("col").toDF(name) for at, name in enumerate(names))
+        return dict(zip(names, materialize_all(*map(variants_of, columns, names))))
+
+
+def respell(rows: DataFrame, *names: str, variants: Mapping[str, DataFrame] | None = None, **keys: str) -> DataFrame:
     """Replace each value of the columns ``names`` by the smallest spelling in its column that matches it.
 
-    ``keys`` add that spelling as a new column instead: ``vehicle="Vin"``. The spellings are gathered in a second
-    pass over ``rows``, or over ``among`` if another frame holds them all and is cheaper to read.
+    ``keys`` add that spelling as a new column instead: ``vehicle="Vin"``. The columns' ``variants`` are gathered in a
+    pass over ``rows``, unless they are given.
     """
-    source = rows if among is None else among
-    for key, name in ({name: name for name in names} | keys).items():
-        spellings = across_spellings(source.select(name).distinct(), name, _smallest=F.min(name))
-        # Most values are their own smallest spelling, and leaving them out keeps the lookup small.
-        variants = spellings.where(F.col("_smallest") != F.col(name))
-        rows = lookup_join(rows, variants, [name]).withColumn(key, F.coalesce("_smallest", name)).drop("_smallest")
+    keys = {name: name for name in names} | keys
+    variants = variants or stored_variants(rows, *keys.values())
+    for key, name in keys.items():
+        rows = lookup_join(rows, variants[name], [name])
+        rows = rows.withColumn(key, F.coalesce("_smallest", name)).drop("_smallest")
     return rows

@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from forecourt.operators.frames import having
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.spellings import respell
+from forecourt.session import materialize
 
 
 def unusual_provinces(addresses: DataFrame, min_percent: int = 80) -> DataFrame:
     """The entries that put a city in another province than at least ``min_percent`` of its entries do."""
-    placed = respell(having(addresses, "City", "Province"), city_key="City", province_key="Province")
+    spelt = materialize(having(addresses, "City", "Province").groupBy("City", "Province").count())
+    places = respell(spelt, city_key="City", province_key="Province")
     usual = (
-        placed.groupBy("city_key", "province_key")
-        .count()
+        places.groupBy("city_key", "province_key")
+        .agg(F.sum("count").alias("count"))
         .groupBy("city_key")
         .agg(
             F.max_by("province_key", F.struct("count", "province_key")).alias("usual_province"),
@@ -22,8 +24,7 @@ def unusual_provinces(addresses: DataFrame, min_percent: int = 80) -> DataFrame:
         )
         .where(F.col("usual_rows") * 100 >= F.col("city_rows") * min_percent)
     )
-    return (
-        lookup_join(placed, usual, ["city_key"], "inner")
-        .where(F.col("province_key") != F.col("usual_province"))
-        .select("ID", "CustomerID", "City", "Province", "usual_province", "usual_rows", "city_rows")
+    unusual = materialize(places.join(usual, "city_key").where(F.col("province_key") != F.col("usual_province")))
+    return lookup_join(addresses, unusual, ["City", "Province"], "inner").select(
+        "ID", "CustomerID", "City", "Province", "usual_province", "usual_rows", "city_rows"
     )

@@ -12,7 +12,8 @@ from forecourt.functions.text import match_key
 from forecourt.operators.frames import having, union_all
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.quantiles import median_amount
-from forecourt.operators.spellings import respell
+from forecourt.operators.spellings import respell, stored_variants
+from forecourt.session import materialize
 
 # Per clean table, the column that identifies a row, and the date that goes with it if any.
 BUSINESS_KEYS = {
@@ -134,12 +135,14 @@ def vehicle_conflicts(sales: DataFrame, services: DataFrame) -> DataFrame:
     serviced = services.select("Vin", "Model", "ServiceDate", F.lit(0), F.lit(1))
     events = having(sold.union(serviced).toDF("Vin", "Model", "day", "sold", "serviced"), "Vin")
     counts = [F.sum(name).alias(name) for name in ("sold", "serviced")]
+    events = materialize(events.groupBy("Vin", "Model", "day").agg(*counts))
+    variants = stored_variants(events, "Vin", "Model")
 
     def services_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("serviced")).otherwise(0))
 
     def per_vehicle(detail: str) -> DataFrame:
-        return respell(events.groupBy("Vin", detail).agg(*counts), among=events, vehicle="Vin")
+        return respell(events.groupBy("Vin", detail).agg(*counts), variants=variants, vehicle="Vin")
 
     first_sale = F.min(F.when(F.col("sold") > 0, F.col("day"))).over(Window.partitionBy("vehicle"))
     vehicles = (
@@ -154,7 +157,7 @@ def vehicle_conflicts(sales: DataFrame, services: DataFrame) -> DataFrame:
         )
     )
     other_models = (
-        respell(having(per_vehicle("Model"), "Model"), "Model", among=events)
+        respell(having(per_vehicle("Model"), "Model"), "Model", variants=variants)
         .groupBy("vehicle", "Model")
         .agg(*counts)
         .groupBy("vehicle")
@@ -170,11 +173,12 @@ def vehicle_conflicts(sales: DataFrame, services: DataFrame) -> DataFrame:
 
 def outlying_prices(sales: DataFrame, factor: int | Decimal = 5) -> DataFrame:
     """The sales priced more than ``factor`` times below or above their model's exact median."""
-    priced = respell(having(sales, "Model", "Price"), model_name="Model")
+    priced = materialize(having(sales, "Model", "Price").select("Vin", "Model", "InvoiceDate", "Price"))
+    priced = respell(priced, model_name="Model")
     price, median = F.col("Price"), F.col("median")
     direction = F.when(price * factor < median, "low").when(price > median * factor, "high")
     return (
-        lookup_join(priced, median_amount(priced, "model_name", "Price"), ["model_name"], "inner")
+        lookup_join(priced, materialize(median_amount(priced, "model_name", "Price")), ["model_name"], "inner")
         .where(direction.isNotNull())
         .select(
             "Vin",

@@ -9,8 +9,9 @@ from forecourt.functions.text import match_key
 from forecourt.operators.as_of import as_of_join
 from forecourt.operators.frames import having, latest
 from forecourt.operators.joins import lookup_join
-from forecourt.operators.spellings import across_spellings, respell
+from forecourt.operators.spellings import across_spellings, respell, stored_variants
 from forecourt.reports.customers import address_versions
+from forecourt.session import materialize
 
 _GRAINS = (["month", "model"], ["month"], ["year", "model"], ["year"], ["model"], [])
 _OLDEST_PLAUSIBLE_AGE = 109
@@ -93,9 +94,9 @@ def by_region(sales: DataFrame, addresses: DataFrame) -> DataFrame:
     )
     moved_in = F.when(F.col("version_no") == 1, before_all_dates).otherwise(F.col("valid_from").cast("date"))
     homes = address_versions(addresses).select("customer_id", moved_in.alias("day"), "version_no", "province", "city")
-    places = addresses.select("City", "Province").toDF("city", "province")
+    homes = respell(materialize(homes), city_key="city", province_key="province")
     return (
-        respell(as_of_join(daily, homes, "customer_id", "day"), among=places, city_key="city", province_key="province")
+        as_of_join(daily, homes, "customer_id", "day")
         .groupBy("city_key", "province_key", F.year("InvoiceDate").alias("sale_year"))
         .agg(
             F.min("province").alias("province"),
@@ -148,9 +149,10 @@ def purchase_flows(sales: DataFrame) -> DataFrame:
 def price_quantiles(sales: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Deciles 1, 5 and 9 of the price per model and year, each off by at most ``1 / accuracy`` of the group's rows."""
     shares = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+    variants = stored_variants(sales, "Model")
     return (
-        having(sales, "Model", "InvoiceDate", "Price")
-        .groupBy(match_key("Model"), F.year("InvoiceDate").alias("sale_year"))
+        respell(having(sales, "Model", "InvoiceDate", "Price"), variants=variants, model_name="Model")
+        .groupBy("model_name", F.year("InvoiceDate").alias("sale_year"))
         .agg(
             F.min("Model").alias("model"),
             F.count("*").alias("priced_units"),

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_number, month_of
 from forecourt.functions.grades import service_priority
-from forecourt.functions.text import fold
+from forecourt.functions.text import match_key
 from forecourt.operators.as_of import as_of_join
 from forecourt.operators.frames import having, named, union_all
 from forecourt.operators.joins import lookup_join
-from forecourt.operators.spellings import across_spellings, respell
+from forecourt.operators.spellings import across_spellings, respell, stored_variants
 from forecourt.reports.customers import address_versions
+from forecourt.session import materialize_all
 
 # Sketches of 2**14 buckets estimate a distinct count with a standard error below 1%.
 _SKETCH_BITS = 14
@@ -152,15 +153,17 @@ def priority_by_month(services: DataFrame) -> DataFrame:
 
 def services_with_owner(services: DataFrame, sales: DataFrame) -> DataFrame:
     """Each service with its vehicle's latest sale at that time, and whether that buyer brought it in."""
-    vins = services.select("Vin").union(sales.select("Vin"))
-    ownerships = respell(sales, among=vins, vehicle="Vin").select(
-        "vehicle",
+    tickets = services.select("ServiceTicket", "Vin", "ServiceDate", "CustomerID")
+    sold = sales.select(
+        "Vin",
         F.col("InvoiceDate").alias("ServiceDate"),
         F.col("InvoiceDate").alias("sale_date"),
         F.col("CustomerID").alias("owner_id"),
     )
-    tickets = services.select("ServiceTicket", "Vin", "ServiceDate", "CustomerID")
-    days = respell(tickets.select("Vin", "ServiceDate").distinct(), among=vins, vehicle="Vin")
+    days, sold = materialize_all(tickets.select("Vin", "ServiceDate").distinct(), sold)
+    variants = stored_variants(days.select("Vin").union(sold.select("Vin")), "Vin")
+    days = respell(days, variants=variants, vehicle="Vin")
+    ownerships = respell(sold, variants=variants, vehicle="Vin").drop("Vin")
     owners = as_of_join(days, ownerships, "vehicle", "ServiceDate").drop("vehicle")
     return lookup_join(tickets, owners, ["Vin", "ServiceDate"]).withColumns(
         {"days_owned": F.datediff("ServiceDate", "sale_date"), "by_owner": F.col("CustomerID") == F.col("owner_id")}
@@ -198,7 +201,7 @@ def active_vehicles(services: DataFrame) -> DataFrame:
     months = (
         having(services, "Vin", "ServiceDate")
         .groupBy(F.trunc("ServiceDate", "month").alias("month"))
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg(fold(F.col("Vin")), _SKETCH_BITS).alias("vehicles"))
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg(match_key("Vin"), _SKETCH_BITS).alias("vehicles"))
     )
     own_month = F.col("later") == 0
     return (

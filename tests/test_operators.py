@@ -3,6 +3,7 @@
 import random
 import statistics
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.components import link_by_marks, with_component
 from forecourt.operators.frames import literal_frame
-from forecourt.operators.joins import fan_out_join, lookup_join
+from forecourt.operators.joins import _sliced_keys, fan_out_join, lookup_join
 from forecourt.operators.quantiles import median_amount
-from forecourt.operators.spellings import respell
+from forecourt.operators.spellings import respell, spelling_hashes
 from forecourt.session import checkpoint_root, materialize, staged
 from tests.support import assert_rows, final_plan, rows_of, settings, smallest_linked
 
@@ -34,19 +35,25 @@ def test_a_lookup_join_splits_a_hot_key(spark):
 
 
 @pytest.mark.parametrize("rows_per_slice", [1, 7, 10**6])
-def test_a_fan_out_join_equals_a_left_join(spark, rows_per_slice):
-    sizes = {1: (40, 3), 2: (2, 30), 3: (20, 0), 4: (0, 20), 5: (1, 1), 6: (1, 3), None: (15, 15)}
-    left, right = (
+def test_a_fan_out_join_equals_left_joins(spark, rows_per_slice):
+    sizes = dict(enumerate(product([0, 1, 3, 12], repeat=3))) | {None: (15, 15, 2)}
+    left, middle, right = (
         literal_frame(spark, ((key, at) for key in sizes for at in range(sizes[key][side])), f"key int, side{side} int")
-        for side in (0, 1)
+        for side in range(3)
     )
-    assert rows_of(fan_out_join(left, right, "key", rows_per_slice)) == rows_of(left.join(right, "key", "left"))
+    joined = fan_out_join(left, middle, right, key="key", rows_per_slice=rows_per_slice)
+    assert rows_of(joined) == rows_of(left.join(middle, "key", "left").join(right, "key", "left"))
+
+
+def test_any_number_of_keys_get_any_number_of_slices(spark):
+    keys = spark.range(50_000).select(F.least(F.expr("id DIV 2"), F.lit(20_000)).alias("key"))
+    assert _sliced_keys([keys, keys], "key", 1).agg(F.count("*"), F.max("_slices")).first() == (20_001, 10_000)
 
 
 def test_a_fan_out_join_spreads_one_key_over_the_tasks(spark):
     left, right = (spark.range(size).toDF(f"of{size}").withColumn("key", F.lit(1)) for size in (20, 5000))
     with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        joined = fan_out_join(materialize(left), materialize(right), "key", rows_per_slice=1000)
+        joined = fan_out_join(materialize(left), materialize(right), key="key", rows_per_slice=1000)
         per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 100_000 and max(per_task) < 25_000
 
@@ -55,6 +62,9 @@ def test_respelling_ignores_case_and_accents_but_not_spaces_or_punctuation(spark
     groups = [["ELAN", "Élan", "élan"], ["STRASSE", "Straße"], ["ΟΔΟΣ", "οδός"], ["a b"], ["a-b"], ["ab"], [None]]
     rows = literal_frame(spark, ((spelling,) for group in groups for spelling in group), "text string")
     assert_rows(respell(rows, shown="text"), [(spelling, group[0]) for group in groups for spelling in group])
+    hashes = dict(spelling_hashes(rows, "text", "hash").collect())
+    assert len({hashes[spelling] for group in groups for spelling in group}) == len(groups)
+    assert all(hashes[spelling] == hashes[group[0]] for group in groups for spelling in group)
 
 
 def test_medians_are_exact(spark):
