@@ -1,56 +1,83 @@
 """Loads that add to a stored clean table only what is new. Each is safe to repeat."""
 
-from datetime import datetime, timedelta
+import logging
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import time_literal
 from forecourt.operators.frames import having, latest
 from forecourt.operators.mapping import ColumnMapping
 from forecourt.operators.transform import PairTransform
-from forecourt.plans.transformation import LoadReport, append_batch
+from forecourt.plans.transformation import LoadReport, rejected_rows_table
 from forecourt.session import run_together
+from forecourt.sources.folders import Folder
 from forecourt.sources.keyed import KeyedTable
 from forecourt.sources.warehouse import Table, Warehouse
 
+log = logging.getLogger(__name__)
+
+LOAD_NO = "load_no"
+
 
 def load_new_rows(
     warehouse: Warehouse, raw: DataFrame, pair: ColumnMapping, before: datetime | None = None
 ) -> LoadReport:
-    """Append the raw rows that no earlier load saw, judged by ``created_at``, under the next ``load_no``.
+    """Append, as the next batch, the raw rows that no earlier load saw, judged by ``created_at``.
 
-    A load sees the rows entered ``before`` its cut-off, or without one the whole table. Rows that lack an entry time
-    can't be placed by a high-water mark, so the job remembers those it has loaded. A load that stopped before it
-    recorded its progress is overwritten by the next.
+    A load sees the rows entered ``before`` its cut-off, or without one the whole table. Only a cut-off moves the mark
+    behind which no later load looks, because an entry time in the data may lie far in the future. The rows that were
+    loaded ahead of the mark are remembered until a cut-off passes them, so giving one keeps the loads small.
+
+    A full refresh starts the count anew, with all of its rows ahead of the mark. A load that stopped before it recorded
+    its progress is overwritten by the next.
     """
     [destination] = pair.destinations
-    progress = warehouse.progress("incremental") / destination
+    clean, quarantine = warehouse.clean(destination), rejected_rows_table(warehouse, destination)
+    clean.create_for(PairTransform(raw, pair).accepted())
+    progress = (warehouse.progress("incremental") / destination).part("version", clean.version())
     loads = progress / "loads"
     load_no = len(loads.names()) + 1
-    reached = datetime.fromisoformat(loads.read_note(str(load_no - 1))) if load_no > 1 else datetime.min
-    if before is not None and before <= reached:
+    mark = datetime.fromisoformat(loads.read_note(str(load_no - 1))) if load_no > 1 else datetime.min
+    if before is not None and before <= mark:
         return LoadReport(destination, 0, 0)
 
-    until = before or _just_after_last_entry(raw, reached)
-    entered = F.col("created_at")
-    new_rows = raw.where((entered >= time_literal(reached)) & (entered < time_literal(until)))
-    undated = Table(progress / "undated")
-    if before is None or undated.exists():
-        unseen = raw.where(entered.isNull() & F.lit(before is None))
-        seen = undated.read_batches_before(load_no)
-        undated.append_batch(unseen if seen is None else unseen.exceptAll(seen), load_no)
-        new_rows = new_rows.unionByName(undated.read_batch(load_no))
-
-    report = append_batch(warehouse, PairTransform(new_rows, pair), load_no, load_no=F.lit(load_no))
-    loads.write_note(str(load_no), until.isoformat())
+    def entered_before(time: datetime) -> Column:
+        return F.isnotnull("created_at") & (F.col("created_at") < time_literal(time))
+
+    unsettled = raw if mark == datetime.min else raw.where(~entered_before(mark))
+    seen = PairTransform(unsettled if before is None else unsettled.where(entered_before(before)), pair)
+    add = partial(_add_unstored, load_no=load_no, is_settled=before is not None)
+    writes = {
+        "rows_loaded": partial(add, clean, seen.accepted(), progress / "loaded ahead"),
+        "rows_rejected": partial(add, quarantine, seen.rejected(), progress / "rejected ahead"),
+    }
+    report = LoadReport(destination, **run_together(warehouse.spark, writes))
+    loads.write_note(str(load_no), (before or mark).isoformat())
+    log.info(report)
     return report
 
 
-def _just_after_last_entry(raw: DataFrame, reached: datetime) -> datetime:
-    [last] = raw.where(F.col("created_at") >= time_literal(reached)).agg(F.max("created_at")).first()
-    return reached if last is None else last + timedelta(microseconds=1)
+def _add_unstored(table: Table, seen: DataFrame, memory: Folder, load_no: int, is_settled: bool) -> int:
+    """Append what a load has ``seen`` beyond the rows stored ahead of the mark, and note which are ahead now."""
+
+    def ahead_after(load: int) -> Table:
+        return Table(memory.part("turn", load % 2))
+
+    table.create_for(seen)
+    if load_no > 1:
+        ahead = ahead_after(load_no - 1).read()
+    else:
+        ahead = table.read(LOAD_NO).where(F.isnull(LOAD_NO)).drop(LOAD_NO)
+    if ahead.isEmpty():
+        added = table.append_batch(seen, load_no)
+    else:
+        added = table.append_batch(seen.exceptAll(ahead), load_no)
+        ahead = ahead.exceptAll(seen) if is_settled else ahead
+    ahead_after(load_no).replace(ahead if is_settled else ahead.union(table.read_batch(load_no)))
+    return added
 
 
 def current_customers_table(warehouse: Warehouse) -> KeyedTable:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.frames import literal_frame
 from forecourt.operators.mapping import STANDARD_MAPPING
+from forecourt.operators.transform import PairTransform
 from forecourt.plans import incremental, mart_updates, marts
+from forecourt.plans.transformation import transform_all
 from forecourt.schemas import AFTER_SALES_MART_SCHEMA, CUSTOMERS_RAW
 from forecourt.sources.folders import Folder
 from forecourt.sources.warehouse import TableError
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 5) for month in (1, 2, 3))
 SERVICES = "CustomerID bigint, Vin string, ServiceDate date, ServiceType string"
@@ -25,9 +27,12 @@ def sales(spark, *rows):
 
 
 def fail_next_note(monkeypatch):
-    """Make the next attempt to record progress fail, as if the process had died just before it."""
+    """Make the next attempt to record a job's progress fail, as if the process had died just before it."""
+    write_note = Folder.write_note
 
-    def die(*arguments):
+    def die(folder, name, content):
+        if folder.path.endswith("/versions"):
+            return write_note(folder, name, content)
         monkeypatch.undo()
         raise InterruptedError
 
@@ -135,7 +140,30 @@ def test_incremental_loads_take_each_row_once(spark, warehouse, monkeypatch):
     with pytest.raises(InterruptedError):
         load(first)
     assert [load(first), load(later), load(later)] == [2, 2, 0]
-    assert_rows(warehouse.clean("Customers").read().select("ID", "load_no"), [(1, 1), (2, 2), (3, 2), (3, 3), (4, 3)])
+    stored = warehouse.clean("Customers").read("load_no")
+    assert_rows(stored.select("ID", "load_no"), [(1, 1), (2, 2), (3, 2), (3, 3), (4, 3)])
+
+
+def test_future_entry_times_and_full_refreshes_lose_and_double_nothing(spark, warehouse):
+    pair, rows = STANDARD_MAPPING.only(destination="Customers"), []
+
+    def entered(*times):
+        rows.extend((len(rows), name, None, time) for time in times for name in ("fits", "x" * 256))
+        return literal_frame(spark, rows, CUSTOMERS_RAW.schema)
+
+    def load(raw, before=None):
+        report = incremental.load_new_rows(warehouse, raw, pair, before)
+        assert report.rows_loaded == report.rows_rejected
+        return report.rows_loaded
+
+    assert load(entered(datetime(2025, 1, 1), datetime(2052, 1, 1))) == 2
+    rows.extend([(-1, "last moment", None, datetime.max), (-2, "last day", None, datetime(9999, 12, 31))])
+    assert load(entered()) == 1
+    assert load(entered(datetime(2025, 1, 2), datetime(2025, 3, 1)), before=datetime(2025, 2, 1)) == 1
+    transform_all(warehouse, pair, "FULL", read_raw=lambda name: entered(None))
+    assert load(entered(datetime(2025, 2, 2)), before=datetime(2025, 2, 3)) == 1
+    assert load(entered(datetime(2025, 4, 1), None)) == 2
+    assert rows_of(warehouse.clean("Customers").read()) == rows_of(PairTransform(entered(), pair).accepted())
 
 
 def test_only_strictly_later_customer_rows_replace_stored_ones(spark, warehouse):
