@@ -8,8 +8,8 @@ from forecourt.functions.text import match_key
 from forecourt.operators.frames import having
 from forecourt.session import materialize
 
-HISTORY_MONTHS = 120
-SHARE_HALF_LIFE_MONTHS = 24
+# Every earlier month informs a forecast, and counts half as much as the one this many months later.
+HALF_LIFE_MONTHS = 24
 
 
 def forecast_units(sales: DataFrame, first_period: str, months: int = 6) -> DataFrame:
@@ -26,9 +26,9 @@ def forecast_units(sales: DataFrame, first_period: str, months: int = 6) -> Data
         .groupBy("Model", F.months_between(F.trunc("InvoiceDate", "month"), start).cast("int").alias("month"))
         .count()
     )
-    in_history = month.between(-HISTORY_MONTHS, -1)
+    in_history = month < 0
     market = dict(monthly.where(in_history).groupBy("month").sum("count").collect())
-    decay = 0.5 ** (1 / SHARE_HALF_LIFE_MONTHS)
+    decay = 0.5 ** (1 / HALF_LIFE_MONTHS)
     market_weight = sum(sold * decay**-ago for ago, sold in market.items()) or 1.0
     share = F.sum(F.when(in_history, units * F.pow(decay, -month))) / market_weight
 
@@ -60,9 +60,7 @@ def _forecast_market(units_by_month: dict[int, int], months: int) -> list[float]
     """Continue the monthly totals, numbered up to -1, by a ridge fit of their logarithm to a trend and two waves."""
     if not units_by_month:
         return [0.0] * months
-    # A stray early date must not stretch the history over months in which the dealer wasn't trading.
-    typical = np.median(list(units_by_month.values()))
-    past = np.arange(min(month for month, units in units_by_month.items() if units * 4 >= typical), 0)
+    past = np.arange(min(units_by_month), 0)
     units = np.array([units_by_month.get(month, 0) for month in past]) + 0.5
 
     def terms(at: np.ndarray) -> np.ndarray:
@@ -70,8 +68,8 @@ def _forecast_market(units_by_month: dict[int, int], months: int) -> list[float]
         return np.column_stack([np.ones(len(at)), at / 12, *waves])
 
     # A count's logarithm has a variance of about one over the count. Under two years can't tell trend from season.
-    weighted = terms(past).T * units
-    stiffness = 10.0 if len(past) >= 24 else units.sum()
+    weighted = terms(past).T * units * 0.5 ** (-past / HALF_LIFE_MONTHS)
+    stiffness = 10.0 if len(units_by_month) >= 24 else units.sum()
     penalty = stiffness * np.diag([0, 1, 1, 1, 1, 1])
     coefficients = np.linalg.solve(weighted @ terms(past) + penalty, weighted @ np.log(units))
     return np.maximum(np.exp(terms(np.arange(months)) @ coefficients) - 0.5, 0).tolist()

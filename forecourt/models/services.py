@@ -2,26 +2,27 @@
 
 from datetime import date
 
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import match_key
 from forecourt.models.roles import TRAINING, row_role
 from forecourt.operators.frames import having, union_all
 from forecourt.operators.joins import lookup_join
-from forecourt.operators.spellings import respell
+from forecourt.operators.spellings import across_spellings, respell
 from forecourt.session import materialize
 
-# The classifier chooses among the commonest types; anything rarer is a typo that it shouldn't suggest.
-MOST_SERVICE_TYPES = 100
+# What services are grouped by, most telling first, and how many examples a group needs to be believed.
+_FEATURES = ("gap", "age", "visit")
+_FEWEST_EXAMPLES = 10
 
 
 def suggest_service_types(services: DataFrame, sales: DataFrame) -> DataFrame:
     """A ``predicted_type`` for each untyped service, and for the held-out services that test the model.
 
-    A decision tree learns the type from the visit's number, the gap since the last one and the vehicle's age.
+    Services are grouped by the gap since the last visit, the vehicle's age and the visit's number. The suggestion is
+    the commonest training type, of however many there are, in the finest group that has enough examples.
     """
     dated = having(services, "Vin", "ServiceDate").select("ServiceTicket", "Vin", "ServiceDate", "ServiceType")
     role = row_role(F.isnull("ServiceType"), "ServiceDate")
@@ -30,17 +31,11 @@ def suggest_service_types(services: DataFrame, sales: DataFrame) -> DataFrame:
     training = rows.where(F.col("row_role") == TRAINING)
     asked = rows.where(F.col("row_role") != TRAINING)
 
-    types = _commonest_types(training)
-    if len(types) < 2:
-        predicted = F.lit(types[0] if types else None).cast("string")
-    else:
-        features = _vector([F.coalesce(name, F.lit(-1)) for name in ("visit_no", "gap_days", "age_days")])
-        label = F.array_position(F.array(*(match_key(F.lit(name)) for name in types)), match_key("ServiceType")) - 1
-        examples = training.select(features, label.alias("label")).where(F.col("label") >= 0)
-        tree = DecisionTreeClassifier(maxDepth=7, minInstancesPerNode=20, seed=0).fit(examples)
-        asked = tree.transform(asked.select("*", features))
-        predicted = F.get(F.lit(types), F.col("prediction").cast("int"))
-    return asked.select(*dated.columns, "row_role", predicted.alias("predicted_type"))
+    counts = materialize(training.groupBy(*_FEATURES, "ServiceType").count())
+    believed = _commonest_types(counts).where((F.col("examples") >= _FEWEST_EXAMPLES) | (F.size("group") == 0))
+    groups = asked.select(*_FEATURES).distinct().withColumn("group", _groups()).join(believed, "group")
+    suggestions = materialize(groups.groupBy(*_FEATURES).agg(F.max_by("type", F.size("group")).alias("predicted_type")))
+    return lookup_join(asked, suggestions, _FEATURES).select(*dated.columns, "row_role", "predicted_type")
 
 
 def score_returns(services: DataFrame, sales: DataFrame, as_of: date) -> DataFrame:
@@ -63,13 +58,19 @@ def score_returns(services: DataFrame, sales: DataFrame, as_of: date) -> DataFra
     return asked.select("vin", F.col("visits").cast("int"), "came_back", probability.alias("probability"))
 
 
-def _commonest_types(services: DataFrame) -> list[str]:
-    """Each in its commonest spelling."""
-    spellings = services.groupBy("ServiceType").count()
-    types = spellings.groupBy(match_key("ServiceType")).agg(
-        F.max_by("ServiceType", F.struct("count", "ServiceType")).alias("name"), F.sum("count").alias("rows")
-    )
-    return [row.name for row in types.orderBy(F.desc("rows"), "name").select("name").take(MOST_SERVICE_TYPES)]
+def _groups() -> Column:
+    """One row for each group that a service is in: by none of the features, by the first, and so on."""
+    return F.explode(F.array(*(F.slice(F.array(*_FEATURES), 1, used) for used in range(len(_FEATURES) + 1))))
+
+
+def _commonest_types(counts: DataFrame) -> DataFrame:
+    """Per ``group``, its ``examples`` and its commonest ``type``, in that type's commonest spelling."""
+    spellings = counts.groupBy("ServiceType").agg(F.sum("count").alias("uses"))
+    usual = across_spellings(spellings, "ServiceType", type=F.max_by("ServiceType", F.struct("uses", "ServiceType")))
+    named = lookup_join(counts, usual, ["ServiceType"]).withColumn("group", _groups())
+    types = named.groupBy("group", "type").agg(F.sum("count").alias("rows"))
+    commonest = F.max_by("type", F.struct("rows", "type"))
+    return types.groupBy("group").agg(commonest.alias("type"), F.sum("rows").alias("examples"))
 
 
 def _return_features() -> list[Column]:
@@ -102,7 +103,9 @@ def _vehicle_days(services: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def _visit_features(services: DataFrame, sales: DataFrame) -> DataFrame:
+    """The visit's number and the gap in days by their order of magnitude, and the age in years."""
     so_far = Window.partitionBy("vehicle").orderBy(F.unix_date("day"))
+    gap_days = F.datediff("day", F.max("day").over(so_far.rangeBetween(Window.unboundedPreceding, -1)))
     return (
         _vehicle_days(services, sales)
         .withColumn("age_days", F.datediff("day", F.min(F.when(F.col("sold"), F.col("day"))).over(so_far)))
@@ -110,9 +113,9 @@ def _visit_features(services: DataFrame, sales: DataFrame) -> DataFrame:
         .select(
             "Vin",
             F.col("day").alias("ServiceDate"),
-            F.dense_rank().over(so_far).alias("visit_no"),
-            F.datediff("day", F.max("day").over(so_far.rangeBetween(Window.unboundedPreceding, -1))).alias("gap_days"),
-            "age_days",
+            F.floor(F.log2(F.dense_rank().over(so_far))).alias("visit"),
+            F.floor(F.log2(gap_days)).alias("gap"),
+            F.floor(F.col("age_days") / 365).alias("age"),
         )
     )
 

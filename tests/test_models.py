@@ -12,6 +12,7 @@ from forecourt.models import queries
 from forecourt.models.forecast import forecast_units
 from forecourt.models.prices import estimate_prices
 from forecourt.models.services import score_returns, suggest_service_types
+from forecourt.operators.frames import literal_frame
 from tests.support import assert_rows, data_dir, select
 
 
@@ -48,6 +49,26 @@ def test_service_types_beat_the_commonest_type(spark):
     assert (types.true == types.guess).mean() >= types.true.value_counts(normalize=True).max() + 0.1
 
 
+def test_the_rarest_of_many_service_types_can_be_suggested(spark):
+    services = [(f"{kind}-{visit}", date(2025, 1, 1), f"Type {kind}") for kind in range(120) for visit in range(13)]
+    services += [(f"0-{visit}", date(2025, 3, 1), "Rare") for visit in range(12)] + [("1-0", date(2025, 3, 1), None)]
+    rows = literal_frame(spark, services, "Vin string, ServiceDate date, ServiceType string")
+    no_sales = literal_frame(spark, [], "Vin string, InvoiceDate date")
+    suggested = suggest_service_types(rows.withColumn("ServiceTicket", F.lit("T")), no_sales)
+    assert sorted_values(suggested, "predicted_type") == ["Rare"]
+
+
+def test_a_sale_of_eleven_years_ago_informs_the_forecast(spark):
+    def forecast(*more):
+        sales = [(model, date(2025, 5, 1)) for model in "AB"] + [*more]
+        rows = forecast_units(literal_frame(spark, sales, "Model string, InvoiceDate date"), "2025-07", months=1)
+        return {row.model: row.forecast_units for row in rows.collect()}
+
+    assert forecast()["A"] == forecast()["B"]
+    with_old_sale = forecast(("A", date(2014, 5, 1)))
+    assert with_old_sale["A"] > with_old_sale["B"]
+
+
 def test_return_scores_rank_well_and_beat_the_overall_rate(spark):
     scores = queries.predict_service_return(spark, data_dir("sf0.01")).toPandas()
     came_back = scores.came_back.to_numpy()
