@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import deletions, plain_words
 from forecourt.operators.components import link_by_marks
-from forecourt.operators.frames import having, latest, union_all
-from forecourt.operators.joins import lookup_join
+from forecourt.operators.frames import having
+from forecourt.operators.joins import fan_out_join, lookup_join
 from forecourt.session import materialize, materialize_all
 
 SAME, SIMILAR, NO_MATCH = "same", "similar", "none"
@@ -68,16 +68,13 @@ def probable_duplicates(
 
     ``duplicate_rate`` is the share of ids expected to have a duplicate before any evidence is seen.
     """
-    profiles = materialize(_profiles(customers, addresses))
-    population = max(profiles.select("id").distinct().count(), 2)
-    combinations, log_odds = profiles, F.lit(math.log(duplicate_rate / population))
-    for trait in TRAITS:
-        combinations = lookup_join(combinations, _shared_clues(profiles, trait, population), [trait.name])
-    for trait in TRAITS:
-        no_clue = _clue(F.lit(0).cast("bigint"), F.lit(NO_MATCH), F.lit(math.log(1 - trait.same - trait.similar)))
-        choices = F.array_append(F.coalesce(f"{trait.name}_clues", F.array()), no_clue)
-        combinations = combinations.withColumn(trait.name, F.explode(choices))
-        log_odds += F.col(f"{trait.name}.weight")
+    people, places = materialize_all(*_profiles(customers, addresses))
+    ids = materialize(people.select("id").distinct())
+    population = max(ids.count(), 2)
+    holdings = (people if trait.name in people.columns else places for trait in TRAITS)
+    evidence = materialize_all(*(_evidence(ids, rows, trait, population) for rows, trait in zip(holdings, TRAITS)))
+    combinations = fan_out_join(*evidence, key="id")
+    log_odds = sum((F.col(f"{trait.name}.weight") for trait in TRAITS), F.lit(math.log(duplicate_rate / population)))
 
     matches = [F.col(f"{trait.name}.match").alias(f"{trait.name}_match") for trait in TRAITS]
     clues = {f"{trait.name}_clue": F.col(f"{trait.name}.clue") for trait in TRAITS}
@@ -91,11 +88,9 @@ def probable_duplicates(
     )
 
 
-def _profiles(customers: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Each id's traits as text in which case, accents, punctuation and word order no longer matter.
-
-    Every registration goes with the id's latest address, and every address with its latest registration, so an id
-    with many of both yields their sum and not their product.
+def _profiles(customers: DataFrame, addresses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each customer's registrations and addresses, as text in which case, accents, punctuation and word order no
+    longer matter. Any name that an id ever had may match together with any of its birth dates and addresses.
     """
     short_forms = F.create_map(*(F.lit(word) for pair in _STREET_WORDS.items() for word in pair))
     street = F.transform(plain_words(F.col("Address")), lambda word: F.coalesce(short_forms[word], word))
@@ -103,18 +98,12 @@ def _profiles(customers: DataFrame, addresses: DataFrame) -> DataFrame:
         F.col("ID").alias("id"),
         _in_order(plain_words(F.col("Name"))).alias("name"),
         F.col("Dob").cast("string").alias("birth"),
-        F.col("CreatedAt").alias("registered"),
     )
     places = addresses.select(
         F.col("CustomerID").alias("id"),
         F.concat(_in_order(street), F.lit(","), F.concat_ws(" ", plain_words(F.col("City")))).alias("address"),
-        F.col("CreatedAt").alias("moved"),
     )
-    people, places = materialize_all(people, places)
-    latest_person = latest(people, ["id"], by=["registered", "name", "birth"])
-    latest_place = latest(having(places, "address"), ["id"], by=["moved", "address"])
-    both = [lookup_join(people, latest_place, ["id"]), lookup_join(places, latest_person, ["id"], "inner")]
-    return union_all(both).select("id", "name", "birth", "address").distinct()
+    return people, lookup_join(places, people.select("id").distinct(), ["id"], "left_semi")
 
 
 def _in_order(words: Column) -> Column:
@@ -125,6 +114,13 @@ def _clue(clue: Column, match: Column, weight: Column) -> Column:
     return F.struct(clue.alias("clue"), match.alias("match"), weight.alias("weight"))
 
 
+def _evidence(ids: DataFrame, profiles: DataFrame, trait: Trait, population: int) -> DataFrame:
+    """One row per id and way in which it can match on a trait: by one of its shared clues, or not at all."""
+    held = lookup_join(profiles, _shared_clues(profiles, trait, population), [trait.name], "inner")
+    no_clue = _clue(F.lit(0).cast("bigint"), F.lit(NO_MATCH), F.lit(math.log(1 - trait.same - trait.similar)))
+    return held.select("id", F.explode("clues").alias(trait.name)).distinct().union(ids.select("id", no_clue))
+
+
 def _shared_clues(profiles: DataFrame, trait: Trait, population: int) -> DataFrame:
     """Per value of the trait, its clues that someone else holds too: at most one per character, plus two."""
     value = F.col(trait.name)
@@ -146,5 +142,5 @@ def _shared_clues(profiles: DataFrame, trait: Trait, population: int) -> DataFra
     return (
         lookup_join(held, shared.where("is_shared"), ["clue"], "inner")
         .groupBy(value)
-        .agg(F.collect_list("evidence").alias(f"{trait.name}_clues"))
+        .agg(F.collect_list("evidence").alias("clues"))
     )

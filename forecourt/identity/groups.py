@@ -1,56 +1,43 @@
 """Groups of customer ids joined by chains of exact matches."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.vins import proper_vin
 from forecourt.operators.components import link_by_marks, with_component
 from forecourt.operators.frames import having, union_all
-from forecourt.operators.joins import lookup_join
+from forecourt.operators.joins import fan_out_join, lookup_join
 from forecourt.operators.spellings import respell
 from forecourt.session import materialize, materialize_all
 
-MARKS_PER_ID = 100_000
-
 
-def identity_clusters(customers: DataFrame, addresses: DataFrame, marks_per_id: int = MARKS_PER_ID) -> DataFrame:
+def identity_clusters(customers: DataFrame, addresses: DataFrame) -> DataFrame:
     """Cluster the ids that share two of name, birth date and place, directly or through other ids."""
     people = having(customers, "ID").select(F.col("ID").alias("customer_id"), "Name", "Dob")
     places = having(addresses, "Address", "City").select(F.col("CustomerID").alias("customer_id"), "Address", "City")
     people, places = materialize_all(respell(people, "Name").distinct(), respell(places, "Address", "City").distinct())
     traits = union_all(having(people, name).select("customer_id", name) for name in ("Name", "Dob"))
-    links = [
-        link_by_marks(having(people, "Name", "Dob"), "customer_id", ["Name", "Dob"]),
-        *_links_by_both(traits, places, marks_per_id),
-    ]
-    members = with_component(people.select("customer_id").distinct(), "customer_id", union_all(links))
+    namesakes = link_by_marks(having(people, "Name", "Dob"), "customer_id", ["Name", "Dob"])
+    links = union_all([namesakes, _links_by_both(traits, places)])
+    members = with_component(people.select("customer_id").distinct(), "customer_id", links)
     sizes = members.groupBy("component").agg(F.count("*").alias("cluster_size"))
     return lookup_join(members, sizes, ["component"]).withColumnRenamed("component", "cluster_id")
 
 
-def _links_by_both(traits: DataFrame, places: DataFrame, marks_per_id: int) -> Iterator[DataFrame]:
+def _links_by_both(traits: DataFrame, places: DataFrame) -> DataFrame:
     """Link the ids that have both a trait and a place in common.
 
-    Normally each of an id's traits is marked with each of its places. An id that would get more than
-    ``marks_per_id``, such as a catch-all for walk-in customers, is instead linked to those ids that turn up both
-    among the holders of its traits and among the holders of its places, which comes to the same.
+    Each of an id's traits is marked with each of its places. Only those that another id has too can link anything, so
+    even a catch-all for walk-in customers gets few marks, and the join that makes them is sliced by their number.
     """
-    trait_counts, place_counts = (rows.groupBy("customer_id").count() for rows in (traits, places))
-    mark_counts = trait_counts.join(place_counts.withColumnRenamed("count", "places"), "customer_id")
-    crowded = materialize(mark_counts.where(F.col("count") > marks_per_id / F.col("places")).select("customer_id"))
 
-    def sharing(rows: DataFrame) -> DataFrame:
-        theirs = lookup_join(rows, crowded, ["customer_id"], "left_semi").withColumnRenamed("customer_id", "parent")
+    def shared(rows: DataFrame) -> DataFrame:
         values = rows.drop("customer_id").columns
-        return lookup_join(rows, theirs.distinct(), values, "inner").select("customer_id", "parent").distinct()
+        holders = rows.groupBy(*values).agg((F.min("customer_id") < F.max("customer_id")).alias("is_shared"))
+        return lookup_join(rows, holders.where("is_shared"), values, "left_semi").distinct()
 
-    if not crowded.isEmpty():
-        yield sharing(traits).intersect(sharing(places))
-        traits = lookup_join(traits, crowded, ["customer_id"], "left_anti")
-    marks = lookup_join(places, traits, ["customer_id"], "inner")
-    yield link_by_marks(marks, "customer_id", marks.drop("customer_id").columns)
+    marks = having(fan_out_join(*materialize_all(shared(traits), shared(places)), key="customer_id"), "Address")
+    return link_by_marks(marks, "customer_id", marks.drop("customer_id").columns)
 
 
 def sharing_groups(sales: DataFrame, services: DataFrame) -> DataFrame:

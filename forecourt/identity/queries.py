@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.dataset import Dataset
-from forecourt.identity import fuzzy, groups
+from forecourt.identity import fuzzy, groups, master
+from forecourt.sources.warehouse import Warehouse
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,3 +23,10 @@ def match_customers_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored pairs of customer ids that are probably one person."""
     data = Dataset(spark, data_dir)
     return fuzzy.probable_duplicates(data.customers, data.addresses)
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the customer master in a scratch warehouse, and return its one record per person."""
+    warehouse = Warehouse.scratch(spark)
+    master.build_master(warehouse, Dataset(spark, data_dir).clean_tables())
+    return master.master_table(warehouse).read()

@@ -4,14 +4,14 @@ import random
 import re
 import string
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from forecourt.dataset import Dataset
 from forecourt.identity import queries
 from forecourt.identity.fuzzy import probable_duplicates
 from forecourt.identity.groups import identity_clusters
+from forecourt.identity.master import build_master, master_table
 from forecourt.operators.frames import literal_frame
 from tests.support import assert_rows, data_dir, select, smallest_linked
 
@@ -38,8 +38,37 @@ def test_identity_clusters(spark, folder):
     sizes = Counter(cluster.values())
     expected = [(customer, first, sizes[first]) for customer, first in cluster.items()]
     assert_rows(queries.customer_identity_clusters(spark, folder), expected)
-    data = Dataset(spark, folder)
-    assert_rows(identity_clusters(data.customers, data.addresses, marks_per_id=3), expected)
+    assert_rows(queries.merge_duplicate_customers(spark, folder).select("master_id", "merged_ids"), sizes.items())
+
+
+def test_a_catch_all_id_is_linked_without_marking_all_its_names_with_all_its_places(spark):
+    walk_ins = [(1, 1, f"Name {number}", None, f"Road {number}", "Town", None) for number in range(30_000)]
+    others = [(2, 2, "NAME 7", None, "road 9", "Town", None), (3, 3, "Name 8", None, "Road 8", "Village", None)]
+    rows = literal_frame(spark, walk_ins + others, _PEOPLE)
+    assert_rows(identity_clusters(rows, rows), [(1, 1, 2), (2, 1, 2), (3, 3, 1)])
+
+
+def test_the_master_takes_each_latest_value_and_loses_no_row(spark, warehouse):
+    born, early, late = date(1990, 1, 2), datetime(2024, 1, 1), datetime(2025, 1, 1)
+    entries = [
+        (5, 5, "ANA", born, "Old Road", "Town", early),
+        (3, 3, "Ana", born, "New Road", None, late),
+        (5, 5, None, date(1900, 1, 1), None, "Village", late),
+        (8, 8, None, None, None, None, None),
+        (None, 9, "Nobody", None, "Lost Lane", "Town", late),
+    ]
+    rows = literal_frame(spark, entries, _PEOPLE)
+    clean = {
+        "Customers": rows.select("ID", "Name", "Dob", "CreatedAt"),
+        "CustomerAddresses": rows.drop("Dob").withColumnRenamed("Name", "Province"),
+        "Sales": rows.select("CustomerID"),
+        "AfterSales": rows.select(rows.ID.alias("CustomerID")).distinct(),
+    }
+    written = build_master(warehouse, clean)
+    assert written == {"MasterIds": 3, "CustomerAddresses": 5, "Sales": 5, "AfterSales": 4, "CustomerMaster": 2}
+    merged = [(3, 2, "Ana", born, "New Road", None, "Ana", 3, 3, 2), (8, 1, None, None, None, None, None, 1, 1, 1)]
+    assert_rows(master_table(warehouse).read(), merged)
+    assert_rows(master_table(warehouse, "Sales").read(), [(5, 3), (3, 3), (5, 3), (8, 8), (9, None)])
 
 
 def test_sharing_groups(spark, folder):
@@ -78,7 +107,28 @@ def test_fuzzy_matching_finds_planted_duplicates_but_not_namesakes_or_housemates
         people[7000 + number] = (*person()[:2], people[200 + number][2])
     people |= {8000 + number: ("Common Name", date(1900, 1, 1), person()[2]) for number in range(1000)}
 
-    rows = literal_frame(spark, ((at, at, *people[at], "Town", None) for at in people), _PEOPLE)
+    entries = [(at, at, *people[at], "Town", None) for at in people]
+    # One customer was renamed and moved, and is known under another id by the old name and address.
+    name, _, address = person()
+    entries += [(at, at, name, None, address, "Town", datetime(2021, 1, 1)) for at in (9000, 9001)]
+    entries.append((9000, 9000, *person(), "Town", datetime(2025, 1, 1)))
+
+    rows = literal_frame(spark, entries, _PEOPLE)
     pairs = probable_duplicates(rows, rows).collect()
-    assert {(pair.customer_id, pair.other_id) for pair in pairs} == {(number, 5000 + number) for number in range(40)}
+    planted = {(number, 5000 + number) for number in range(40)} | {(9000, 9001)}
+    assert {(pair.customer_id, pair.other_id) for pair in pairs} == planted
     assert all(0.5 <= pair.score <= 1 for pair in pairs)
+
+
+def test_fuzzy_matching_joins_the_ids_that_agree_in_everything(spark):
+    folder = data_dir("sf0.01")
+    certain = select(
+        folder,
+        """-- uses: clean_customers, clean_addresses
+        SELECT DISTINCT min(c.ID), max(c.ID) FROM clean_customers c JOIN clean_addresses ON CustomerID = c.ID
+        WHERE Name || Dob || Address || City IS NOT NULL
+        GROUP BY Name, Dob, Address, City HAVING min(c.ID) < max(c.ID)""",
+    )
+    links = [pair[:2] for pair in queries.match_customers_fuzzy(spark, folder).collect()]
+    person = smallest_linked({each for pair in links + certain for each in pair}, links)
+    assert certain and all(person[one] == person[other] for one, other in certain)
