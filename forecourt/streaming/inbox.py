@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from forecourt.plans.landing import CSV, Source
 from forecourt.plans.mapping_upload import stored_mapping
-from forecourt.schemas import RAW_TABLES
-from forecourt.sources.deliveries import TEXT, watch_deliveries
+from forecourt.schemas import ADDRESSES_RAW, RAW_TABLES
 from forecourt.sources.folders import Folder
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import loads, marts, monitors
@@ -23,8 +23,8 @@ class Inbox:
     def rows(self, table: str) -> DataFrame:
         return watch_table(self.folder.spark, (self.folder / table).path, RAW_TABLES[table].schema)
 
-    def address_files(self) -> DataFrame:
-        return watch_deliveries(self.folder.spark, (self.folder / "address_files").path, TEXT)
+    def address_files(self) -> Source:
+        return Source(ADDRESSES_RAW, (self.folder / "address_files").path, CSV)
 
 
 def _transform_sales(warehouse: Warehouse, inbox: Inbox) -> Stream:
@@ -46,7 +46,7 @@ def _fed_by(job: Callable[[Warehouse, DataFrame], Stream], table: str) -> Callab
 
 
 STREAMS: dict[str, Callable[[Warehouse, Inbox], Stream]] = {
-    "land-address-files": lambda warehouse, inbox: loads.land_files(warehouse, inbox.address_files()),
+    "land-address-files": lambda warehouse, inbox: loads.land_folder(warehouse, inbox.address_files()),
     "transform-sales": _transform_sales,
     "drop-repeats": _fed_by(loads.append_unseen_services, "after_sales_raw"),
     "current-address": _fed_by(loads.track_current_addresses, "customer_addresses"),

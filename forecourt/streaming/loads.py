@@ -5,35 +5,58 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.frames import having, latest
+from forecourt.operators.frames import having, latest, union_all
 from forecourt.operators.landing import check_records, file_accounts, landed_rows, rejected_rows
 from forecourt.operators.mapping import ColumnMapping
 from forecourt.operators.transform import PairTransform, clean
-from forecourt.plans.landing import meant_for
+from forecourt.plans.landing import Source, meant_for, skipped_records
 from forecourt.plans.transformation import append_batch
 from forecourt.schemas import ADDRESSES_RAW, RawTable
 from forecourt.session import run_together, staged
-from forecourt.sources.delimited import delimited_records
+from forecourt.sources.delimited import delimited_records, fragment_records
+from forecourt.sources.deliveries import skipped_files, watch_fragments
 from forecourt.sources.keyed import KeyedTable
-from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.warehouse import Table, Warehouse
+from forecourt.streaming.counts import counts_around, running_counts
 from forecourt.streaming.runner import Stream
 
 
 def land_files(warehouse: Warehouse, files: DataFrame, table: RawTable = ADDRESSES_RAW) -> Stream:
-    """Append the records of arriving delimited files to a raw table, and what is refused to the quarantine."""
+    """Append the records of a stream of packed files to a raw table, and what is refused to the quarantine."""
+    records = meant_for(delimited_records(files), table)
+    return Stream(records, partial(_land_batch, warehouse, table), warehouse.progress("streams") / table.name)
 
-    def store(batch: DataFrame, number: int) -> None:
-        with staged(batch) as checked:
-            parts = {
-                "rows": (warehouse.raw(table.name), landed_rows(checked, table)),
-                "records": (warehouse.quarantine("arrivals", f"{table.name}_records"), rejected_rows(checked)),
-                "files": (warehouse.quarantine("arrivals", f"{table.name}_files"), file_accounts(checked)),
-            }
-            writes = {name: partial(target.append_batch, rows, number) for name, (target, rows) in parts.items()}
-            run_together(warehouse.spark, writes)
 
-    records = meant_for(delimited_records(files), table)
-    return Stream(check_records(records, [table]), store, warehouse.progress("streams") / table.name)
+def land_folder(warehouse: Warehouse, source: Source) -> Stream:
+    """Like :func:`land_files`, for loose delimited files of any size that arrive in a folder.
+
+    An empty or hidden file is accounted for by the first batch that runs while it is there.
+    """
+
+    def store(fragments: DataFrame, number: int) -> None:
+        records = meant_for(fragment_records(fragments, source.separator), source.table)
+        skipped, accounts = skipped_files(warehouse.spark, source.folder), _arrivals(warehouse, source.table, "files")
+        if accounts.exists():
+            skipped = skipped.join(accounts.read("batch").where(F.col("batch") < number), "file_name", "left_anti")
+        _land_batch(warehouse, source.table, union_all([records, skipped_records(skipped, source)]), number)
+
+    fragments = watch_fragments(warehouse.spark, source.folder, source.separator)
+    return Stream(fragments, store, warehouse.progress("streams") / source.table.name)
+
+
+def _land_batch(warehouse: Warehouse, table: RawTable, records: DataFrame, number: int) -> None:
+    with staged(check_records(records, [table])) as checked:
+        parts = {
+            "rows": (warehouse.raw(table.name), landed_rows(checked, table)),
+            "records": (_arrivals(warehouse, table, "records"), rejected_rows(checked)),
+            "files": (_arrivals(warehouse, table, "files"), file_accounts(checked)),
+        }
+        writes = {name: partial(target.append_batch, rows, number) for name, (target, rows) in parts.items()}
+        run_together(warehouse.spark, writes)
+
+
+def _arrivals(warehouse: Warehouse, table: RawTable, kind: str) -> Table:
+    return warehouse.quarantine("arrivals", f"{table.name}_{kind}")
 
 
 def transform_rows(warehouse: Warehouse, pair: ColumnMapping, raw: DataFrame) -> Stream:
@@ -50,18 +73,15 @@ def append_unseen_services(warehouse: Warehouse, raw_services: DataFrame) -> Str
     """Append arriving tickets to AfterSales, unless an equal clean row came before.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before the shuffle, and
-    a row is new exactly if the first and the last batch that held it are the same.
+    a row is new exactly if the batch holds all its copies so far.
     """
-    services = clean(raw_services, "AfterSales")
-    unseen = (
-        services.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*services.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    table = warehouse.clean("AfterSales")
-    return Stream(unseen, table.append_batch, warehouse.progress("streams") / "AfterSales")
+
+    def store(batch: DataFrame, number: int) -> None:
+        unseen = counts_around(batch).where(F.col("before") == 0).drop("before", "after")
+        warehouse.clean("AfterSales").append_batch(unseen, number)
+
+    counts = running_counts(clean(raw_services, "AfterSales"))
+    return Stream(counts, store, warehouse.progress("streams") / "AfterSales")
 
 
 def current_addresses_table(warehouse: Warehouse) -> KeyedTable:

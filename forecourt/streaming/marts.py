@@ -1,20 +1,29 @@
 """Streams that keep the two marts equal to what the batch job would build from the rows so far."""
 
+from collections.abc import Callable
+from contextlib import ExitStack
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from forecourt.operators.frames import having, literal_frame, union_all
-from forecourt.operators.joins import lookup_join
-from forecourt.operators.spellings import across_spellings
+from forecourt.operators.frames import having, union_all
+from forecourt.operators.joins import fan_out_join, lookup_join
+from forecourt.operators.spellings import across_spellings, spelling_hashes
 from forecourt.operators.transform import clean
-from forecourt.plans.mart_updates import differing_rows, merge_sales_batch
-from forecourt.plans.marts import after_sales_rows, customer_contacts, monthly_visits, with_vehicle_counts
-from forecourt.schemas import AFTER_SALES_KEY, AFTER_SALES_MART, SALES_MART
-from forecourt.session import staged
+from forecourt.plans.mart_updates import merge_sales_batch
+from forecourt.plans.marts import AFTER_SALES_GROUP, NO_PERIOD, after_sales_rows, customer_contacts, monthly_visits
+from forecourt.schemas import AFTER_SALES_MART, AFTER_SALES_MART_SCHEMA, SALES_MART
+from forecourt.session import run_together, staged
 from forecourt.sources.keyed import DELETED, KeyedTable
 from forecourt.sources.warehouse import Table, Warehouse
 from forecourt.streaming.runner import Stream
 
+BUCKETS = 8
+
+_CONTACT_GROUP = ["name_key", "address_key"]
+
 
 def keep_sales_mart(warehouse: Warehouse, raw_sales: DataFrame) -> Stream:
     """Merge each batch of invoices into the stored sales mart, restating old months for late ones."""
@@ -25,52 +34,119 @@ def keep_sales_mart(warehouse: Warehouse, raw_sales: DataFrame) -> Stream:
     )
 
 
-def live_after_sales_mart(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse.mart(f"{AFTER_SALES_MART}_live").folder, AFTER_SALES_KEY)
-
-
 def keep_after_sales_mart(
-    warehouse: Warehouse, customers: DataFrame, addresses: DataFrame, raw_services: DataFrame
+    warehouse: Warehouse, customers: DataFrame, addresses: DataFrame, raw_services: DataFrame, buckets: int = BUCKETS
 ) -> Stream:
-    """Restate the after-sales rows of the vehicles in each batch of tickets.
+    """Restate the after-sales rows that each batch of tickets bears on.
 
-    ``customers`` and ``addresses`` are clean tables, fixed when the stream first starts. A vehicle's rows depend
-    only on its own visits, so other vehicles are left alone. Rows without a vehicle also stand for the customers who
-    have had no service yet, and are always restated. Only rows that differ from the stored ones are written.
+    ``customers`` and ``addresses`` are clean tables. Like the number of ``buckets``, which should grow with the mart,
+    they are fixed when the stream first starts.
     """
-    progress = warehouse.progress("streams") / AFTER_SALES_MART
-    contacts, visits = Table(progress / "contacts"), Table(progress / "visits")
-    mart = live_after_sales_mart(warehouse)
-    if not contacts.exists():
-        contacts.replace(customer_contacts(customers, addresses))
-
-    def store(batch: DataFrame, number: int) -> None:
-        visits.append_batch(monthly_visits(batch), number)
-        with staged(_affected_vins(visits.read(), visits.read_batch(number))) as vins:
-
-            def affected(rows: DataFrame) -> DataFrame:
-                return lookup_join(rows, vins, ["Vin"], "left_semi")
-
-            with staged(with_vehicle_counts(affected(visits.read()))) as counted:
-                rows = after_sales_rows(_affected_contacts(contacts.read(), visits.read(), counted), counted)
-                if number > 0:
-                    changes = differing_rows(mart.read(before=number, only=affected), rows)
-                    rows = changes.select(F.inline(F.array(F.coalesce("new", "old"))), F.isnull("new").alias(DELETED))
-                mart.upsert(rows, number)
-
-    return Stream(clean(raw_services, "AfterSales"), store, progress)
-
-
-def _affected_vins(visits: DataFrame, new_visits: DataFrame) -> DataFrame:
-    """Every spelling so far of the VINs in ``new_visits``, and the null VIN."""
-    no_vin = literal_frame(visits.sparkSession, [(None, True)], "Vin string, is_new boolean")
-    seen = union_all([visits.select("Vin"), new_visits.select("Vin", F.lit(True).alias("is_new")), no_vin])
-    spellings = seen.groupBy("Vin").agg(F.max("is_new").alias("is_new"))
-    return across_spellings(spellings, "Vin", is_new=F.max("is_new")).where("is_new").select("Vin")
-
-
-def _affected_contacts(contacts: DataFrame, visits: DataFrame, restated: DataFrame) -> DataFrame:
-    """Leave out the customers who have only other visits, lest they seem to have none."""
-    served, affected = (having(rows, "CustomerID").select("CustomerID").distinct() for rows in (visits, restated))
-    others = served.join(affected, "CustomerID", "left_anti")
-    return lookup_join(contacts, others, ["CustomerID"], "left_anti")
+    mart = LiveAfterSalesMart(warehouse)
+    mart.start(customers, addresses, buckets)
+    return Stream(clean(raw_services, "AfterSales"), mart.add, mart.progress)
+
+
+class LiveAfterSalesMart:
+    """The after-sales mart under a stream, and what it takes to restate any part of it.
+
+    A vehicle's rows depend only on its own visits and their customers' contacts. A row without a vehicle depends only
+    on the customers of its name and address: on their visits without a VIN, and on whether they still await a first
+    service. Each of these is kept in buckets by what it is looked up by, and a batch reads only the buckets that it
+    touches. The mart's keys don't change with a spelling, so it is written without being read.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.progress = warehouse.progress("streams") / AFTER_SALES_MART
+        self._rows = KeyedTable(warehouse.mart(f"{AFTER_SALES_MART}_live").folder, [*AFTER_SALES_GROUP, "Period"])
+        self._contacts = Table(self.progress / "contacts", partition_by="bucket")
+        self._visits = self._bucketed("visits", "vehicle_hash", "Vin", "CustomerID", "Period")
+        self._vehicleless = self._bucketed(
+            "vehicleless", *_CONTACT_GROUP, "CustomerID", "CustomerName", "Address", "Period", "is_visit"
+        )
+
+    def read(self) -> DataFrame:
+        return self._rows.read().select(StructType.fromDDL(AFTER_SALES_MART_SCHEMA).names)
+
+    def start(self, customers: DataFrame, addresses: DataFrame, buckets: int) -> None:
+        """Store version 0, in which nobody has had a service, unless that was done."""
+        if self.progress.has("buckets"):
+            return
+        contacts = _in_buckets(customer_contacts(customers, addresses), buckets, "CustomerID")
+        self._contacts.replace(contacts.hint("rebalance", "bucket"))
+        waiting = _awaiting_service(self._contacts.read().drop("bucket"))
+        self._vehicleless.upsert(_in_buckets(waiting, buckets, *_CONTACT_GROUP), 0)
+        self._rows.upsert(_vehicleless_rows(waiting), 0)
+        self.progress.write_note("buckets", buckets)
+
+    def add(self, services: DataFrame, batch: int) -> None:
+        """Store the version after a batch. Everything is read as it stood before, so a retry writes the same."""
+        version, buckets = batch + 1, self.progress.read_note("buckets")
+        with ExitStack() as tables:
+            new = tables.enter_context(staged(monthly_visits(services)))
+            hashes = spelling_hashes(having(new, "Vin"), "Vin", "vehicle_hash")
+            vins = tables.enter_context(staged(_in_buckets(hashes, buckets, "vehicle_hash")))
+            visits = tables.enter_context(staged(self._histories(new, vins, version)))
+            customers = new.select("CustomerID").union(visits.select("CustomerID")).distinct()
+            contacts = self._contacts.read_partitions(_touched(_in_buckets(customers, buckets, "CustomerID")))
+            contacts = lookup_join(contacts, having(customers, "CustomerID"), ["CustomerID"], "left_semi")
+            contacts = tables.enter_context(staged(contacts.drop("bucket")))
+            steps = {
+                "visits": partial(self._visits.upsert, visits.where("is_new").drop("is_new", "CountService"), version),
+                "vehicleless": partial(self._restate_vehicleless, new, contacts, version, buckets),
+                "lines": partial(fan_out_join, contacts, visits, key="CustomerID"),
+            }
+            done = run_together(services.sparkSession, steps)
+            with_vehicle = after_sales_rows(having(done["lines"], "Vin")).withColumn(DELETED, F.lit(False))
+            self._rows.upsert(with_vehicle.unionByName(done["vehicleless"]), version)
+
+    def _histories(self, new: DataFrame, vins: DataFrame, version: int) -> DataFrame:
+        """All visits of the batch's vehicles, with their counts. A ``vehicle`` keeps the key it was first given."""
+        no_key = F.lit(None).cast("string")
+        visits = lookup_join(new, vins, ["Vin"], "inner").withColumns({"vehicle": no_key, "is_new": F.lit(True)})
+        if version > 1:
+            visits = union_all([visits, self._visits.read(version, _touched(vins), _among(vins, "vehicle_hash"))])
+        merged = visits.groupBy(*self._visits.key).agg(
+            F.sum("typed").alias("typed"), F.max("vehicle").alias("vehicle"), (F.count("is_new") > 0).alias("is_new")
+        )
+        by_spelling = merged.groupBy("Vin").agg(F.sum("typed").alias("CountService"), F.max("vehicle").alias("vehicle"))
+        key = F.min(F.struct(F.isnull("vehicle"), F.coalesce("vehicle", "Vin").alias("key")))
+        vehicles = across_spellings(by_spelling, "Vin", vehicle=key, CountService=F.sum("CountService"))
+        return lookup_join(merged.drop("vehicle"), vehicles.withColumn("vehicle", F.col("vehicle.key")), ["Vin"])
+
+    def _restate_vehicleless(self, new: DataFrame, contacts: DataFrame, version: int, buckets: int) -> DataFrame:
+        """End the wait of the batch's customers, add their visits without a VIN, and return the mart's changes."""
+        served = _in_buckets(_awaiting_service(contacts), buckets, *_CONTACT_GROUP)
+        visits = new.where(F.isnull("Vin")).select("CustomerID", "Period", F.lit(True).alias("is_visit"))
+        visited = lookup_join(served.drop("Period", "is_visit"), visits, ["CustomerID"], "inner")
+        changes = served.unionByName(visited).withColumn(DELETED, ~F.col("is_visit"))
+        self._vehicleless.upsert(changes, version)
+
+        rows = _vehicleless_rows(self._vehicleless.read(version + 1, _touched(served), _among(served, *_CONTACT_GROUP)))
+        undated = served.select(*_CONTACT_GROUP, F.lit(NO_PERIOD).alias("Period")).distinct()
+        gone = lookup_join(undated, rows, undated.columns, "left_anti")
+        return union_all([rows.withColumn(DELETED, F.lit(False)), gone.withColumn(DELETED, F.lit(True))])
+
+    def _bucketed(self, name: str, *key: str) -> KeyedTable:
+        return KeyedTable(self.progress / name, ["bucket", *key], partition_by="bucket")
+
+
+def _in_buckets(rows: DataFrame, buckets: int, *by: str) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(*by), F.lit(buckets)))
+
+
+def _touched(rows: DataFrame) -> list[int]:
+    return [row.bucket for row in rows.select("bucket").distinct().collect()]
+
+
+def _among(wanted: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: lookup_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
+def _awaiting_service(contacts: DataFrame) -> DataFrame:
+    return contacts.withColumns({"Period": F.lit(None).cast("string"), "is_visit": F.lit(False)})
+
+
+def _vehicleless_rows(lines: DataFrame) -> DataFrame:
+    nothing = F.lit(None).cast("string")
+    return after_sales_rows(lines.withColumns({"Vin": nothing, "vehicle": nothing, "CountService": F.lit(0)}))

@@ -13,6 +13,7 @@ from forecourt.operators.frames import having, union_all
 from forecourt.operators.transform import clean, standard_transform
 from forecourt.sources.keyed import KeyedTable
 from forecourt.sources.warehouse import Table, Warehouse
+from forecourt.streaming.counts import counts_around, running_counts
 from forecourt.streaming.runner import Stream
 
 _BLOCK_DAYS = 1000
@@ -27,25 +28,18 @@ def raise_priority_alerts(warehouse: Warehouse, raw_services: DataFrame) -> Stre
 
     VINs are upper-cased rather than shown by their smallest spelling, since an alert can't be respelled later.
     """
-    levels = (
+    levels = [
         F.struct(F.lit(band.grade).alias("priority"), F.lit(band.low).alias("threshold"))
         for band in SERVICE_PRIORITIES[1:]
-    )
-    reached = (
-        having(clean(raw_services, "AfterSales"), "Vin", "ServiceType")
-        .groupBy(F.upper("Vin").alias("vin"))
-        .count()
-        .select("*", F.inline(F.array(*levels)))
-        .where(F.col("count") >= F.col("threshold"))
-        .drop("count")
-    )
-    alerts = alerts_table(warehouse)
+    ]
+    is_crossed = F.col("threshold").between(F.col("before") + 1, F.col("after"))
 
     def store(batch: DataFrame, number: int) -> None:
-        raised = alerts.read_batches_before(number)
-        alerts.append_batch(batch if raised is None else batch.join(raised, ["vin", "priority"], "left_anti"), number)
+        crossed = counts_around(batch).select("*", F.inline(F.array(*levels))).where(is_crossed)
+        alerts_table(warehouse).append_batch(crossed.drop("before", "after"), number)
 
-    return Stream(reached, store, warehouse.progress("streams") / "PriorityAlerts")
+    vins = having(clean(raw_services, "AfterSales"), "Vin", "ServiceType").select(F.upper("Vin").alias("vin"))
+    return Stream(running_counts(vins), store, warehouse.progress("streams") / "PriorityAlerts")
 
 
 def first_services_table(warehouse: Warehouse) -> KeyedTable:

@@ -50,7 +50,7 @@ def stream_after_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the after-sales mart current as tickets arrive, and return it."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     replay(partial(marts.keep_after_sales_mart, warehouse, data.customers, data.addresses), data.raw("after_sales_raw"))
-    return marts.live_after_sales_mart(warehouse).read()
+    return marts.LiveAfterSalesMart(warehouse).read()
 
 
 def stream_priority_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
