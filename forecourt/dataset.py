@@ -1,20 +1,15 @@
 """The input tables of the ready-made queries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from forecourt.operators.mapping import STANDARD_MAPPING, ColumnMapping
+from forecourt.operators.mapping import RULE_SCHEMA, STANDARD_MAPPING, ColumnMapping
 from forecourt.operators.transform import clean
-from forecourt.plans.mapping_upload import stored_mapping
 from forecourt.schemas import RAW_TABLES
 from forecourt.session import tune
 from forecourt.sources.folders import Folder
 from forecourt.sources.warehouse import Warehouse
 
-_MAPPING_SCHEMA = (
-    "source_object string, destination_object string, source_column string, destination_column string, "
-    "max_length int, destination_type string, custom_function string"
-)
-
 
 class Dataset:
     """A folder of ``<name>.parquet`` tables, or the root of a warehouse that the daily run has filled.
@@ -32,6 +27,10 @@ class Dataset:
     def path(self, name: str) -> str:
         return (self.folder / f"{name}.parquet").path
 
+    @property
+    def raw_names(self) -> list[str]:
+        return (self.folder / "raw").names() if self.warehouse else list(RAW_TABLES)
+
     def as_stored(self, name: str) -> DataFrame:
         """A raw table under the schema found in its files."""
         return self.warehouse.read_raw(name) if self.warehouse else self.spark.read.parquet(self.path(name))
@@ -47,10 +46,13 @@ class Dataset:
     def raw_tables(self) -> dict[str, DataFrame]:
         return {name: self.raw(name) for name in RAW_TABLES}
 
-    def mapping(self) -> ColumnMapping:
+    def mapping_rows(self) -> DataFrame:
         if self.warehouse:
-            return stored_mapping(self.warehouse)
-        return ColumnMapping.from_frame(self.spark.read.schema(_MAPPING_SCHEMA).parquet(self.path("column_mapping")))
+            return self.warehouse.mapping.read().drop("ID").toDF(*StructType.fromDDL(RULE_SCHEMA).names)
+        return self.spark.read.schema(RULE_SCHEMA).parquet(self.path("column_mapping"))
+
+    def mapping(self) -> ColumnMapping:
+        return ColumnMapping.from_frame(self.mapping_rows())
 
     def clean(self, name: str) -> DataFrame:
         if self.warehouse:

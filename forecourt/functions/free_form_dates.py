@@ -8,8 +8,6 @@ from dateutil import parser
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import parse_date
-
 DEFAULT_DATE = date(2000, 1, 1)
 
 
@@ -48,9 +46,3 @@ def guess_date(text: Column, default: date = DEFAULT_DATE) -> Column:
         return pd.DataFrame(map(read, values), columns=["parsed", "assumed"])
 
     return read_batch(text).cast("struct<parsed: timestamp_ntz, assumed: string>")
-
-
-def parse_date_leniently(value: Column) -> Column:
-    """The date rule with guessing as a last resort. Only values that no format reads are handed to Python."""
-    parsed = parse_date(value)
-    return F.coalesce(parsed, guess_date(F.when(parsed.isNull(), value.cast("string")))["parsed"])

@@ -97,6 +97,13 @@ def stored_type(declared: str | None, max_length: int | None = None) -> StoredTy
     return _DECLARED.get(name, varchar(DEFAULT_LENGTH))
 
 
+def stored_type_name(declared: Column, max_length: Column) -> Column:
+    """The name of the :func:`stored_type` of each row of a mapping table."""
+    names = F.create_map(*(F.lit(text) for name, stored in _DECLARED.items() for text in (name, stored.name)))
+    length = F.coalesce(F.when(F.lower(declared) == "varchar", max_length), F.lit(DEFAULT_LENGTH))
+    return F.coalesce(F.try_element_at(names, F.lower(declared)), F.format_string("varchar(%d)", length))
+
+
 def _as_number(value: Column, value_type: T.DataType) -> Column:
     """The value where it stands for a number of any size, else null."""
     if isinstance(value_type, T.NumericType):

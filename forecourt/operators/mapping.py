@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 
 from forecourt.functions.dates import parse_date
 from forecourt.functions.prices import price_digits
@@ -22,6 +22,11 @@ LOADS_NULL = "loads_null"
 MISSING_SOURCE = "missing_source"
 UNKNOWN_RULE = "unknown_rule"
 
+RULE_SCHEMA = (
+    "source_object string, destination_object string, source_column string, destination_column string, "
+    "max_length int, destination_type string, custom_function string"
+)
+
 # A mapping is configuration that shapes query plans, so it is read into memory. More rows than this is an error.
 MAX_RULES = 100_000
 
@@ -30,13 +35,6 @@ class MappingError(ValueError):
     """The mapping can't be read or can't be applied."""
 
 
-def collect_rules(rows: DataFrame) -> list[Row]:
-    collected = rows.limit(MAX_RULES + 1).collect()
-    if len(collected) > MAX_RULES:
-        raise MappingError(f"the mapping has more than {MAX_RULES} rows")
-    return collected
-
-
 @dataclass(frozen=True)
 class ColumnRule:
     """One row of the mapping."""
@@ -81,7 +79,10 @@ class ColumnMapping:
     @classmethod
     def from_frame(cls, rows: DataFrame) -> "ColumnMapping":
         """Read a table whose seven columns stand in the order of :class:`ColumnRule`."""
-        return cls(ColumnRule(*row) for row in collect_rules(rows))
+        collected = rows.limit(MAX_RULES + 1).collect()
+        if len(collected) > MAX_RULES:
+            raise MappingError(f"the mapping has more than {MAX_RULES} rows")
+        return cls(ColumnRule(*row) for row in collected)
 
     def with_rules(self, value_rules: dict[str, ValueRule]) -> "ColumnMapping":
         """This mapping with more value rules, or other ones for built-in names, that its rows can ask for."""

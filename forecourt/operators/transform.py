@@ -127,6 +127,7 @@ class TableTransform:
     def __init__(self, read_raw: RawReader, mapping: ColumnMapping):
         [self.destination] = mapping.destinations
         self.types = destination_types(mapping)
+        self.lengths = {name: stored.length for name, stored in self.types.items() if stored.length}
         self.pairs = [PairTransform(read_raw(source), mapping.only(source)) for source in mapping.sources]
 
     def accepted(self) -> DataFrame:

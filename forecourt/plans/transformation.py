@@ -5,14 +5,14 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import column, union_all
+from forecourt.operators.lenient_dates import with_lenient_dates
 from forecourt.operators.mapping import ColumnMapping
 from forecourt.operators.transform import PairTransform, RawReader, TableTransform, destination_types
-from forecourt.session import CONCURRENT_JOBS, run_together, staged
-from forecourt.sources.database import Database
+from forecourt.session import CONCURRENT_JOBS, run_together
 from forecourt.sources.warehouse import Table, TableError, Warehouse, is_full_refresh
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,7 @@ def transform_all(
     *,
     read_raw: RawReader | None = None,
     strict: bool = False,
+    lenient_dates: bool = False,
     at_once: int = CONCURRENT_JOBS,
     on_loaded: Callable[[LoadReport], None] = log.info,
 ) -> dict[str, LoadReport]:
@@ -53,11 +54,17 @@ def transform_all(
 
     Raw tables come from ``read_raw``, by default the warehouse's own. Rejected rows go to the quarantine; with
     ``strict``, one of them fails the job instead. That, a faulty mapping and an append that doesn't match its
-    table all fail before anything is written.
+    table all fail before anything is written. With ``lenient_dates``, dates in no listed format are guessed.
     """
-    transforms = table_transforms(read_raw or warehouse.read_raw, mapping)
-    tables = {name: warehouse.clean(name) for name in mapping.destinations}
-    write = Table.replace if is_full_refresh(load_type) else Table.append
+    read_raw = read_raw or warehouse.read_raw
+    if lenient_dates:
+        read_raw, mapping = with_lenient_dates(read_raw, mapping)
+    transforms = table_transforms(read_raw, mapping)
+    tables = {each.destination: warehouse.clean(each.destination, each.lengths) for each in transforms}
+
+    def write(table: Table, rows: DataFrame) -> int:
+        return table.replace(rows) if is_full_refresh(load_type) else table.append(rows)
+
     if not is_full_refresh(load_type):
         for transform in transforms:
             tables[transform.destination].check_append(transform.accepted())
@@ -92,11 +99,11 @@ def transform_pair(
     return transform_all(warehouse, pair, load_type, read_raw=read_raw, strict=strict)[destination]
 
 
-def append_batch(warehouse: Warehouse, transform: PairTransform, batch: int, **labels: Column) -> LoadReport:
+def append_batch(warehouse: Warehouse, transform: PairTransform, batch: int) -> LoadReport:
     """Add one numbered batch to a clean table and its quarantine. Adding it again replaces it."""
     name = transform.destination
     writes = {
-        "rows_loaded": partial(warehouse.clean(name).append_batch, transform.accepted().withColumns(labels), batch),
+        "rows_loaded": partial(warehouse.clean(name).append_batch, transform.accepted(), batch),
         "rows_rejected": partial(rejected_rows_table(warehouse, name).append_batch, transform.rejected(), batch),
     }
     report = LoadReport(name, **run_together(warehouse.spark, writes))
@@ -124,33 +131,6 @@ def reload_for_mapping(warehouse: Warehouse, mapping: ColumnMapping, read_raw: R
     return outdated
 
 
-def transform_in_database(
-    database: Database,
-    mapping: ColumnMapping,
-    source: str,
-    destination: str,
-    load_type: str = "FULL",
-    *,
-    split_by: str = "created_at",
-) -> LoadReport:
-    """Load one database table from another, reading that once, in parallel ranges of ``split_by``.
-
-    The destination is created from the mapping if absent. Rejected rows go to the table ``<destination>_rejects``.
-    """
-    pair = mapping.only(source, destination)
-    write = database.replace if is_full_refresh(load_type) else database.append
-    lengths = {name: stored.length for name, stored in destination_types(pair).items() if stored.length}
-    with staged(database.read(source, split_by)) as raw:
-        transform = PairTransform(raw, pair)
-        report = LoadReport(
-            destination,
-            rows_loaded=write(destination, transform.accepted(), lengths),
-            rows_rejected=write(f"{destination}_rejects", transform.rejected()),
-        )
-    log.info(report)
-    return report
-
-
 def load_summary(warehouse: Warehouse, reports: Iterable[LoadReport]) -> DataFrame:
     """One row per column of the loaded tables: its table's report, and how many values it holds."""
     return union_all(

@@ -1,15 +1,25 @@
 """Help with writing a mapping: drafting one, checking it against schemas, and trying it on all data."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import parse_date
-from forecourt.functions.stored_types import DEFAULT_LENGTH
-from forecourt.functions.text import cleanse
+from forecourt.functions.stored_types import DEFAULT_LENGTH, stored_type_name
+from forecourt.functions.text import cleanse, strip
 from forecourt.operators.frames import literal_frame, union_all
-from forecourt.operators.mapping import DATE_RULE, PRICE_RULE, ColumnMapping
+from forecourt.operators.mapping import (
+    BUILT_IN_RULES,
+    CLEANSE,
+    DATE_RULE,
+    LOADS_NULL,
+    MISSING_SOURCE,
+    NO_RULE,
+    PRICE_RULE,
+    UNKNOWN_RULE,
+    ColumnMapping,
+)
 from forecourt.operators.transform import MappedColumn, RawReader, map_columns
 from forecourt.quality.profile import COLUMN, column_values, rows_where
 
@@ -25,26 +35,28 @@ _WHOLE_NUMBER = r"\A-?(?:0|[1-9][0-9]{0,17})\z"
 _AMOUNT = r"\A(?:[A-Za-z]{1,3}\.? ?|\p{Sc} ?)?[+-]?(?!0[0-9])[0-9][0-9., ]*+-?\z"
 
 
-def resolve_rules(spark: SparkSession, mapping: ColumnMapping, read_raw: RawReader) -> DataFrame:
-    """The type and rule that a load would give each column, and what is amiss with it. Only schemas are read."""
-    source_columns = {source: read_raw(source).columns for source in mapping.sources}
-    return literal_frame(
-        spark,
-        (
-            (
-                source,
-                destination,
-                rule.destination_column,
-                column_no,
-                rule.stored_type.name,
-                mapping.applied_rule(rule),
-                mapping.finding(rule, source_columns[source]),
-            )
-            for source, destination in mapping.pairs
-            for column_no, rule in enumerate(mapping.only(source, destination).rules, start=1)
-        ),
-        "source_object string, destination_object string, destination_column string, column_no int, "
-        "stored_type string, applied_rule string, finding string",
+def resolve_rules(
+    rules: DataFrame, tables: Mapping[str, DataFrame], known_rules: Collection[str] = BUILT_IN_RULES.keys()
+) -> DataFrame:
+    """For each row of a mapping table, the type and rule that a load would give its column, and what is amiss.
+
+    Of the source ``tables`` only the schemas are read.
+    """
+    columns = ((table, name, True) for table, rows in tables.items() for name in rows.columns)
+    sources = literal_frame(rules.sparkSession, columns, "source_object string, source_column string, found boolean")
+    function = F.nullif(strip(F.col("custom_function")), F.lit(""))
+    is_known = function.isin(*known_rules)
+    applied = F.when(is_known, function).when(F.lower("destination_type") == "varchar", CLEANSE).otherwise(NO_RULE)
+    if_absent = F.when(applied == NO_RULE, LOADS_NULL).otherwise(MISSING_SOURCE)
+    in_pair = Window.partitionBy("source_object", "destination_object").orderBy(F.lower("destination_column"))
+    return rules.distinct().join(sources, ["source_object", "source_column"], "left").select(
+        "source_object",
+        "destination_object",
+        "destination_column",
+        F.row_number().over(in_pair).alias("column_no"),
+        stored_type_name(F.col("destination_type"), F.col("max_length")).alias("stored_type"),
+        applied.alias("applied_rule"),
+        F.when(F.isnull("found"), if_absent).when(~is_known, UNKNOWN_RULE).alias("finding"),
     )
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from forecourt.dataset import Dataset
 from forecourt.functions.text import cleanse
 from forecourt.operators.frames import union_all
-from forecourt.operators.transform import standard_transform
+from forecourt.operators.mapping import STANDARD_MAPPING
 from forecourt.plans.mapping_upload import as_mapping, read_mapping_workbook
-from forecourt.plans.marts import sales_report
-from forecourt.plans.transformation import rejected_rows_table
+from forecourt.plans.marts import refresh_sales_mart
+from forecourt.plans.transformation import rejected_rows_table, transform_all
 from forecourt.quality import addresses, deliveries, integrity, mapping_checks, profile, spellings, values
 from forecourt.sources.deliveries import BYTES, TEXT, read_deliveries
+from forecourt.sources.warehouse import Warehouse
 
 
 def _date_columns(data: Dataset) -> dict[str, DataFrame]:
@@ -58,7 +59,7 @@ def standardize_prices_local(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_mapping_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapping in force, checked against the raw tables' schemas."""
     data = Dataset(spark, data_dir)
-    return mapping_checks.resolve_rules(spark, data.mapping(), data.as_stored)
+    return mapping_checks.resolve_rules(data.mapping_rows(), {name: data.as_stored(name) for name in data.raw_names})
 
 
 def mapping_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,12 +106,13 @@ def model_name_typos(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_sales_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each month's invoices and money balance from the raw table to the mart."""
     data = Dataset(spark, data_dir)
-    raw = data.raw("sales_raw")
-    if data.warehouse:
-        rejected, mart = rejected_rows_table(data.warehouse, "Sales").read(), data.warehouse.sales_mart.read()
-    else:
-        rejected, mart = standard_transform(raw, "Sales").rejected(), sales_report(data.sales)
-    return integrity.reconcile_sales(raw, rejected, data.sales, mart)
+    warehouse = data.warehouse
+    if warehouse is None:
+        warehouse = Warehouse.scratch(spark)
+        transform_all(warehouse, STANDARD_MAPPING.only(destination="Sales"), read_raw=data.raw)
+        refresh_sales_mart(warehouse)
+    layers = rejected_rows_table(warehouse, "Sales"), warehouse.clean("Sales"), warehouse.sales_mart
+    return integrity.reconcile_sales(data.raw("sales_raw"), *(layer.read() for layer in layers))
 
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Mapped transforms and their loads."""
 
-from dataclasses import replace
-from datetime import date, datetime
+from dataclasses import astuple, replace
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from forecourt.dataset import Dataset
 from forecourt.operators.frames import literal_frame
-from forecourt.operators.mapping import STANDARD_MAPPING, ColumnMapping, ColumnRule, MappingError
+from forecourt.operators.lenient_dates import with_lenient_dates
+from forecourt.operators.mapping import RULE_SCHEMA, ColumnMapping, ColumnRule, MappingError
 from forecourt.operators.transform import PairTransform
 from forecourt.plans import transformation
 from forecourt.plans.transformation import LoadReport, RejectedRowsError, transform_all, transform_pair
 from forecourt.quality.mapping_checks import dry_run, resolve_rules
-from forecourt.schemas import CUSTOMERS_RAW
-from forecourt.sources.database import embedded_database
 from forecourt.sources.warehouse import TableError
 from tests.support import assert_rows, data_dir, final_plan
 
@@ -105,8 +104,9 @@ def test_a_rule_name_is_ignored_with_a_warning_until_it_is_registered(warehouse,
 def test_checking_a_mapping_writes_nothing(spark, warehouse):
     absent = [ColumnRule("items", "Items", "gone", name, None, kind) for name, kind in (("X", "bit"), ("Y", "varchar"))]
     mapping = ColumnMapping([*MAPPING.rules, *absent])
+    rules = literal_frame(spark, map(astuple, [NAME, *mapping.rules]), RULE_SCHEMA)
     assert_rows(
-        resolve_rules(spark, mapping, warehouse.read_raw).drop("source_object", "destination_object"),
+        resolve_rules(rules, {"items": warehouse.read_raw("items")}).drop("source_object", "destination_object"),
         [
             ("name", 1, "varchar(4)", "cleanse", None),
             ("Price", 2, "int", "standardize_price", None),
@@ -121,21 +121,15 @@ def test_checking_a_mapping_writes_nothing(spark, warehouse):
     assert warehouse.root.names() == ["raw"]
 
 
-@pytest.mark.parametrize("split_by", ["id", "created_at"])
-def test_database_tables_round_trip(spark, split_by):
-    entered = datetime(2024, 3, 10, 2, 30)
-    raw = [(2**63 - 1, " 𠮷 Зорвик", "1/2/1500", entered), (None, None, None, None), (-5, "x" * 256, "", datetime.min)]
-    database = embedded_database(spark)
-    database.replace("customers_raw", literal_frame(spark, raw, CUSTOMERS_RAW.schema))
-    for load_type in ("FULL", "FULL", "delta"):
-        report = transformation.transform_in_database(
-            database, STANDARD_MAPPING, "customers_raw", "Customers", load_type, split_by=split_by
-        )
-        assert report == LoadReport("Customers", 2, 1)
-    expected = [(entered, date(1500, 2, 1), 2**63 - 1, "𠮷 Зорвик"), (None, None, None, None)]
-    assert_rows(database.read("Customers", split_by="ID"), expected * 2)
-    with pytest.raises(ValueError):
-        database.read("Customers; DROP TABLE Customers", split_by="ID")
+def test_lenient_dates_are_guessed_before_the_rows_are_read(spark, warehouse):
+    days = {"01/02/2025": date(2025, 2, 1), "Feb 3 2025": date(2025, 2, 3), "soon": None, None: None}
+    warehouse.raw("diary").replace(literal_frame(spark, zip([*days] * 2), "day string"))
+    as_text = ColumnRule("diary", "Diary", "day", "AsTyped", None, "text")
+    mapping = ColumnMapping([as_text, ColumnRule("diary", "Diary", "day", "Day", None, "date", "standardize_date")])
+    transform_all(warehouse, mapping, lenient_dates=True)
+    assert_rows(warehouse.clean("Diary").read(), [*days.items()] * 2)
+    read_raw, lenient = with_lenient_dates(warehouse.read_raw, mapping)
+    assert "Python" not in final_plan(PairTransform(read_raw("diary"), lenient).accepted())
 
 
 def test_a_transform_needs_no_shuffle_and_no_python(spark):
