@@ -5,21 +5,27 @@ import importlib
 import inspect
 import json
 import logging
+import os
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.functions.free_form_dates import parse_date_leniently
-from forecourt.operators.mapping import DATE_RULE, ValueRule
+from forecourt.identity.master import build_master
+from forecourt.operators.mapping import STANDARD_MAPPING, ValueRule
 from forecourt.plans import landing, mapping_upload, marts, transformation
 from forecourt.plans.daily import DailyRun, Drop
+from forecourt.plans.rebuild import rebuild_from_raw
+from forecourt.plans.retention import purge_expired
 from forecourt.session import build_session
+from forecourt.sources.database import Database, DatabaseWarehouse
 from forecourt.sources.folders import Folder
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.inbox import STREAMS, Inbox
 
 _QUERY_PACKAGES = ("plans", "streaming", "quality", "reports", "identity", "models")
+_PASSWORD = "FORECOURT_JDBC_PASSWORD"
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -42,17 +48,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(), options.warehouse)
+    if not options.jdbc_url:
+        return Warehouse(build_session(), options.warehouse)
+    password = {"password": os.environ[_PASSWORD]} if _PASSWORD in os.environ else {}
+    database = Database(build_session(), options.jdbc_url, dict(options.jdbc_option) | password, options.connections)
+    return DatabaseWarehouse(database, options.warehouse)
 
 
-def _value_rules(options: argparse.Namespace) -> dict[str, ValueRule]:
-    return ({DATE_RULE: parse_date_leniently} if options.lenient_dates else {}) | dict(options.rule)
+def _refuse_empty_drop(options: argparse.Namespace, sources: Sequence[landing.Source]) -> None:
+    if not options.allow_empty and (empty := landing.empty_folders(build_session(), sources)):
+        raise SystemExit(f"no files to land in {', '.join(empty)}; --allow-empty would empty their raw tables")
 
 
 def _daily(options: argparse.Namespace) -> dict:
     """Land the files, load the mapping, build the clean tables and refresh both marts."""
     drop = Drop(options.workbooks, options.addresses, options.mapping)
-    return DailyRun(_warehouse(options), drop, options.run_id, _value_rules(options)).run()
+    run = DailyRun(_warehouse(options), drop, options.run_id, dict(options.rule), options.lenient_dates)
+    if run.rows_written("land") is None:
+        _refuse_empty_drop(options, drop.sources)
+    return run.run()
 
 
 def _land(options: argparse.Namespace) -> dict:
@@ -64,6 +78,7 @@ def _land(options: argparse.Namespace) -> dict:
         sources += landing.address_sources(options.addresses)
     if not sources:
         raise SystemExit("give --workbooks, --addresses or both")
+    _refuse_empty_drop(options, sources)
     return landing.land(_warehouse(options), sources)
 
 
@@ -75,9 +90,11 @@ def _upload_mapping(options: argparse.Namespace) -> dict:
 def _transform(options: argparse.Namespace) -> list:
     """Build clean tables from the raw ones as the stored mapping says."""
     warehouse = _warehouse(options)
-    mapping = mapping_upload.stored_mapping(warehouse).with_rules(_value_rules(options))
+    mapping = mapping_upload.stored_mapping(warehouse).with_rules(dict(options.rule))
     chosen = mapping.only(options.source, options.destination)
-    reports = transformation.transform_all(warehouse, chosen, options.load_type, strict=options.strict)
+    reports = transformation.transform_all(
+        warehouse, chosen, options.load_type, strict=options.strict, lenient_dates=options.lenient_dates
+    )
     return [asdict(report) for report in reports.values()]
 
 
@@ -86,6 +103,23 @@ def _marts(options: argparse.Namespace) -> dict:
     return marts.refresh_marts(_warehouse(options))
 
 
+def _rebuild(options: argparse.Namespace) -> dict:
+    """Build all clean tables from the raw ones, then both marts."""
+    return rebuild_from_raw(_warehouse(options), options.load_type, dict(options.rule), options.lenient_dates)
+
+
+def _master(options: argparse.Namespace) -> dict:
+    """Merge each person's customer ids, and attach their addresses, sales and services to one record."""
+    warehouse = _warehouse(options)
+    return build_master(warehouse, {name: warehouse.clean(name).read() for name in STANDARD_MAPPING.destinations})
+
+
+def _purge(options: argparse.Namespace) -> dict:
+    """Remove long-inactive customers from all layers for good, and unlink their sales and services."""
+    warehouse = _warehouse(options)
+    return {"customers": purge_expired(warehouse, options.before, mapping_upload.stored_mapping(warehouse))}
+
+
 def _stream(options: argparse.Namespace) -> dict:
     """Process what has arrived in an inbox since the stream last ran, once or continuously."""
     warehouse = _warehouse(options)
@@ -122,24 +156,37 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, job: Callable, in_warehouse: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        added.set_defaults(job=job)
+        added.set_defaults(job=job, jdbc_url=None)
         if in_warehouse:
             added.add_argument("--warehouse", required=True, help="root folder of all stored tables")
         return added
 
     daily, land = command("daily", _daily), command("land", _land)
     upload, transform = command("upload-mapping", _upload_mapping), command("transform", _transform)
-    command("marts", _marts)
+    refresh, rebuild = command("marts", _marts), command("rebuild", _rebuild)
+    master, purge = command("master", _master), command("purge", _purge)
     stream = command("stream", _stream)
     query = command("query", _query, in_warehouse=False)
     command("list", _list, in_warehouse=False)
 
+    for each in (daily, land, upload, transform, refresh, rebuild, master):
+        each.add_argument("--jdbc-url", help="keep the raw, mapping, clean and mart tables in this database")
+        each.add_argument(
+            "--jdbc-option",
+            action="append",
+            default=[],
+            type=lambda text: text.partition("=")[::2],
+            metavar="NAME=VALUE",
+            help=f"a connection setting, such as user; the password is taken from ${_PASSWORD}",
+        )
+        each.add_argument("--connections", type=int, default=8, help="parallel connections per database table")
     for each in (daily, land):
+        each.add_argument("--allow-empty", action="store_true", help="go on even if a folder holds no files")
         each.add_argument("--workbooks", required=each is daily, help="folder of .xlsx files")
         each.add_argument("--addresses", required=each is daily, help="folder of semicolon-separated address files")
     for each in (daily, upload):
         each.add_argument("--mapping", required=True, help="mapping workbook, or a folder whose newest file is one")
-    for each in (daily, transform):
+    for each in (daily, transform, rebuild):
         each.add_argument("--lenient-dates", action="store_true", help="guess the dates that no listed format reads")
         each.add_argument(
             "--rule",
@@ -149,11 +196,13 @@ def _parser() -> argparse.ArgumentParser:
             metavar="MODULE:FUNCTION",
             help="register a value rule under its function's name",
         )
+    for each in (transform, rebuild):
+        each.add_argument("--load-type", default="FULL", help="FULL replaces; anything else appends")
     daily.add_argument("--run-id", help="name of the run, such as its date; give it again to resume after a failure")
     transform.add_argument("--source", help="only this raw table")
     transform.add_argument("--destination", help="only this clean table")
-    transform.add_argument("--load-type", default="FULL", help="FULL replaces; anything else appends")
     transform.add_argument("--strict", action="store_true", help="fail before any write if a row would be rejected")
+    purge.add_argument("--before", required=True, type=datetime.fromisoformat, help="keep whoever has an entry since")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder with a subfolder per raw table, or address_files")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or the like")

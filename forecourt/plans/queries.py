@@ -2,6 +2,7 @@
 
 from contextlib import suppress
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,11 @@ from forecourt.functions.vins import standardize_vin
 from forecourt.operators.frames import union_all
 from forecourt.operators.mapping import PRICE_RULE, STANDARD_MAPPING, ColumnMapping
 from forecourt.operators.transform import PairTransform
-from forecourt.plans import incremental, landing, mapping_upload, mart_updates, marts, transformation
+from forecourt.plans import incremental, landing, mapping_upload, mart_updates, marts, retention, transformation
 from forecourt.plans.daily import DailyRun, Drop
-from forecourt.schemas import ADDRESSES_RAW, CUSTOMERS_RAW
-from forecourt.session import materialize
-from forecourt.sources.database import embedded_database
+from forecourt.schemas import ADDRESSES_RAW, CUSTOMERS_RAW, MAPPING_TABLE, RAW_TABLES
+from forecourt.session import materialize, run_together
+from forecourt.sources.database import DatabaseWarehouse
 from forecourt.sources.delimited import read_records, text_columns
 from forecourt.sources.warehouse import Warehouse
 from forecourt.sources.workbooks import read_workbooks, workbook_cells
@@ -158,13 +159,24 @@ def transform_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_database_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the raw customers into an embedded database, refresh Customers there twice, and read it back."""
-    data = Dataset(spark, data_dir)
+    data, warehouse = Dataset(spark, data_dir), DatabaseWarehouse.scratch(spark)
     mapping = data.mapping()
-    database = embedded_database(spark)
-    database.replace("customers_raw", data.raw("customers_raw"))
+    warehouse.raw("customers_raw").replace(data.raw("customers_raw"))
+    for _ in range(2):
+        transformation.transform_pair(warehouse, mapping, "customers_raw", "Customers", "FULL")
+    return warehouse.clean("Customers").read()
+
+
+def database_land_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the delivered files and the mapping in an embedded database, twice, and read its five tables back."""
+    drop, warehouse = _drop(Dataset(spark, data_dir)), DatabaseWarehouse.scratch(spark)
     for _ in range(2):
-        transformation.transform_in_database(database, mapping, "customers_raw", "Customers", "FULL")
-    return database.read("Customers", split_by="CreatedAt")
+        landing.land(warehouse, drop.sources)
+        mapping_upload.upload_mapping(warehouse, drop.mapping)
+    tables = {name: warehouse.read_raw(name).select(table.column_names) for name, table in RAW_TABLES.items()}
+    raw = union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
+    rules = warehouse.mapping.read().drop("ID").withColumn("table_name", F.lit(MAPPING_TABLE))
+    return union_all([raw.select(*raw.drop("created_at").columns, "created_at"), rules])
 
 
 def reload_after_mapping_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +231,7 @@ def incremental_load_services(spark: SparkSession, data_dir: str) -> DataFrame:
     pair = data.mapping().only("after_sales_raw", "AfterSales")
     for cut_off in (datetime(2025, 1, 1), datetime(2025, 12, 1), datetime(2025, 12, 1), None):
         incremental.load_new_rows(warehouse, data.raw("after_sales_raw"), pair, before=cut_off)
-    return warehouse.clean("AfterSales").read()
+    return warehouse.clean("AfterSales").read(incremental.LOAD_NO)
 
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,3 +272,14 @@ def after_sales_mart_changes(
     earlier = (rows.where(F.col("CreatedAt") < time_literal(cut_off)) for rows in tables)
     warehouse.after_sales_mart.replace(marts.after_sales_report(*earlier))
     return mart_updates.update_after_sales_mart(warehouse, f"{cut_off:%Y-%m-%d}", marts.after_sales_report(*tables))
+
+
+def purge_expired_customers(spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2023, 1, 1)) -> DataFrame:
+    """Store all layers, purge the customers with no entry since a cut-off, and return what is left in each table."""
+    data, warehouse = _open(spark, data_dir)
+    run_together(spark, {name: partial(warehouse.raw(name).replace, rows) for name, rows in data.raw_tables().items()})
+    transformation.transform_all(warehouse, STANDARD_MAPPING)
+    marts.refresh_marts(warehouse)
+    before = materialize(retention.table_figures(warehouse).select("table_name", F.col("rows").alias("rows_before")))
+    retention.purge_expired(warehouse, cut_off)
+    return before.join(retention.table_figures(warehouse).withColumnRenamed("rows", "rows_after"), "table_name")
