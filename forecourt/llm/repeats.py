@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from forecourt.llm import arrays
 from forecourt.llm.anchors import find_anchors, token_bytes
 from forecourt.llm.corpus import Store, document_key, keyed_rows, scratch_tables, task_count, text_bytes
+from forecourt.llm.key_filter import may_be_among
 from forecourt.llm.suffix_sort import SortedSuffixes
 from forecourt.operators.frames import having, union_all
 from forecourt.operators.joins import lookup_join
@@ -47,7 +48,7 @@ def find_repeats(docs: DataFrame, min_bytes: int, suffixes_per_bucket: int = SUF
     occurrence counts, the first included. No string runs from one text into another, and a null text is empty.
     """
     texts = docs.select(document_key(), text_bytes())
-    found = lookup_join(texts, _repeated_spans(texts, min_bytes, suffixes_per_bucket), ["key"])
+    found = _with_spans(texts, _repeated_spans(texts, min_bytes, suffixes_per_bucket))
     return found.select(
         "key.doc_id",
         F.length("text").cast("bigint").alias("n_bytes"),
@@ -64,11 +65,17 @@ def remove_repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
     """
     spans = _repeated_spans(docs.select(document_key(), text_bytes()), min_bytes, SUFFIXES_PER_BUCKET)
     kept = _without_spans(F.col("row.text").cast("binary"), lambda piece: piece.decode(errors="ignore").encode())
-    cut = lookup_join(keyed_rows(docs), spans, ["key"]).withColumn("kept", kept.cast("string"))
+    cut = _with_spans(keyed_rows(docs), spans).withColumn("kept", kept.cast("string"))
     remaining = cut.where(F.isnull("spans") | F.col("kept").rlike(r"\S"))
     return remaining.select(F.col("row").withField("text", F.col("kept")).alias("row")).select("row.*")
 
 
+def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """A left join, which the documents that surely have no spans go around."""
+    may_have_spans = may_be_among(spans)
+    return union_all([lookup_join(rows.where(may_have_spans), spans, ["key"]), rows.where(~may_have_spans)])
+
+
 def _without_spans(text: Column, mend: Callable[[bytes], bytes]) -> Column:
     """The pieces of a binary text between its ``spans``, each passed through ``mend``."""
 
@@ -127,7 +134,8 @@ def _candidate_suffixes(texts: DataFrame, window: int, store: Store) -> DataFram
     repeated = tokens.groupBy("token").agg(F.sum("count").alias("total")).where(F.col("total") > 1)
     holders = lookup_join(tokens, repeated, ["token"], "inner")
     wanted = store(holders.groupBy("key").agg(F.collect_set("token").alias("tokens")))
-    return lookup_join(texts, wanted, ["key"], "inner").mapInArrow(list_suffixes, f"{key}, {_FINDINGS}")
+    candidates = lookup_join(texts.where(may_be_among(wanted)), wanted, ["key"], "inner")
+    return candidates.mapInArrow(list_suffixes, f"{key}, {_FINDINGS}")
 
 
 def _cut_suffixes(batch: pa.RecordBatch, window: int, seen: Counter) -> Iterator[pa.RecordBatch]:
