@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,16 +13,15 @@ from forecourt.operators.joins import lookup_join
 from forecourt.operators.spellings import across_spellings, respell
 from forecourt.session import materialize
 
-# What services are grouped by, most telling first, and how many examples a group needs to be believed.
-_FEATURES = ("gap", "age", "visit")
-_FEWEST_EXAMPLES = 10
+# The tree chooses its splits by a hash of the type, so that it needs no list of the types, however many there are.
+_TYPE_HASHES = 97
 
 
 def suggest_service_types(services: DataFrame, sales: DataFrame) -> DataFrame:
     """A ``predicted_type`` for each untyped service, and for the held-out services that test the model.
 
-    Services are grouped by the gap since the last visit, the vehicle's age and the visit's number. The suggestion is
-    the commonest training type, of however many there are, in the finest group that has enough examples.
+    A decision tree groups services by the visit's number, the gap since the last one and the vehicle's age. All
+    training rows are then counted by leaf and type, and each leaf suggests its commonest.
     """
     dated = having(services, "Vin", "ServiceDate").select("ServiceTicket", "Vin", "ServiceDate", "ServiceType")
     role = row_role(F.isnull("ServiceType"), "ServiceDate")
@@ -31,11 +30,16 @@ def suggest_service_types(services: DataFrame, sales: DataFrame) -> DataFrame:
     training = rows.where(F.col("row_role") == TRAINING)
     asked = rows.where(F.col("row_role") != TRAINING)
 
-    counts = materialize(training.groupBy(*_FEATURES, "ServiceType").count())
-    believed = _commonest_types(counts).where((F.col("examples") >= _FEWEST_EXAMPLES) | (F.size("group") == 0))
-    groups = asked.select(*_FEATURES).distinct().withColumn("group", _groups()).join(believed, "group")
-    suggestions = materialize(groups.groupBy(*_FEATURES).agg(F.max_by("type", F.size("group")).alias("predicted_type")))
-    return lookup_join(asked, suggestions, _FEATURES).select(*dated.columns, "row_role", "predicted_type")
+    if training.isEmpty():
+        return asked.select(*dated.columns, "row_role", F.lit(None).cast("string").alias("predicted_type"))
+    features = _vector([F.coalesce(name, F.lit(-1)) for name in ("visit_no", "gap_days", "age_days")])
+    typed = lookup_join(training, _usual_spellings(training), ["ServiceType"])
+    examples = typed.select(features, "type", F.pmod(F.xxhash64("type"), F.lit(_TYPE_HASHES)).alias("label"))
+    tree = DecisionTreeClassifier(maxDepth=7, minInstancesPerNode=20, seed=0, leafCol="leaf").fit(examples)
+    counts = tree.transform(examples).groupBy("leaf", "type").count()
+    commonest = counts.groupBy("leaf").agg(F.max_by("type", F.struct("count", "type")).alias("predicted_type"))
+    suggested = lookup_join(tree.transform(asked.select("*", features)), materialize(commonest), ["leaf"])
+    return suggested.select(*dated.columns, "row_role", "predicted_type")
 
 
 def score_returns(services: DataFrame, sales: DataFrame, as_of: date) -> DataFrame:
@@ -58,19 +62,11 @@ def score_returns(services: DataFrame, sales: DataFrame, as_of: date) -> DataFra
     return asked.select("vin", F.col("visits").cast("int"), "came_back", probability.alias("probability"))
 
 
-def _groups() -> Column:
-    """One row for each group that a service is in: by none of the features, by the first, and so on."""
-    return F.explode(F.array(*(F.slice(F.array(*_FEATURES), 1, used) for used in range(len(_FEATURES) + 1))))
-
-
-def _commonest_types(counts: DataFrame) -> DataFrame:
-    """Per ``group``, its ``examples`` and its commonest ``type``, in that type's commonest spelling."""
-    spellings = counts.groupBy("ServiceType").agg(F.sum("count").alias("uses"))
-    usual = across_spellings(spellings, "ServiceType", type=F.max_by("ServiceType", F.struct("uses", "ServiceType")))
-    named = lookup_join(counts, usual, ["ServiceType"]).withColumn("group", _groups())
-    types = named.groupBy("group", "type").agg(F.sum("count").alias("rows"))
-    commonest = F.max_by("type", F.struct("rows", "type"))
-    return types.groupBy("group").agg(commonest.alias("type"), F.sum("rows").alias("examples"))
+def _usual_spellings(services: DataFrame) -> DataFrame:
+    """Each ``ServiceType`` with the commonest spelling of its ``type``."""
+    spellings = services.groupBy("ServiceType").count()
+    usual = F.max_by("ServiceType", F.struct("count", "ServiceType"))
+    return materialize(across_spellings(spellings, "ServiceType", type=usual).drop("count"))
 
 
 def _return_features() -> list[Column]:
@@ -103,9 +99,7 @@ def _vehicle_days(services: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def _visit_features(services: DataFrame, sales: DataFrame) -> DataFrame:
-    """The visit's number and the gap in days by their order of magnitude, and the age in years."""
     so_far = Window.partitionBy("vehicle").orderBy(F.unix_date("day"))
-    gap_days = F.datediff("day", F.max("day").over(so_far.rangeBetween(Window.unboundedPreceding, -1)))
     return (
         _vehicle_days(services, sales)
         .withColumn("age_days", F.datediff("day", F.min(F.when(F.col("sold"), F.col("day"))).over(so_far)))
@@ -113,9 +107,9 @@ def _visit_features(services: DataFrame, sales: DataFrame) -> DataFrame:
         .select(
             "Vin",
             F.col("day").alias("ServiceDate"),
-            F.floor(F.log2(F.dense_rank().over(so_far))).alias("visit"),
-            F.floor(F.log2(gap_days)).alias("gap"),
-            F.floor(F.col("age_days") / 365).alias("age"),
+            F.dense_rank().over(so_far).alias("visit_no"),
+            F.datediff("day", F.max("day").over(so_far.rangeBetween(Window.unboundedPreceding, -1))).alias("gap_days"),
+            "age_days",
         )
     )
 

@@ -50,8 +50,8 @@ def test_service_types_beat_the_commonest_type(spark):
 
 
 def test_the_rarest_of_many_service_types_can_be_suggested(spark):
-    services = [(f"{kind}-{visit}", date(2025, 1, 1), f"Type {kind}") for kind in range(120) for visit in range(13)]
-    services += [(f"0-{visit}", date(2025, 3, 1), "Rare") for visit in range(12)] + [("1-0", date(2025, 3, 1), None)]
+    services = [(f"{kind}-{visit}", date(2025, 1, 1), f"Type {kind}") for kind in range(120) for visit in range(31)]
+    services += [(f"0-{visit}", date(2025, 3, 1), "Rare") for visit in range(30)] + [("1-0", date(2025, 3, 1), None)]
     rows = literal_frame(spark, services, "Vin string, ServiceDate date, ServiceType string")
     no_sales = literal_frame(spark, [], "Vin string, InvoiceDate date")
     suggested = suggest_service_types(rows.withColumn("ServiceTicket", F.lit("T")), no_sales)
