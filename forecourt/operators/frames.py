@@ -43,7 +43,8 @@ def latest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame
 
 def no_rows(rows: DataFrame) -> DataFrame:
     """A frame with the same columns, which costs nothing to compute."""
-    return rows.sparkSession.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in rows.schema))
+    nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in rows.schema)
+    return rows.sparkSession.range(0).select(*nulls)
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -31,6 +31,8 @@ RUNTIME_DEFAULTS = {
     # Rows here are costly for their size, so even a small file or shuffle is worth spreading over the cores.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Rows that go to Python are whole files or texts, and a batch of them is held several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # The JVM never compiles a larger method, and a wide mapping would generate one and run several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
