@@ -57,6 +57,6 @@ def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A function that computes rows once into the shared checkpoint folder, where they stay until the block ends."""
     with ExitStack() as cleanup:
-        for name in apply_defaults(spark, _SCRATCH_DEFAULTS):
+        for name in apply_defaults(tune(spark), _SCRATCH_DEFAULTS):
             cleanup.callback(spark.conf.unset, name)
         yield lambda rows: cleanup.enter_context(staged(rows))

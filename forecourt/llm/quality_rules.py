@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import doc_id, text_bytes
 from forecourt.llm.text_measures import measure
+from forecourt.session import tune
 
 
 class Rule(NamedTuple):
@@ -131,6 +132,7 @@ def keep_accepted(docs: DataFrame, policy: Policy = PROSE, abusive_words: Sequen
 
 
 def _evaluate(docs: DataFrame, carried: Column, abusive_words: Sequence[str]) -> DataFrame:
+    tune(docs.sparkSession)
     measured = docs.select(carried, measure(text_bytes(), abusive_words).alias("measures"))
     bits = (F.shiftleft(F.expr(rule.fails).cast("bigint"), rule.bit) for rule in RULES.values())
     return measured.select("*", "measures.*").drop("measures").withColumn("failure_bits", reduce(operator.add, bits))
