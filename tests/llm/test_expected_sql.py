@@ -24,7 +24,8 @@ def folders(tmp_path_factory):
     doc_ids, texts = zip(*rows)
     pq.write_table(pa.table({"doc_id": doc_ids, "text": texts, "source": texts}), odd / "documents.parquet")
     # Made-up addresses.
-    urls = [None, "", "example.net/en/", "://net/", "http://a.NET", "x://Example.Net/en/?://", "h://Ä.org/fr/\n#/", "h://"]
+    urls = [None, "", "example.net/en/", "://net/", "http://a.NET", "h://"]
+    urls += ["x://Example.Net/en/?://", "h://Ä.org/fr/\n#/"]
     pq.write_table(pa.table({"page_id": [None, 1, 1, 2, 3, 4, 5, 6] * 2, "url": urls * 2}), odd / "pages.parquet")
     return {"odd": str(odd), "sample": data_dir("sf0.001")}
 

@@ -49,7 +49,8 @@ def test_caps_cascade_and_odd_sources_count(spark):
     documents = {"hot": 900, "B": 4, "a": 45, "é": 60, "\uff5e": 70, "\U0001f600": 30, "": 9, None: 80}
     rows = [(number, prose(number % 30, source), source) for source in documents for number in range(documents[source])]
     sizes = mixing.size_documents(corpus(spark, [*rows, (None, None, "wordless")], SCHEMA))
-    assert_meets_targets(mixing.with_copies(sizes, mixing.plan_mix(sizes, mixing.cycle_weights(sizes, [1, 2, 3]))).collect())
+    plan = mixing.plan_mix(sizes, mixing.cycle_weights(sizes, [1, 2, 3]))
+    assert_meets_targets(mixing.with_copies(sizes, plan).collect())
 
 
 def test_thresholds_equal_sorting_by_draw_and_nest(spark):

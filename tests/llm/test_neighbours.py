@@ -28,7 +28,7 @@ def test_the_query_reaches_its_recall_with_exact_scores(spark):
     found = nearest_embeddings(spark, data_dir("sf0.1")).collect()
     assert len(found) == len(truth)
     assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(truth)
-    assert [row.score for row in found] == pytest.approx([cosines[row.query_id, row.vec_id] for row in found], abs=1e-14)
+    assert all(row.score == pytest.approx(cosines[row.query_id, row.vec_id], abs=1e-14) for row in found)
 
 
 def test_clustered_vectors_get_selective_buckets(spark):
@@ -47,7 +47,8 @@ def test_earlier_probes_succeed_more_often():
     queries = chance.standard_normal((3000, 16))
     hashing = PStableHash(tables=2, projections=6, width=1.0, probes=40)
     probes = hashing.probe_sequence(queries)
-    hits = (probes == hashing.buckets(queries + 0.3 * chance.standard_normal(queries.shape))[..., None]).sum(axis=(0, 1))
+    neighbours = queries + 0.3 * chance.standard_normal(queries.shape)
+    hits = (probes == hashing.buckets(neighbours)[..., None]).sum(axis=(0, 1))
     assert len(set(probes[0].ravel())) == 80
     assert hits[0] > hits[1] > hits[2:5].mean() > hits[5:15].mean() > hits[15:].mean() > 0
 
@@ -61,7 +62,7 @@ def test_a_hot_bucket_is_tiled_and_ties_go_to_the_smaller_id(spark):
 
 
 def test_odd_vectors_take_no_part_and_a_lonely_query_sees_all_others(spark):
-    usable = [(0, [1.0, 0.0]), (1, [-1e300, 0.0]), (2, [0.0, 1e-300]), (2, [-1.0, 1.0]), (3, [1.0, 1.0]), (3, [1.0, 1.0])]
+    usable = [(0, [1.0, 0.0]), (1, [-1e300, 0.0]), (2, [0.0, 1e-300]), (2, [-1.0, 1.0]), *[(3, [1.0, 1.0])] * 2]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
     vectors = vectors_of(spark, [*usable, (None, [1.0, 0.0]), *enumerate(odd, 10)])
     found = nearest_neighbours(vectors.where("vec_id = 0 OR vec_id > 9"), vectors, 5, PStableHash(1, 20, 0.01, 1))
