@@ -73,6 +73,13 @@ def matrix(rows: pa.ListArray) -> np.ndarray:
     return rows.flatten().to_numpy().reshape(len(rows), -1)
 
 
+def places_in(known: pa.Array | pa.ChunkedArray, distinct: pa.Array) -> np.ndarray:
+    """Where each of a few distinct values stands among many known ones, or -1. Only the few go into a hash table."""
+    found, places = pc.index_in(known, distinct), np.full(len(distinct), -1)
+    places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+    return places
+
+
 def flat_bytes(texts: pa.BinaryArray) -> np.ndarray:
     """The bytes of all texts end to end, without a copy."""
     _, offsets, data = texts.buffers()

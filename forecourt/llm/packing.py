@@ -32,9 +32,10 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
     A document of at most ``capacity`` ids is one piece. A longer one is cut into full pieces, after a first one that
     takes the remainder. A null or empty text is its end id alone.
     """
+    encode = encoder.for_tasks(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, ids, sizes in encoder.encode(batches):
+        for rows, ids, sizes in encode(batches):
             counts = -(-sizes // capacity)
             owners, pieces = arrays.owners(counts), arrays.ranges(np.zeros_like(counts), counts)
             stops = sizes[owners] - (counts[owners] - 1 - pieces) * capacity

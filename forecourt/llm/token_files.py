@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import arrays
 from forecourt.llm.corpus import doc_id, task_count, text_bytes
-from forecourt.llm.tokens import Encoder, as_binary
+from forecourt.llm.tokens import Encoded, Encoder, as_binary
 from forecourt.sources.folders import Folder
 
 SEQUENCES_PER_BATCH = 256
@@ -50,10 +50,10 @@ class TokenFiles:
         A null or empty text is its end id alone. Null ids come last, and equal ids in the order of their texts' MD5.
         No documents give a manifest without shards.
         """
-        uri, id_type = self._uri(), encoder.narrowest_type()
+        uri, id_type, encode = self._uri(), encoder.narrowest_type(), encoder.for_tasks(self.spark)
 
         def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sequences = _sequences(encoder.encode(batches), sequence_length, id_type)
+            sequences = _sequences(encode(batches), sequence_length, id_type)
             yield from _write_stream(sequences, uri, TaskContext.get().partitionId())
 
         texts = docs.select(doc_id(), text_bytes())
@@ -124,7 +124,7 @@ class TokenShard:
             )
 
 
-def _sequences(encoded: Iterator[tuple], length: int, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
+def _sequences(encoded: Iterator[Encoded], length: int, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
     """Cut a task's ids into record batches that all, but for the last, have the same number of sequences."""
     step = length * SEQUENCES_PER_BATCH
     ids, starts, doc_ids = np.empty(0, id_type), np.empty(0, np.int64), pa.array([], pa.int64())

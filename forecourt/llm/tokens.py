@@ -1,13 +1,14 @@
 """Turning texts into token ids with a ready-made tokenizer."""
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from forecourt.llm import arrays
@@ -15,19 +16,27 @@ from forecourt.llm import arrays
 # In DataFrames, a run of ids is one binary value of such numbers.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 1_500_000
 _WORDS_AT_ONCE = 10_000
 # The last byte but one of each white space character outside ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 
 
+class Encoded(NamedTuple):
+    """Some rows, their ids end to end, and the number of ids of each."""
+
+    rows: pa.RecordBatch
+    ids: np.ndarray
+    sizes: np.ndarray
+
+
 @dataclass(frozen=True)
 class Encoder:
     """The JSON ``definition`` of a ``tokenizers`` tokenizer, and the id to put after each document.
 
     Set ``by_word`` if the tokenizer always starts afresh where white space follows other text, as those do that split
-    by a word pattern and add no prefix. A task then encodes each distinct word once, which gives the same ids several
-    times faster. With ``literal_specials``, the strings of special tokens in a text are ordinary text.
+    by a word pattern and add no prefix. Each distinct word is then encoded once, which gives the same ids several times
+    faster. With ``literal_specials``, the strings of special tokens in a text are ordinary text.
     """
 
     definition: str = field(repr=False)
@@ -51,15 +60,23 @@ class Encoder:
         """The smallest unsigned type, of 16 or 32 bits, that holds every id."""
         return np.dtype("<u2") if max(self.end_id, *self.tokenizer().get_vocab().values()) < 2**16 else ID_TYPE
 
-    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """Inside a task: some rows, the ids of their binary ``text`` end to end, and the number of ids of each."""
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        memory = _WordMemory(self.tokenizer())
-        for batch in arrays.slices(batches):
-            ids = memory.encode(batch["text"]) if self.by_word else _encode(memory.tokenizer, batch["text"])
-            sizes = arrays.lengths(ids)
-            yield batch, np.insert(ids.flatten().to_numpy(), np.cumsum(sizes), self.end_id), sizes + 1
+    def for_tasks(self, spark: SparkSession) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Encoded]]:
+        """A function with which tasks encode the binary ``text`` of their rows."""
+        # A Python worker holds on to a broadcast value between tasks, so each task builds on the words of the last.
+        kept_by_worker = spark.sparkContext.broadcast([])
+
+        def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
+            if not kept_by_worker.value:
+                # Spark already runs a task on every core.
+                os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+                kept_by_worker.value.append(_WordMemory(self.tokenizer()))
+            [memory] = kept_by_worker.value
+            for batch in arrays.slices(batches):
+                ids = memory.encode(batch["text"]) if self.by_word else _encode(memory.tokenizer, batch["text"])
+                sizes = arrays.lengths(ids)
+                yield Encoded(batch, np.insert(ids.flatten().to_numpy(), np.cumsum(sizes), self.end_id), sizes + 1)
+
+        return encode
 
 
 def as_binary(ids: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
@@ -69,7 +86,7 @@ def as_binary(ids: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
 
 
 class _WordMemory:
-    """The ids of the words that a task has met."""
+    """The ids of the words that a worker has met."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
@@ -81,7 +98,7 @@ class _WordMemory:
         self.words, self.ids = self.words[:_REMEMBERED_WORDS], self.ids[:_REMEMBERED_WORDS]
         words, words_per_text = _cut_before_spaces(texts)
         coded = words.dictionary_encode()
-        places = pc.index_in(coded.dictionary, self.words).fill_null(-1).to_numpy().copy()
+        places = arrays.places_in(self.words, coded.dictionary)
         new = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new))
         self.words = pa.concat_arrays([self.words, new])

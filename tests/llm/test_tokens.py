@@ -46,17 +46,18 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name, batches):
 
 
 def test_special_strings_can_be_taken_as_ordinary_text():
-    batch = pa.record_batch({"text": [b"<|endoftext|>"]})
-    [(_, special, _)] = Encoder.from_file(BYTE_BPE, 2).encode([batch])
-    [(_, literal, _)] = Encoder.from_file(BYTE_BPE, 2, literal_specials=True).encode([batch])
-    assert special.tolist() == [50256, 2] and 50256 not in literal
+    special, literal = (
+        Encoder.from_file(BYTE_BPE, 2, literal_specials=choice).tokenizer().encode("<|endoftext|>").ids
+        for choice in (False, True)
+    )
+    assert special == [50256] and 50256 not in literal
 
 
 def test_the_query_reads_back_what_the_tokenizer_gives(spark):
     rows = sorted(sample_rows())
     runs = [[*ids_of(WORD_BPE, text), 1] for _, text in rows]
     starts = accumulate(map(len, runs), initial=0)
-    expected = [(doc_id, start, len(ids), zlib.crc32(packed(ids))) for (doc_id, _), start, ids in zip(rows, starts, runs)]
+    expected = [(row[0], start, len(ids), zlib.crc32(packed(ids))) for row, start, ids in zip(rows, starts, runs)]
     assert_rows(token_file_digests(spark, data_dir("sf0.001")), expected)
 
 
