@@ -1,21 +1,21 @@
 """Finding and removing every long byte string that occurs more than once in a corpus, with a sparse suffix array.
 
 A *window* is a string of ``min_bytes``. Equal windows have their anchor at the same offset, so it is enough to sort
-the suffixes that start at anchors, each cut to what its windows need: ``forward`` runs from the anchor's token on, and
-``backward`` from the token back. A window repeats if two anchors agree far enough in both directions.
+the suffixes that start at anchors. Each travels as the ``excerpt`` that its windows cover, and is read both *forward*
+from the anchor's token and *backward* from it. A window repeats if two anchors agree far enough in both directions.
 
 1. Suffixes whose leading token is unique in the corpus can match nothing, and stay where they are.
 2. Sampled splitters deal the others into ranges. Ties are split too, so a passage in most documents overfills none.
 3. Each bucket sorts its suffixes by multikey quicksort and reads the repeats off the shared prefixes.
 4. A window can have a partner in another bucket only if it agrees with the bucket's first or last suffix. Suffixes
-   are trimmed to such windows and dealt again by ``backward``, which parts those that ``forward`` couldn't. The few
+   are trimmed to such windows and dealt again in backward order, which parts those that were tied before. The few
    that touch a boundary both ways meet in a last pass, by token.
 
 Hashes only rule suffixes out. Every match is made on the bytes themselves, so the result is exact.
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +29,14 @@ from forecourt.llm.key_filter import may_be_among
 from forecourt.llm.suffix_sort import SortedSuffixes
 from forecourt.operators.frames import having, union_all
 from forecourt.operators.joins import lookup_join
-from forecourt.session import materialize
+from forecourt.session import materialize, staged
 
 SUFFIXES_PER_BUCKET = 50_000
 
-_REMEMBERED_EXCERPTS = 100_000
-# A pass yields two kinds of rows: spans that it found repeated, and suffixes that the next pass must compare.
-_SPAN = {"start": pa.int64(), "stop": pa.int64()}
-_SUFFIX = {"anchor": pa.int64(), "forward": pa.binary(), "backward": pa.binary()}
-_FINDINGS = "start bigint, stop bigint, anchor bigint, forward binary, backward binary"
+_REMEMBERED_EXCERPTS = 50_000
+_FORWARD, _BACKWARD = "forward", "backward"
+# A pass yields stretches of texts: spans that it found repeated and, with an anchor, suffixes for the next pass.
+_STRETCH = "start bigint, stop bigint, anchor bigint, excerpt binary"
 
 
 def find_repeats(docs: DataFrame, min_bytes: int, suffixes_per_bucket: int = SUFFIXES_PER_BUCKET) -> DataFrame:
@@ -86,7 +85,7 @@ def _without_spans(text: Column, mend: Callable[[bytes], bytes]) -> Column:
             return b"".join(mend(data[start:stop]) for start, stop in zip(starts, stops))
 
         rows = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([gone and rest(data, gone) for data, gone in rows], pa.binary())
+        return pa.array([rest(data, gone) if gone else None for data, gone in rows], pa.binary())
 
     # Only texts that have spans go to Python, and only once, even if the result is filtered on.
     return F.coalesce(cut.asNondeterministic()(F.when(F.isnotnull("spans"), text), "spans"), text)
@@ -96,23 +95,17 @@ def _repeated_spans(texts: DataFrame, window: int, suffixes_per_bucket: int) ->
     """A stored table of the ``spans`` of each ``key`` that has any."""
     if window < 8:
         raise ValueError("min_bytes must be at least 8")
-    spark, token = texts.sparkSession, F.substring("forward", 1, token_bytes(window))
-    with scratch_tables(spark) as store:
-        passes = [store(_candidate_suffixes(texts, window, store))]
-        for direction in "forward", "backward", None:
-            suffixes = having(passes[-1], "anchor").select("key", *_SUFFIX)
-            buckets = task_count(spark, suffixes.count(), suffixes_per_bucket)
-            if direction:
-                dealt = suffixes.repartitionByRange(buckets, direction, F.xxhash64("key", "anchor"))
-            else:
-                dealt = suffixes.repartition(buckets, token)
-            passes.append(store(_compare_in_buckets(dealt, window, direction)))
-        return materialize(_merge_spans(having(union_all(passes), "start").select("key", *_SPAN)))
-
-
-def _candidate_suffixes(texts: DataFrame, window: int, store: Store) -> DataFrame:
-    """The suffixes at those anchors whose token leads another suffix too."""
-    key = texts.select("key").schema.toDDL()
+    with scratch_tables(texts.sparkSession) as store:
+        passes = [store(_candidate_suffixes(texts, _repeated_tokens(texts, window, store), window))]
+        for direction in _FORWARD, _BACKWARD, None:
+            suffixes = having(passes[-1], "anchor")
+            buckets = task_count(texts.sparkSession, suffixes.count(), suffixes_per_bucket)
+            passes.append(store(_compare_in_buckets(_deal(suffixes, buckets, window, direction), window, direction)))
+        return materialize(_merge_spans(union_all(passes).where(F.isnull("anchor")).select("key", "start", "stop")))
+
+
+def _repeated_tokens(texts: DataFrame, window: int, store: Store) -> DataFrame:
+    """Per ``key``, hashes of the ``tokens`` at those of its anchors whose token leads another suffix too."""
 
     def list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches):
@@ -123,56 +116,74 @@ def _candidate_suffixes(texts: DataFrame, window: int, store: Store) -> DataFram
                 columns = [batch["key"].take(counts["row"]), counts["token"], counts["count_all"]]
                 yield pa.record_batch(columns, ["key", "token", "count"])
 
+    with staged(texts.mapInArrow(list_tokens, _keyed(texts, "token bigint, count bigint"))) as tokens:
+        repeated = tokens.groupBy("token").agg(F.sum("count").alias("total")).where(F.col("total") > 1)
+        holders = lookup_join(tokens, repeated, ["token"], "inner")
+        return store(holders.groupBy("key").agg(F.collect_set("token").alias("tokens")))
+
+
+def _candidate_suffixes(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
     def list_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
         for batch in arrays.slices(batches):
-            yield from _cut_suffixes(batch, window, seen)
+            yield _stretches(batch["key"], _cut_suffixes(batch, window, seen))
             if len(seen) > _REMEMBERED_EXCERPTS:
                 seen.clear()
 
-    tokens = store(texts.mapInArrow(list_tokens, f"{key}, token bigint, count bigint"))
-    repeated = tokens.groupBy("token").agg(F.sum("count").alias("total")).where(F.col("total") > 1)
-    holders = lookup_join(tokens, repeated, ["token"], "inner")
-    wanted = store(holders.groupBy("key").agg(F.collect_set("token").alias("tokens")))
     candidates = lookup_join(texts.where(may_be_among(wanted)), wanted, ["key"], "inner")
-    return candidates.mapInArrow(list_suffixes, f"{key}, {_FINDINGS}")
+    return candidates.mapInArrow(list_suffixes, _keyed(texts, _STRETCH))
 
 
-def _cut_suffixes(batch: pa.RecordBatch, window: int, seen: Counter) -> Iterator[pa.RecordBatch]:
+def _cut_suffixes(batch: pa.RecordBatch, window: int, seen: Counter) -> list[Sequence]:
     """Two equal suffixes are enough to find each other and any third, so further ones become spans at once."""
-    anchors, texts, token = find_anchors(batch["text"], window), batch["text"].to_pylist(), token_bytes(window)
+    anchors, texts = find_anchors(batch["text"], window), batch["text"].to_pylist()
     is_wanted = np.isin(anchors.tokens, batch["tokens"].flatten().to_numpy())
     spans, suffixes = [], []
-    for row, place, start, stop in zip(*(values[is_wanted].tolist() for values in anchors[:4])):
-        text = texts[row]
-        excerpt = text[start:stop]
+    for row, place, start, stop in zip(*(memoryview(values[is_wanted]) for values in anchors[:4])):
+        excerpt = texts[row][start:stop]
         seen[excerpt] += 1
         if seen[excerpt] <= 2:
-            suffixes.append((row, place, text[place:stop], text[start : place + token][::-1]))
+            suffixes.append((row, start, stop, place, excerpt))
         elif spans and spans[-1][0] == row and spans[-1][2] >= start:
             spans[-1][2] = stop
         else:
-            spans.append([row, start, stop])
-    for kind, rows in (_SPAN, spans), (_SUFFIX, suffixes):
-        if rows:
-            yield _findings(batch["key"], kind, *zip(*rows))
+            spans.append([row, start, stop, None, None])
+    return spans + suffixes
+
+
+def _deal(suffixes: DataFrame, buckets: int, window: int, direction: str | None) -> DataFrame:
+    """Into ranges of the suffixes as read in a direction, or without one by token."""
+    lead, token = (F.col("anchor") - F.col("start")).cast("int"), token_bytes(window)
+    if direction is None:
+        return suffixes.repartition(buckets, F.substring("excerpt", lead + 1, token))
+    readings = {
+        _FORWARD: F.substring("excerpt", lead + 1, window),
+        # Spark reverses characters, not bytes. Latin-1 makes each byte a character and keeps their order.
+        _BACKWARD: F.reverse(F.decode(F.substring("excerpt", 1, lead + token), "ISO-8859-1")),
+    }
+    return suffixes.repartitionByRange(buckets, readings[direction], F.xxhash64("key", "anchor"))
 
 
 def _compare_in_buckets(suffixes: DataFrame, window: int, direction: str | None) -> DataFrame:
-    """Each bucket's repeated spans and, if it is a range of ``direction``, the suffixes at its boundaries."""
+    """Each bucket's repeated spans and, if it is a range in a ``direction``, the suffixes at its boundaries."""
     token = token_bytes(window)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in arrays.whole_partition(batches):
-            orders = {name: SortedSuffixes(bucket[name]) for name in ("forward", "backward")}
-            ahead, behind = _reach_of_repeats(orders["forward"], orders["backward"], window)
-            rows = np.flatnonzero(ahead)
-            anchors = bucket["anchor"].to_numpy()[rows]
-            yield _findings(bucket["key"], _SPAN, rows, anchors + token - behind[rows], anchors + ahead[rows])
-            if direction:
-                yield from _at_boundaries(bucket, direction, orders[direction].shared_with_ends(), window + token)
-
-    return suffixes.mapInArrow(compare, f"{suffixes.select('key').schema.toDDL()}, {_FINDINGS}")
+            starts, stops, anchors = (bucket[name].to_numpy() for name in ("start", "stop", "anchor"))
+            data = arrays.flat_bytes(bucket["excerpt"])
+            places = arrays.offsets_of(stops - starts)[:-1] + anchors - starts
+            forward = SortedSuffixes(data, places, stops - anchors)
+            backward = SortedSuffixes(data[::-1], len(data) - places - token, anchors + token - starts)
+            ahead, behind = _reach_of_repeats(forward, backward, window)
+            spans = np.stack([np.arange(len(bucket)), anchors + token - behind, anchors + ahead], axis=1)[ahead > 0]
+            yield _stretches(bucket["key"], [(*span, None, None) for span in spans.tolist()])
+            if direction == _FORWARD:
+                yield _trimmed(bucket, starts, anchors + forward.shared_with_ends(), window)
+            elif direction == _BACKWARD:
+                yield _trimmed(bucket, anchors + token - backward.shared_with_ends(), stops, window)
+
+    return suffixes.mapInArrow(compare, _keyed(suffixes, _STRETCH))
 
 
 def _reach_of_repeats(forward: SortedSuffixes, backward: SortedSuffixes, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -191,30 +202,31 @@ def _reach_of_repeats(forward: SortedSuffixes, backward: SortedSuffixes, window:
     return reach_ahead, reach_behind
 
 
-def _at_boundaries(bucket: pa.RecordBatch, direction: str, shared: np.ndarray, needed: int) -> Iterator[pa.RecordBatch]:
-    """The suffixes trimmed in ``direction`` to what they share with a boundary, if a window is left; each only once."""
-    opposite = "backward" if direction == "forward" else "forward"
-    rows = np.flatnonzero(shared + arrays.lengths(bucket[opposite]) >= needed)
-    distinct = {}
-    for row, suffix in zip(rows, bucket.select(list(_SUFFIX)).take(rows).to_pylist()):
-        suffix[direction] = suffix[direction][: shared[row]]
-        distinct[suffix["forward"], suffix["backward"]] = row, *suffix.values()
-    if distinct:
-        yield _findings(bucket["key"], _SUFFIX, *zip(*distinct.values()))
+def _trimmed(bucket: pa.RecordBatch, starts: np.ndarray, stops: np.ndarray, window: int) -> pa.RecordBatch:
+    """The suffixes that still hold a window between these bounds. Equal ones have found each other, so one will do."""
+    rows, distinct = np.flatnonzero(stops - starts >= window), {}
+    for row, suffix in zip(rows, bucket.select(["start", "anchor", "excerpt"]).take(rows).to_pylist()):
+        excerpt = suffix["excerpt"][starts[row] - suffix["start"] : stops[row] - suffix["start"]]
+        distinct[excerpt] = row, starts[row], stops[row], suffix["anchor"], excerpt
+    return _stretches(bucket["key"], list(distinct.values()))
+
+
+def _stretches(keys: pa.Array, stretches: list[Sequence]) -> pa.RecordBatch:
+    """Each stretch is given as the row of its key, followed by its other columns."""
+    kinds = [*[pa.int64()] * 4, pa.binary()]
+    rows, *columns = (pa.array([stretch[at] for stretch in stretches], kind) for at, kind in enumerate(kinds))
+    return pa.record_batch([keys.take(rows), *columns], ["key", "start", "stop", "anchor", "excerpt"])
 
 
-def _findings(keys: pa.Array, kind: dict, rows: tuple | np.ndarray, *values: tuple | np.ndarray) -> pa.RecordBatch:
-    """Rows of one kind, with null in the columns of the other."""
-    nulls = {name: pa.nulls(len(rows), of) for name, of in (_SPAN | _SUFFIX).items()}
-    given = {name: pa.array(column, of) for (name, of), column in zip(kind.items(), values)}
-    return pa.record_batch({"key": keys.take(pa.array(rows, pa.int64())), **nulls, **given})
+def _keyed(rows: DataFrame, columns: str) -> str:
+    return f"{rows.select('key').schema.toDDL()}, {columns}"
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
     """Join the spans of each key that overlap or touch."""
     in_order = Window.partitionBy("key").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("after_gap", F.col("start") > reached)
+    marked = spans.distinct().withColumn("after_gap", F.col("start") > reached)
     runs = marked.withColumn("run", F.count_if("after_gap").over(in_order)).groupBy("key", "run")
     merged = runs.agg(F.struct(F.min("start").alias("start"), F.max("stop").alias("stop")).alias("span"))
     return merged.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))

@@ -1,22 +1,22 @@
 """Sorting one bucket of suffixes by multikey quicksort (Bentley and Sedgewick, 1997)."""
 
 import numpy as np
-import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from forecourt.llm import arrays
 
 
 class SortedSuffixes:
-    """The order of some byte strings, and the prefixes that neighbours in it share.
+    """The order of some strings within ``data``, and the prefixes that neighbours in it share.
 
     Strings are compared as if filled up with zero bytes, so a shared prefix may run past the end of either.
     """
 
-    def __init__(self, suffixes: pa.BinaryArray):
-        self.lengths = arrays.lengths(suffixes)
-        width = 8 * (self.lengths.max() // 8 + 1)
-        filled = np.zeros((len(suffixes), width), np.uint8)
-        filled[np.arange(width) < self.lengths[:, None]] = arrays.flat_bytes(suffixes)
+    def __init__(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
+        self.lengths = lengths
+        width = 8 * (lengths.max() // 8 + 1)
+        filled = sliding_window_view(np.pad(data, (0, width)), width)[starts]
+        filled *= np.arange(width) < lengths[:, None]
         order = multikey_quicksort(filled.view(">u8"))
         self.ranks = np.argsort(order)
         filled = filled[order]

@@ -5,7 +5,6 @@ from collections import Counter
 from os.path import commonprefix
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -39,7 +38,8 @@ def assert_exact(spark, rows, window, suffixes_per_bucket):
 
 @given(st.lists(st.text("ab\xff", max_size=20).map(lambda text: b"a" * 7 + text.encode()), min_size=1, max_size=40))
 def test_multikey_quicksort_equals_sorting(strings):
-    order, expected = SortedSuffixes(pa.array(strings)), sorted(strings)
+    lengths, expected = np.array([len(string) for string in strings]), sorted(strings)
+    order = SortedSuffixes(np.frombuffer(b"".join(strings), np.uint8), np.cumsum(lengths) - lengths, lengths)
     assert [strings[place] for place in np.argsort(order.ranks)] == expected
     for shared, pair in zip(order.shared, zip(expected, expected[1:])):
         assert min(shared, len(pair[0])) == len(commonprefix(pair))
@@ -53,7 +53,7 @@ def test_the_query_equals_counting_every_window(spark):
     assert_rows(repeat_removal_digests(spark, data_dir("sf0.001")), expected)
 
 
-@pytest.mark.parametrize(("letters", "window"), [("ab", 17), ("\x00a", 16), ("abcde", 8)])
+@pytest.mark.parametrize(("letters", "window"), [("ab", 17), ("\x00a", 16), ("abcde", 8), ("aéÿ", 18)])
 def test_chance_repeats_are_found_across_bucket_boundaries(spark, letters, window):
     chance = random.Random(window)
     texts = ["".join(chance.choices(letters, k=chance.randrange(200))) for _ in range(60)]
@@ -72,7 +72,8 @@ def test_a_passage_in_most_documents_is_split_over_buckets_with_exact_edges(spar
 
 def test_odd_rows_periodic_texts_and_repeats_of_just_the_length(spark):
     exact, short = prose(30, "exact").replace("é", "e")[:40], prose(30, "short").replace("é", "e")[:39]
-    texts = ["x" * 40, "y" * 41, "ab" * 50_000, f"1{exact}2", f"3{exact}4", f"5{short}6", f"7{short}8", short[20:] + "9"]
+    texts = ["x" * 40, "y" * 41, "ab" * 50_000]
+    texts += [f"1{exact}2", f"3{exact}4", f"5{short}6", f"7{short}8", short[20:] + "9"]
     assert_exact(spark, [*enumerate(texts), *ODD_ROWS], 40, suffixes_per_bucket=10)
 
 
