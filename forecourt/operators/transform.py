@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
@@ -100,11 +100,16 @@ class PairTransform:
         return self.rows.where(self.fits).select(*values)
 
     def rejected(self) -> DataFrame:
-        """Each rejected row as JSON, with its first unfit column and the reason."""
+        return rejected_rows([self])
+
+    def fault(self) -> Column:
+        """A row's first unfit column and the reason; null if it has none."""
         faults = (
             F.when(
                 ~mapped.stored.fits,
                 F.struct(
+                    F.lit(self.source).alias("source_object"),
+                    F.lit(self.destination).alias("destination_object"),
                     F.lit(mapped.rule.destination_column).alias("destination_column"),
                     mapped.stored.reason.alias("reason"),
                     mapped.raw.cast("string").alias("raw_value"),
@@ -112,13 +117,19 @@ class PairTransform:
             )
             for mapped in self.columns
         )
-        described = self.rows.where(~self.fits).select(
-            F.lit(self.source).alias("source_object"),
-            F.lit(self.destination).alias("destination_object"),
-            F.coalesce(*faults).alias("fault"),
-            F.to_json(F.struct("*"), _WHOLE_ROW_JSON).alias("source_row"),
-        )
-        return described.select("source_object", "destination_object", "fault.*", "source_row")
+        return F.coalesce(*faults)
+
+
+def rejected_rows(pairs: Sequence[PairTransform]) -> DataFrame:
+    """Each row that a pair rejects, as JSON and with its fault. Pairs of one source share one pass over it."""
+
+    def of_source(own: list[PairTransform]) -> DataFrame:
+        faults = F.array_compact(F.array(*(pair.fault() for pair in own)))
+        unfit = own[0].rows.where(~all_of(pair.fits for pair in own))
+        return unfit.select(F.inline(faults), F.to_json(F.struct("*"), _WHOLE_ROW_JSON).alias("source_row"))
+
+    sources = dict.fromkeys(pair.source for pair in pairs)
+    return union_all(of_source([pair for pair in pairs if pair.source == source]) for source in sources)
 
 
 class TableTransform:
@@ -133,9 +144,6 @@ class TableTransform:
     def accepted(self) -> DataFrame:
         return union_all(pair.accepted() for pair in self.pairs).select(*map(column, self.types))
 
-    def rejected(self) -> DataFrame:
-        return union_all(pair.rejected() for pair in self.pairs)
-
 
 def destination_types(mapping: ColumnMapping) -> dict[str, StoredType]:
     """The columns of one destination. Its sources may differ in a text's length limit, but not in a type."""

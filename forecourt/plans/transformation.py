@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from forecourt.operators.frames import column, union_all
 from forecourt.operators.lenient_dates import with_lenient_dates
 from forecourt.operators.mapping import ColumnMapping
-from forecourt.operators.transform import PairTransform, RawReader, TableTransform, destination_types
-from forecourt.session import CONCURRENT_JOBS, run_together
+from forecourt.operators.transform import PairTransform, RawReader, TableTransform, destination_types, rejected_rows
+from forecourt.session import CONCURRENT_JOBS, materialize, once, run_together
 from forecourt.sources.warehouse import Table, TableError, Warehouse, is_full_refresh
 
 log = logging.getLogger(__name__)
@@ -68,14 +68,22 @@ def transform_all(
     if not is_full_refresh(load_type):
         for transform in transforms:
             tables[transform.destination].check_append(transform.accepted())
+
+    @once
+    def rejects() -> DataFrame:
+        """Found for all destinations in one pass over each source, while the accepted rows are being written."""
+        found = _all_rejects(transforms)
+        return materialize(found.hint("rebalance")) if len(transforms) > 1 else found
+
     if strict:
-        _refuse_rejects(transforms)
+        _refuse_any(rejects())
 
     def load(transform: TableTransform) -> LoadReport:
         name = transform.destination
+        is_own = F.col("destination_object") == name
         writes = {
-            "rows_loaded": partial(write, tables[name], transform.accepted()),
-            "rows_rejected": partial(write, rejected_rows_table(warehouse, name), transform.rejected()),
+            "rows_loaded": lambda: write(tables[name], transform.accepted()),
+            "rows_rejected": lambda: write(rejected_rows_table(warehouse, name), rejects().where(is_own)),
         }
         report = LoadReport(name, **run_together(warehouse.spark, writes))
         on_loaded(report)
@@ -114,7 +122,7 @@ def append_batch(warehouse: Warehouse, transform: PairTransform, batch: int) ->
 def validate_all(warehouse: Warehouse, mapping: ColumnMapping, read_raw: RawReader | None = None) -> DataFrame:
     """Store and return the rows that any pair would reject, each with its whole source row, and load nothing."""
     table = warehouse.quarantine("validation", "rejects")
-    table.replace(union_all(each.rejected() for each in table_transforms(read_raw or warehouse.read_raw, mapping)))
+    table.replace(_all_rejects(table_transforms(read_raw or warehouse.read_raw, mapping)))
     return table.read()
 
 
@@ -176,8 +184,12 @@ def _filled_counts(rows: DataFrame) -> DataFrame:
     return counts.unpivot([], None, "destination_column", "non_null_count")
 
 
-def _refuse_rejects(transforms: list[TableTransform]) -> None:
-    example = union_all(transform.rejected() for transform in transforms).first()
+def _all_rejects(transforms: list[TableTransform]) -> DataFrame:
+    return rejected_rows([pair for transform in transforms for pair in transform.pairs])
+
+
+def _refuse_any(rejects: DataFrame) -> None:
+    example = rejects.first()
     if example is not None:
         raise RejectedRowsError(
             f"{example.destination_object}.{example.destination_column}: {example.reason} in {example.source_row}"

@@ -1,11 +1,12 @@
 """The Spark session, its shared scratch space, and running independent jobs side by side."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -107,6 +108,17 @@ def _through_table(rows: DataFrame, folder: Folder) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def once(job: Callable[[], Result]) -> Callable[[], Result]:
+    """A job that runs when it is first called. Other threads that call it wait for that result."""
+    lock, cached = threading.Lock(), cache(job)
+
+    def result() -> Result:
+        with lock:
+            return cached()
+
+    return result
+
+
 def run_together(
     spark: SparkSession, jobs: Mapping[str, Callable[[], Result]], at_once: int = CONCURRENT_JOBS
 ) -> dict[str, Result]:

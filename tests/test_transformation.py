@@ -11,7 +11,7 @@ from forecourt.dataset import Dataset
 from forecourt.operators.frames import literal_frame
 from forecourt.operators.lenient_dates import with_lenient_dates
 from forecourt.operators.mapping import RULE_SCHEMA, ColumnMapping, ColumnRule, MappingError
-from forecourt.operators.transform import PairTransform
+from forecourt.operators.transform import PairTransform, rejected_rows
 from forecourt.plans import transformation
 from forecourt.plans.transformation import LoadReport, RejectedRowsError, transform_all, transform_pair
 from forecourt.quality.mapping_checks import dry_run, resolve_rules
@@ -132,6 +132,12 @@ def test_lenient_dates_are_guessed_before_the_rows_are_read(spark, warehouse):
     assert "Python" not in final_plan(PairTransform(read_raw("diary"), lenient).accepted())
 
 
+def test_the_rejects_of_all_pairs_take_one_scan_per_source(spark):
+    data = Dataset(spark, data_dir("sf0.001"))
+    pairs = [pair for each in transformation.table_transforms(data.raw, data.mapping()) for pair in each.pairs]
+    assert len(pairs) == 8 and final_plan(rejected_rows(pairs)).count("FileScan") == 4
+
+
 def test_a_transform_needs_no_shuffle_and_no_python(spark):
     plan = final_plan(Dataset(spark, data_dir("sf0.001")).sales)
     assert "Exchange" not in plan and "Python" not in plan
