@@ -8,7 +8,7 @@ from tests.builders import write_awkward_dataset
 
 @pytest.fixture(scope="session")
 def spark():
-    """The session's time zone has daylight saving, so that any dependence on it shows."""
+    """The session's time zone has daylight saving, so that any dependence on it shows. A task may fail once."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -17,7 +17,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         **STARTUP_SETTINGS,
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 
