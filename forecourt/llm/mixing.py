@@ -5,6 +5,7 @@ their ``draw``, lies below a threshold. Summing sizes by source and the draw's l
 threshold falls, and only that bucket is refined by further bits. Documents are never sorted.
 
 A document's draw is the same under every budget, so the mixes nest: a smaller one is contained in each larger one.
+Targets are worked out in one task, from a single row per source.
 """
 
 from collections.abc import Sequence

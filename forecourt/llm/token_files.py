@@ -58,8 +58,9 @@ class TokenFiles:
 
         texts = docs.select(doc_id(), text_bytes())
         size = texts.agg(F.zeroifnull(F.sum(F.length("text") + 1))).first()[0]
-        order = F.asc_nulls_last("doc_id"), "digest"
-        ordered = texts.withColumn("digest", F.md5("text"))
+        # Equal rows may stand in any order, and their origin lets a crowd of them spread over several shards.
+        order = F.asc_nulls_last("doc_id"), "digest", "origin"
+        ordered = texts.withColumns({"digest": F.md5("text"), "origin": F.spark_partition_id()})
         ordered = ordered.repartitionByRange(task_count(self.spark, size, text_bytes_per_shard), *order)
         schema = "shard bigint, file string, documents bigint, sequences bigint, tokens bigint"
         ordered.sortWithinPartitions(*order).mapInArrow(write_shard, schema).write.parquet(self._manifest_path())

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
@@ -96,6 +97,32 @@ def test_sequences_are_views_of_the_file_and_a_folder_is_written_once(spark, tmp
         files.write(docs, encoder)
 
 
+def test_a_task_that_dies_halfway_through_its_file_loses_and_doubles_nothing(spark, tmp_path):
+    class DiesOnce(Encoder):
+        def for_tasks(self, spark):
+            encode = Encoder.for_tasks(self, spark)
+
+            def dying(batches):
+                yield from encode(batches)
+                if TaskContext.get().attemptNumber() == 0:
+                    os._exit(1)
+
+            return dying
+
+    files = TokenFiles(spark, str(tmp_path))
+    files.write(corpus(spark, ODD_ROWS), DiesOnce.from_file(BYTE_BPE, 0), sequence_length=16)
+    assert len(list(tmp_path.glob("*.arrows"))) > files.manifest().count()
+    expected = [(doc_id, packed([*ids_of(BYTE_BPE, text), 0])) for doc_id, text in ODD_ROWS]
+    assert_rows(files.documents().drop("start"), expected)
+
+
+def test_a_crowd_of_equal_rows_is_spread_over_shards(spark, tmp_path):
+    files = TokenFiles(spark, str(tmp_path))
+    files.write(corpus(spark, [(1, "a")] * 300), Encoder.from_file(WORD_BPE, 1), text_bytes_per_shard=100)
+    assert max(shard.documents for shard in files.manifest().collect()) < 150
+    assert_rows(files.documents().select("start"), zip(range(0, 600, 2)))
+
+
 def test_no_documents(spark, tmp_path):
     files = TokenFiles(spark, str(tmp_path))
     files.write(corpus(spark, []), Encoder.from_file(WORD_BPE, 1))
