@@ -1,7 +1,7 @@
 """From a table of documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but the
-last return the columns they were given. The operators that they call state what becomes of nulls and repeated rows.
+last return the columns they were given. Texts are taken whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +20,23 @@ PASSAGE_BYTES = 200
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, repetitive or no prose."""
+    """Drop what is too short, repetitive or no prose; so null and empty texts go. Each row is judged on its own."""
     return keep_accepted(docs, PROSE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by sharing 80% of five-word shingles."""
+    """Keep one document of each group that is linked by sharing 80% of five-word shingles.
+
+    It is the one with the smallest id, a null id being the largest. Of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the passages that occur more than once, and bring ``n_chars`` up to date if there is such a column."""
+    """Remove the passages that occur more than once, and bring ``n_chars`` up to date if there is such a column.
+
+    A document of which nothing is left goes, as both of two equal rows do. Null and empty texts stay as they are.
+    """
     cut = remove_repeats(docs, PASSAGE_BYTES)
     if "n_chars" not in docs.columns:
         return cut
@@ -38,13 +44,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources have their weights, at about the same total size."""
+    """Leave out or repeat documents until the sources have their weights, at about the same total size.
+
+    Null is the last source, and a null text has no words. Repeated rows are taken equally often.
+    """
     sizes = mixing.size_documents(docs)
     return mixing.take_mix(docs, mixing.plan_mix(sizes, mixing.cycle_weights(sizes, SOURCE_WEIGHTS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document in pieces, each with its sequence and its offset there."""
+    """The token ids of every document in pieces, each with its sequence and its offset there.
+
+    A null or empty text is its end id alone, and each repeat of a row gets pieces of its own.
+    """
     pieces = packing.cut_pieces(docs, packing_encoder(), SEQUENCE_TOKENS)
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
