@@ -2,6 +2,7 @@
 
 A corpus is any DataFrame with an integer ``doc_id`` and a string ``text``. Either may be null or repeat, and every
 row counts as a document. Further columns may have any name: reports leave them out and filters hand them on.
+Texts are processed whole, however long they are, and a corpus without rows gives a result without rows.
 """
 
 import math
