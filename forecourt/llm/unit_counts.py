@@ -9,9 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +22,8 @@ Splitter = Callable[[pa.BinaryArray], pa.ListArray]
 BROADCAST_UNITS = 1_000_000
 _BROADCAST_UNIT_BYTES = 32
 _COUNTS_PER_TASK = 1_500_000
+# Every byte of text may become a unit of eight.
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ def count_units(docs: DataFrame, split: Splitter, unit_type: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = []
-        for batch in arrays.slices(batches):
+        for batch in arrays.slices(batches, _SLICE_BYTES):
             if sum(map(len, tallies)) > _COUNTS_PER_TASK:
                 yield from combined(tallies).to_batches()
                 tallies = []
@@ -89,7 +89,7 @@ def _settle_frequent(docs: DataFrame, models: Mapping[str, UnitModel], broadcast
         columns.append(f"{name} struct<units bigint, known bigint, log10_p double, rare array<{unit_type}>>")
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches):
+        for batch in arrays.slices(batches, _SLICE_BYTES):
             totals = {name: _look_up(split(batch["text"]), table.value) for name, (split, table) in lookups.items()}
             yield pa.record_batch({"doc_id": batch["doc_id"], **totals})
 
@@ -110,8 +110,9 @@ def _most_frequent(counts: DataFrame, at_most: int) -> DataFrame:
 
 def _look_up(units: pa.ListArray, frequent: pa.Table) -> pa.StructArray:
     sizes = arrays.lengths(units)
-    places = pc.index_in(units.flatten(), frequent["unit"]).fill_null(-1).to_numpy()
-    log10_p = np.append(frequent["log10_p"].to_numpy(), 0.0)[places]
-    rare = arrays.filter_lists(units, places < 0)
+    coded = units.flatten().dictionary_encode()
+    places, codes = arrays.places_in(frequent["unit"], coded.dictionary), coded.indices.to_numpy()
+    log10_p = frequent["log10_p"].take(pa.array(places, mask=places < 0)).fill_null(0).to_numpy()[codes]
+    rare = arrays.filter_lists(units, (places < 0)[codes])
     totals = [sizes, sizes - arrays.lengths(rare), arrays.row_sums(log10_p, sizes), rare]
     return pa.StructArray.from_arrays(totals, ["units", "known", "log10_p", "rare"])
