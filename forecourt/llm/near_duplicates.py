@@ -65,8 +65,9 @@ def _groups(docs: DataFrame, minhash: MinHash, documents_per_block: int) -> Data
         copies = store(link_by_marks(worded.select("node", "digest"), "node", ["digest"]).select("node", "parent"))
         members = store(_shared_buckets(worded.join(copies, "node", "left_anti"), store))
 
-        profiles = sketches.join(members, "node", "left_semi").select("key", "node", "signature", "bands")
-        profiles = store(texts.join(profiles, "key").dropDuplicates(["node"]).drop("key"))
+        colliding = store(sketches.join(members, "node", "left_semi").select("key", "node", "signature", "bands"))
+        profiles = texts.where(may_be_among(colliding)).join(colliding, "key")
+        profiles = store(profiles.dropDuplicates(["node"]).drop("key"))
         matcher = Matcher(profiles, minhash, store, documents_per_block)
         followers = members.where(F.col("node") != F.col("leader"))
         links = store(matcher.links(_against_leaders(followers)))
