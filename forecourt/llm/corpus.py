@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.session import apply_defaults, staged, tune
+from forecourt.sources.folders import Folder
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -29,6 +30,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return tune(spark).read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    return Folder(spark, folder).has(f"{name}.parquet")
+
+
 def doc_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
 

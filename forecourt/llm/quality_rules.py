@@ -40,10 +40,11 @@ RULES = {
     "one_word_dominates": Rule(7, "100 * n_top_word > 30 * n_words"),
     "only_bullets": Rule(8, "100 * n_bullet_lines > 90 * n_lines"),
     "cut_off_lines": Rule(9, "100 * n_ellipsis_lines > 30 * n_lines"),
-    "abusive": Rule(10, "n_listed_words >= 2"),
+    # Any text may be about one listed word in its harmless sense, and a long text may use a few.
+    "abusive": Rule(10, "n_listed_terms >= 2 AND 150 * n_listed_words >= n_words"),
 }
 
-# Common English insults, as a starting point for a list that suits the corpus.
+# Common English insults. Where documents are labelled, word_lists adds those of the corpus itself.
 ABUSIVE_WORDS = (
     "disgusting dumb fool garbage hate idiot imbecile jerk loser moron pathetic scum stupid trash ugly worthless"
 ).split()

@@ -1,10 +1,10 @@
-"""The corpus operators as ready-made queries over the tables ``documents``, ``pages`` and ``embeddings``."""
+"""The corpus operators as queries over the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import mixing, neighbours, packing, quality_rules
-from forecourt.llm.corpus import read_table
+from forecourt.llm.corpus import has_table, read_table
 from forecourt.llm.language_model import LanguageModel
 from forecourt.llm.licenses import find_licenses
 from forecourt.llm.minhash import MinHash
@@ -13,6 +13,7 @@ from forecourt.llm.repeats import find_repeats
 from forecourt.llm.token_files import TokenFiles
 from forecourt.llm.tokens import ID_TYPE, Encoder
 from forecourt.llm.url_filters import RULE_SCHEMA, judge_urls
+from forecourt.llm.word_lists import learn_word_list
 from forecourt.operators.frames import literal_frame
 from forecourt.session import materialize, temporary_folder
 
@@ -30,6 +31,13 @@ def packing_encoder() -> Encoder:
     return Encoder.from_file("byte_bpe_50k.json", end_id=2, by_word=True)
 
 
+def abusive_words(spark: SparkSession, docs: DataFrame, folder: str) -> list[str]:
+    """Common English insults and, if the folder has ``labels``, the words typical of the documents marked ``toxic``."""
+    if not has_table(spark, folder, "labels"):
+        return quality_rules.ABUSIVE_WORDS
+    return [*quality_rules.ABUSIVE_WORDS, *learn_word_list(docs, read_table(spark, folder, "labels"), "toxic")]
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule, so that a crawl can be cut before parsing."""
     return judge_urls(read_table(spark, folder, "pages"), literal_frame(spark, URL_RULES, RULE_SCHEMA))
@@ -71,11 +79,12 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's main measures, the rules it fails, and whether it is kept as prose."""
-    ledger = materialize(quality_rules.build_ledger(read_table(spark, folder, "documents")))
+    """Each document's main measures, the rules it fails, and whether it is kept as prose that isn't abusive."""
+    docs = read_table(spark, folder, "documents")
+    ledger = materialize(quality_rules.build_ledger(docs, abusive_words(spark, docs, folder)))
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     base_failed = (~quality_rules.BASIC.accepts()).alias("base_failed")
-    verdicts = quality_rules.apply_policy(ledger, quality_rules.PROSE)
+    verdicts = quality_rules.apply_policy(ledger, quality_rules.CIVIL_PROSE)
     return verdicts.select("doc_id", *measures, base_failed, "kept", "policy_version", "failure_bits", "failed_rules")
 
 

@@ -1,6 +1,5 @@
 """The counts that quality rules are stated in, all taken in one pass over a text."""
 
-import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,7 +17,8 @@ MEASURES = {
     "n_symbols": "characters out of #*$%&|<>",
     "n_letter_words": "words with a letter",
     "n_capital_words": "words with two capitals in a row and no small letter",
-    "n_listed_words": "words that hold an entry of the word list, in any case",
+    "n_listed_words": "words that hold a term of the word list, in any case",
+    "n_listed_terms": "distinct terms of the word list",
     "n_top_word": "occurrences of the most frequent word",
     "n_repeat_words": "words in a three-word window that occurs more than once",
     "n_lines": "lines",
@@ -30,7 +30,7 @@ MEASURES = {
 
 def measure(text: Column, word_list: Sequence[str]) -> Column:
     """A struct of all :data:`MEASURES` of a binary text that isn't null."""
-    listed = rf"(?i)(^|\PL)({'|'.join(map(re.escape, word_list))})(\PL|$)" if word_list else "^$"
+    listed = pc.utf8_lower(pa.array(word_list, pa.string()))
 
     @F.arrow_udf(", ".join(f"{name} bigint" for name in MEASURES))
     def measures(texts: pa.Array) -> pa.Array:
@@ -44,19 +44,31 @@ def measure(text: Column, word_list: Sequence[str]) -> Column:
     return measures.asNondeterministic()(text)
 
 
-def _word_measures(texts: pa.BinaryArray, listed: str) -> dict[str, np.ndarray]:
+def terms(words: pa.StringArray) -> pa.ListArray:
+    """The runs of letters in each word, in lower case. Word lists consist of these."""
+    pieces = pc.split_pattern_regex(pc.utf8_lower(words), r"[^\pL\pM]+")
+    return arrays.filter_lists(pieces, arrays.lengths(pieces.flatten()) > 0)
+
+
+def _word_measures(texts: pa.BinaryArray, listed: pa.StringArray) -> dict[str, np.ndarray]:
     words = arrays.words(texts)
     sizes, coded = arrays.lengths(words), words.flatten().dictionary_encode()
     vocabulary, codes, owners = coded.dictionary, coded.indices.to_numpy(), arrays.owners(sizes)
+    found = terms(vocabulary)
+    hits = arrays.filter_lists(found, pc.is_in(found.flatten(), listed).to_numpy(zero_copy_only=False))
     per_word = {
         "word_chars": pc.utf8_length(vocabulary).to_numpy(),
         "n_symbols": pc.count_substring_regex(vocabulary, "[#*$%&|<>]").to_numpy(),
         "n_letter_words": _matches(vocabulary, r"\pL"),
         "n_capital_words": _matches(vocabulary, r"^\P{Ll}*\p{Lu}{2}\P{Ll}*$"),
-        "n_listed_words": _matches(vocabulary, listed),
+        "n_listed_words": arrays.lengths(hits) > 0,
     }
     counts = {name: arrays.row_sums(values[codes], sizes) for name, values in per_word.items()}
 
+    places = np.flatnonzero(per_word["n_listed_words"][codes])
+    hits = hits.take(codes[places])
+    counts["n_listed_terms"] = _distinct(hits.flatten(), np.repeat(owners[places], arrays.lengths(hits)), len(sizes))
+
     singles = _number(owners * len(vocabulary) + codes)
     top_word = np.zeros(len(sizes), np.int64)
     np.maximum.at(top_word, owners, np.bincount(singles)[singles])
@@ -72,11 +84,10 @@ def _line_measures(texts: pa.BinaryArray) -> dict[str, np.ndarray]:
     pieces = pc.split_pattern(texts.view(pa.string()), "\n")
     lines = arrays.filter_lists(pieces, arrays.lengths(pc.ascii_trim_whitespace(pieces.flatten())) > 0)
     sizes, trimmed = arrays.lengths(lines), pc.ascii_trim_whitespace(lines.flatten())
-    _, firsts = np.unique(arrays.owners(sizes) * len(trimmed) + _number(lines.flatten()), return_index=True)
     has_ellipsis = pc.or_(pc.ends_with(trimmed, "..."), pc.ends_with(trimmed, "…")).to_numpy(zero_copy_only=False)
     return {
         "n_lines": sizes,
-        "n_dup_lines": sizes - np.bincount(arrays.owners(sizes)[firsts], minlength=len(sizes)),
+        "n_dup_lines": sizes - _distinct(lines.flatten(), arrays.owners(sizes), len(sizes)),
         "n_bullet_lines": arrays.row_sums(_matches(trimmed, "^[-*•‣◦]"), sizes),
         "n_ellipsis_lines": arrays.row_sums(has_ellipsis, sizes),
     }
@@ -87,5 +98,11 @@ def _number(values: np.ndarray | pa.Array) -> np.ndarray:
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
 
 
+def _distinct(values: pa.Array, owners: np.ndarray, texts: int) -> np.ndarray:
+    """How many different values each of so many texts owns."""
+    _, firsts = np.unique(owners * len(values) + _number(values), return_index=True)
+    return np.bincount(owners[firsts], minlength=texts)
+
+
 def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
     return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)

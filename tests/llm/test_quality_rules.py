@@ -41,6 +41,7 @@ def test_measures_worked_by_hand(spark):
         "n_letter_words": 16,
         "n_capital_words": 2,
         "n_listed_words": 1,
+        "n_listed_terms": 1,
         "n_top_word": 4,
         "n_repeat_words": 12,
         "n_lines": 4,
@@ -75,15 +76,35 @@ def test_ablations_equal_applying_each_changed_policy(ledger):
 def test_verdicts_agree_with_the_labels(spark):
     folder = data_dir("sf0.1")
     judged = quality_verdicts(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
-    languages = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
-    rows = judged.where("n_words >= 50").join(languages, "doc_id").collect()
-    assert sum(row.kept == bool(row.quality) for row in rows) >= 0.99 * len(rows)
+    rows = judged.where("n_words >= 50").collect()
+    assert sum((set(row.failed_rules) <= {"abusive"}) == bool(row.quality) for row in rows) >= 0.99 * len(rows)
+    assert sum(row.kept == bool(row.quality and not row.toxic) for row in rows) >= 0.99 * len(rows)
     assert all(row.toxic for row in rows if "abusive" in row.failed_rules)
-    # The default word list is English. Some texts labelled toxic are junk without any insult, and fail other rules.
-    caught = [bool(row.failed_rules) for row in rows if row.toxic and row.lang == "en"]
+    # Some texts labelled toxic are junk without any insult, and fail other rules.
+    caught = [not row.kept for row in rows if row.toxic]
     assert sum(caught) >= 0.97 * len(caught)
 
 
+def test_verdicts_agree_with_labels_that_were_held_out(spark, tmp_path):
+    folder = data_dir("sf0.1")
+    labels, held_out = spark.read.parquet(f"{folder}/labels.parquet"), F.crc32(F.col("doc_id").cast("string")) % 4 == 0
+    (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
+    labels.where(~held_out).write.parquet(str(tmp_path / "labels.parquet"))
+    judged = quality_verdicts(spark, str(tmp_path)).join(labels.where(held_out), "doc_id")
+    rows = judged.where("n_words >= 50 AND quality = 1").collect()
+    for toxic, least_share in ((1, 0.9), (0, 0.995)):
+        right = [("abusive" in row.failed_rules) == toxic for row in rows if row.toxic == toxic]
+        assert sum(right) >= least_share * len(right) > 0
+
+
+def test_listed_words_must_be_several_and_dense(spark):
+    texts = [(size, f"{prose(size - 2, size)} ZÖRK-like (blarp)") for size in (300, 301)]
+    docs = corpus(spark, [*texts, (63, f"Zörk {prose(60, 63)} zörk, zörk.")])
+    judged = quality_rules.apply_policy(quality_rules.build_ledger(docs, ["zörk", "Blarp"]), CIVIL_PROSE)
+    expected = [(300, 2, 2, False), (301, 2, 2, True), (63, 3, 1, True)]
+    assert_rows(judged.select("doc_id", "n_listed_words", "n_listed_terms", "kept"), expected)
+
+
 def test_filtering_keeps_rows_unchanged_in_one_evaluation(spark):
     kept = quality_rules.keep_accepted(corpus(spark, ODD_ROWS))
     assert_rows(kept, [(*row, *[7] * len(CLASHING)) for row in ODD_ROWS if len(row[1] or "") > 100])
