@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from forecourt.llm import mixing, packing
 from forecourt.llm.corpus import read_table, scratch_tables
 from forecourt.llm.near_duplicates import drop_near_duplicates
-from forecourt.llm.quality_rules import PROSE, keep_accepted
-from forecourt.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, packing_encoder
+from forecourt.llm.quality_rules import CIVIL_PROSE, keep_accepted
+from forecourt.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, abusive_words, packing_encoder
 from forecourt.llm.repeats import remove_repeats
 from forecourt.session import materialize
 
@@ -20,8 +20,11 @@ PASSAGE_BYTES = 200
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, repetitive or no prose; so null and empty texts go. Each row is judged on its own."""
-    return keep_accepted(docs, PROSE)
+    """Drop what is too short, repetitive, abusive or no prose; so null and empty texts go.
+
+    Each row is judged on its own. If the folder has ``labels``, they extend the list of abusive words.
+    """
+    return keep_accepted(docs, CIVIL_PROSE, abusive_words(spark, docs, sf_dir))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
