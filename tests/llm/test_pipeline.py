@@ -44,6 +44,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == rows_of(packed)
 
 
+def test_labels_teach_the_first_stage_to_drop_unlabelled_abuse(spark, tmp_path):
+    # "Zork" and "blarp" are insults made up for this test.
+    texts = [(number, prose(80, number) + (" Zork, blarp!" if number < 8 else "")) for number in range(20)]
+    docs = corpus(spark, [*texts, (20, prose(80, 20) + " stupid idiot")])
+
+    def kept():
+        return {row.doc_id for row in corpus_pipeline.filter_quality(spark, docs, str(tmp_path)).collect()}
+
+    assert kept() == set(range(20))
+    labels = [(number, int(number < 8)) for number in range(2, 15)]
+    corpus(spark, labels, "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert kept() == set(range(8, 20))
+
+
 def test_no_documents(spark, tmp_path):
     corpus(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
