@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import month_of
 from forecourt.functions.text import cleanse, strip
 from forecourt.operators.frames import column, literal_frame, union_all
+from forecourt.operators.frequent import frequent_candidates
 from forecourt.operators.quantiles import quantile, with_places
 
 COLUMN = ("table_name", "column_name", "column_type")
@@ -61,8 +62,7 @@ def heavy_keys(rows: DataFrame, keys: Mapping[str, Column], min_share: float = 0
     Only those are then counted, so the many rare values are never shuffled.
     """
     values = rows.select(*(key.cast("string").alias(name) for name, key in keys.items()))
-    proposed = values.freqItems(list(keys), min_share / 2).toDF(*keys).unpivot([], list(keys), "key_column", "values")
-    candidates = proposed.select("key_column", F.explode("values").alias("key_value"), F.lit(True).alias("proposed"))
+    candidates = frequent_candidates(values, min_share).withColumn("proposed", F.lit(True))
     counts = (
         values.unpivot([], list(keys), "key_column", "key_value")
         .join(F.broadcast(candidates), ["key_column", "key_value"], "left")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.components import link_by_marks, with_component
 from forecourt.operators.frames import literal_frame
+from forecourt.operators.frequent import frequent_candidates
 from forecourt.operators.joins import _sliced_keys, fan_out_join, lookup_join
 from forecourt.operators.quantiles import median_amount
 from forecourt.operators.spellings import respell, spelling_hashes
@@ -105,3 +106,17 @@ def test_intermediate_tables_live_in_the_shared_checkpoint_folder(spark):
         path = Path(urlparse(rows.inputFiles()[0]).path)
         assert path.is_relative_to(urlparse(checkpoint_root(spark)).path) and path.exists()
     assert not path.exists()
+
+
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_frequent_candidates_are_few_and_miss_no_frequent_value(spark, tasks):
+    number = F.col("id")
+    frequent = F.when(number % 20 == 0, "spread").when(number < 1_053, "early")
+    values = spark.range(0, 20_000, 1, tasks).select(
+        frequent.otherwise(number.cast("string")).alias("mixed"),
+        (number % 20).cast("string").alias("even"),
+        F.lit(None).cast("string").alias("blank"),
+    )
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        candidates = frequent_candidates(values, 0.05)
+    assert_rows(candidates, [("mixed", "spread"), ("mixed", "early"), *(("even", str(value)) for value in range(20))])
