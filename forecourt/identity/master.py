@@ -15,6 +15,7 @@ from forecourt.sources.warehouse import Table, Warehouse
 
 MASTER = "CustomerMaster"
 MASTER_IDS = "MasterIds"
+MASTER_SOURCES = ("Customers", "CustomerAddresses", "Sales", "AfterSales")
 STAND_IN_BIRTH = date(1900, 1, 1)
 
 _COUNTED_AS = {"CustomerAddresses": "address_rows", "Sales": "sale_rows", "AfterSales": "service_rows"}

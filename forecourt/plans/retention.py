@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import time_literal
+from forecourt.identity.master import MASTER_IDS, MASTER_SOURCES, build_master, master_table
 from forecourt.operators.frames import column, having, no_rows, union_all
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.mapping import STANDARD_MAPPING, ColumnMapping
+from forecourt.plans.landing import rejected_records_table
 from forecourt.plans.marts import refresh_after_sales_mart
 from forecourt.plans.transformation import rejected_rows_table
 from forecourt.schemas import AFTER_SALES_MART, SALES_MART
@@ -32,9 +34,9 @@ PERSONAL = ("customers_raw", "customer_addresses")
 def purge_expired(warehouse: Warehouse, before: datetime, mapping: ColumnMapping = STANDARD_MAPPING) -> int:
     """Purge the customer numbers whose last entry in any raw table lies ``before`` a time, and return how many.
 
-    This covers the raw tables, the mapping's clean tables that have a customer number, their quarantines and the
-    after-sales mart, each with the rows it held before its last replacement. The numbers are kept until the end, so a
-    purge that stopped is completed by running it again.
+    This covers the raw tables, the mapping's clean tables that have a customer number, the rows rejected on the way to
+    either, the after-sales mart and the master layer, each with the rows it held before its last replacement. The
+    numbers are kept until the end, so a purge that stopped is completed by running it again.
     """
     pending = Table(warehouse.progress("retention") / "pending")
     expired = _expired(warehouse, before)
@@ -44,6 +46,7 @@ def purge_expired(warehouse: Warehouse, before: datetime, mapping: ColumnMapping
         _rewrite(warehouse, _derived_purges(warehouse, mapping), numbers)
         refresh_after_sales_mart(warehouse)
         warehouse.after_sales_mart.empty_spare_slot()
+        _rebuild_master(warehouse)
         raw = {warehouse.raw(name): partial(_purge_rows, of, name in PERSONAL) for name, of in CUSTOMER_NUMBERS.items()}
         _rewrite(warehouse, raw, numbers)
         pending.replace(no_rows(expired))
@@ -88,9 +91,18 @@ def _derived_purges(warehouse: Warehouse, mapping: ColumnMapping) -> dict[Table,
     for name, number in _clean_numbers(mapping).items():
         is_personal = any(source in PERSONAL for source in mapping.only(destination=name).sources)
         purges[warehouse.clean(name)] = partial(_purge_rows, number, is_personal)
+    if (records := rejected_records_table(warehouse)).exists():
+        purges[records] = _purge_records
     return purges
 
 
+def _rebuild_master(warehouse: Warehouse) -> None:
+    """A purged number may have linked others, or given their record its id and name, so the layer is built anew."""
+    if master_table(warehouse, MASTER_IDS).exists():
+        for name in build_master(warehouse, {name: warehouse.clean(name).read() for name in MASTER_SOURCES}):
+            master_table(warehouse, name).empty_spare_slot()
+
+
 def _rewrite(warehouse: Warehouse, purges: dict[Table, Purge], numbers: DataFrame) -> None:
     def rewrite(table: Table) -> None:
         table.replace(purges[table](table.read(), numbers))
@@ -108,10 +120,27 @@ def _purge_rows(number: str, is_personal: bool, rows: DataFrame, numbers: DataFr
 
 def _purge_rejects(rejects: DataFrame, numbers: DataFrame) -> DataFrame:
     """A rejected row is kept as JSON. Quotes inside its texts are escaped, so only the real member is rewritten."""
-    names = F.create_map(*(F.lit(text) for pair in CUSTOMER_NUMBERS.items() for text in pair))
-    member = F.concat(F.lit('([{,]"'), F.try_element_at(names, F.col("source_object")), F.lit('":)(-?[0-9]+)'))
+    member = F.concat(F.lit('([{,]"'), _number_column_of("source_object"), F.lit('":)(-?[0-9]+)'))
     number = F.get(F.regexp_extract_all("source_row", member, 2), 0).cast("bigint")
     marked = lookup_join(rejects.withColumn("_number", number), numbers, ["_number"])
     unlinked = F.when(F.col("_expired"), F.regexp_replace("source_row", member, F.lit("$1null")))
     kept = marked.where(F.isnull("_expired") | ~F.col("source_object").isin(*PERSONAL))
     return kept.withColumn("source_row", F.coalesce(unlinked, "source_row")).drop("_number", "_expired")
+
+
+def _purge_records(records: DataFrame, numbers: DataFrame) -> DataFrame:
+    """A record that couldn't be landed is kept as its text ``fields``, under its file's own ``header``."""
+    name, stays = _number_column_of("table_name"), F.isnull("_expired")
+    place = F.array_position("header", name).cast("int") - 1
+    number = F.get("fields", place).try_cast("decimal(20,0)").try_cast("bigint")
+    marked = lookup_join(records.withColumn("_number", number), numbers, ["_number"])
+    unlinked = {
+        "fields": F.transform("fields", lambda value, at: F.when(stays | (at != place), value)),
+        "raw_value": F.when(stays | ~F.equal_null("column_name", name), F.col("raw_value")),
+    }
+    return marked.where(stays | ~F.col("table_name").isin(*PERSONAL)).withColumns(unlinked).drop("_number", "_expired")
+
+
+def _number_column_of(table_name: str) -> Column:
+    names = F.create_map(*(F.lit(text) for pair in CUSTOMER_NUMBERS.items() for text in pair))
+    return F.try_element_at(names, F.col(table_name))

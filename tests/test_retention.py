@@ -6,8 +6,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from forecourt.identity.master import MASTER_SOURCES, build_master, master_table
+from forecourt.operators.frames import literal_frame
+from forecourt.operators.landing import REJECTED_SCHEMA
 from forecourt.operators.mapping import STANDARD_MAPPING
 from forecourt.plans import marts, retention
+from forecourt.plans.landing import rejected_records_table
 from forecourt.plans.queries import purge_expired_customers
 from forecourt.plans.transformation import rejected_rows_table, transform_all
 from forecourt.sources.warehouse import Table
@@ -29,6 +33,13 @@ RAW = {
     "sales_raw": [("V1", GONE, "Zeta", None, "5", OLD), ("V2", UNKNOWN, NOTE, None, "5", OLD)],
     "after_sales_raw": [("T1", "V1", GONE, None, None, "Tyres", OLD), ("T2", "V1", ACTIVE, None, None, "Oil", CUT_OFF)],
 }
+UNLANDED = [
+    ("customers_raw", "a", 1, "bad_time", "created_at", "?", ["name", "id"], ["Expired", f" {GONE}.0"]),
+    ("customer_addresses", "b", 2, "extra_field", None, None, ["id", "customer_id"], ["9", str(ACTIVE), "Low St"]),
+    ("customer_addresses", "c", 3, "extra_field", None, None, ["city"], ["Solo", "Side St"]),
+    ("sales_raw", "a", 4, "too_long", "vin", "V9", ["customer_id", "vin"], [str(GONE), "V9"]),
+    ("sales_raw", "a", 5, "bad_integer", "customer_id", f"{GONE}.", ["customer_id", "vin"], [f"{GONE}.", "V8"]),
+]
 
 
 @pytest.fixture
@@ -61,6 +72,8 @@ def test_no_file_keeps_a_trace_even_if_the_purge_stopped_halfway(spark, warehous
         warehouse.raw(name).replace(spark.read.parquet(str(folder / f"{name}.parquet")))
     transform_all(warehouse, STANDARD_MAPPING)
     marts.refresh_marts(warehouse)
+    build_master(warehouse, {name: warehouse.clean(name).read() for name in MASTER_SOURCES})
+    rejected_records_table(warehouse).replace(literal_frame(spark, UNLANDED, REJECTED_SCHEMA))
     empty_spare_slot = Table.empty_spare_slot
 
     def stop_at_the_raw_layer(table):
@@ -78,3 +91,10 @@ def test_no_file_keeps_a_trace_even_if_the_purge_stopped_halfway(spark, warehous
     assert "Ana" in everything and "Expired" not in everything and "777000" not in everything
     [rejected] = rejected_rows_table(warehouse, "Sales").read().collect()
     assert '"customer_id":null' in rejected.source_row and rejected.source_row.count(":2, pasted") == 3
+    assert_rows(master_table(warehouse).read().select("master_id", "name"), [(ACTIVE, "Ana"), (UNDATED, "Budi")])
+    assert {row.row_no: (row.raw_value, row.fields) for row in rejected_records_table(warehouse).read().collect()} == {
+        2: (None, ["9", "2", "Low St"]),
+        3: (None, ["Solo", "Side St"]),
+        4: ("V9", [None, "V9"]),
+        5: (None, [None, "V8"]),
+    }
