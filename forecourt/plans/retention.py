@@ -14,7 +14,7 @@ from forecourt.operators.joins import lookup_join
 from forecourt.operators.mapping import STANDARD_MAPPING, ColumnMapping
 from forecourt.plans.landing import rejected_records_table
 from forecourt.plans.marts import refresh_after_sales_mart
-from forecourt.plans.transformation import rejected_rows_table
+from forecourt.plans.transformation import rejected_rows_table, validation_rejects_table
 from forecourt.schemas import AFTER_SALES_MART, SALES_MART
 from forecourt.session import run_together
 from forecourt.sources.warehouse import Table, Warehouse
@@ -91,9 +91,8 @@ def _derived_purges(warehouse: Warehouse, mapping: ColumnMapping) -> dict[Table,
     for name, number in _clean_numbers(mapping).items():
         is_personal = any(source in PERSONAL for source in mapping.only(destination=name).sources)
         purges[warehouse.clean(name)] = partial(_purge_rows, number, is_personal)
-    if (records := rejected_records_table(warehouse)).exists():
-        purges[records] = _purge_records
-    return purges
+    optional = {rejected_records_table(warehouse): _purge_records, validation_rejects_table(warehouse): _purge_rejects}
+    return purges | {table: purge for table, purge in optional.items() if table.exists()}
 
 
 def _rebuild_master(warehouse: Warehouse) -> None:

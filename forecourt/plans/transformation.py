@@ -33,6 +33,10 @@ def rejected_rows_table(warehouse: Warehouse, destination: str) -> Table:
     return warehouse.quarantine("transform", destination)
 
 
+def validation_rejects_table(warehouse: Warehouse) -> Table:
+    return warehouse.quarantine("validation", "rejects")
+
+
 def table_transforms(read_raw: RawReader, mapping: ColumnMapping) -> list[TableTransform]:
     """One transform per destination. A rule that needs an absent source column raises here, before any write."""
     raw = {source: read_raw(source) for source in mapping.sources}
@@ -121,7 +125,7 @@ def append_batch(warehouse: Warehouse, transform: PairTransform, batch: int) ->
 
 def validate_all(warehouse: Warehouse, mapping: ColumnMapping, read_raw: RawReader | None = None) -> DataFrame:
     """Store and return the rows that any pair would reject, each with its whole source row, and load nothing."""
-    table = warehouse.quarantine("validation", "rejects")
+    table = validation_rejects_table(warehouse)
     table.replace(_all_rejects(table_transforms(read_raw or warehouse.read_raw, mapping)))
     return table.read()
 

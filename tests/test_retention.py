@@ -13,7 +13,7 @@ from forecourt.operators.mapping import STANDARD_MAPPING
 from forecourt.plans import marts, retention
 from forecourt.plans.landing import rejected_records_table
 from forecourt.plans.queries import purge_expired_customers
-from forecourt.plans.transformation import rejected_rows_table, transform_all
+from forecourt.plans.transformation import rejected_rows_table, transform_all, validate_all
 from forecourt.sources.warehouse import Table
 from tests.builders import write_raw
 from tests.support import assert_rows
@@ -71,6 +71,7 @@ def test_no_file_keeps_a_trace_even_if_the_purge_stopped_halfway(spark, warehous
     for name in RAW:
         warehouse.raw(name).replace(spark.read.parquet(str(folder / f"{name}.parquet")))
     transform_all(warehouse, STANDARD_MAPPING)
+    assert validate_all(warehouse, STANDARD_MAPPING).count() == 2
     marts.refresh_marts(warehouse)
     build_master(warehouse, {name: warehouse.clean(name).read() for name in MASTER_SOURCES})
     rejected_records_table(warehouse).replace(literal_frame(spark, UNLANDED, REJECTED_SCHEMA))
