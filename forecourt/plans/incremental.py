@@ -20,6 +20,7 @@ from forecourt.sources.warehouse import Table, Warehouse
 log = logging.getLogger(__name__)
 
 LOAD_NO = "load_no"
+LOADED_AHEAD, REJECTED_AHEAD = "loaded ahead", "rejected ahead"
 
 
 def load_new_rows(
@@ -37,7 +38,7 @@ def load_new_rows(
     [destination] = pair.destinations
     clean, quarantine = warehouse.clean(destination), rejected_rows_table(warehouse, destination)
     clean.create_for(PairTransform(raw, pair).accepted())
-    progress = (warehouse.progress("incremental") / destination).part("version", clean.version())
+    progress = _progress(warehouse, destination).part("version", clean.version())
     loads = progress / "loads"
     load_no = len(loads.names()) + 1
     mark = datetime.fromisoformat(loads.read_note(str(load_no - 1))) if load_no > 1 else datetime.min
@@ -51,8 +52,8 @@ def load_new_rows(
     seen = PairTransform(unsettled if before is None else unsettled.where(entered_before(before)), pair)
     add = partial(_add_unstored, load_no=load_no, is_settled=before is not None)
     writes = {
-        "rows_loaded": partial(add, clean, seen.accepted(), progress / "loaded ahead"),
-        "rows_rejected": partial(add, quarantine, seen.rejected(), progress / "rejected ahead"),
+        "rows_loaded": partial(add, clean, seen.accepted(), progress / LOADED_AHEAD),
+        "rows_rejected": partial(add, quarantine, seen.rejected(), progress / REJECTED_AHEAD),
     }
     report = LoadReport(destination, **run_together(warehouse.spark, writes))
     loads.write_note(str(load_no), (before or mark).isoformat())
@@ -60,6 +61,18 @@ def load_new_rows(
     return report
 
 
+def remembered_rows(warehouse: Warehouse, destination: str, kind: str) -> list[Table]:
+    """The stored copies of rows :data:`LOADED_AHEAD` or :data:`REJECTED_AHEAD`, for any version of a destination."""
+    progress = _progress(warehouse, destination)
+    memories = (progress.part("version", version) / kind for version in progress.part_values("version"))
+    tables = (Table(memory.part("turn", turn)) for memory in memories for turn in memory.part_values("turn"))
+    return [table for table in tables if table.exists()]
+
+
+def _progress(warehouse: Warehouse, destination: str) -> Folder:
+    return warehouse.progress("incremental") / destination
+
+
 def _add_unstored(table: Table, seen: DataFrame, memory: Folder, load_no: int, is_settled: bool) -> int:
     """Append what a load has ``seen`` beyond the rows stored ahead of the mark, and note which are ahead now."""
 

@@ -12,12 +12,14 @@ from forecourt.identity.master import MASTER_IDS, MASTER_SOURCES, build_master,
 from forecourt.operators.frames import column, having, no_rows, union_all
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.mapping import STANDARD_MAPPING, ColumnMapping
+from forecourt.plans.incremental import LOADED_AHEAD, REJECTED_AHEAD, current_customers_table, remembered_rows
 from forecourt.plans.landing import rejected_records_table
 from forecourt.plans.marts import refresh_after_sales_mart
 from forecourt.plans.transformation import rejected_rows_table, validation_rejects_table
 from forecourt.schemas import AFTER_SALES_MART, SALES_MART
 from forecourt.session import run_together
 from forecourt.sources.warehouse import Table, Warehouse
+from forecourt.streaming.loads import current_addresses_table, rejected_arrivals_table
 
 Purge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -35,15 +37,16 @@ def purge_expired(warehouse: Warehouse, before: datetime, mapping: ColumnMapping
     """Purge the customer numbers whose last entry in any raw table lies ``before`` a time, and return how many.
 
     This covers the raw tables, the mapping's clean tables that have a customer number, the rows rejected on the way to
-    either, the after-sales mart and the master layer, each with the rows it held before its last replacement. The
-    numbers are kept until the end, so a purge that stopped is completed by running it again.
+    either, the after-sales mart and the master layer, each with the rows it held before its last replacement. It also
+    covers what incremental loads remember, and every version of the current customers and addresses. The numbers are
+    kept until the end, so a purge that stopped is completed by running it again.
     """
     pending = Table(warehouse.progress("retention") / "pending")
     expired = _expired(warehouse, before)
     count = pending.replace(expired.union(pending.read()).distinct() if pending.exists() else expired)
     if count:
         numbers = pending.read().withColumn("_expired", F.lit(True))
-        _rewrite(warehouse, _derived_purges(warehouse, mapping), numbers)
+        _rewrite(warehouse, _clean_purges(warehouse, mapping) | _quarantine_purges(warehouse, mapping), numbers)
         refresh_after_sales_mart(warehouse)
         warehouse.after_sales_mart.empty_spare_slot()
         _rebuild_master(warehouse)
@@ -86,13 +89,25 @@ def _expired(warehouse: Warehouse, before: datetime) -> DataFrame:
     return last_entries.where(F.col("last") < time_literal(before)).select("_number")
 
 
-def _derived_purges(warehouse: Warehouse, mapping: ColumnMapping) -> dict[Table, Purge]:
-    purges = {rejected_rows_table(warehouse, name): _purge_rejects for name in mapping.destinations}
+def _clean_purges(warehouse: Warehouse, mapping: ColumnMapping) -> dict[Table, Purge]:
+    purges = {}
     for name, number in _clean_numbers(mapping).items():
         is_personal = any(source in PERSONAL for source in mapping.only(destination=name).sources)
-        purges[warehouse.clean(name)] = partial(_purge_rows, number, is_personal)
-    optional = {rejected_records_table(warehouse): _purge_records, validation_rejects_table(warehouse): _purge_rejects}
-    return purges | {table: purge for table, purge in optional.items() if table.exists()}
+        tables = [warehouse.clean(name), *remembered_rows(warehouse, name, LOADED_AHEAD)]
+        purges |= dict.fromkeys(tables, partial(_purge_rows, number, is_personal))
+    for current in current_customers_table(warehouse), current_addresses_table(warehouse):
+        [number] = current.key
+        purges |= dict.fromkeys(current.parts(), partial(_purge_rows, number, True))
+    return purges
+
+
+def _quarantine_purges(warehouse: Warehouse, mapping: ColumnMapping) -> dict[Table, Purge]:
+    rejects, records = [validation_rejects_table(warehouse)], [rejected_records_table(warehouse)]
+    for name in mapping.destinations:
+        rejects += [rejected_rows_table(warehouse, name), *remembered_rows(warehouse, name, REJECTED_AHEAD)]
+    records += [rejected_arrivals_table(warehouse, name) for name in CUSTOMER_NUMBERS]
+    purges = dict.fromkeys(rejects, _purge_rejects) | dict.fromkeys(records, _purge_records)
+    return {table: purge for table, purge in purges.items() if table.exists()}
 
 
 def _rebuild_master(warehouse: Warehouse) -> None:

@@ -70,6 +70,10 @@ class KeyedTable:
             rows = rows.groupBy(*self.key).agg(F.max_by(F.struct("*"), "version").alias("newest")).select("newest.*")
         return rows.where(~F.col(DELETED)).drop(DELETED, *([] if with_version else ["version"]))
 
+    def parts(self) -> list[Table]:
+        """Every stored version and snapshot, also those that are no longer read."""
+        return [self._part(kind, version) for kind in ("changes", "snapshots") for version in self._newest_first(kind)]
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """One file for a small partition, and several for a large one."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows

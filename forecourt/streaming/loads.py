@@ -35,7 +35,7 @@ def land_folder(warehouse: Warehouse, source: Source) -> Stream:
 
     def store(fragments: DataFrame, number: int) -> None:
         records = meant_for(fragment_records(fragments, source.separator), source.table)
-        skipped, accounts = skipped_files(warehouse.spark, source.folder), _arrivals(warehouse, source.table, "files")
+        skipped, accounts = skipped_files(warehouse.spark, source.folder), _accounts_table(warehouse, source.table)
         if accounts.exists():
             skipped = skipped.join(accounts.read("batch").where(F.col("batch") < number), "file_name", "left_anti")
         _land_batch(warehouse, source.table, union_all([records, skipped_records(skipped, source)]), number)
@@ -48,15 +48,19 @@ def _land_batch(warehouse: Warehouse, table: RawTable, records: DataFrame, numbe
     with staged(check_records(records, [table])) as checked:
         parts = {
             "rows": (warehouse.raw(table.name), landed_rows(checked, table)),
-            "records": (_arrivals(warehouse, table, "records"), rejected_rows(checked)),
-            "files": (_arrivals(warehouse, table, "files"), file_accounts(checked)),
+            "records": (rejected_arrivals_table(warehouse, table.name), rejected_rows(checked)),
+            "files": (_accounts_table(warehouse, table), file_accounts(checked)),
         }
         writes = {name: partial(target.append_batch, rows, number) for name, (target, rows) in parts.items()}
         run_together(warehouse.spark, writes)
 
 
-def _arrivals(warehouse: Warehouse, table: RawTable, kind: str) -> Table:
-    return warehouse.quarantine("arrivals", f"{table.name}_{kind}")
+def rejected_arrivals_table(warehouse: Warehouse, table_name: str) -> Table:
+    return warehouse.quarantine("arrivals", f"{table_name}_records")
+
+
+def _accounts_table(warehouse: Warehouse, table: RawTable) -> Table:
+    return warehouse.quarantine("arrivals", f"{table.name}_files")
 
 
 def transform_rows(warehouse: Warehouse, pair: ColumnMapping, raw: DataFrame) -> Stream:

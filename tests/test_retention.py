@@ -11,10 +11,12 @@ from forecourt.operators.frames import literal_frame
 from forecourt.operators.landing import REJECTED_SCHEMA
 from forecourt.operators.mapping import STANDARD_MAPPING
 from forecourt.plans import marts, retention
+from forecourt.plans.incremental import current_customers_table, load_new_rows, merge_customers
 from forecourt.plans.landing import rejected_records_table
 from forecourt.plans.queries import purge_expired_customers
 from forecourt.plans.transformation import rejected_rows_table, transform_all, validate_all
 from forecourt.sources.warehouse import Table
+from forecourt.streaming.loads import current_addresses_table, rejected_arrivals_table
 from tests.builders import write_raw
 from tests.support import assert_rows
 
@@ -49,6 +51,17 @@ def folder(tmp_path):
     return tmp_path
 
 
+def store_raw_and_clean(warehouse, folder):
+    for name in RAW:
+        warehouse.raw(name).replace(warehouse.spark.read.parquet(str(folder / f"{name}.parquet")))
+    transform_all(warehouse, STANDARD_MAPPING)
+
+
+def assert_no_trace(warehouse):
+    everything = str([pq.ParquetFile(file).read().to_pylist() for file in Path(warehouse.root.path).rglob("*.parquet")])
+    assert "Ana" in everything and "Expired" not in everything and "777000" not in everything
+
+
 def test_the_figures_of_each_table(spark, folder):
     assert_rows(
         purge_expired_customers(spark, str(folder)),
@@ -68,9 +81,7 @@ def test_the_figures_of_each_table(spark, folder):
 
 
 def test_no_file_keeps_a_trace_even_if_the_purge_stopped_halfway(spark, warehouse, folder, monkeypatch):
-    for name in RAW:
-        warehouse.raw(name).replace(spark.read.parquet(str(folder / f"{name}.parquet")))
-    transform_all(warehouse, STANDARD_MAPPING)
+    store_raw_and_clean(warehouse, folder)
     assert validate_all(warehouse, STANDARD_MAPPING).count() == 2
     marts.refresh_marts(warehouse)
     build_master(warehouse, {name: warehouse.clean(name).read() for name in MASTER_SOURCES})
@@ -88,8 +99,7 @@ def test_no_file_keeps_a_trace_even_if_the_purge_stopped_halfway(spark, warehous
     monkeypatch.undo()
     assert [retention.purge_expired(warehouse, CUT_OFF) for _ in range(2)] == [2, 0]
 
-    everything = str([pq.ParquetFile(file).read().to_pylist() for file in Path(warehouse.root.path).rglob("*.parquet")])
-    assert "Ana" in everything and "Expired" not in everything and "777000" not in everything
+    assert_no_trace(warehouse)
     [rejected] = rejected_rows_table(warehouse, "Sales").read().collect()
     assert '"customer_id":null' in rejected.source_row and rejected.source_row.count(":2, pasted") == 3
     assert_rows(master_table(warehouse).read().select("master_id", "name"), [(ACTIVE, "Ana"), (UNDATED, "Budi")])
@@ -99,3 +109,21 @@ def test_no_file_keeps_a_trace_even_if_the_purge_stopped_halfway(spark, warehous
         4: ("V9", [None, "V9"]),
         5: (None, [None, "V8"]),
     }
+
+
+def test_old_versions_and_remembered_rows_keep_no_trace_and_loads_go_on(spark, warehouse, folder):
+    store_raw_and_clean(warehouse, folder)
+    pair, addresses = STANDARD_MAPPING.only(destination="Customers"), current_addresses_table(warehouse)
+    load_new_rows(warehouse, warehouse.read_raw("customers_raw"), pair)
+    merge_customers(warehouse, warehouse.clean("Customers").read())
+    for version in 0, addresses.compact_every:
+        addresses.upsert(warehouse.clean("CustomerAddresses").read(), version)
+    rejected_arrivals_table(warehouse, "sales_raw").append_batch(literal_frame(spark, UNLANDED, REJECTED_SCHEMA), 0)
+
+    assert retention.purge_expired(warehouse, CUT_OFF) == 2
+
+    assert_no_trace(warehouse)
+    assert_rows(current_customers_table(warehouse).read().select("ID", "Name"), [(ACTIVE, "Ana"), (UNDATED, "Budi")])
+    assert_rows(addresses.read().select("CustomerID", "Address"), [(ACTIVE, "High St")])
+    again = load_new_rows(warehouse, warehouse.read_raw("customers_raw"), pair)
+    assert (again.rows_loaded, again.rows_rejected) == (0, 0)
