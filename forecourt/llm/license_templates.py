@@ -1,16 +1,36 @@
 """Wording by which a text declares its terms of use."""
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
+    """``whole`` is for a name in which one other word, such as its version, would mean another license."""
+
     license: str
     text: str
+    whole: bool = False
+
+
+# The Creative Commons attribution licenses, their versions in common use, and the names of their conditions.
+_CC_LICENSES = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+_CC_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivs", "SA": "ShareAlike"}
+
+
+def _creative_commons() -> Iterator[Template]:
+    """Each license by its short and its full name. Version 4.0 spells out one condition that earlier ones shorten."""
+    for code, version in product(_CC_LICENSES, _CC_VERSIONS):
+        names = _CC_CONDITIONS | {"ND": "NoDerivatives"} if version == "4.0" else _CC_CONDITIONS
+        conditions = "-".join(names[condition] for condition in code.split("-"))
+        yield Template(f"CC-{code}-{version}", f"CC {code} {version}", whole=True)
+        yield Template(f"CC-{code}-{version}", f"Creative Commons {conditions} {version}", whole=True)
 
 
 # The usual names and opening sentences of common public licenses, under their SPDX ids where the wording fixes one.
 COMMON_TEMPLATES = (
-    Template("AGPL-3.0", "GNU Affero General Public License, version 3"),
+    Template("AGPL-3.0", "GNU Affero General Public License, version 3", whole=True),
     Template("All-rights-reserved", "All rights reserved"),
     Template("Apache-2.0", "Apache License, Version 2.0"),
     Template("Apache-2.0", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
@@ -21,14 +41,7 @@ COMMON_TEMPLATES = (
     ),
     Template("BSD-2-Clause", "BSD 2-Clause License"),
     Template("BSD-3-Clause", "BSD 3-Clause License"),
-    Template("CC-BY-4.0", "CC BY 4.0"),
-    Template("CC-BY-4.0", "Creative Commons Attribution 4.0"),
-    Template("CC-BY-NC-4.0", "CC BY-NC 4.0"),
-    Template("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0"),
-    Template("CC-BY-ND-4.0", "CC BY-ND 4.0"),
-    Template("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
-    Template("CC-BY-SA-4.0", "CC BY-SA 4.0"),
-    Template("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0"),
+    *_creative_commons(),
     Template("CC0-1.0", "CC0 1.0 Universal"),
     Template(
         "GPL",

@@ -57,20 +57,21 @@ def find_licenses(
 ) -> DataFrame:
     """One row per document, repeats included: ``doc_id``, its ``licenses`` in order, and the ``matches`` behind them.
 
-    A template matches if the text holds at least the share ``containment`` of its distinct shingles. Words are runs
-    of letters and digits, in lower case. A match gives the ``license``, the ``template``'s place in the list, the
-    ``containment`` found, and the ``first_word`` of the text, from 0, at which a shared shingle starts. Both arrays
-    are empty for a null or empty text. A template with fewer words than a shingle matches nothing.
+    A template matches if the text holds at least the share ``containment`` of its distinct shingles, or all if it
+    is ``whole``. Words are runs of letters and digits, in lower case. A match gives the ``license``, the
+    ``template``'s place in the list, the ``containment`` found, and the ``first_word`` of the text, from 0, at which a
+    shared shingle starts. Both arrays are empty for a null or empty text. A template with fewer words than a shingle
+    matches nothing.
     """
     rows = [(place, *template) for place, template in enumerate(templates)]
-    catalogue = literal_frame(docs.sparkSession, rows, "template int, license string, text string")
+    catalogue = literal_frame(docs.sparkSession, rows, "template int, license string, text string, whole boolean")
     # No template has more pieces than characters.
     is_small = sum(len(template.text or "") for template in templates) * banding.bands <= _BROADCAST_BANDS
     lookup = F.broadcast if is_small else lambda frame: frame
 
     pieces = _windows(catalogue, banding.piece, banding.piece, banding.shingle_words)
     index = _with_bands(pieces, banding.piece, banding).select("band", "template").distinct()
-    wording = _with_shingles(pieces, banding.shingle_words).select("template", "license", "shingle").distinct()
+    wording = _with_shingles(pieces, banding.shingle_words).select("template", "license", "whole", "shingle").distinct()
 
     windows = _windows(docs.select(document_key(), "text"), banding.window, banding.stride, banding.shingle_words)
     retrieved = _with_bands(windows, banding.window, banding).join(lookup(index), "band").drop("band").distinct()
@@ -78,9 +79,9 @@ def find_licenses(
     matches = (
         shared.groupBy("key", "license", "template")
         .agg(F.size(F.collect_set("shingle")).alias("shared"), F.min("word").alias("first_word"))
-        .join(lookup(wording.groupBy("template").count()), "template")
+        .join(lookup(wording.groupBy("template", "whole").count()), "template")
         .withColumn("containment", F.col("shared") / F.col("count"))
-        .where(F.col("containment") >= containment)
+        .where(F.col("containment") >= F.when(F.col("whole"), 1.0).otherwise(containment))
         .groupBy("key")
         .agg(F.collect_list(F.struct("license", "template", "containment", "first_word")).alias("matches"))
     )

@@ -18,7 +18,7 @@ def every_match(text):
     held = shingles(text)
     for place, template in enumerate(COMMON_TEMPLATES):
         wanted = set(shingles(template.text))
-        if len(shared := wanted.intersection(held)) >= 0.8 * len(wanted):
+        if len(shared := wanted.intersection(held)) >= (1 if template.whole else 0.8) * len(wanted):
             yield template.license, place, len(shared) / len(wanted), min(map(held.index, shared))
 
 
@@ -49,8 +49,15 @@ def test_notices_are_found_at_every_alignment_edited_or_not(spark):
 
 
 def test_a_neighbouring_version_or_variant_is_not_reported(spark):
-    rows = enumerate(["under the GNU General Public License, version 2.", "CC BY-NC-SA 4.0", "some rights reserved"])
-    assert [row.licenses for row in sorted(find_licenses(corpus(spark, rows)).collect())] == [["GPL-2.0"], [], []]
+    cases = {
+        "under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "CC BY-NC-SA 1.0": [],
+        "GNU Affero General Public License, version 1": [],
+        "some rights reserved": [],
+    }
+    found = find_licenses(corpus(spark, enumerate(cases))).orderBy("doc_id")
+    assert [row.licenses for row in found.collect()] == list(cases.values())
 
 
 def test_there_are_just_enough_bands_for_the_miss_probability():
@@ -62,3 +69,18 @@ def test_there_are_just_enough_bands_for_the_miss_probability():
 def test_no_documents_or_no_usable_template(spark):
     assert find_licenses(corpus(spark, [])).isEmpty()
     assert find_licenses(corpus(spark, [(1, "MIT")]), [Template("MIT", "MIT")]).first().licenses == []
+
+
+def test_creative_commons_conditions_and_versions_are_told_apart(spark):
+    # The notices are made up for the test.
+    cases = {
+        "Photo by a reader (CC BY-NC-SA 2.0).": ["CC-BY-NC-SA-2.0"],
+        "Shared as CC-BY-NC-ND-4.0": ["CC-BY-NC-ND-4.0"],
+        "Text under the Creative Commons Attribution-ShareAlike 3.0 Unported License": ["CC-BY-SA-3.0"],
+        "Creative Commons Attribution-NonCommercial-NoDerivs 2.5 Generic": ["CC-BY-NC-ND-2.5"],
+        "Creative Commons Attribution-NoDerivatives 4.0 International": ["CC-BY-ND-4.0"],
+        "Maps are CC BY 4.0, and the articles CC BY-SA 3.0.": ["CC-BY-4.0", "CC-BY-SA-3.0"],
+        "An essay on Creative Commons attribution habits, edition 4.0": [],
+    }
+    found = find_licenses(corpus(spark, enumerate(cases))).orderBy("doc_id")
+    assert [row.licenses for row in found.collect()] == list(cases.values())
