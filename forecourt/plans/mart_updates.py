@@ -74,9 +74,19 @@ def backfill_sales_mart(warehouse: Warehouse, sales: DataFrame, first: str, last
 
 
 def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows in which two after-sales marts differ, matched by exact spelling, as structs ``old`` and ``new``."""
-    old, new = (mart.select(*AFTER_SALES_KEY, F.struct("*").alias(side)) for side, mart in (("old", old), ("new", new)))
-    return lookup_join(new, old, AFTER_SALES_KEY, "full").where(~F.equal_null("old", "new")).select("old", "new")
+    """The rows that only one of two after-sales marts holds, by exact spelling, each as a struct ``old`` or ``new``.
+
+    All months of a vehicle, name and address go to one task. They are few, and side by side they compress well.
+    """
+    both = union_all(mart.withColumn("is_new", F.lit(is_new)) for mart, is_new in ((old, False), (new, True)))
+    row, is_new = F.struct(*new.columns), F.col("is_new")
+    return (
+        both.repartition(*(name for name in AFTER_SALES_KEY if name != "Period"))
+        .groupBy(*new.columns)
+        .agg(F.bool_and(is_new).alias("is_new"), (~F.bool_or(is_new)).alias("is_old"))
+        .where(is_new | F.col("is_old"))
+        .select(F.when(~is_new, row).alias("old"), F.when(is_new, row).alias("new"))
+    )
 
 
 def after_sales_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import io
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -63,6 +64,12 @@ def final_plan(frame: DataFrame) -> str:
     return plan.getvalue().split("== Initial Plan ==")[0]
 
 
+def shuffle_keys(frame: DataFrame) -> list[str]:
+    """What each shuffle of the frame's run was by. A shuffle that is read twice is listed once."""
+    keys = re.findall(r"- Exchange hashpartitioning\((.*), \d+\), ", final_plan(frame))
+    return [re.sub(r"#\d+L?", "", each) for each in keys]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

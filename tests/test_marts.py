@@ -14,7 +14,7 @@ from forecourt.plans.transformation import transform_all
 from forecourt.schemas import AFTER_SALES_MART_SCHEMA, CUSTOMERS_RAW
 from forecourt.sources.folders import Folder
 from forecourt.sources.warehouse import TableError
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, shuffle_keys
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 5) for month in (1, 2, 3))
 SERVICES = "CustomerID bigint, Vin string, ServiceDate date, ServiceType string"
@@ -69,6 +69,26 @@ def test_both_marts_on_a_case_worked_by_hand(spark, warehouse):
     ]
 
 
+def test_only_the_lines_of_vehicles_with_two_visits_in_a_month_are_merged(spark):
+    customers = literal_frame(spark, [(1, "Ana"), (1, "ana"), (2, "ANA")], "ID bigint, Name string")
+    addresses = literal_frame(spark, [(1, "a"), (1, "á"), (2, "A")], "CustomerID bigint, Address string")
+    alone = [(1, "V1", JANUARY), (1, "v1", FEBRUARY), (2, "V1", None)]
+    together = [(1, "V2", JANUARY), (2, "v2", JANUARY), (1, None, MARCH), (2, None, MARCH)]
+    services = literal_frame(spark, ((*visit, "Tyres") for visit in alone + together), SERVICES)
+    visits = marts.with_vehicle_counts(marts.monthly_visits(services))
+    assert_rows(visits.where("is_alone").select("vehicle"), [("V1",)] * 3)
+    assert_rows(
+        marts.after_sales_report(customers, addresses, services),
+        [
+            ("2025-01", "V1", "Ana", "a", 3, "LOW"),
+            ("2025-02", "v1", "Ana", "a", 3, "LOW"),
+            ("N/A", "V1", "ANA", "A", 3, "LOW"),
+            ("2025-01", "V2", "ANA", "A", 2, "LOW"),
+            ("2025-03", None, "ANA", "A", 0, "LOW"),
+        ],
+    )
+
+
 def test_a_sales_batch_counts_once_despite_a_stop_and_a_repeat(spark, warehouse, monkeypatch):
     mart = warehouse.sales_mart
     mart.replace(marts.sales_report(sales(spark, (JANUARY, "zeta", 60), (JANUARY, "Other", 1), (MARCH, "zeta", 1))))
@@ -125,6 +145,14 @@ def test_an_after_sales_update_ignores_respelling_and_keeps_its_changes_on_a_rep
     )
 
 
+def test_two_marts_are_compared_in_one_shuffle_that_keeps_a_vehicles_months_together(spark):
+    kept, old, new = (("2025-01", vin, "Ana", None, count, "LOW") for vin, count in ((None, 0), ("V1", 1), ("V1", 2)))
+    both = (literal_frame(spark, [kept, row], AFTER_SALES_MART_SCHEMA) for row in (old, new))
+    differing = mart_updates.differing_rows(*both)
+    assert shuffle_keys(differing) == ["Address, Vin, CustomerName"]
+    assert_rows(differing, [(old, None), (None, new)])
+
+
 def test_incremental_loads_take_each_row_once(spark, warehouse, monkeypatch):
     pair = STANDARD_MAPPING.only(destination="Customers")
     cut_off = datetime(2025, 1, 1)
