@@ -26,12 +26,14 @@ def across_spellings(rows: DataFrame, name: str, *within: str, **aggregates: Col
     return presorted.withColumns({label: value.over(group) for label, value in aggregates.items()}).drop("_key")
 
 
-def spelling_hashes(rows: DataFrame, name: str, label: str) -> DataFrame:
+def spelling_hashes(rows: DataFrame, name: str, label: str, *beside: str) -> DataFrame:
     """Each spelling in a column with a number, ``label``, that all its matches get too, in this run or any other.
 
     Spark's hash functions ignore a collation, whereas its sketches honour it. So this hashes a sketch of the one value.
+    A spelling has a row for each set of values that it has in the columns ``beside``.
     """
-    return rows.select(name).distinct().groupBy(name).agg(F.xxhash64(F.hll_sketch_agg(match_key(name), 4)).alias(label))
+    number = F.xxhash64(F.hll_sketch_agg(match_key(name), 4))
+    return rows.select(name, *beside).distinct().groupBy(name, *beside).agg(number.alias(label))
 
 
 def variants_of(rows: DataFrame, name: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import union_all
+from forecourt.operators.joins import lookup_join
 from forecourt.sources.folders import Folder
 from forecourt.sources.warehouse import Table, TableError
 
@@ -63,17 +64,20 @@ class KeyedTable:
         if not parts:
             raise TableError(f"no complete table at {self.folder.path}")
         read = Table.read if partitions is None else partial(Table.read_partitions, values=partitions)
-        rows = union_all(read(part).withColumn("version", F.lit(version)) for version, part in parts.items())
-        if only is not None:
-            rows = only(rows)
-        if len(parts) > 1:
-            rows = rows.groupBy(*self.key).agg(F.max_by(F.struct("*"), "version").alias("newest")).select("newest.*")
+        versions = [read(part).withColumn("version", F.lit(version)) for version, part in parts.items()]
+        rows = self._merged(versions if only is None else [only(each) for each in versions])
         return rows.where(~F.col(DELETED)).drop(DELETED, *([] if with_version else ["version"]))
 
     def parts(self) -> list[Table]:
         """Every stored version and snapshot, also those that are no longer read."""
         return [self._part(kind, version) for kind in ("changes", "snapshots") for version in self._newest_first(kind)]
 
+    def _merged(self, newest_first: list[DataFrame]) -> DataFrame:
+        rows = union_all(newest_first)
+        if len(newest_first) == 1:
+            return rows
+        return rows.groupBy(*self.key).agg(F.max_by(F.struct("*"), "version").alias("newest")).select("newest.*")
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """One file for a small partition, and several for a large one."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
@@ -85,3 +89,32 @@ class KeyedTable:
     def _newest_first(self, kind: str, before: float = math.inf) -> Iterator[int]:
         found = sorted(map(int, (self.folder / kind).part_values("version")), reverse=True)
         return (version for version in found if version < before and self._part(kind, version).exists())
+
+
+class GroupedTable(KeyedTable):
+    """A key has any number of rows, and a version that holds the key replaces them all.
+
+    A read shuffles only the keys of the newest version, and not its rows.
+    """
+
+    def _merged(self, newest_first: list[DataFrame]) -> DataFrame:
+        newest, *older = newest_first
+        if not older:
+            return newest
+        replaced = union_all(newest_first[:-1]).groupBy(*self.key).agg(F.max("version").alias("replaced_in"))
+        rows = lookup_join(union_all(older), replaced, self.key)
+        is_current = F.coalesce("replaced_in", "version") <= F.col("version")
+        return newest.unionByName(rows.where(is_current).drop("replaced_in"), allowMissingColumns=True)
+
+
+class AppendedTable(KeyedTable):
+    """A version only adds rows, so there is no key and a read shuffles nothing."""
+
+    def added(self, version: int) -> DataFrame:
+        """The rows of one version, from the partitions that it filled."""
+        part = self._part("changes", version)
+        rows = part.read_partitions(part.files().part_values(self.partition_by)) if self.partition_by else part.read()
+        return rows.drop(DELETED)
+
+    def _merged(self, newest_first: list[DataFrame]) -> DataFrame:
+        return union_all(newest_first)

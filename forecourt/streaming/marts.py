@@ -4,25 +4,30 @@ from collections.abc import Callable
 from contextlib import ExitStack
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.functions.text import match_key
 from forecourt.operators.frames import having, union_all
 from forecourt.operators.joins import fan_out_join, lookup_join
 from forecourt.operators.spellings import across_spellings, spelling_hashes
 from forecourt.operators.transform import clean
 from forecourt.plans.mart_updates import merge_sales_batch
-from forecourt.plans.marts import AFTER_SALES_GROUP, NO_PERIOD, after_sales_rows, customer_contacts, monthly_visits
+from forecourt.plans.marts import after_sales_rows, customer_contacts, monthly_visits, with_vehicle_counts
 from forecourt.schemas import AFTER_SALES_MART, AFTER_SALES_MART_SCHEMA, SALES_MART
 from forecourt.session import run_together, staged
-from forecourt.sources.keyed import DELETED, KeyedTable
-from forecourt.sources.warehouse import Table, Warehouse
+from forecourt.sources.keyed import DELETED, AppendedTable, GroupedTable
+from forecourt.sources.warehouse import Table, TableError, Warehouse
 from forecourt.streaming.runner import Stream
 
+Step = Callable[[DataFrame], DataFrame]
+
 BUCKETS = 8
+# Up to this many keys are sent to every executor, to pick their rows out of a bucket before anything is shuffled.
+FEW_KEYS = 50_000
 
-_CONTACT_GROUP = ["name_key", "address_key"]
+_LINE = ["bucket", "unit", "CustomerID", "Period", "is_visit"]
 
 
 def keep_sales_mart(warehouse: Warehouse, raw_sales: DataFrame) -> Stream:
@@ -53,82 +58,97 @@ class LiveAfterSalesMart:
     A vehicle's rows depend only on its own visits and their customers' contacts. A row without a vehicle depends only
     on the customers of its name and address: on their visits without a VIN, and on whether they still await a first
     service. Each of these is kept in buckets by what it is looked up by, and a batch reads only the buckets that it
-    touches. The mart's keys don't change with a spelling, so it is written without being read.
+    touches.
+
+    The mart is restated in units: all rows whose VIN has one hash, or, without a VIN, whose name and address have.
+    A hash doesn't change with a spelling, so the mart is written without being read. Rows that share one by chance
+    are merely restated together.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.progress = warehouse.progress("streams") / AFTER_SALES_MART
-        self._rows = KeyedTable(warehouse.mart(f"{AFTER_SALES_MART}_live").folder, [*AFTER_SALES_GROUP, "Period"])
+        self._rows = GroupedTable(warehouse.mart(f"{AFTER_SALES_MART}_live").folder, ["has_vehicle", "unit"])
         self._contacts = Table(self.progress / "contacts", partition_by="bucket")
-        self._visits = self._bucketed("visits", "vehicle_hash", "Vin", "CustomerID", "Period")
-        self._vehicleless = self._bucketed(
-            "vehicleless", *_CONTACT_GROUP, "CustomerID", "CustomerName", "Address", "Period", "is_visit"
-        )
+        self._visits = AppendedTable(self.progress / "visits", [], partition_by="bucket")
+        self._vehicleless = AppendedTable(self.progress / "vehicleless", [], partition_by="bucket")
 
     def read(self) -> DataFrame:
-        return self._rows.read().select(StructType.fromDDL(AFTER_SALES_MART_SCHEMA).names)
+        return self._rows.read().drop(*self._rows.key)
 
     def start(self, customers: DataFrame, addresses: DataFrame, buckets: int) -> None:
         """Store version 0, in which nobody has had a service, unless that was done."""
         if self.progress.has("buckets"):
+            if "unit" not in self._vehicleless.read(partitions=[]).columns:
+                raise TableError(f"{self.progress.path} has an older layout; start this stream in a new warehouse")
             return
         contacts = _in_buckets(customer_contacts(customers, addresses), buckets, "CustomerID")
         self._contacts.replace(contacts.hint("rebalance", "bucket"))
-        waiting = _awaiting_service(self._contacts.read().drop("bucket"))
-        self._vehicleless.upsert(_in_buckets(waiting, buckets, *_CONTACT_GROUP), 0)
+        waiting = _awaiting_service(self._contacts.read()).withColumn("unit", _contact_hash())
+        lines = _in_buckets(waiting, buckets, "unit").select(*_LINE, F.lit(True).alias("holds"))
+        self._vehicleless.upsert(lines, 0)
         self._rows.upsert(_vehicleless_rows(waiting), 0)
         self.progress.write_note("buckets", buckets)
 
     def add(self, services: DataFrame, batch: int) -> None:
-        """Store the version after a batch. Everything is read as it stood before, so a retry writes the same."""
+        """Store the version after a batch. No later version is read, so a retry writes the same."""
         version, buckets = batch + 1, self.progress.read_note("buckets")
+        hashed = spelling_hashes(monthly_visits(services), "Vin", "unit", "CustomerID", "Period", "typed")
+        self._visits.upsert(_in_buckets(hashed.withColumn("unit", _shortened("unit")), buckets, "unit"), version)
+        new = self._visits.added(version)
         with ExitStack() as tables:
-            new = tables.enter_context(staged(monthly_visits(services)))
-            hashes = spelling_hashes(having(new, "Vin"), "Vin", "vehicle_hash")
-            vins = tables.enter_context(staged(_in_buckets(hashes, buckets, "vehicle_hash")))
-            visits = tables.enter_context(staged(self._histories(new, vins, version)))
-            customers = new.select("CustomerID").union(visits.select("CustomerID")).distinct()
-            contacts = self._contacts.read_partitions(_touched(_in_buckets(customers, buckets, "CustomerID")))
-            contacts = lookup_join(contacts, having(customers, "CustomerID"), ["CustomerID"], "left_semi")
-            contacts = tables.enter_context(staged(contacts.drop("bucket")))
+
+            def stage(rows: DataFrame) -> DataFrame:
+                return tables.enter_context(staged(rows))
+
             steps = {
-                "visits": partial(self._visits.upsert, visits.where("is_new").drop("is_new", "CountService"), version),
-                "vehicleless": partial(self._restate_vehicleless, new, contacts, version, buckets),
-                "lines": partial(fan_out_join, contacts, visits, key="CustomerID"),
+                "vehicles": partial(self._restate_vehicles, new, version, buckets, stage),
+                "vehicleless": partial(self._restate_vehicleless, new, version, buckets, stage),
             }
-            done = run_together(services.sparkSession, steps)
-            with_vehicle = after_sales_rows(having(done["lines"], "Vin")).withColumn(DELETED, F.lit(False))
-            self._rows.upsert(with_vehicle.unionByName(done["vehicleless"]), version)
-
-    def _histories(self, new: DataFrame, vins: DataFrame, version: int) -> DataFrame:
-        """All visits of the batch's vehicles, with their counts. A ``vehicle`` keeps the key it was first given."""
-        no_key = F.lit(None).cast("string")
-        visits = lookup_join(new, vins, ["Vin"], "inner").withColumns({"vehicle": no_key, "is_new": F.lit(True)})
-        if version > 1:
-            visits = union_all([visits, self._visits.read(version, _touched(vins), _among(vins, "vehicle_hash"))])
-        merged = visits.groupBy(*self._visits.key).agg(
-            F.sum("typed").alias("typed"), F.max("vehicle").alias("vehicle"), (F.count("is_new") > 0).alias("is_new")
-        )
-        by_spelling = merged.groupBy("Vin").agg(F.sum("typed").alias("CountService"), F.max("vehicle").alias("vehicle"))
-        key = F.min(F.struct(F.isnull("vehicle"), F.coalesce("vehicle", "Vin").alias("key")))
-        vehicles = across_spellings(by_spelling, "Vin", vehicle=key, CountService=F.sum("CountService"))
-        return lookup_join(merged.drop("vehicle"), vehicles.withColumn("vehicle", F.col("vehicle.key")), ["Vin"])
-
-    def _restate_vehicleless(self, new: DataFrame, contacts: DataFrame, version: int, buckets: int) -> DataFrame:
-        """End the wait of the batch's customers, add their visits without a VIN, and return the mart's changes."""
-        served = _in_buckets(_awaiting_service(contacts), buckets, *_CONTACT_GROUP)
+            self._rows.upsert(union_all(run_together(services.sparkSession, steps).values()), version)
+
+    def _restate_vehicles(self, new: DataFrame, version: int, buckets: int, stage: Step) -> DataFrame:
+        """The mart's rows for all visits, old and new, of the batch's vehicles."""
+
+        def in_batch(spellings: DataFrame, **aggregates: Column) -> DataFrame:
+            # Matching spellings share a unit, so those of different units are never collated.
+            unit, vehicle = Window.partitionBy("unit"), Window.partitionBy("unit", match_key("Vin"))
+            touched = spellings.withColumn("version", F.max("version").over(unit)).where(F.col("version") == version)
+            return touched.drop("version").withColumns({name: each.over(vehicle) for name, each in aggregates.items()})
+
+        new = having(new, "Vin")
+        visits = self._visits.read(version + 1, _touched(new), _near(new, "unit"), with_version=True).drop("bucket")
+        visits = stage(with_vehicle_counts(having(visits, "Vin"), "unit", "version", across=in_batch).drop("typed"))
+        lines = having(fan_out_join(self._contacts_near(visits, buckets), visits, key="CustomerID"), "vehicle")
+        return _in_units(after_sales_rows(lines, also_by=["unit"]), F.col("unit"))
+
+    def _restate_vehicleless(self, new: DataFrame, version: int, buckets: int, stage: Step) -> DataFrame:
+        """End the wait of the batch's customers, add their visits without a VIN, and return the mart's changes.
+
+        A wait or a visit is noted when it begins to hold, and a wait once more when it ends.
+        """
+        new = having(new, "CustomerID")
         visits = new.where(F.isnull("Vin")).select("CustomerID", "Period", F.lit(True).alias("is_visit"))
-        visited = lookup_join(served.drop("Period", "is_visit"), visits, ["CustomerID"], "inner")
-        changes = served.unionByName(visited).withColumn(DELETED, ~F.col("is_visit"))
-        self._vehicleless.upsert(changes, version)
+        events = _awaiting_service(new.select("CustomerID")).unionByName(visits).distinct()
+        units = self._contacts_near(new, buckets).select("CustomerID", _contact_hash().alias("unit"))
+        events = stage(_in_buckets(lookup_join(units, events, ["CustomerID"], "inner"), buckets, "unit"))
+
+        noted = self._vehicleless.read(version, _touched(events), _near(events, "unit"))
+        notes = union_all([noted.withColumn("held", F.col("holds")), events.withColumn("holds", F.col("is_visit"))])
+        held = F.coalesce(F.bool_and("held"), F.lit(False)).alias("held")
+        lines = stage(notes.groupBy(*_LINE).agg(held, F.bool_and("holds").alias("holds")).where("held OR holds"))
+        changed = lines.where(F.col("held") != F.col("holds"))
+        self._vehicleless.upsert(changed.drop("held"), version)
 
-        rows = _vehicleless_rows(self._vehicleless.read(version + 1, _touched(served), _among(served, *_CONTACT_GROUP)))
-        undated = served.select(*_CONTACT_GROUP, F.lit(NO_PERIOD).alias("Period")).distinct()
-        gone = lookup_join(undated, rows, undated.columns, "left_anti")
-        return union_all([rows.withColumn(DELETED, F.lit(False)), gone.withColumn(DELETED, F.lit(True))])
+        restated = changed.select("unit").distinct()
+        left = stage(lookup_join(lines.where("holds"), restated, ["unit"], "left_semi"))
+        contacts = self._contacts_near(left, buckets).withColumn("unit", _contact_hash())
+        rows = _vehicleless_rows(lookup_join(contacts, left, ["CustomerID", "unit"], "inner"))
+        return union_all([rows, restated.withColumns({"has_vehicle": F.lit(False), DELETED: F.lit(True)})])
 
-    def _bucketed(self, name: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.progress / name, ["bucket", *key], partition_by="bucket")
+    def _contacts_near(self, customers: DataFrame, buckets: int) -> DataFrame:
+        """The contacts of these customers, and maybe of others in their buckets."""
+        contacts = self._contacts.read_partitions(_touched(_in_buckets(customers, buckets, "CustomerID")))
+        return _near(customers, "CustomerID")(contacts).drop("bucket")
 
 
 def _in_buckets(rows: DataFrame, buckets: int, *by: str) -> DataFrame:
@@ -139,8 +159,24 @@ def _touched(rows: DataFrame) -> list[int]:
     return [row.bucket for row in rows.select("bucket").distinct().collect()]
 
 
-def _among(wanted: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: lookup_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+def _near(wanted: DataFrame, key: str) -> Step:
+    """A step that keeps the rows with a key of the stored table ``wanted``, and drops the others if that is cheap."""
+    if wanted.count() > FEW_KEYS:
+        return lambda rows: rows
+    return lambda rows: lookup_join(rows, F.broadcast(wanted.select(key)), [key], "left_semi")
+
+
+def _shortened(long_hash: Column | str) -> Column:
+    return F.shiftright(long_hash, 32).cast("int")
+
+
+def _contact_hash() -> Column:
+    return _shortened(F.xxhash64("name_key", "address_key"))
+
+
+def _in_units(rows: DataFrame, unit: Column) -> DataFrame:
+    key = F.isnotnull("vehicle").alias("has_vehicle"), unit.alias("unit")
+    return rows.select(*key, *StructType.fromDDL(AFTER_SALES_MART_SCHEMA).names, F.lit(False).alias(DELETED))
 
 
 def _awaiting_service(contacts: DataFrame) -> DataFrame:
@@ -149,4 +185,5 @@ def _awaiting_service(contacts: DataFrame) -> DataFrame:
 
 def _vehicleless_rows(lines: DataFrame) -> DataFrame:
     nothing = F.lit(None).cast("string")
-    return after_sales_rows(lines.withColumns({"Vin": nothing, "vehicle": nothing, "CountService": F.lit(0)}))
+    no_vehicle = {"Vin": nothing, "vehicle": nothing, "CountService": F.lit(0), "is_alone": F.lit(False)}
+    return _in_units(after_sales_rows(lines.withColumns(no_vehicle)), _contact_hash())
