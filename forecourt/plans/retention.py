@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import time_literal
 from forecourt.identity.master import MASTER_IDS, MASTER_SOURCES, build_master, master_table
 from forecourt.operators.frames import column, having, no_rows, union_all
-from forecourt.operators.joins import lookup_join
 from forecourt.operators.mapping import STANDARD_MAPPING, ColumnMapping
 from forecourt.plans.incremental import LOADED_AHEAD, REJECTED_AHEAD, current_customers_table, remembered_rows
 from forecourt.plans.landing import rejected_records_table
@@ -31,6 +30,8 @@ CUSTOMER_NUMBERS = {
     "after_sales_raw": "customer_id",
 }
 PERSONAL = ("customers_raw", "customer_addresses")
+# Up to this many expired numbers are sent to every executor, so that no table is shuffled. More are joined.
+BROADCAST_NUMBERS = 4_000_000
 
 
 def purge_expired(warehouse: Warehouse, before: datetime, mapping: ColumnMapping = STANDARD_MAPPING) -> int:
@@ -45,13 +46,13 @@ def purge_expired(warehouse: Warehouse, before: datetime, mapping: ColumnMapping
     expired = _expired(warehouse, before)
     count = pending.replace(expired.union(pending.read()).distinct() if pending.exists() else expired)
     if count:
-        numbers = pending.read().withColumn("_expired", F.lit(True))
-        _rewrite(warehouse, _clean_purges(warehouse, mapping) | _quarantine_purges(warehouse, mapping), numbers)
-        refresh_after_sales_mart(warehouse)
-        warehouse.after_sales_mart.empty_spare_slot()
-        _rebuild_master(warehouse)
+        numbers = F.broadcast(pending.read()) if count <= BROADCAST_NUMBERS else pending.read()
         raw = {warehouse.raw(name): partial(_purge_rows, of, name in PERSONAL) for name, of in CUSTOMER_NUMBERS.items()}
-        _rewrite(warehouse, raw, numbers)
+        layers = {
+            "derived": partial(_purge_derived, warehouse, mapping, numbers),
+            "raw": partial(_rewrite, warehouse, raw | _quarantine_purges(warehouse, mapping), numbers),
+        }
+        run_together(warehouse.spark, layers)
         pending.replace(no_rows(expired))
         pending.empty_spare_slot()
     return count
@@ -89,6 +90,14 @@ def _expired(warehouse: Warehouse, before: datetime) -> DataFrame:
     return last_entries.where(F.col("last") < time_literal(before)).select("_number")
 
 
+def _purge_derived(warehouse: Warehouse, mapping: ColumnMapping, numbers: DataFrame) -> None:
+    """Purge the clean tables, and then rebuild what is made from them."""
+    _rewrite(warehouse, _clean_purges(warehouse, mapping), numbers)
+    refresh_after_sales_mart(warehouse)
+    warehouse.after_sales_mart.empty_spare_slot()
+    _rebuild_master(warehouse)
+
+
 def _clean_purges(warehouse: Warehouse, mapping: ColumnMapping) -> dict[Table, Purge]:
     purges = {}
     for name, number in _clean_numbers(mapping).items():
@@ -125,21 +134,26 @@ def _rewrite(warehouse: Warehouse, purges: dict[Table, Purge], numbers: DataFram
     run_together(warehouse.spark, {table.folder.path: partial(rewrite, table) for table in purges})
 
 
+def _marked(rows: DataFrame, number: Column, numbers: DataFrame) -> DataFrame:
+    """Add ``_expired``, which is null unless a row's ``number`` is among the ``numbers``."""
+    return rows.join(numbers.toDF("_expired"), number == F.col("_expired"), "left")
+
+
 def _purge_rows(number: str, is_personal: bool, rows: DataFrame, numbers: DataFrame) -> DataFrame:
-    marked = lookup_join(rows.withColumn("_number", column(number).try_cast("bigint")), numbers, ["_number"])
+    marked = _marked(rows, column(number).try_cast("bigint"), numbers)
     stays = F.isnull("_expired")
     purged = marked.where(stays) if is_personal else marked.withColumn(number, F.when(stays, column(number)))
-    return purged.drop("_number", "_expired")
+    return purged.drop("_expired")
 
 
 def _purge_rejects(rejects: DataFrame, numbers: DataFrame) -> DataFrame:
     """A rejected row is kept as JSON. Quotes inside its texts are escaped, so only the real member is rewritten."""
     member = F.concat(F.lit('([{,]"'), _number_column_of("source_object"), F.lit('":)(-?[0-9]+)'))
     number = F.get(F.regexp_extract_all("source_row", member, 2), 0).cast("bigint")
-    marked = lookup_join(rejects.withColumn("_number", number), numbers, ["_number"])
-    unlinked = F.when(F.col("_expired"), F.regexp_replace("source_row", member, F.lit("$1null")))
+    marked = _marked(rejects, number, numbers)
+    unlinked = F.when(F.isnotnull("_expired"), F.regexp_replace("source_row", member, F.lit("$1null")))
     kept = marked.where(F.isnull("_expired") | ~F.col("source_object").isin(*PERSONAL))
-    return kept.withColumn("source_row", F.coalesce(unlinked, "source_row")).drop("_number", "_expired")
+    return kept.withColumn("source_row", F.coalesce(unlinked, "source_row")).drop("_expired")
 
 
 def _purge_records(records: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -147,12 +161,12 @@ def _purge_records(records: DataFrame, numbers: DataFrame) -> DataFrame:
     name, stays = _number_column_of("table_name"), F.isnull("_expired")
     place = F.array_position("header", name).cast("int") - 1
     number = F.get("fields", place).try_cast("decimal(20,0)").try_cast("bigint")
-    marked = lookup_join(records.withColumn("_number", number), numbers, ["_number"])
+    marked = _marked(records, number, numbers)
     unlinked = {
         "fields": F.transform("fields", lambda value, at: F.when(stays | (at != place), value)),
         "raw_value": F.when(stays | ~F.equal_null("column_name", name), F.col("raw_value")),
     }
-    return marked.where(stays | ~F.col("table_name").isin(*PERSONAL)).withColumns(unlinked).drop("_number", "_expired")
+    return marked.where(stays | ~F.col("table_name").isin(*PERSONAL)).withColumns(unlinked).drop("_expired")
 
 
 def _number_column_of(table_name: str) -> Column:

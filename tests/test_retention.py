@@ -18,7 +18,7 @@ from forecourt.plans.transformation import rejected_rows_table, transform_all, v
 from forecourt.sources.warehouse import Table
 from forecourt.streaming.loads import current_addresses_table, rejected_arrivals_table
 from tests.builders import write_raw
-from tests.support import assert_rows
+from tests.support import assert_rows, settings, shuffle_keys
 
 CUT_OFF, OLD = datetime(2023, 1, 1), datetime(2022, 12, 31, 23, 59, 59, 999999)
 GONE, ACTIVE, UNDATED, UNKNOWN = 7770001, 2, 3, 7770004
@@ -80,6 +80,29 @@ def test_the_figures_of_each_table(spark, folder):
     )
 
 
+def test_no_raw_or_clean_table_is_shuffled_to_be_purged(spark, warehouse, folder, monkeypatch):
+    store_raw_and_clean(warehouse, folder)
+    shuffles, replace = [], Table.replace
+
+    def recorded(table, rows):
+        if Path(table.folder.path).parent.name in ("raw", "clean"):
+            shuffles.append(shuffle_keys(rows))
+        return replace(table, rows)
+
+    monkeypatch.setattr(Table, "replace", recorded)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert retention.purge_expired(warehouse, CUT_OFF) == 2
+    assert shuffles == [[]] * 8
+
+
+def test_too_many_numbers_to_broadcast_are_purged_all_the_same(spark, warehouse, folder, monkeypatch):
+    store_raw_and_clean(warehouse, folder)
+    monkeypatch.setattr(retention, "BROADCAST_NUMBERS", 1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert retention.purge_expired(warehouse, CUT_OFF) == 2
+    assert_no_trace(warehouse)
+
+
 def test_no_file_keeps_a_trace_even_if_the_purge_stopped_halfway(spark, warehouse, folder, monkeypatch):
     store_raw_and_clean(warehouse, folder)
     assert validate_all(warehouse, STANDARD_MAPPING).count() == 2
