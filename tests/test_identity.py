@@ -9,11 +9,11 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from forecourt.identity import queries
-from forecourt.identity.fuzzy import probable_duplicates
+from forecourt.identity.fuzzy import TRAITS, _shared_clues, probable_duplicates
 from forecourt.identity.groups import identity_clusters
 from forecourt.identity.master import build_master, master_table
 from forecourt.operators.frames import literal_frame
-from tests.support import assert_rows, data_dir, select, smallest_linked
+from tests.support import assert_rows, data_dir, select, settings, shuffle_keys, smallest_linked
 
 _PEOPLE = "ID bigint, CustomerID bigint, Name string, Dob date, Address string, City string, CreatedAt timestamp_ntz"
 
@@ -120,6 +120,18 @@ def test_fuzzy_matching_finds_planted_duplicates_but_not_namesakes_or_housemates
     assert all(0.5 <= pair.score <= 1 for pair in pairs)
 
 
+def test_fuzzy_matching_shuffles_clues_and_their_combinations_once(spark):
+    born = date(1980, 2, 3)
+    entries = [(at, at, name, born, "1 Elm Road", "Town", None) for at, name in enumerate(["Anna Lee", "Ana Lee"])]
+    rows = literal_frame(spark, entries + [(at, at, None, None, None, None, None) for at in range(2, 200)], _PEOPLE)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        clues = _shared_clues(rows.select("ID", "Name").toDF("id", "name"), TRAITS[0], 200)
+        pairs = probable_duplicates(rows, rows)
+        shuffles = shuffle_keys(clues) + shuffle_keys(pairs)
+    assert [keys for keys in shuffles if re.search("clue|rarest", keys)] == ["clue", "rarest"]
+    assert_rows(pairs.drop("score"), [(0, 1, "similar", "same", "same")])
+
+
 def test_fuzzy_matching_joins_the_ids_that_agree_in_everything(spark):
     folder = data_dir("sf0.01")
     certain = select(
