@@ -1,5 +1,6 @@
 """Predictions from a vehicle's service history: the type of a service, and whether the vehicle will be back."""
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
@@ -15,6 +16,8 @@ from forecourt.session import materialize
 
 # The tree chooses its splits by a hash of the type, so that it needs no list of the types, however many there are.
 _TYPE_HASHES = 97
+# A task sorts its vehicles' days. They compress so well that the size of a shuffle says little about that memory.
+DAYS_PER_TASK = 250_000
 
 
 def suggest_service_types(services: DataFrame, sales: DataFrame) -> DataFrame:
@@ -87,7 +90,10 @@ def _vector(values: list[Column]) -> Column:
 
 
 def _vehicle_days(services: DataFrame, sales: DataFrame) -> DataFrame:
-    """Per VIN spelling and ``day``: its ``vehicle`` key, and whether it was ``serviced`` and ``sold`` then."""
+    """Per VIN spelling and ``day``: its ``vehicle`` key, and whether it was ``serviced`` and ``sold`` then.
+
+    The rows are counted, and the vehicles spread over enough tasks that each gets about ``DAYS_PER_TASK`` at most.
+    """
     events = union_all(
         rows.select("Vin", F.col(day).alias("day"), F.lit(rows is services).alias("is_service"))
         for rows, day in ((services, "ServiceDate"), (sales, "InvoiceDate"))
@@ -95,7 +101,9 @@ def _vehicle_days(services: DataFrame, sales: DataFrame) -> DataFrame:
     days = having(events, "Vin", "day").groupBy("Vin", "day").agg(
         F.bool_or("is_service").alias("serviced"), (~F.bool_and("is_service")).alias("sold")
     )
-    return respell(days, vehicle="Vin").repartition("vehicle")
+    days = materialize(days)
+    tasks = max(math.ceil(days.count() / DAYS_PER_TASK), days.sparkSession.sparkContext.defaultParallelism)
+    return respell(days, vehicle="Vin").repartition(tasks, "vehicle")
 
 
 def _visit_features(services: DataFrame, sales: DataFrame) -> DataFrame:

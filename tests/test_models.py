@@ -11,7 +11,7 @@ from forecourt.functions.text import fold
 from forecourt.models import queries
 from forecourt.models.forecast import forecast_units
 from forecourt.models.prices import estimate_prices
-from forecourt.models.services import score_returns, suggest_service_types
+from forecourt.models.services import _vehicle_days, score_returns, suggest_service_types
 from forecourt.operators.frames import literal_frame
 from tests.support import assert_rows, data_dir, select
 
@@ -69,6 +69,15 @@ def test_a_sale_of_eleven_years_ago_informs_the_forecast(spark):
     assert with_old_sale["A"] > with_old_sale["B"]
 
 
+def test_more_vehicle_days_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("forecourt.models.services.DAYS_PER_TASK", 500)
+    day = F.date_add(F.lit(date(2024, 1, 1)), (F.col("id") % 4).cast("int"))
+    services = spark.range(20_000).select(F.expr("string(id DIV 4)").alias("Vin"), day.alias("ServiceDate"))
+    days = _vehicle_days(services, services.toDF("Vin", "InvoiceDate"))
+    per_task = [row["count"] for row in days.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 20_000 and max(per_task) < 750
+
+
 def test_return_scores_rank_well_and_beat_the_overall_rate(spark):
     scores = queries.predict_service_return(spark, data_dir("sf0.01")).toPandas()
     came_back = scores.came_back.to_numpy()
