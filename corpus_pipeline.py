@@ -11,13 +11,10 @@ from forecourt.llm import mixing, packing
 from forecourt.llm.corpus import read_table, scratch_tables
 from forecourt.llm.near_duplicates import drop_near_duplicates
 from forecourt.llm.quality_rules import CIVIL_PROSE, keep_accepted
-from forecourt.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, abusive_words, packing_encoder
+from forecourt.llm.queries import PASSAGE_BYTES, SEQUENCE_TOKENS, SOURCE_WEIGHTS, abusive_words, packing_encoder
 from forecourt.llm.repeats import remove_repeats
 from forecourt.session import materialize
 
-# Fifty words of three letters, so that any shared passage of more than fifty ordinary words goes.
-PASSAGE_BYTES = 200
-
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, repetitive, abusive or no prose; so null and empty texts go.

@@ -39,20 +39,30 @@ _FORWARD, _BACKWARD = "forward", "backward"
 _STRETCH = "start bigint, stop bigint, anchor bigint, excerpt binary"
 
 
-def find_repeats(docs: DataFrame, min_bytes: int, suffixes_per_bucket: int = SUFFIXES_PER_BUCKET) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, min_bytes: int, suffixes_per_bucket: int = SUFFIXES_PER_BUCKET, passage_bytes: int | None = None
+) -> DataFrame:
     """One row per document, repeats included: ``doc_id``, ``n_bytes``, the repeated ``spans``, and the bytes ``kept``.
 
     Spans are the maximal runs of UTF-8 bytes, from ``start`` up to ``stop``, that are covered by strings of
     ``min_bytes`` which also start somewhere else: in another row, even an equal one, or in the same text. Every
     occurrence counts, the first included. No string runs from one text into another, and a null text is empty.
+
+    With ``passage_bytes``, a last column ``passages`` holds the spans for that shorter length. They don't affect
+    ``kept``, and cost a search of their own.
     """
     texts = docs.select(document_key(), text_bytes())
-    found = _with_spans(texts, _repeated_spans(texts, min_bytes, suffixes_per_bucket))
-    return found.select(
+    if passage_bytes is None:
+        found, reported = _repeated_spans(texts, min_bytes, suffixes_per_bucket), []
+    else:
+        found = _passages_and_spans(texts, passage_bytes, min_bytes, suffixes_per_bucket)
+        reported = [F.coalesce("passages", F.array()).alias("passages")]
+    return _with_spans(texts, found).select(
         "key.doc_id",
         F.length("text").cast("bigint").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
         _without_spans(F.col("text"), bytes).alias("kept"),
+        *reported,
     )
 
 
@@ -91,6 +101,16 @@ def _without_spans(text: Column, mend: Callable[[bytes], bytes]) -> Column:
     return F.coalesce(cut.asNondeterministic()(F.when(F.isnotnull("spans"), text), "spans"), text)
 
 
+def _passages_and_spans(texts: DataFrame, passage_bytes: int, window: int, suffixes_per_bucket: int) -> DataFrame:
+    """A stored table of the ``passages`` of each ``key`` that has any, with its ``spans`` or null."""
+    if not 8 <= passage_bytes <= window:
+        raise ValueError("passage_bytes must be between 8 and min_bytes")
+    passages = _repeated_spans(texts, passage_bytes, suffixes_per_bucket).withColumnRenamed("spans", "passages")
+    # Every occurrence of a repeated window lies within a passage, so texts without one can't hold any.
+    spans = _repeated_spans(texts.where(may_be_among(passages)), window, suffixes_per_bucket)
+    return materialize(lookup_join(passages, spans, ["key"]))
+
+
 def _repeated_spans(texts: DataFrame, window: int, suffixes_per_bucket: int) -> DataFrame:
     """A stored table of the ``spans`` of each ``key`` that has any."""
     if window < 8:

@@ -46,13 +46,38 @@ def test_multikey_quicksort_equals_sorting(strings):
 
 
 def test_the_query_equals_counting_every_window(spark):
+    in_passages = [size - len(kept) for _, size, _, kept in by_counting_windows(sample_rows(), 200)]
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in by_counting_windows(sample_rows(), 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), passage_bytes)
+        for (doc_id, size, spans, kept), passage_bytes in zip(by_counting_windows(sample_rows(), 400), in_passages)
     ]
     assert_rows(repeat_removal_digests(spark, data_dir("sf0.001")), expected)
 
 
+def test_the_query_reports_a_shared_passage_that_is_too_short_to_cut(spark, tmp_path):
+    short, long = prose(51, "short"), prose(90, "long")
+    texts = [f"1{short}2", f"3{short}4", f"5{long}6", f"7{long}8{short}9", prose(200, "alone")]
+    corpus(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    few, many = len(short.encode()), len(long.encode())
+    expected = [(0, 0, few), (1, 0, few), (2, many, many), (3, many, many + few), (4, 0, 0)]
+    assert_rows(repeat_removal_digests(spark, str(tmp_path)).select("doc_id", "n_removed", "n_passage_bytes"), expected)
+
+
+def test_passages_are_exact_on_odd_rows_and_leave_the_cut_as_it_is(spark):
+    chance = random.Random(7)
+    rows = [*((number % 50, "".join(chance.choices("ab", k=chance.randrange(90)))) for number in range(60)), *ODD_ROWS]
+    found = find_repeats(corpus(spark, rows), 20, suffixes_per_bucket=40, passage_bytes=16).collect()
+    actual = Counter((row.doc_id, row.n_bytes, tuple(row.spans), row.kept, tuple(row.passages)) for row in found)
+    passages = [spans for _, _, spans, _ in by_counting_windows(rows, 16)]
+    assert actual == Counter((*row, spans) for row, spans in zip(by_counting_windows(rows, 20), passages))
+    assert any(row.passages and not row.spans for row in found)
+
+
+def test_passages_longer_than_the_cut_are_refused(spark):
+    with pytest.raises(ValueError, match="passage_bytes"):
+        find_repeats(corpus(spark, []), 400, passage_bytes=401)
+
+
 @pytest.mark.parametrize(("letters", "window"), [("ab", 17), ("\x00a", 16), ("abcde", 8), ("aéÿ", 18)])
 def test_chance_repeats_are_found_across_bucket_boundaries(spark, letters, window):
     chance = random.Random(window)
